@@ -26,12 +26,19 @@ MODERN_CLASSES = (
     "landfill_rcra",
 )
 
+# Ways of imputing are tested on the modern records from this year on.
+FIRST_HELD_OUT_YEAR = 2012
+
 _CLASS = "national_transfer_class_name"
 _FACILITY = "national_facility_id"
 _SECTOR = "national_sector_code"
 _SUBSTANCE = "national_substance_id"
 
 
+def retired_records(records: DataFrame) -> DataFrame:
+    return records.where((F.col("country") == TRI.country) & (F.col(_CLASS) == RETIRED_CLASS))
+
+
 def modern_records(records: DataFrame) -> DataFrame:
     """The US records with a sector and one of the classes that replaced the retired one."""
     is_modern = F.col(_CLASS).isin(*MODERN_CLASSES)
@@ -86,9 +93,9 @@ def with_imputed_class(targets: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def impute_retired_records(records: DataFrame) -> StageOutput:
     """The modern class of each staged record of the retired class that has a sector."""
-    retired = records.where((F.col("country") == TRI.country) & (F.col(_CLASS) == RETIRED_CLASS))
     columns = ["line_id", "reporting_year", _FACILITY, _SECTOR, _SUBSTANCE, "transfer_amount_kg"]
-    imputed = with_imputed_class(retired.select(*columns), gather_evidence(records))
+    retired = retired_records(records).select(*columns)
+    imputed = with_imputed_class(retired, gather_evidence(records))
     sound = {"no_sector": all_present(_SECTOR), "no_evidence": all_present("imputed_class")}
     quarantine = Screening(imputed, quarantine_unless=sound).quarantined("impute")
     return StageOutput("imputed_classes", imputed.where(all_present(_SECTOR)), quarantine)

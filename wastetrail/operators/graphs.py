@@ -33,7 +33,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         merges = broadcast_if_small(_merge_targets(choices))
         labelled = _relabel(labelled, "component", merges)
         edges = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
-    return labelled
+    return materialise(labelled)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

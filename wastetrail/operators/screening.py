@@ -11,6 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEPT = "kept"
+QUARANTINED = "quarantined"
+
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna`` this reaches the Parquet scan."""
@@ -52,11 +55,10 @@ class Screening:
         reason = _first_failed(self.quarantine_unless)
         return as_quarantine(in_scope.where(reason.isNotNull()), stage, reason, *locators)
 
-    def fate_counts(self) -> DataFrame:
-        """How many rows met each fate: a name in ``drop_unless``, 'quarantined' or 'kept'."""
-        in_scope = F.when(_all_met(self.quarantine_unless), "kept").otherwise("quarantined")
-        fate = F.coalesce(_first_failed(self.drop_unless), in_scope)
-        return self.rows.groupBy(fate.alias("fate")).count()
+    def with_fate(self) -> DataFrame:
+        """All rows, with a ``fate``: a name in ``drop_unless``, 'quarantined' or 'kept'."""
+        in_scope = F.when(_all_met(self.quarantine_unless), KEPT).otherwise(QUARANTINED)
+        return self.rows.withColumn("fate", F.coalesce(_first_failed(self.drop_unless), in_scope))
 
 
 def _all_met(conditions: Mapping[str, Column]) -> Column:

@@ -18,6 +18,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._path(name)).isDirectory()
+
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder, less those that Spark hides; none if it is absent."""
         if not self.exists(name):

@@ -45,7 +45,13 @@ def sector_dimension(sector_map: DataFrame) -> Dimension:
     members = number_rows(sector_map.where("match_rank = 1"), order, "national_sector_id")
     members = number_rows(
         members, order, "national_generic_sector_id", where=all_present("generic_sector_code")
-    ).select(*TABLES["national_sector"], "national_generic_sector_id", *TABLES["generic_sector"])
+    ).select(
+        "national_sector_id",
+        *order,
+        "national_sector_name",
+        "national_generic_sector_id",
+        *TABLES["generic_sector"],
+    )
     return Dimension(
         members,
         _cut(members, "national_sector")
