@@ -26,9 +26,13 @@ def parse_as(text: Column, data_type: str) -> Column:
     return text if data_type == "string" else parse_number(text, data_type)
 
 
-def exact_kg(amount: Column | str = "transfer_amount_kg") -> Column:
+def exact_kg(column: str = "transfer_amount_kg") -> Column:
     """A harmonised amount, which has two places at most, as a decimal that sums exactly."""
-    return as_column(amount).cast("decimal(28,2)")
+    # Spark casts a double through its text. Whole hundredths are quicker, and exact below 1e12.
+    hundredths = f"cast(cast(rint({column} * 100) AS bigint) AS decimal(25,0))"
+    return F.expr(
+        f"if(abs({column}) < 1e12, {hundredths} * 0.01, cast({column} AS decimal(28,2)))"
+    )
 
 
 def kg_or_zero(total: Column | str) -> Column:
@@ -41,30 +45,24 @@ def fraction(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The exact quotient rounded half-even to an integer, null for a zero denominator.
+def rounded_ratio(numerator: str, denominator: str) -> Column:
+    """The exact quotient of two SQL expressions, rounded half-even; null for a zero denominator.
 
     It is decided from the remainder: dividing first would round twice and misjudge near-ties.
     """
-    top = F.abs(numerator).cast(_RATIO_OPERAND)
-    bottom = F.abs(denominator).cast(_RATIO_OPERAND)
-    whole = F.call_function("div", top, bottom)
-    rest = top % bottom
-    step = F.when(rest > bottom - rest, 1).when(rest == bottom - rest, whole % 2).otherwise(0)
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("bigint")
-    return F.when(bottom != 0, sign * (whole + step))
+    top, bottom = (f"cast(abs({side}) AS {_RATIO_OPERAND})" for side in (numerator, denominator))
+    whole, rest = f"({top} div {bottom})", f"({top} % {bottom})"
+    lack = f"{bottom} - {rest}"
+    step = f"CASE WHEN {rest} > {lack} THEN 1 WHEN {rest} = {lack} THEN {whole} % 2 ELSE 0 END"
+    sign = f"bigint(sign({numerator}) * sign({denominator}))"
+    return F.expr(f"CASE WHEN {bottom} <> 0 THEN {sign} * ({whole} + {step}) END")
 
 
-def rounded_percent(part: Column | str, whole: Column | str) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, rounded half-even to two places."""
-    return rounded_ratio(as_column(part) * 10_000, whole) / 100
+    return rounded_ratio(f"{part} * 10000", whole) / 100
 
 
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """Aggregate: the mean of ``value`` by ``weight``, null if the weights are null or cancel."""
     return fraction(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
-
-
-def nan_to_null(value: Column | str) -> Column:
-    """Replace NaN, which databases reject or sort oddly, by null."""
-    return F.when(~F.isnan(value), as_column(value))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.functions.text import strip_leading_zeros
 from wastetrail.operators.joins import merge_keeping_known
 from wastetrail.operators.ranking import first_per_key
 from wastetrail.registers import TRI
@@ -17,13 +18,16 @@ TRI_ID_TYPE = "22"
 _ID = "national_substance_id"
 
 
-def resolve_cas_numbers(totals: DataFrame, registry: DataFrame) -> DataFrame:
+def resolve_cas_numbers(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """Look each substance up once: by id or, if the registry lacks the id, by its earliest name.
 
-    The registry's first hit counts, even if it has no CAS number.
+    The registry's first hit counts, even if it has no CAS number. The transfers may be single ones
+    or totals.
     """
-    names = totals.groupBy(_ID, F.col("national_substance_name").alias("lookup_name")).agg(
-        F.min("reporting_year").alias("first_year")
+    names = (
+        transfers.groupBy(_ID, F.col("national_substance_name").alias("lookup_name"))
+        .agg(F.min("reporting_year").alias("first_year"))
+        .withColumn(_ID, strip_leading_zeros(_ID))
     )
     substances = first_per_key(names, [_ID], ["first_year", "lookup_name"])
     by_id = _first_hits(registry.where(F.col("alt_id_type") == TRI_ID_TYPE), "alt_id")

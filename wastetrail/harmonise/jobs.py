@@ -72,8 +72,9 @@ def tri_yearly_totals(
 
 def tri_cas_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each reported US substance's CAS number in the registry."""
-    totals = tri_totals.yearly_totals(read_input(spark, data_dir, "tri_reports")).rows
-    return cas_lookup.resolve_cas_numbers(totals, read_input(spark, data_dir, "substance_registry"))
+    transfers = tri_totals.screen_transfers(read_input(spark, data_dir, "tri_reports")).kept()
+    registry = read_input(spark, data_dir, "substance_registry")
+    return cas_lookup.resolve_cas_numbers(transfers, registry)
 
 
 def cas_cache_upsert(

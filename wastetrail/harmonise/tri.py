@@ -9,11 +9,12 @@ from wastetrail.harmonise.cas_lookup import resolve_cas_numbers
 from wastetrail.harmonise.legacy_class import RETIRED_CLASS, gather_evidence, with_imputed_class
 from wastetrail.harmonise.tri_totals import yearly_totals
 from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.reshape import stack
 from wastetrail.operators.screening import Screening, all_present
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import RECORD_COLUMNS, TRI
 from wastetrail.standardise.vintages import sector_successors, with_current_sector
-from wastetrail.storage.scratch import materialise, snapshot
+from wastetrail.storage.scratch import snapshot
 from wastetrail.storage.workspace import StageOutput
 
 TABLE = "tri_records"
@@ -35,8 +36,7 @@ def harmonise_tri(reports: DataFrame, registry: DataFrame, concordance: DataFram
         lambda: yearly_totals(reports),
         lambda: sector_successors(concordance, TRI.classification),
     )
-    # Three steps read the totals; none of them should scan the wide reports again.
-    totals = materialise(summed.rows).withColumns(
+    totals = summed.rows.withColumns(
         {"country": F.lit(TRI.country), "reported_sector_code": F.col("national_sector_code")}
     )
     totals = with_current_sector(totals, successors)
@@ -58,7 +58,7 @@ def harmonise_tri(reports: DataFrame, registry: DataFrame, concordance: DataFram
     return StageOutput(
         TABLE,
         records,
-        summed.quarantine.unionByName(retired.quarantined("impute")),
+        stack([summed.quarantine, retired.quarantined("impute").withColumn("copies", F.lit(1))]),
         partition_by=["reporting_year"],
         side_tables={"tri_cas_lookup": cas_lookup.rows},
     )

@@ -30,31 +30,52 @@ def file_inventory(reports: DataFrame) -> DataFrame:
     files = reports.groupBy("source_file").agg(
         F.count("*").alias("report_rows"), F.countDistinct("document_id").alias("documents")
     )
-    return _with_usage(files).select(
+    return with_usage(files).select(
         "source_file", "layout", "file_year", "used", "year_complete", "report_rows", "documents"
     )
 
 
+def with_usage(files: DataFrame) -> DataFrame:
+    """Describe each source_file of a summary by file.
+
+    A file is ``used`` if its layout is in force and its year has a main file.
+    """
+    # A year has three names at most; any other name is a group by itself.
+    other_name = F.when(F.col("file_year").isNull(), F.col("source_file"))
+    year = Window.partitionBy("file_year", other_name)
+    in_force, is_main = layouts.layout_in_force(), F.col("layout") == layouts.MAIN.name
+    has_main = F.max(in_force & is_main).over(year)
+    has_sewage = F.max(in_force & ~is_main).over(year)
+    return files.withColumns(layouts.layout_and_year("source_file")).withColumns(
+        {"used": in_force & has_main, "year_complete": has_main & has_sewage}
+    )
+
+
 def column_activity(reports: DataFrame) -> DataFrame:
     """Per used file and amount column read from it: its null, unreadable and zero cells.
 
     A column that is zero throughout, or null throughout, wasn't on that year's form: it is skipped.
     """
-    profiles = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS filled,
-            count_if({_matches(name, NUMBER_PATTERN)}) AS readable,
-            count_if({_matches(name, ZERO_PATTERN)}) AS zero_cells)"""
-        for name in layouts.AMOUNT_COLUMNS
+    rows = reports.groupBy("source_file").agg(F.count_if(names_a_chemical()).alias("report_rows"))
+    columns = (
+        with_usage(rows)
+        .where("used AND report_rows > 0")
+        .select("source_file", F.explode(_columns_read()).alias("column_name"), "report_rows")
     )
-    # Excluded rows form groups of their own, since they still show that their file has landed.
-    files = reports.groupBy("source_file", names_a_chemical().alias("included")).agg(
-        F.count("*").alias("report_rows"), F.expr(f"array({profiles})").alias("profiles")
+    cells = (
+        reports.where(names_a_chemical())
+        .select("source_file", F.inline(_cells()))
+        .where("text IS NOT NULL")
+        .groupBy("source_file", "column_name")
+        .agg(
+            F.expr("count(1) AS filled"),
+            F.expr(f"count_if({_matches('text', NUMBER_PATTERN)}) AS readable"),
+            F.expr(f"count_if({_matches('text', ZERO_PATTERN)}) AS zero_cells"),
+        )
     )
     return (
-        _with_usage(files)
-        .where("used AND included")
-        .select("*", F.inline("profiles"))
-        .where(F.array_contains(_columns_read(), F.col("column_name")))
+        columns.join(cells, ["source_file", "column_name"], "left")
+        .fillna(0)
         .selectExpr(
             "source_file",
             "column_name",
@@ -83,7 +104,7 @@ def active_columns(reports: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({idle})").alias("idle"))
     )
     active = F.array_except(_columns_read(), "idle").alias("active")
-    return broadcast_if_small(_with_usage(files).where("used").select("source_file", active))
+    return broadcast_if_small(with_usage(files).where("used").select("source_file", active))
 
 
 def unpivot_transfers(reports: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -115,16 +136,6 @@ def names_a_chemical() -> Column:
     return not_among("national_substance_id", EXCLUDED_SUBSTANCES)
 
 
-def reports_a_transfer() -> Column:
-    """Whether a wide row, joined to ``active_columns``, has any cell that would be unpivoted."""
-
-    def counts(cell: Column) -> Column:
-        is_active = F.array_contains("active", cell["column_name"])
-        return _is_reported(cell["text"], cell["basis"]) & is_active
-
-    return F.exists(_cells(), counts)
-
-
 def _cells() -> Column:
     return column_pairs(layouts.BASIS_COLUMNS, ("column_name", "text", "basis"))
 
@@ -142,19 +153,6 @@ def _matches(column: str, pattern: str) -> str:
     return f"({column} = '0' OR {column} RLIKE r'{pattern}')"
 
 
-def _with_usage(files: DataFrame) -> DataFrame:
-    """A file is used if its layout is in force and its year has a main file."""
-    # A year has three names at most; any other name is a group by itself.
-    other_name = F.when(F.col("file_year").isNull(), F.col("source_file"))
-    year = Window.partitionBy("file_year", other_name)
-    in_force, is_main = layouts.layout_in_force(), F.col("layout") == layouts.MAIN.name
-    has_main = F.max(in_force & is_main).over(year)
-    has_sewage = F.max(in_force & ~is_main).over(year)
-    return files.withColumns(layouts.layout_and_year("source_file")).withColumns(
-        {"used": in_force & has_main, "year_complete": has_main & has_sewage}
-    )
-
-
 def _columns_read() -> Column:
     detailed = F.col("file_year") >= layouts.FIRST_DETAIL_YEAR
     return (

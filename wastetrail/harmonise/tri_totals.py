@@ -12,11 +12,12 @@ from wastetrail.functions.numbers import rounded_ratio
 from wastetrail.functions.text import strip_leading_zeros
 from wastetrail.harmonise.tri_cells import BASIS_SCORES, unpivot_transfers
 from wastetrail.operators.screening import Screening, all_present
+from wastetrail.storage.scratch import materialise
 from wastetrail.storage.workspace import StageOutput
 
 # Kilograms per reported unit, by its lower-cased name.
 KG_PER_UNIT = {"pounds": Decimal("0.453592"), "grams": Decimal("0.001")}
-UNDOCUMENTED_SCORE = 5
+UNKNOWN_SCORE = 5
 
 REPORT_KEY = (
     "reporting_year",
@@ -26,6 +27,8 @@ REPORT_KEY = (
     "national_substance_name",
 )
 
+_REJECTION = ("reason", "record", "copies")
+
 
 def has_known_units() -> Column:
     return F.lower("units").isin(*KG_PER_UNIT)
@@ -43,7 +46,44 @@ def yearly_totals(reports: DataFrame) -> StageOutput:
     results are rounded half-even from exact decimals. Zero padding is taken off the substance id
     only afterwards, so ids that differ in padding stay separate rows.
     """
-    screening = Screening(
+    score = F.col("score")
+    # Bad transfers ride along as groups of their own, which saves a scan of the wide reports.
+    sums = (
+        screen_transfers(reports)
+        .flagged()
+        .withColumns({"kg": kilograms(), "score": translate("basis", BASIS_SCORES, UNKNOWN_SCORE)})
+        .groupBy(*REPORT_KEY, "national_transfer_class_name", "reason", "record")
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum("kg").alias("kg"),
+            F.sum(F.col("kg") * score.cast("decimal(1,0)")).alias("scored_kg"),
+            F.rint(F.avg(score)).alias("plain_score"),
+            (F.min(score) < F.max(score)).alias("mixed"),
+        )
+    )
+    # Most totals have one score throughout, and so need no costly exact division.
+    weighted_score = F.when(F.col("mixed"), rounded_ratio("scored_kg", "kg"))
+    totals = materialise(
+        sums.select(
+            "reporting_year",
+            "national_facility_id",
+            "national_sector_code",
+            F.col("national_substance_id").alias("reported_substance_id"),
+            "national_substance_name",
+            "national_transfer_class_name",
+            strip_leading_zeros("national_substance_id").alias("national_substance_id"),
+            F.bround("kg", 2).cast("double").alias("transfer_amount_kg"),
+            F.coalesce(weighted_score, "plain_score").try_cast("int").alias("reliability_score"),
+            *_REJECTION,
+        )
+    )
+    bad = totals.where("reason IS NOT NULL").selectExpr("'harmonise' AS stage", *_REJECTION)
+    return StageOutput("tri_totals", totals.where("reason IS NULL").drop(*_REJECTION), bad)
+
+
+def screen_transfers(reports: DataFrame) -> Screening:
+    """Keep the unpivoted transfers that have a full key and a mass."""
+    return Screening(
         unpivot_transfers(reports, ["source_file", *REPORT_KEY, "units"]),
         drop_unless={"null_key": all_present(*REPORT_KEY)},
         quarantine_unless={
@@ -51,27 +91,3 @@ def yearly_totals(reports: DataFrame) -> StageOutput:
             "amount_out_of_range": all_present("exact_amount"),
         },
     )
-    score = translate("basis", BASIS_SCORES, UNDOCUMENTED_SCORE)
-    sums = (
-        screening.kept()
-        .withColumns({"kg": kilograms(), "score": score})
-        .groupBy(*REPORT_KEY, "national_transfer_class_name")
-        .agg(
-            F.sum("kg").alias("kg"),
-            F.sum(F.col("kg") * F.col("score").cast("decimal(1,0)")).alias("scored_kg"),
-            F.avg("score").alias("plain_score"),
-        )
-    )
-    reliability = F.coalesce(rounded_ratio("scored_kg", "kg"), F.rint("plain_score"))
-    totals = sums.select(
-        "reporting_year",
-        "national_facility_id",
-        "national_sector_code",
-        F.col("national_substance_id").alias("reported_substance_id"),
-        "national_substance_name",
-        "national_transfer_class_name",
-        strip_leading_zeros("national_substance_id").alias("national_substance_id"),
-        F.bround("kg", 2).cast("double").alias("transfer_amount_kg"),
-        reliability.try_cast("int").alias("reliability_score"),
-    )
-    return StageOutput("tri_totals", totals, screening.quarantined("harmonise"))

@@ -8,7 +8,6 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.functions.numbers import fraction
 from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, materialise, snapshot
@@ -76,65 +75,73 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
     everything stays, which ends cycles. Returns the network, origin, destination and mass.
     """
     links = _weighted_links(shipments, network)
-    onward = broadcast_if_small(
-        links.where("sender_receives").select(*network, "sender", "receiver", "split", "stays", "moves")
-    )
-    arrival = [*network, "origin", "receiver", "mass", "stays", "moves"]
-    arrived = (
-        links.where(F.col("originated") > 0)
-        .withColumns({"origin": F.col("sender"), "mass": F.col("originated") * F.col("split")})
-        .select(*arrival)
+    onward = broadcast_if_small(links.where("relays").drop("relays", "originated"))
+    arrived = links.where("originated > 0").selectExpr(
+        *network, "sender AS origin", "receiver", "stays", "moves", "originated AS mass"
     )
     settled = []
     for _ in range(max_hops - 1):
-        settled.append(arrived.withColumn("mass", F.col("mass") * F.col("stays")))
-        moving = arrived.where(F.col("moves") > 0).selectExpr(
+        settled.append(arrived.withColumn("mass", F.expr("mass * stays")))
+        moving = arrived.where("moves > 0").selectExpr(
             *network, "origin", "receiver AS sender", "mass * moves AS mass"
         )
         hop = snapshot(
             moving.join(onward, [*network, "sender"])
             .groupBy(*network, "origin", "receiver", "stays", "moves")
-            .agg(F.sum(F.col("mass") * F.col("split")).alias("mass"))
+            .agg(F.expr("sum(mass * split) AS mass"))
         )
         arrived = hop.rows
         if hop.row_count == 0:
             break
     return (
         stack([*settled, arrived])
-        .where(F.col("mass") > 0)
+        .where("mass > 0")
         .groupBy(*network, "origin", F.col("receiver").alias("destination"))
         .agg(F.sum("mass").alias("mass"))
     )
 
 
 def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
-    """One row per sender and receiver, with how each of the two treats the mass that it holds."""
+    """One row per sender and receiver, with how each of the two treats the mass that it holds.
+
+    Only relays, which both receive and ship, need a balance. Any other sender originates all that
+    it ships, and any other receiver keeps all that it gets.
+    """
     links = materialise(
         shipments.groupBy(*network, "sender", "receiver").agg(F.sum("mass").alias("mass"))
     )
-    ends = links.selectExpr(
-        *network, "stack(2, sender, mass, NULL, receiver, NULL, mass) AS (node, shipped, received)"
+    ends = "stack(2, sender, mass, NULL, receiver, NULL, mass) AS (node, shipped, received)"
+    relays = broadcast_if_small(
+        links.selectExpr(*network, ends)
+        .groupBy(*network, "node")
+        .agg(F.sum("shipped").alias("shipped"), F.sum("received").alias("received"))
+        .where("shipped > 0 AND received > 0")
+        .selectExpr(
+            *network,
+            "node",
+            "double(shipped) AS shipped",
+            "double(received) AS received",
+            "double(shipped - received) AS surplus",
+        )
     )
-    balances = broadcast_if_small(
-        ends.groupBy(*network, "node")
-        .agg(F.sum("shipped").alias("shipped"), F.coalesce(F.sum("received"), F.lit(0)))
-        .where(F.col("shipped").isNotNull())
+    senders = relays.selectExpr(*network, "node AS sender", "shipped", "surplus")
+    receivers = relays.selectExpr(
+        *network,
+        "node AS receiver",
+        "greatest(-surplus, 0) / received AS stays",
+        "least(shipped / received, 1) AS moves",
     )
-    senders = balances.toDF(*network, "sender", "sender_out", "sender_in")
-    receivers = balances.toDF(*network, "receiver", "receiver_out", "receiver_in")
-    received = F.col("receiver_in")
-    passed_on = F.least("receiver_out", received)
-    return materialise(
-        links.join(senders, [*network, "sender"])
+    return (
+        links.join(senders, [*network, "sender"], "left")
         .join(receivers, [*network, "receiver"], "left")
-        .select(
+        .selectExpr(
             *network,
             "sender",
             "receiver",
-            fraction("mass", "sender_out").alias("split"),
-            (F.col("sender_out") - F.col("sender_in")).cast("double").alias("originated"),
-            (F.col("sender_in") > 0).alias("sender_receives"),
-            F.coalesce(fraction(received - passed_on, received), F.lit(1.0)).alias("stays"),
-            F.coalesce(fraction(passed_on, received), F.lit(0.0)).alias("moves"),
+            "shipped IS NOT NULL AS relays",
+            "mass / shipped AS split",
+            "mass * coalesce(surplus / shipped, 1) AS originated",
+            "coalesce(stays, 1) AS stays",
+            "coalesce(moves, 0) AS moves",
         )
     )

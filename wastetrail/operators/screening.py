@@ -25,13 +25,9 @@ def not_among(name: str, excluded: Iterable[Any]) -> Column:
     return F.col(name).isNull() | ~F.col(name).isin(*excluded)
 
 
-def as_quarantine(rows: DataFrame, stage: str, reason: Column, *locators: str) -> DataFrame:
-    """Rejected rows in the form that all stages share: stage, reason and the row as JSON.
-
-    ``locators`` are columns that say where a row came from, and stay columns of their own.
-    """
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
-    return rows.select(F.lit(stage).alias("stage"), reason.alias("reason"), record, *locators)
+def row_as_json(*columns: str) -> Column:
+    """A rejected row in the form that every quarantine holds it in."""
+    return F.to_json(F.struct(*columns or ["*"]), {"ignoreNullFields": "false"})
 
 
 @dataclass(frozen=True)
@@ -50,10 +46,16 @@ class Screening:
     def kept(self) -> DataFrame:
         return self.rows.where(_all_met(self.drop_unless) & _all_met(self.quarantine_unless))
 
-    def quarantined(self, stage: str, *locators: str) -> DataFrame:
-        in_scope = self.rows.where(_all_met(self.drop_unless))
+    def flagged(self) -> DataFrame:
+        """The rows in scope, with a ``reason`` and a ``record`` that are null for sound ones."""
         reason = _first_failed(self.quarantine_unless)
-        return as_quarantine(in_scope.where(reason.isNotNull()), stage, reason, *locators)
+        record = F.when(reason.isNotNull(), row_as_json()).alias("record")
+        return self.rows.where(_all_met(self.drop_unless)).select("*", reason.alias("reason"), record)
+
+    def quarantined(self, stage: str, *locators: str) -> DataFrame:
+        """The bad rows as stage, reason and record, and the columns that say where they lie."""
+        bad = self.flagged().where("reason IS NOT NULL")
+        return bad.select(F.lit(stage).alias("stage"), "reason", "record", *locators)
 
     def with_fate(self) -> DataFrame:
         """All rows, with a ``fate``: a name in ``drop_unless``, 'quarantined' or 'kept'."""

@@ -29,21 +29,28 @@ def reconcile_raw_rows(reports: RegisterReports) -> DataFrame:
         NPI.name: _npi_fates(reports.npi_transfers, reports.npi_substances),
     }
     counts = stack_tagged(fates, "register").groupBy("register", "fate")
-    return counts.agg(F.sum("count").alias("raw_rows"))
+    return counts.agg(F.sum("count").alias("raw_rows")).where("raw_rows > 0")
 
 
 def _tri_fates(reports: DataFrame) -> DataFrame:
-    screening = Screening(
-        reports.join(tri_cells.active_columns(reports), "source_file", "left"),
-        drop_unless={
-            "unused_file": all_present("active"),
-            "excluded_substance": tri_cells.names_a_chemical(),
-            "no_amount": tri_cells.reports_a_transfer(),
-            "null_key": all_present(*tri_totals.REPORT_KEY),
-        },
+    """A row that is read counts as 'no_amount', until the unpivoting shows that it has one."""
+    is_chemical = tri_cells.names_a_chemical().alias("is_chemical")
+    files = tri_cells.with_usage(reports.groupBy("source_file", is_chemical).count())
+    first_fate = (
+        F.when(~F.col("used"), "unused_file")
+        .when(~F.col("is_chemical"), "excluded_substance")
+        .otherwise("no_amount")
+    )
+    numbered = reports.withColumn("row_id", F.monotonically_increasing_id())
+    with_amount = Screening(
+        tri_cells.unpivot_transfers(numbered, ["row_id", *tri_totals.REPORT_KEY, "units"]),
+        drop_unless={"null_key": all_present(*tri_totals.REPORT_KEY)},
         quarantine_unless={"unknown_units": tri_totals.has_known_units()},
     )
-    return screening.with_fate().groupBy("fate").count()
+    moved = with_amount.with_fate().groupBy("fate").agg(F.countDistinct("row_id").alias("rows"))
+    return files.select(first_fate.alias("fate"), "count").unionByName(
+        moved.selectExpr("stack(2, fate, rows, 'no_amount', -rows) AS (fate, count)")
+    )
 
 
 def _npri_fates(reports: DataFrame) -> DataFrame:

@@ -38,11 +38,12 @@ def parse_tri_files(downloads: DataFrame, by_label: bool = False) -> StageOutput
     own header puts them. Short lines are padded; over-long ones are quarantined.
     """
     positions = _labelled_positions() if by_label else _configured_positions()
+    file = ["file_id", "layout", "file_year", "positions"]
     lines = (
         _accepted(downloads)
         .withColumn("positions", positions)
-        .select("file_id", "layout", "file_year", "positions", F.posexplode_outer(_lines()))
-        .selectExpr("file_id", "pos + 1 AS line_no", "layout", "file_year", "positions", "col AS line")
+        .select(*file, F.posexplode_outer(F.split(_text(), "\n")))
+        .selectExpr(*file, "pos + 1 AS line_no", "col AS line")
         .where("line IS NULL OR (line_no > 1 AND line <> '')")
     )
     fields = _screen(lines).kept().withColumn("fields", F.split("line", "\t"))
@@ -87,26 +88,20 @@ def audit_headers(landed: DataFrame) -> DataFrame:
 
 
 def _accepted(downloads: DataFrame) -> DataFrame:
-    """The files whose layout applies in their year, each with its lower-cased header labels."""
-    header = F.regexp_extract(_text(), r"^([^\n]*?)(?:\r?\n|\z)", 1)
-    labels = F.transform(F.split(F.lower(header), "\t"), lambda label: F.trim(label))
-    named = downloads.withColumns({**layout_and_year(file_name()), "labels": labels})
-    return named.where(layout_in_force())
+    """The files whose name gives a layout that applies in its year."""
+    return downloads.withColumns(layout_and_year(file_name())).where(layout_in_force())
 
 
 def _screen(lines: DataFrame) -> Screening:
-    tabs = F.expr(r"octet_length(line) - octet_length(replace(line, chr(9)))")
+    tabs = F.expr("octet_length(line) - octet_length(replace(line, chr(9)))")
     width = translate("layout", {layout.name: layout.width for layout in LAYOUTS})
     sound = {"no_content": F.col("line").isNotNull(), "too_many_fields": tabs < width}
     return Screening(lines, quarantine_unless=sound)
 
 
 def _text() -> Column:
-    return F.decode("content", "ISO-8859-1")
-
-
-def _lines() -> Column:
-    return F.split(F.replace(_text(), F.lit("\r\n"), F.lit("\n")), "\n")
+    """A file's content with LF line ends."""
+    return F.replace(F.decode("content", "ISO-8859-1"), F.lit("\r\n"), F.lit("\n"))
 
 
 def _configured_positions() -> Column:
@@ -120,8 +115,12 @@ def _configured_positions() -> Column:
 
 def _labelled_positions() -> Column:
     """The position of each of the table's columns in the header, null where it has none."""
+    header = F.lower(F.substring_index(_text(), "\n", 1))
+    labels = F.transform(F.split(header, "\t"), lambda label: F.trim(label))
 
-    def position(name: Column) -> Column:
-        return (F.nullifzero(F.array_position("labels", name)) - 1).cast("int")
+    def positions_among(found: Column) -> Column:
+        places = F.transform(text_array(_COLUMNS), lambda name: F.array_position(found, name))
+        return F.transform(places, lambda place: F.when(place > 0, place - 1).cast("int"))
 
-    return F.transform(text_array(_COLUMNS), position)
+    # Passed through a list of one, so that the header is split once and not for every column.
+    return F.transform(F.array(labels), positions_among)[0]

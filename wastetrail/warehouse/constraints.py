@@ -15,16 +15,26 @@ from wastetrail.warehouse.model import FIELDS, KEYS, TABLES, links
 
 def list_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, row key, column and rule that it breaks."""
-    return stack(
-        rows.selectExpr(
-            f"'{table}' AS table_name", f"string({KEYS[table]}) AS row_key", "inline(violations)"
+    breaches = stack(
+        rows.where("violations <> ''").selectExpr(
+            f"'{table}' AS table_name", f"string({KEYS[table]}) AS row_key", "violations"
         )
         for table, rows in with_violations(tables).items()
-    ).distinct()
+    )
+    return (
+        breaches.withColumn("breach", F.explode(F.split("violations", ", ")))
+        .selectExpr(
+            "table_name",
+            "row_key",
+            "split_part(breach, ' ', 2) AS column_name",
+            "split_part(breach, ' ', 1) AS rule",
+        )
+        .distinct()
+    )
 
 
 def with_violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add to each row ``violations``, an array of the column names and rules that it breaks.
+    """Add to each row ``violations``, such as 'null country, length register'; empty if sound.
 
     The rules are 'null', 'length', 'duplicate' and 'orphan'. Sound tables need no join at all.
     """
@@ -71,8 +81,5 @@ def _checked(table: str, rows: DataFrame, faults: DataFrame | None) -> DataFrame
             rows = rows.join(held, column, "left")
         broken.append((KEYS[table], "duplicate", f"_{KEYS[table]} > 1"))
         broken += [(column, "orphan", f"_{column} = 0") for column in links(table)]
-    found = ", ".join(
-        f"CASE WHEN {condition} THEN struct('{column}' AS column_name, '{rule}' AS rule) END"
-        for column, rule, condition in broken
-    )
-    return rows.selectExpr(*TABLES[table], f"array_compact(array({found})) AS violations")
+    found = ", ".join(f"if({failed}, '{rule} {column}', NULL)" for column, rule, failed in broken)
+    return rows.selectExpr(*TABLES[table], f"concat_ws(', ', {found}) AS violations")

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.functions.numbers import nan_to_null
+from wastetrail.functions.text import text_array
 from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.operators.reshape import stack
+from wastetrail.operators.screening import row_as_json
 from wastetrail.parallel import in_parallel
 from wastetrail.storage.workspace import QUARANTINE, Workspace
 from wastetrail.warehouse.constraints import with_violations
@@ -27,85 +28,79 @@ def load_tables(tables: Mapping[str, DataFrame], store: Store, workspace: Worksp
     dropped. Tables are dropped children first and filled parents first, so that at no moment does
     the store hold a row without its parent.
     """
-    spark = workspace.spark
     judged = _judge({table: _as_declared(table, rows) for table, rows in tables.items()})
     rejected = workspace.publish(
         f"{QUARANTINE}/load", stack(_rejected_rows(*entry) for entry in judged.items())
     )
-    created_at = F.lit(datetime.now(UTC)).alias("created_at")
+    created_at = F.lit(datetime.now(UTC))
 
-    def fill(table: str) -> DataFrame:
-        store.load(table, judged[table].where("verdict IS NULL").select(*TABLES[table], created_at))
-        return store.read(table).selectExpr(f"'{table}' AS table_name", "count(1) AS rows_loaded")
+    def fill(table: str) -> None:
+        sound = judged[table].where("verdict IS NULL").drop("verdict", "reason")
+        store.load(table, sound.withColumn("created_at", created_at))
 
-    waves, counts = load_waves(), []
-    for wave in reversed(waves):
+    for wave in reversed(load_waves()):
         for table in wave:
             store.drop(table)
-    for wave in waves:
-        counts += in_parallel(spark, *(partial(fill, table) for table in wave))
-    return workspace.publish("load_report", _report(tables, rejected, stack(counts)))
+    for wave in load_waves():
+        in_parallel(workspace.spark, *(partial(fill, table) for table in wave))
+    return workspace.publish("load_report", _report(tables, rejected, store))
 
 
 def _as_declared(table: str, rows: DataFrame) -> DataFrame:
-    types = {column: FIELDS[column].data_type for column in TABLES[table]}
-    typed = rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()))
-    return typed.withColumns({name: nan_to_null(name) for name in types if types[name] == "double"})
+    """Cast to the declared types. NaN, which databases reject or sort oddly, becomes null."""
+    columns = []
+    for name in TABLES[table]:
+        data_type = FIELDS[name].data_type
+        value = f"nanvl({name}, NULL)" if data_type == "double" else name
+        columns.append(f"cast({value} AS {data_type}) AS {name}")
+    return rows.selectExpr(*columns)
 
 
 def _judge(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Add ``verdict`` and ``reason`` to every row, wave by wave. Only rejected keys are joined."""
-    checked = with_violations(tables)
-    *parent_waves, last_wave = load_waves()
+    checked, waves = with_violations(tables), load_waves()
     judged, rejected_keys = {}, {}
-    for wave in parent_waves:
+    for wave in waves:
         judged |= {table: _with_verdict(table, checked[table], rejected_keys) for table in wave}
-        keys = stack(
-            judged[table].where("verdict IS NOT NULL").select(KEYS[table]) for table in wave
-        )
-        lookup = broadcast_if_small(keys.distinct())
-        rejected_keys |= {table: lookup for table in wave}
-    return judged | {table: _with_verdict(table, checked[table], rejected_keys) for table in last_wave}
+        if wave is not waves[-1]:
+            keys = stack(judged[t].where("verdict IS NOT NULL").select(KEYS[t]) for t in wave)
+            rejected_keys |= dict.fromkeys(wave, broadcast_if_small(keys.distinct()))
+    return judged
 
 
 def _with_verdict(table: str, rows: DataFrame, rejected_keys: Mapping[str, DataFrame]) -> DataFrame:
-    blockers = ["NULL"]
+    blockers = []
     for key, parent in foreign_keys(table).items():
-        blocking = rejected_keys[parent].selectExpr(key, f"'{parent}' AS _{parent}")
-        rows = rows.join(blocking, key, "left")
         blockers.append(f"_{parent}")
-    broken = "array_join(transform(violations, v -> v.rule || ' ' || v.column_name), ', ')"
-    blocked_by = f"concat_ws(', ', {', '.join(blockers)})"
-    verdict = f"CASE WHEN size(violations) > 0 THEN 'invalid' WHEN {blocked_by} <> '' THEN 'blocked' END"
-    reason = f"if(size(violations) > 0, {broken}, 'blocked by ' || {blocked_by})"
-    return rows.selectExpr(*TABLES[table], f"{verdict} AS verdict", f"{reason} AS reason")
+        blocking = rejected_keys[parent].selectExpr(key, f"'blocked by {parent}' AS _{parent}")
+        rows = rows.join(blocking, key, "left")
+    blocked = f"concat_ws(', ', array({', '.join(blockers)}))"
+    return rows.selectExpr(
+        *TABLES[table],
+        f"if(violations <> '', 'invalid', if({blocked} <> '', 'blocked', NULL)) AS verdict",
+        f"if(violations <> '', violations, {blocked}) AS reason",
+    )
 
 
 def _rejected_rows(table: str, judged: DataFrame) -> DataFrame:
-    return judged.where("verdict IS NOT NULL").selectExpr(
-        "'load' AS stage",
-        "reason",
-        f"to_json(struct({', '.join(TABLES[table])}), map('ignoreNullFields', 'false')) AS record",
-        f"'{table}' AS table_name",
-        "verdict",
+    rejected = judged.where("verdict IS NOT NULL").withColumn("record", row_as_json(*TABLES[table]))
+    return rejected.selectExpr(
+        "'load' AS stage", "reason", "record", f"'{table}' AS table_name", "verdict"
     )
 
 
-def _report(offered: Mapping[str, DataFrame], rejected: DataFrame, loaded: DataFrame) -> DataFrame:
+def _report(offered: Mapping[str, DataFrame], rejected: DataFrame, store: Store) -> DataFrame:
     """Each of the counts is taken from its own place, so that they can be checked to add up."""
-    offers = stack(rows.selectExpr(f"'{table}' AS table_name") for table, rows in offered.items())
-    tallies = [
-        offers.withColumn("rows_offered", F.lit(1)),
-        rejected.select("table_name", "verdict"),
-        loaded,
+
+    def marked(table: str, rows: DataFrame, verdict: str) -> DataFrame:
+        return rows.selectExpr(f"'{table}' AS table_name", f"'{verdict}' AS verdict")
+
+    declared = rejected.sparkSession.tvf.explode(text_array(TABLES)).toDF("table_name")
+    marks = [declared, rejected.select("table_name", "verdict")]
+    for table, rows in offered.items():
+        marks += [marked(table, rows, "offered"), marked(table, store.read(table), "loaded")]
+    counts = [
+        F.expr(f"count_if(verdict = '{verdict}') AS rows_{verdict}")
+        for verdict in ("offered", "invalid", "blocked", "loaded")
     ]
-    return (
-        stack(tallies)
-        .groupBy("table_name")
-        .agg(
-            F.count("rows_offered").alias("rows_offered"),
-            F.count_if(F.col("verdict") == "invalid").alias("rows_invalid"),
-            F.count_if(F.col("verdict") == "blocked").alias("rows_blocked"),
-            F.sum("rows_loaded").alias("rows_loaded"),
-        )
-    )
+    return stack(marks).groupBy("table_name").agg(*counts)
