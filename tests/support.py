@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import fields
 from datetime import UTC, datetime, timedelta
-from functools import cache
+from io import StringIO
+from itertools import count
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wastetrail import sql
+from wastetrail.sources.inputs import CodeLists
 from wastetrail.sources.schemas import SCHEMAS
+from wastetrail.storage.table import Table
 
 START = datetime(2020, 6, 1, tzinfo=UTC)
 
@@ -47,6 +55,39 @@ def table(
     return frame(spark, SCHEMAS[name], filled)
 
 
+def code_lists(spark: SparkSession, **given: DataFrame) -> CodeLists:
+    """The code lists, empty unless given."""
+    empty = {field.name: table(spark, field.name, []) for field in fields(CodeLists)}
+    return CodeLists(**empty | given)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after a run, with what adaptive execution made of it."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+class Interrupted(Exception):
+    """Stands for a job that is stopped midway."""
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the body to fail, once it has written a table's files but not yet published them."""
+    publish, writes = Table._commit, count()
+
+    def commit(target: Table, *arguments: Any) -> None:
+        if target.path.endswith(table_name) and next(writes) == after:
+            raise Interrupted(table_name)
+        publish(target, *arguments)
+
+    with patch.object(Table, "_commit", commit):
+        with pytest.raises((Interrupted, StreamingQueryException), match=table_name):
+            yield
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
@@ -73,15 +114,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    return _duckdb_over(data_dir).sql(statement).to_arrow_table()
-
-
-@cache
-def _duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain_type(data_type: pa.DataType) -> pa.DataType:

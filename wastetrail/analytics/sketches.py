@@ -42,7 +42,9 @@ def estimate_facilities(yearly: DataFrame) -> DataFrame:
 
     substances = merged(yearly, "substance", "country", "national_substance_id")
     countries = merged(substances, "country", "country")
-    facilities = F.least(F.hll_sketch_estimate("sketch"), "records").alias("facilities")
+    # A sketch that was never merged estimates from the order of its input. Merging it with itself
+    # makes the estimate depend on the set of facilities alone.
+    facilities = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("facilities")
     return stack([yearly.withColumn("scope", F.lit("year")), substances, countries]).select(
         "scope", "country", "national_substance_id", YEAR, "records", facilities
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ _RATIO_OPERAND = "decimal(37,16)"
 
 
 def parse_number(text: Column | str, data_type: str = "double") -> Column:
-    """Read a decimal number with optional outer blanks, sign and exponent; else null."""
+    """Read a decimal number with optional outer blanks, sign and exponent, if the type holds it."""
     text = as_column(text)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(data_type))
+    number = text.try_cast(data_type)
+    if data_type == "double":
+        number = F.when(F.abs(number) < math.inf, number)
+    return F.when(text.rlike(NUMBER_PATTERN), number)
 
 
 def parse_as(text: Column, data_type: str) -> Column:

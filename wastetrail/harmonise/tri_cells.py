@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastetrail.functions.numbers import NUMBER_PATTERN, ZERO_PATTERN, parse_number
+from wastetrail.functions.numbers import NUMBER_PATTERN, ZERO_PATTERN
 from wastetrail.functions.text import strip_space, text_array
 from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.operators.reshape import column_pairs
@@ -143,9 +143,8 @@ def _cells() -> Column:
 def _is_reported(text: Column, basis: Column) -> Column:
     # Nearly all cells are empty or a bare '0'; they are turned away before any pattern runs.
     filled_in = text.isNotNull() & ((text != "0") | basis.isNotNull())
-    amount = parse_number(text)
     has_basis = strip_space(basis).isin(*BASIS_SCORES)
-    return filled_in & ((amount != 0) | (has_basis & amount.isNotNull()))
+    return filled_in & text.rlike(NUMBER_PATTERN) & (~text.rlike(ZERO_PATTERN) | has_basis)
 
 
 def _matches(column: str, pattern: str) -> str:

@@ -38,12 +38,11 @@ def extract_npri_files(landed: DataFrame) -> StageOutput:
     has a group name.
     """
     kind = capture(file_name(), r"^NPRI_(transfers|disposals)\.csv\z")
-    records = (
-        latest_downloads(landed, SOURCE)
-        .withColumn("source_file", kind)
-        .select("file_id", "source_file", F.posexplode_outer(csv_records(utf8_text("content"))))
-        .toDF("file_id", "source_file", "record_no", "text")
-        .where("text IS NULL OR record_no > 0")
+    after_header = F.filter(csv_records(utf8_text("content")), lambda _, place: place > 0)
+    # A download without content stands as one null record, so that it reaches the quarantine.
+    texts = F.coalesce(after_header, F.array(F.lit(None)))
+    records = latest_downloads(landed, SOURCE).select(
+        "file_id", kind.alias("source_file"), F.explode(texts).alias("text")
     )
     sound = {
         "no_content": F.col("text").isNotNull(),

@@ -38,6 +38,7 @@ CSV = FileFormat(
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": "true",
         "lineSep": "\n",
         "multiLine": "true",
