@@ -19,13 +19,15 @@ def test_a_rebuild_resumes_after_a_stop_in_every_stage(spark, data_root, workspa
     def rebuild():
         return full_rebuild(spark, data_dir, workspace.root, run_id="yearly")
 
-    for name in ("extract_manifest", "common_records", "quarantine/load", "transfer_facts"):
+    for name in ("extract_manifest", "common_records", "database/facility", "transfer_facts"):
         with stopped_before_publishing(name):
             rebuild()
     assert assert_matches_sql(rebuild(), "full_rebuild", data_dir) > 0
 
-    versions = {file.name for file in Path(workspace.root).rglob("_versions/*.json")}
-    assert len(versions) == 1, "no finished step may publish its tables again"
+    # Only the load, which was stopped halfway, may have published any table a second time.
+    root = Path(workspace.root)
+    again = {str(file.parents[1].relative_to(root)) for file in root.rglob("_versions/*2.json")}
+    assert {name for name in again if not name.startswith("database/")} == {"quarantine/load"}
     stages = {row.stage for row in workspace.quarantine().select("stage").distinct().collect()}
     assert stages >= {"extract", "harmonise", "load"}
     store = ParquetStore.within(workspace)

@@ -73,7 +73,8 @@ def test_a_load_keeps_out_invalid_rows_and_their_dependants(spark, workspace):
     assert not workspace.table("database/facility").exists()
 
     store.reset_mock()
-    report = {row[0]: row[1:] for row in rows_of(load.load_tables(tables, store, workspace))}
+    load.load_tables(tables, store, workspace)
+    report = {row[0]: row[1:] for row in rows_of(load.report_load(tables, store, workspace))}
     assert report["generic_sector"] == (2, 1, 0, 1)
     assert report["facility"] == (2, 0, 1, 1)
     assert report["transfer_record"] == (4, 1, 1, 2)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.operators.reshape import stack
-from wastetrail.parallel import in_parallel
 from wastetrail.sources import npi_payloads, npri_files, tri_files
 from wastetrail.sources.downloads import ATTEMPT_ORDER, OK, REQUEST, file_name
 from wastetrail.sources.inputs import RegisterReports
@@ -32,9 +31,9 @@ def run_extract(landed: DataFrame, run: Run) -> None:
     workspace = run.workspace
 
     def extract(table: str) -> None:
-        run.step(f"extract_{table}", lambda: _EXTRACTORS[table](landed).publish(workspace))
+        _EXTRACTORS[table](landed).publish(workspace)
 
-    in_parallel(workspace.spark, *(partial(extract, table) for table in _EXTRACTORS))
+    run.steps({f"extract_{table}": partial(extract, table) for table in _EXTRACTORS})
     run.step(MANIFEST, lambda: workspace.publish(MANIFEST, _manifest(landed, workspace)))
 
 

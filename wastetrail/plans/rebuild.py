@@ -9,7 +9,7 @@ from wastetrail.plans.transform import run_transform
 from wastetrail.sources.inputs import CodeLists
 from wastetrail.storage.workspace import Run
 from wastetrail.warehouse.export import export_facts
-from wastetrail.warehouse.load import load_tables
+from wastetrail.warehouse.load import load_tables, report_load
 from wastetrail.warehouse.model import TABLES
 from wastetrail.warehouse.stores import Store
 
@@ -17,11 +17,13 @@ from wastetrail.warehouse.stores import Store
 def run_rebuild(landed: DataFrame, lists: CodeLists, store: Store, run: Run) -> None:
     """Rebuild the store and the flat fact file from the downloads, publishing every stage."""
     workspace = run.workspace
-
-    def load() -> None:
-        load_tables({table: workspace.read(table) for table in TABLES}, store, workspace)
-
     run_extract(landed, run)
     run_transform(extracted_reports(workspace), lists, run)
-    run.step("load", load)
-    run.step("export", lambda: export_facts(store, workspace))
+    tables = {table: workspace.read(table) for table in TABLES}
+    run.step("load", lambda: load_tables(tables, store, workspace))
+    run.steps(
+        {
+            "report": lambda: report_load(tables, store, workspace),
+            "export": lambda: export_facts(store, workspace),
+        }
+    )

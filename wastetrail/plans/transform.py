@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wastetrail.harmonise import npi, npri, tri
 from wastetrail.operators.numbering import number_rows
 from wastetrail.operators.reshape import stack
-from wastetrail.parallel import in_parallel
 from wastetrail.registers import RECORD_COLUMNS
 from wastetrail.sources.inputs import CodeLists, RegisterReports
 from wastetrail.standardise import sectors, substances
@@ -41,9 +40,9 @@ def harmonise_registers(reports: RegisterReports, lists: CodeLists, run: Run) ->
     }
 
     def harmonise(table: str) -> None:
-        run.step(f"harmonise_{table}", lambda: harmonisers[table]().publish(run.workspace))
+        harmonisers[table]().publish(run.workspace)
 
-    in_parallel(run.workspace.spark, *(partial(harmonise, table) for table in harmonisers))
+    run.steps({f"harmonise_{table}": partial(harmonise, table) for table in harmonisers})
 
 
 def combine_records(workspace: Workspace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.functions.codes import translate
-from wastetrail.functions.text import empty_to_null, text_array
+from wastetrail.functions.text import text_array
 from wastetrail.operators.screening import Screening
 from wastetrail.sources.downloads import file_name, latest_downloads
 from wastetrail.sources.tri_layouts import (
@@ -46,23 +46,16 @@ def parse_tri_files(downloads: DataFrame, by_label: bool = False) -> StageOutput
         .selectExpr(*file, "pos + 1 AS line_no", "col AS line")
         .where("line IS NULL OR (line_no > 1 AND line <> '')")
     )
-    fields = _screen(lines).kept().withColumn("fields", F.split("line", "\t"))
-    values = F.transform("positions", lambda at: empty_to_null(F.get("fields", at)))
-    wide = fields.withColumn("picked", values).selectExpr(
-        *LOCATION,
-        *(
-            f"try_cast(get(picked, {index}) AS {'int' if name in _INTEGERS else 'string'}) AS {name}"
-            for index, name in enumerate(_COLUMNS)
-        ),
-    )
+    wide = _screen(lines).kept().select(*LOCATION, _fields_as_columns())
     quarantine = _screen(lines.drop("positions")).quarantined("extract", "file_id", "line_no")
     return StageOutput(TABLE, wide, quarantine, partition_by=("layout", "file_year"))
 
 
 def with_cells_listed(wide: DataFrame) -> DataFrame:
     """Fold the sparse amount and basis columns into one text, 'column=value|column=value'."""
-    entries = ", ".join(f"'{name}=' || {name}" for name in CELL_COLUMNS)
-    return wide.selectExpr(*LOCATION, *IDENTITY_COLUMNS, f"concat_ws('|', {entries}) AS cells")
+    names, values = text_array(CELL_COLUMNS), F.expr(f"array({', '.join(CELL_COLUMNS)})")
+    entries = F.zip_with(names, values, lambda name, value: F.concat(name, F.lit("="), value))
+    return wide.select(*LOCATION, *IDENTITY_COLUMNS, F.array_join(entries, "|").alias("cells"))
 
 
 def as_reports(wide: DataFrame) -> DataFrame:
@@ -99,6 +92,17 @@ def _screen(lines: DataFrame) -> Screening:
     return Screening(lines, quarantine_unless=sound)
 
 
+def _fields_as_columns() -> Column:
+    """Split a line once, and pick each of the table's columns from its place in ``positions``."""
+    columns = []
+    for index, name in enumerate(_COLUMNS):
+        field = f"nullif(get(fields, positions[{index}]), '')"
+        columns.append(f"try_cast({field} AS {'int' if name in _INTEGERS else 'string'}) AS {name}")
+    # As a plain projection, this many columns compile to a method too long for the JVM to optimise.
+    row = f"transform(array(split(line, chr(9))), fields -> struct({', '.join(columns)}))"
+    return F.inline(F.expr(row))
+
+
 def _text() -> Column:
     """A file's content with LF line ends."""
     return F.replace(F.decode("content", "ISO-8859-1"), F.lit("\r\n"), F.lit("\n"))

@@ -108,3 +108,7 @@ class Run:
         log.info("run %s: starting %s", self.run_id, name)
         action()
         progress.create_text(name, "finished\n")
+
+    def steps(self, actions: Mapping[str, Callable[[], object]]) -> None:
+        """Do independent steps side by side. A failure of one doesn't stop the others."""
+        in_parallel(self.workspace.spark, *(partial(self.step, *step) for step in actions.items()))

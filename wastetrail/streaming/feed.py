@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wastetrail.sources.inputs import read_input
 from wastetrail.sources.schemas import SCHEMAS
@@ -17,6 +17,8 @@ from wastetrail.storage.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's schema."""
@@ -50,6 +52,9 @@ class Consumer:
 
     Progress is saved in the workspace. After a failure Spark hands the unfinished batch over
     again, so ``on_batch`` passes the batch id on to every table that it writes.
+
+    Every batch commits one state store per shuffle partition. Where the state is known to be small,
+    ``state_partitions`` spares it the thousands that a large cluster is set to.
     """
 
     name: str
@@ -58,19 +63,31 @@ class Consumer:
     on_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def catch_up(self) -> DataFrame:
         """Process all that has landed since the last run, stop, and return the result."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
     def follow(self, interval: str) -> StreamingQuery:
         """Keep running, and look for new deliveries every ``interval``, such as '10 minutes'."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
-        return (
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.workspace.root}/_streams/{self.name}")
+            .trigger(**trigger)
             .foreachBatch(self.on_batch)
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts, so they can be restored at once.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)

@@ -79,12 +79,16 @@ def track_scenarios(records: DataFrame, workspace: Workspace) -> Consumer:
     def current() -> DataFrame:
         return last_per_key(changes.read(), SCENARIO, ["records"])
 
-    return Consumer(name, workspace, scenarios, changes.append, current, output_mode="update")
+    return Consumer(
+        name, workspace, scenarios, changes.append, current, "update", state_partitions=32
+    )
 
 
 def _republish_whole(name: str, aggregate: DataFrame, workspace: Workspace) -> Consumer:
     table = workspace.table(name)
-    return Consumer(name, workspace, aggregate, table.replace, table.read, output_mode="complete")
+    return Consumer(
+        name, workspace, aggregate, table.replace, table.read, "complete", state_partitions=4
+    )
 
 
 def _utc_year(instant: str) -> Column:

@@ -77,7 +77,9 @@ def database_load(
     """Load the sound rows of the 14 tables into a store; return the row counts of each table."""
     workspace = Workspace.at(spark, output_dir)
     store = store or ParquetStore.within(workspace)
-    return load.load_tables(_publish_tables(data_dir, workspace), store, workspace)
+    tables = _publish_tables(data_dir, workspace)
+    load.load_tables(tables, store, workspace)
+    return load.report_load(tables, store, workspace)
 
 
 def flat_fact_export(

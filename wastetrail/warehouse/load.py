@@ -19,31 +19,57 @@ from wastetrail.warehouse.constraints import with_violations
 from wastetrail.warehouse.model import FIELDS, KEYS, TABLES, foreign_keys, load_waves
 from wastetrail.warehouse.stores import Store
 
+REPORT = "load_report"
 
-def load_tables(tables: Mapping[str, DataFrame], store: Store, workspace: Workspace) -> DataFrame:
-    """Replace the store's tables, and return how many rows of each were offered and loaded.
+_REJECTED = f"{QUARANTINE}/load"
+
+
+def load_tables(tables: Mapping[str, DataFrame], store: Store, workspace: Workspace) -> None:
+    """Replace the store's tables by the sound rows of ``tables``, stamped with created_at.
 
     A row is invalid if it breaks a constraint, and blocked if it depends on an invalid one. Both
-    kinds go to the workspace's quarantine. All of that is settled before the first old table is
-    dropped. Tables are dropped children first and filled parents first, so that at no moment does
-    the store hold a row without its parent.
+    kinds go to the workspace's quarantine. Tables are dropped children first and filled parents
+    first, so that at no moment does the store hold a row without its parent.
     """
+    spark = workspace.spark
     judged = _judge({table: _as_declared(table, rows) for table, rows in tables.items()})
-    rejected = workspace.publish(
-        f"{QUARANTINE}/load", stack(_rejected_rows(*entry) for entry in judged.items())
-    )
     created_at = F.lit(datetime.now(UTC))
 
     def fill(table: str) -> None:
         sound = judged[table].where("verdict IS NULL").drop("verdict", "reason")
         store.load(table, sound.withColumn("created_at", created_at))
 
-    for wave in reversed(load_waves()):
-        for table in wave:
-            store.drop(table)
-    for wave in load_waves():
-        in_parallel(workspace.spark, *(partial(fill, table) for table in wave))
-    return workspace.publish("load_report", _report(tables, rejected, store))
+    def replace_all() -> None:
+        for wave in reversed(load_waves()):
+            for table in wave:
+                store.drop(table)
+        for wave in load_waves():
+            in_parallel(spark, *(partial(fill, table) for table in wave))
+
+    def set_aside() -> None:
+        workspace.publish(_REJECTED, stack(_rejected_rows(*entry) for entry in judged.items()))
+
+    in_parallel(spark, replace_all, set_aside)
+
+
+def report_load(offered: Mapping[str, DataFrame], store: Store, workspace: Workspace) -> DataFrame:
+    """Publish each table's offered, invalid, blocked and loaded rows after a load.
+
+    They are counted in the input, the quarantine and the store, so their adding up is a real check.
+    """
+
+    def marked(table: str, rows: DataFrame, verdict: str) -> DataFrame:
+        return rows.selectExpr(f"'{table}' AS table_name", f"'{verdict}' AS verdict")
+
+    declared = workspace.spark.tvf.explode(text_array(TABLES)).toDF("table_name")
+    marks = [declared, workspace.read(_REJECTED).select("table_name", "verdict")]
+    for table, rows in offered.items():
+        marks += [marked(table, rows, "offered"), marked(table, store.read(table), "loaded")]
+    counts = [
+        F.expr(f"count_if(verdict = '{verdict}') AS rows_{verdict}")
+        for verdict in ("offered", "invalid", "blocked", "loaded")
+    ]
+    return workspace.publish(REPORT, stack(marks).groupBy("table_name").agg(*counts))
 
 
 def _as_declared(table: str, rows: DataFrame) -> DataFrame:
@@ -87,20 +113,3 @@ def _rejected_rows(table: str, judged: DataFrame) -> DataFrame:
     return rejected.selectExpr(
         "'load' AS stage", "reason", "record", f"'{table}' AS table_name", "verdict"
     )
-
-
-def _report(offered: Mapping[str, DataFrame], rejected: DataFrame, store: Store) -> DataFrame:
-    """Each of the counts is taken from its own place, so that they can be checked to add up."""
-
-    def marked(table: str, rows: DataFrame, verdict: str) -> DataFrame:
-        return rows.selectExpr(f"'{table}' AS table_name", f"'{verdict}' AS verdict")
-
-    declared = rejected.sparkSession.tvf.explode(text_array(TABLES)).toDF("table_name")
-    marks = [declared, rejected.select("table_name", "verdict")]
-    for table, rows in offered.items():
-        marks += [marked(table, rows, "offered"), marked(table, store.read(table), "loaded")]
-    counts = [
-        F.expr(f"count_if(verdict = '{verdict}') AS rows_{verdict}")
-        for verdict in ("offered", "invalid", "blocked", "loaded")
-    ]
-    return stack(marks).groupBy("table_name").agg(*counts)

@@ -16,9 +16,9 @@ from wastetrail.warehouse.model import TABLES
 
 
 def normalise_staged(records: DataFrame, lists: CodeLists) -> dict[str, DataFrame]:
-    """Number and standardise staged records, and split them into the tables."""
+    """Standardise staged records, and split them into the tables."""
     return normalise(
-        number_records(records.drop("landed_at", "national_substance_name", "cas_number")),
+        records.drop("landed_at", "national_substance_name", "cas_number"),
         standardise_sectors(records, lists.sector_concordance),
         standardise_substances(records, lists.substance_crosswalk, lists.substance_registry),
         lists,
@@ -26,24 +26,30 @@ def normalise_staged(records: DataFrame, lists: CodeLists) -> dict[str, DataFram
 
 
 def normalise(
-    numbered_records: DataFrame, sector_map: DataFrame, substance_map: DataFrame, lists: CodeLists
+    records: DataFrame, sector_map: DataFrame, substance_map: DataFrame, lists: CodeLists
 ) -> dict[str, DataFrame]:
-    """The tables by name. A record that maps to nothing stays, with a null in that place."""
-    records = with_register(numbered_records)
+    """The tables by name. A record that maps to nothing stays, with a null in that place.
+
+    Records are numbered here, unless they come with a transfer_record_id.
+    """
 
     def sectors_and_facilities() -> tuple[Dimension, Dimension]:
         sectors = dimensions.sector_dimension(sector_map)
         return sectors, dimensions.facility_dimension(records, sectors)
 
-    (sectors, facilities), substances, categories, classes = in_parallel(
+    def numbers_and_classes() -> tuple[DataFrame, Dimension]:
+        numbered = records if "transfer_record_id" in records.columns else number_records(records)
+        return numbered, dimensions.class_dimension(numbered, lists.class_crosswalk)
+
+    (sectors, facilities), (numbered, classes), substances, categories = in_parallel(
         records.sparkSession,
         sectors_and_facilities,
+        numbers_and_classes,
         lambda: dimensions.substance_dimension(substance_map),
         lambda: dimensions.category_dimension(lists.category_members, substance_map),
-        lambda: dimensions.class_dimension(records, lists.class_crosswalk),
     )
     keyed = join_lookups(
-        records,
+        with_register(numbered),
         class_lookup(classes.members),
         Lookup(substances.members.select(*SUBSTANCE, "national_generic_substance_id"), SUBSTANCE),
         dimensions.sector_key_lookup(sectors),
