@@ -50,7 +50,8 @@ def table(
     for number, row in enumerate(rows, start=1):
         given = {**shared, **row}
         assert set(given) <= set(names), f"{name} has no column {set(given) - set(names)}"
-        values = dict.fromkeys(_ORDINALS, number) | {"landed_at": START, "fetched_at": START} | given
+        times = {"landed_at": START, "fetched_at": START}
+        values = dict.fromkeys(_ORDINALS, number) | times | given
         filled.append(tuple(values.get(column) for column in names))
     return frame(spark, SCHEMAS[name], filled)
 

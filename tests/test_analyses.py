@@ -32,13 +32,15 @@ def test_transfers_without_a_class_count_only_in_the_total(spark):
 
 
 def test_sectors_tie_on_exact_sums(spark):
-    tally = as_tally(facts(spark, [SECTOR, AMOUNT], ("b", 0.1), ("b", 0.2), ("a", 0.3), (None, 9.0)))
+    amounts = [("b", 0.1), ("b", 0.2), ("a", 0.3), (None, 9.0)]
+    tally = as_tally(facts(spark, [SECTOR, AMOUNT], *amounts))
     assert rows_of(flows.largest_sectors(tally, count=1)) == [(1, "a", 0.3, "0")]
 
 
 def test_the_heatmap_has_a_logarithm_only_for_positive_cells(spark):
     cells = [("a", "x", 0.1), ("a", "x", 0.2), ("a", "x", -0.3), ("b", "y", 1.0), ("c", None, 5.0)]
-    heatmap = flows.largest_sectors_by_class(as_tally(facts(spark, [SECTOR, CLASS, AMOUNT], *cells)))
+    tally = as_tally(facts(spark, [SECTOR, CLASS, AMOUNT], *cells))
+    heatmap = flows.largest_sectors_by_class(tally)
     assert rows_of(heatmap) == [
         ("a", "x", 0.0, None),
         ("a", "y", None, None),

@@ -31,7 +31,8 @@ def renumbering(spark, classification, old, new):
 def test_a_sewage_file_is_used_only_in_its_years_and_beside_a_main_file(spark):
     names = ["3a_2010", "3b_2010", "3c_2010", "3a_2011", "3b_2011", "3c_2012", "3d_2010"]
     reports = tri_reports(spark, *({"source_file": f"US_{name}.txt"} for name in names))
-    assert rows_of(tri_cells.file_inventory(reports), "file_year", "layout", "used", "year_complete") == [
+    inventory = tri_cells.file_inventory(reports)
+    assert rows_of(inventory, "file_year", "layout", "used", "year_complete") == [
         (None, None, False, False),
         (2010, "3a", True, True),
         (2010, "3b", True, True),

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, table, values_of
 from wastetrail.facts import AMOUNT, CLASS, SECTOR, SUBSTANCE, YEAR
-from wastetrail.models import jobs, profiles, retired_class, structure, transfer_amount, transfer_class
+from wastetrail.models import (
+    jobs,
+    profiles,
+    retired_class,
+    structure,
+    transfer_amount,
+    transfer_class,
+)
 from wastetrail.models.bayes import PRIOR_ROWS, CountClassifier
 from wastetrail.models.common import load_pipeline
 from wastetrail.sources.inputs import read_input
@@ -32,7 +39,7 @@ def few_facts(spark, *rows):
 def test_the_classifier_follows_bayes_rule_and_reloads(spark, workspace):
     seen = [("x", "p", "a"), ("x", "q", "a"), ("y", "q", "a"), (None, "q", "b")]
     rows = frame(spark, "f string, g string, label string", seen)
-    halves = [CountClassifier.fit(rows.where(part), ["f", "g"], "label") for part in ("g = 'p'", "g = 'q'")]
+    halves = [CountClassifier.fit(rows.where(rows.g == g), ["f", "g"], "label") for g in "pq"]
     halves[0].plus(halves[1]).save(workspace.table("model"))
     model = CountClassifier.load(workspace.table("model"))
 
@@ -84,7 +91,8 @@ def test_the_amount_model_beats_the_mean(spark, data_dir, workspace, named_facts
     assert len(joined) == len(test) and error <= 0.85 * baseline
     report = workspace.read(f"{transfer_amount.MODEL}_report")
     assert_same_rows(rows_of(report), [(len(test), error, baseline)])
-    again = load_pipeline(workspace, transfer_amount.MODEL).transform(scored.drop("predicted_ln_kg"))
+    model = load_pipeline(workspace, transfer_amount.MODEL)
+    again = model.transform(scored.drop("predicted_ln_kg"))
     assert_same_rows(rows_of(again, *scored.columns), rows_of(scored))
 
 
@@ -111,7 +119,8 @@ def test_the_structure_model_beats_the_mean_shares(spark, data_dir, workspace):
     report = workspace.read(f"{structure.MODEL}_report")
     assert_same_rows(rows_of(report), [(test.cas_number.nunique(), error, baseline)])
     unseen = frame(spark, "smiles string", [("",), ("[Xe]",)])
-    for row in structure.with_predicted_shares(unseen, load_pipeline(workspace, structure.MODEL)).collect():
+    model = load_pipeline(workspace, structure.MODEL)
+    for row in structure.with_predicted_shares(unseen, model).collect():
         assert sum(row.predicted.values()) == pytest.approx(1)
 
 
@@ -145,7 +154,8 @@ def test_test_rows_do_not_influence_predictions(spark, workspace):
 def test_without_training_rows_nothing_is_predicted(spark, workspace):
     facts = few_facts(spark, (2017, "a", "Landfill"), (2018, "a", "Storage"))
     assert rows_of(transfer_class.train_and_test(facts, workspace)) == []
-    assert set(values_of(transfer_amount.train_and_test(facts, workspace), "predicted_ln_kg")) == {None}
+    amounts = transfer_amount.train_and_test(facts, workspace)
+    assert values_of(amounts, "predicted_ln_kg") == [None, None]
     retrained = transfer_class.retrain_yearly(facts, workspace)
     assert rows_of(retrained, YEAR, "fresh_class", "stale_class") == [
         (2017, None, None),
@@ -163,6 +173,7 @@ def test_with_fewer_than_two_trained_classes_shares_are_constant(spark, workspac
 
 
 def test_equal_profiles_share_a_cluster(spark, workspace):
-    facts = few_facts(spark, (1, "a", "Landfill", 1.0), (1, "b", "Landfill", 9.0), (1, "c", "Storage"))
+    masses = [(1, "a", "Landfill", 1.0), (1, "b", "Landfill", 9.0), (1, "c", "Storage", 1.0)]
+    facts = few_facts(spark, *masses)
     a, b, c = rows_of(profiles.cluster_substances(facts, workspace))
     assert a[2] == b[2] != c[2] and a[3] == b[3] == c[3] == 0

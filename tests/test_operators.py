@@ -20,7 +20,8 @@ def either_path(request):
 
 
 def test_first_and_last_row_of_each_key_keep_their_nulls(spark):
-    rows = frame(spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y")])
+    lines = [("a", 2, "x"), ("a", 1, None), (None, 3, "y")]
+    rows = frame(spark, "k string, n int, v string", lines)
     assert rows_of(ranking.first_per_key(rows, ["k"], ["n"])) == [(None, 3, "y"), ("a", 1, None)]
     assert rows_of(ranking.last_per_key(rows, ["k"], ["n"])) == [(None, 3, "y"), ("a", 2, "x")]
 
@@ -60,7 +61,8 @@ def test_a_hot_group_is_split_when_its_totals_are_too_many_to_broadcast(
 
 def test_merging_keeps_known_values(spark):
     stored = frame(spark, "k int, v string", [(1, "a"), (2, None), (3, "c"), (4, None), (5, "e")])
-    incoming = frame(spark, "k int, v string", [(1, "z"), (2, "b"), (3, None), (4, None), (6, None)])
+    arriving = [(1, "z"), (2, "b"), (3, None), (4, None), (6, None)]
+    incoming = frame(spark, "k int, v string", arriving)
     assert rows_of(joins.merge_keeping_known(stored, incoming, "k", "v")) == [
         (1, "a", "kept", True),
         (2, "b", "filled", False),

@@ -27,7 +27,7 @@ def test_facility_estimates_are_close_and_ignore_repeats(spark):
         assert counted == truth[scope][0]
         assert facilities == pytest.approx(truth[scope][1], rel=0.05)
     repeated = records.union(records).repartition(7)
-    assert rows_of(estimates(repeated).drop("records")) == rows_of(estimates(records).drop("records"))
+    assert rows_of(estimates(repeated), "scope", "facilities") == [row[::2] for row in found]
 
 
 def test_an_empty_facility_id_is_a_facility(spark):
@@ -80,4 +80,5 @@ def test_busy_receivers_stand_out_from_a_long_tail(spark, partitions):
     for site, estimate, total_rows in estimates:
         assert total_rows == total and truth[site] >= total / 2000
         assert abs(estimate - truth[site]) <= total / 2000
-    assert rows_of(sketches.estimate_busy_receivers(reports.where("receiver_site_id IS NULL"))) == []
+    unnamed = reports.where("receiver_site_id IS NULL")
+    assert rows_of(sketches.estimate_busy_receivers(unnamed)) == []

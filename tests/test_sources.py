@@ -81,7 +81,8 @@ def test_us_lines_are_read_by_position(spark):
 
 
 def test_a_shifted_header_is_reported_and_can_be_followed(spark):
-    header = tri_header(SEWAGE).replace("\tpotw_total\t", "\t\t POTW_Total \t").replace("units", "u")
+    header = tri_header(SEWAGE).replace("\tpotw_total\t", "\t\t POTW_Total \t")
+    header = header.replace("units", "unit of measure")
     line = tri_line(SEWAGE, units="Pounds", potw_total_basis="12")
     attempts = landed(
         spark,
@@ -97,7 +98,7 @@ def test_a_shifted_header_is_reported_and_can_be_followed(spark):
     ]
     assert values_of(audit.where("file_id = 3"), "problem") == ["missing"] * 8
     by_label = tri_files.extract_tri_files(attempts, by_label=True).rows
-    assert rows_of(by_label, "units", "potw_total", "potw_total_basis") == [(None, "12", None)]
+    assert rows_of(by_label, "units", "potw_total", "potw_total_basis") == [("Pounds", "12", None)]
 
 
 def test_canadian_records_are_read_by_position(spark):
@@ -209,7 +210,8 @@ def test_only_not_found_falls_back_to_the_second_lookup(spark):
 def test_a_folder_of_fetched_files_can_be_extracted(spark, tmp_path):
     (tmp_path / "US_3b_1999.txt").write_text("header\n" + tri_line(SEWAGE, potw_total="3"))
     files = downloads.land_folder(spark, str(tmp_path), "tri_file", "US_*.txt")
-    assert rows_of(tri_files.extract_tri_files(files).rows, "file_year", "potw_total") == [(1999, "3")]
+    lines = tri_files.extract_tri_files(files).rows
+    assert rows_of(lines, "file_year", "potw_total") == [(1999, "3")]
 
 
 def test_a_code_list_may_be_kept_as_csv(spark, tmp_path):

@@ -65,7 +65,8 @@ def test_a_sector_gets_the_most_frequent_division_of_each_of_its_names(spark):
     ]
     rows = [dict(zip(("kind", "from_code", "from_title", "to_code"), link)) for link in links]
     concordance = table(spark, "sector_concordance", rows, classification="ANZSIC")
-    records = table(spark, "staged_records", [{SECTOR: c} for c in (1, 1, 2, 3, None)], country="AUS")
+    reported = [{SECTOR: code} for code in (1, 1, 2, 3, None)]
+    records = table(spark, "staged_records", reported, country="AUS")
     assert rows_of(sectors.standardise_sectors(records, concordance).drop("classification")) == [
         (1, 1, "Farms", 20, "First"),
         (1, 2, "Other", 29, None),
@@ -130,8 +131,9 @@ def test_the_first_match_counts_even_if_it_is_null(spark):
         {"line_id": 900, "country": "AUS", "cas_number": "1-11-1"},
     ]
     classes = [{"generic_transfer_class_id": generic} for generic in (None, "M1", "M2")]
-    lists = code_lists(spark, class_crosswalk=table(spark, "class_crosswalk", classes, register="TRI"))
-    conformed = conform.conform_records(table(spark, "staged_records", rows, **{SUBSTANCE: "1"}), lists)
+    crosswalk = table(spark, "class_crosswalk", classes, register="TRI")
+    records = table(spark, "staged_records", rows, **{SUBSTANCE: "1"})
+    conformed = conform.conform_records(records, code_lists(spark, class_crosswalk=crosswalk))
     columns = ["transfer_record_id", "line_id", "generic_substance_id", "generic_transfer_class_id"]
     assert rows_of(conformed, *columns) == [
         (1, 900, "1111", None),

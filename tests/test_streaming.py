@@ -34,7 +34,8 @@ class Inbox:
 
 @pytest.mark.parametrize("stored_as", ["one file", "a folder"])
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, workspace, tmp_path, stored_as):
-    records, path = table(spark, "staged_records", [RECORD] * 10), tmp_path / "staged_records.parquet"
+    records = table(spark, "staged_records", [RECORD] * 10)
+    path = tmp_path / "staged_records.parquet"
     if stored_as == "one file":
         pq.write_table(records.toArrow(), path)
     else:
@@ -71,7 +72,8 @@ def test_only_a_newer_successful_download_replaces_a_file(spark, workspace, tmp_
 
 def test_a_record_delivered_again_is_harmonised_once(spark, workspace, tmp_path):
     shared = {"national_facility_id": "f", "national_substance_id": 1, "report_period": "2018/2019"}
-    inbox = Inbox(spark, tmp_path, "npi_transfers", national_transfer_class_name="Off-site", **shared)
+    shared["national_transfer_class_name"] = "Off-site"
+    inbox = Inbox(spark, tmp_path, "npi_transfers", **shared)
     substances = table(spark, "npi_substances", [{"national_substance_id": 1}])
     consumer = ingest.harmonise_npi_arrivals(inbox.stream(), substances, workspace)
     first, bad = {"record_id": 1}, {"record_id": 2, "basis": "9"}
@@ -95,7 +97,7 @@ def test_a_version_may_span_batches_and_an_older_one_never_wins(spark, workspace
 
     def current():
         replaying = Consumer(consumer.name, workspace, consumer.stream, twice, consumer.result)
-        return rows_of(replaying.catch_up(), "landed_at", "version_rows", "total_kg", "superseded_rows")
+        return rows_of(replaying.catch_up().drop(*revisions.TRANSFER))
 
     other_year = (day(0), 1, None, 0)
     inbox.deliver({"landed_at": day(2), AMOUNT: 0.1}, {"reporting_year": 2000})

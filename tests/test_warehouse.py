@@ -57,7 +57,9 @@ def test_a_load_keeps_out_invalid_rows_and_their_dependants(spark, workspace):
         register_system=[{"register": "bad", "country": None, "classification": "2"}],
         national_substance=[{"national_substance_register_id": 2, "register": "bad"}],
         generic_substance=[{"generic_substance_id": "2", "generic_substance_name": ""}],
-        national_generic_substance=[{"national_generic_substance_id": 2, "generic_substance_id": "2"}],
+        national_generic_substance=[
+            {"national_generic_substance_id": 2, "generic_substance_id": "2"}
+        ],
         generic_sector=[{"generic_sector_code": 2, "generic_sector_name": "x" * 251}],
         national_generic_sector=[{"national_generic_sector_id": 2, "generic_sector_code": 2}],
         facility=[{facility: 2, "national_generic_sector_id": 2}],

@@ -33,9 +33,8 @@ def yearly_changes(records: DataFrame) -> DataFrame:
         records.where(all_present(AMOUNT))
         .groupBy(*_SERIES, YEAR)
         .agg(F.sum(exact_kg()).alias("total_kg"))
-        .withColumns(
-            {"previous_year": F.lag(YEAR).over(by_year), "previous_kg": F.lag("total_kg").over(by_year)}
-        )
+        .withColumn("previous_year", F.lag(YEAR).over(by_year))
+        .withColumn("previous_kg", F.lag("total_kg").over(by_year))
         .withColumns(
             {
                 "total_kg": F.col("total_kg").cast("double"),
@@ -89,7 +88,7 @@ def largest_facilities(records: DataFrame, count: int = TOP_FACILITIES) -> DataF
 
 
 def main_class_transitions(records: DataFrame) -> DataFrame:
-    """How often a substance's main generic class at a facility is followed by each, a year later."""
+    """How often each main class of a facility's substance is followed by each, a year later."""
     generic = "generic_transfer_class_id"
     main = dominant_value(with_mass(records, generic), [*_SERIES, YEAR], generic, F.sum(exact_kg()))
     by_year = Window.partitionBy(*_SERIES).orderBy(YEAR)

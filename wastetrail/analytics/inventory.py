@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.facts import YEAR, with_mass
@@ -53,9 +53,11 @@ def member_flows(records: DataFrame, memberships: DataFrame) -> DataFrame:
     summed per substance and year before they are spread over the members.
     """
     substance, chemical = "generic_substance_id", "chemical_in_category_cas"
-    flows = with_mass(records, substance).groupBy(substance, YEAR).agg(F.sum(exact_kg()).alias("kg"))
+    yearly = with_mass(records, substance).groupBy(substance, YEAR)
+    flows = yearly.agg(F.sum(exact_kg()).alias("kg"))
     own_id = compact_cas(chemical)
-    reported_as = memberships.select(chemical, F.explode(F.array(own_id, substance)).alias(substance))
+    own_and_group_id = F.explode(F.array(own_id, substance))
+    reported_as = memberships.select(chemical, own_and_group_id.alias(substance))
     is_direct = F.col(substance) == own_id
     return (
         flows.join(reported_as.distinct(), substance)
@@ -66,3 +68,28 @@ def member_flows(records: DataFrame, memberships: DataFrame) -> DataFrame:
             F.count_if(~is_direct).alias("reporting_groups"),
         )
     )
+
+
+def section_flows(records: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Yearly mass per country, industry section and generic class, and the class's share in it.
+
+    Sections are the level at which national accounts are kept. What can't be mapped is listed under
+    null, so that the mass adds up to that of the records.
+    """
+    division, generic_class = "generic_sector_code", "generic_transfer_class_id"
+    flows = (
+        with_mass(records)
+        .groupBy("country", YEAR, division, generic_class)
+        .agg(F.count("*").alias("records"), F.sum(exact_kg()).alias("kg"))
+    )
+    section = ["country", YEAR, "section"]
+    section_kg = F.sum(F.sum("kg")).over(Window.partitionBy(*section))
+    return (
+        flows.join(divisions, division, "left")
+        .groupBy(*section, generic_class)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("kg").cast("double").alias("total_kg"),
+            fraction(F.sum("kg"), section_kg).alias("share"),
+        )
+    )

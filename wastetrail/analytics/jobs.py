@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wastetrail.analytics import drift, facilities, flows, inventory, networks, sketches
 from wastetrail.sources.inputs import CodeLists, read_input
 from wastetrail.standardise import conform
+from wastetrail.standardise.sectors import divisions
 from wastetrail.standardise.substances import read_substance_map, reported_memberships
 from wastetrail.storage.scratch import snapshot
 from wastetrail.storage.workspace import Workspace
@@ -88,6 +89,14 @@ def category_member_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def industry_section_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each industry section's yearly mass per country and generic class."""
+    records = read_input(spark, data_dir, "staged_records")
+    lists = CodeLists.read(spark, data_dir)
+    conformed = conform.with_generic_codes(records, lists)
+    return inventory.section_flows(conformed, divisions(lists.sector_concordance))
+
+
 def approx_facility_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

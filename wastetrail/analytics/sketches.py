@@ -23,7 +23,7 @@ _RECEIVER_SUMMARIES = 256
 
 
 def facility_sketches(records: DataFrame) -> DataFrame:
-    """Per country, substance and year: the record count and a mergeable sketch of its facilities."""
+    """Per country, substance and year: the record count and a mergeable sketch of facilities."""
     # Hashed first, because the sketch would ignore an empty id.
     sketch = F.hll_sketch_agg(F.xxhash64("national_facility_id"), FACILITY_SKETCH_BITS)
     yearly = records.groupBy("country", "national_substance_id", YEAR)

@@ -73,7 +73,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder with the input tables")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    command.add_argument("--result-dir", help="new folder for the whole result; default: preview it")
+    command.add_argument("--result-dir", help="new folder for the result, else it is previewed")
     if "output_dir" in parameters:
         command.add_argument("--output-dir", help="workspace for the tables that the job publishes")
     if "run_id" in parameters:
@@ -83,7 +83,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}")
     if "delivery_start" in parameters:
         command.add_argument(
-            "--delivery-start", type=_instant, required=True, help="ISO date or time; default zone UTC"
+            "--delivery-start", type=_instant, required=True, help="ISO date or time, in UTC"
         )
 
 

@@ -55,7 +55,9 @@ FIGURES = {
     "class_share_by_country": Figure(
         shares.class_shares_by_country, "country_name", {CLASS: "percent"}
     ),
-    "reliability_frequency": Figure(shares.reliability_shares, "reliability_score", {"''": "percent"}),
+    "reliability_frequency": Figure(
+        shares.reliability_shares, "reliability_score", {"''": "percent"}
+    ),
     "class_frequency": Figure(shares.class_shares, CLASS, {"''": "percent"}),
     "hierarchy_frequency": Figure(shares.tier_shares, "hierarchy_name", {"''": "percent"}),
 }

@@ -33,9 +33,8 @@ def substance_flows(tally: DataFrame, titles: Mapping[str, str] = FEATURED_SUBST
     """Each titled substance's kilograms per country, in every year of the data; 0 fills gaps."""
     # The other substances form one group per year, which only serves to put the year on the axis.
     featured = F.when(F.col(SUBSTANCE).isin(*titles), F.col(SUBSTANCE))
-    cells = pivot_sum(
-        tally.withColumn(SUBSTANCE, featured), [SUBSTANCE, YEAR], "country", COUNTRY_COLUMNS, "total_kg"
-    )
+    tally = tally.withColumn(SUBSTANCE, featured)
+    cells = pivot_sum(tally, [SUBSTANCE, YEAR], "country", COUNTRY_COLUMNS, "total_kg")
     return complete_grid(snapshot(cells).rows, YEAR, SUBSTANCE, list(titles)).select(
         SUBSTANCE,
         translate(SUBSTANCE, titles).alias("chart_title"),
@@ -59,7 +58,7 @@ def largest_sectors_by_year(tally: DataFrame) -> DataFrame:
 
 
 def largest_sectors_by_class(tally: DataFrame) -> DataFrame:
-    """The largest sectors' kilograms in each of their classes, and the logarithm where it exists."""
+    """The largest sectors' kilograms in each of their classes, with the logarithm if it exists."""
     cells = _cells_of_largest_sectors(tally, CLASS).where(F.col(CLASS).isNotNull())
     grid = complete_grid(cells, CLASS, SECTOR)
     return grid.select(SECTOR, CLASS, "total_kg", F.ln("total_kg").alias("ln_kg"))

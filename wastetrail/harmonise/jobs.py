@@ -97,6 +97,12 @@ def npri_sector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return npri.backfill_sectors(read_input(spark, data_dir, "npri_reports"))
 
 
+def npri_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per year, the Canadian records that several sectors add and a missing one loses."""
+    kept = npri.screen_npri(read_input(spark, data_dir, "npri_reports")).kept()
+    return npri.fan_out_report(npri.backfill_sectors(kept))
+
+
 def legacy_class_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each US facility's earliest use of the modern landfill and impoundment classes."""
     return legacy_class.gather_evidence(read_input(spark, data_dir, "staged_records"))

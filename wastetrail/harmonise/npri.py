@@ -58,17 +58,17 @@ def harmonise_npri(reports: DataFrame, concordance: DataFrame) -> StageOutput:
         TABLE,
         with_current_sector(records, successors).select(*RECORD_COLUMNS),
         screening.quarantined("harmonise"),
-        side_tables={"npri_fan_out": _fan_out_report(backfill.rows)},
+        side_tables={"npri_fan_out": fan_out_report(backfill.rows)},
     )
 
 
 def screen_npri(reports: DataFrame) -> Screening:
     """Keep off-site reports of a mass; toxic equivalents (TEQ) can't be turned into one."""
-    is_disposal = F.col("source_file") == "disposals"
+    is_disposal = F.col("source_file").eqNullSafe("disposals")
     return Screening(
         reports,
         drop_unless={
-            "not_off_site": ~is_disposal.eqNullSafe(True) | ~F.col("group_name").contains("On-site"),
+            "not_off_site": ~is_disposal | ~F.col("group_name").contains("On-site"),
             "excluded_substance": not_among("national_substance_id", EXCLUDED_SUBSTANCES),
             "excluded_units": ~F.col("units").contains("TEQ"),
         },
@@ -89,7 +89,8 @@ def backfill_sectors(reports: DataFrame) -> DataFrame:
     code = F.col("reported_code")
     codes = (
         reports.where(all_present(*FACILITY_YEAR))
-        .groupBy(*FACILITY_YEAR, F.coalesce("national_sector_code", F.lit(0)).alias("reported_code"))
+        .withColumn("reported_code", F.coalesce("national_sector_code", F.lit(0)))
+        .groupBy(*FACILITY_YEAR, code)
         .agg(F.count("*").alias("report_rows"))
     )
     latest_known_first = Window.partitionBy("national_facility_id").orderBy(
@@ -97,8 +98,17 @@ def backfill_sectors(reports: DataFrame) -> DataFrame:
     )
     filled = F.when(code != 0, code).otherwise(F.first(code).over(latest_known_first))
     fan_out = F.count_if(F.col("filled_code") != 0).over(Window.partitionBy(*FACILITY_YEAR))
-    return codes.select(*FACILITY_YEAR, code, filled.alias("filled_code"), "report_rows").withColumn(
-        "fan_out", fan_out.cast("int")
+    backfill = codes.select(*FACILITY_YEAR, code, filled.alias("filled_code"), "report_rows")
+    return backfill.withColumn("fan_out", fan_out.cast("int"))
+
+
+def fan_out_report(backfill: DataFrame) -> DataFrame:
+    """Per year, how many reports the sector join loses and how many records it adds."""
+    return backfill.groupBy("reporting_year").agg(
+        F.expr("sum(report_rows) AS reports"),
+        F.expr("sum(if(fan_out = 0, report_rows, 0)) AS reports_without_sector"),
+        F.expr("sum(report_rows * greatest(fan_out - 1, 0)) AS rows_added"),
+        F.expr("sum(report_rows * fan_out) AS records"),
     )
 
 
@@ -123,12 +133,3 @@ def _rounded_kilograms() -> Column:
     exact = F.bround(quantity.try_cast("decimal(30,14)") * factor, 2)
     # A double too large for that decimal has no fraction to round.
     return F.coalesce(exact.cast("double"), quantity * factor)
-
-
-def _fan_out_report(backfill: DataFrame) -> DataFrame:
-    return backfill.groupBy("reporting_year").agg(
-        F.expr("sum(report_rows) AS reports"),
-        F.expr("sum(if(fan_out = 0, report_rows, 0)) AS reports_without_sector"),
-        F.expr("sum(report_rows * greatest(fan_out - 1, 0)) AS rows_added"),
-        F.expr("sum(report_rows * fan_out) AS records"),
-    )

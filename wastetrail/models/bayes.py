@@ -37,12 +37,13 @@ class CountClassifier:
         cls, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
     ) -> CountClassifier:
         """Count the labels overall and per feature value. A row stands for ``weight`` records."""
-        values = [F.struct(F.lit(name).alias("feature"), _value(name)) for name in (_OVERALL, *features)]
-        weight = F.lit(1) if weight is None else weight
+        names = (_OVERALL, *features)
+        values = F.array(*(F.struct(F.lit(name).alias("feature"), _value(name)) for name in names))
         counts = (
-            rows.select(F.inline(F.array(*values)), F.col(label).alias("label"), weight.alias("weight"))
+            rows.withColumn("_weight", F.lit(1) if weight is None else weight)
+            .select(F.inline(values), F.col(label).alias("label"), "_weight")
             .groupBy("feature", "value", "label")
-            .agg(F.sum("weight").alias("records"))
+            .agg(F.sum("_weight").alias("records"))
         )
         return cls(features, counts)
 
@@ -88,10 +89,11 @@ class CountClassifier:
             )
         total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
         shares = F.transform("_odds", lambda odds: odds / F.col("_total"))
+        probabilities = F.map_from_arrays(F.lit(list(self.priors)), shares)
         return (
             scored.withColumn("_odds", F.transform("_scores", F.exp))
             .withColumn("_total", total)
-            .select(*rows.columns, F.map_from_arrays(F.lit(list(self.priors)), shares).alias("probabilities"))
+            .select(*rows.columns, probabilities.alias("probabilities"))
         )
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
@@ -112,7 +114,8 @@ class CountClassifier:
 
 def most_probable() -> Column:
     """The leading class of the column ``probabilities``; the smallest name wins a tie."""
-    return F.expr("array_min(transform(map_entries(probabilities), p -> struct(-p.value, p.key))).key")
+    ranked = "transform(map_entries(probabilities), entry -> struct(-entry.value, entry.key))"
+    return F.expr(f"array_min({ranked}).key")
 
 
 def _value(feature: str) -> Column:

@@ -19,7 +19,9 @@ TABLE = "models/cluster_profiles"
 CLUSTERS = 8
 
 
-def cluster_substances(facts: DataFrame, workspace: Workspace, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_substances(
+    facts: DataFrame, workspace: Workspace, clusters: int = CLUSTERS
+) -> DataFrame:
     """Each substance's k-means cluster, and its distance from that cluster's mean profile.
 
     A profile is the share of a substance's mass in each class, so large and small flows weigh the
@@ -29,7 +31,7 @@ def cluster_substances(facts: DataFrame, workspace: Workspace, clusters: int = C
     cells = snapshot(cells.agg(F.sum(exact_kg()).alias("kg"))).rows
     classes = [name for (name,) in collect_classes(cells.select(CLASS).distinct())]
     profiles = snapshot(_profiles(cells, classes)).rows
-    assigned = _assign(profiles, clusters) if classes else profiles.withColumn("cluster_no", F.lit(0))
+    assigned = _assign(profiles, clusters)
 
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(classes))))
     named_mean = F.map_from_arrays(F.lit(classes), mean).cast("map<string,double>")
@@ -58,6 +60,8 @@ def _profiles(cells: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_no", F.lit(0))
     # Run until no centre moves, so that every substance is nearest to its own cluster's mean.
     kmeans = KMeans(k=clusters, predictionCol="cluster_no", maxIter=300, tol=1e-9, seed=1)
     points = profiles.withColumn("features", array_to_vector("profile"))

@@ -36,7 +36,8 @@ def train_and_impute(
     predicted = workspace.publish(
         f"{MODEL}_predictions", model.with_prediction(asked, "predicted_class").drop(*_FEATURES)
     )
-    guesses = {"accuracy": F.col("predicted_class"), "baseline_accuracy": F.lit(model.most_frequent)}
+    baseline = F.lit(model.most_frequent)
+    guesses = {"accuracy": F.col("predicted_class"), "baseline_accuracy": baseline}
     report = accuracy_report(predicted.where("role = 'test'"), "true_class", guesses, F.lit(1))
     workspace.publish(f"{MODEL}_report", report)
     return predicted

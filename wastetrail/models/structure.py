@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.functions.codes import translate
 from wastetrail.models.common import collect_classes, save_pipeline
 from wastetrail.operators.screening import all_present
 from wastetrail.storage.scratch import materialise
@@ -17,6 +16,9 @@ from wastetrail.storage.workspace import Workspace
 
 MODEL = "models/structure_scenario"
 
+# Shares of few records are noisy: a chemical with this many counts half in training.
+HALF_TRUST_RECORDS = 20
+
 # The pieces of a SMILES string that are counted: a side group, a bracketed atom, an atom with the
 # ring closures that follow it, or a bond.
 _FRAGMENT = r"\([^()]{1,8}\)|\[[^\]]*\]|(?:Cl|Br|[A-Za-z])[0-9]*|[^()]"
@@ -32,7 +34,7 @@ def train_and_predict(structures: DataFrame, records: DataFrame, workspace: Work
     absolute error against predicting the training chemicals' mean shares.
     """
     chemicals = materialise(_with_observed_shares(structures, records))
-    observed = chemicals.select("smiles", "role", F.explode("observed").alias(_CLASS, "share"))
+    observed = chemicals.select("*", F.explode("observed").alias(_CLASS, "share"))
     is_training = F.col("role") == "train"
     trained_share = F.sum(F.when(is_training, F.col("share")).otherwise(0.0))
     weights = dict(collect_classes(observed.groupBy(_CLASS).agg(trained_share)))
@@ -88,19 +90,24 @@ def _with_observed_shares(structures: DataFrame, records: DataFrame) -> DataFram
     return (
         structures.where(all_present("smiles"))
         .join(mixes, "cas_number", "left")
-        .select("cas_number", "smiles", role.alias("role"), shares.alias("observed"))
+        .select("cas_number", "smiles", "total", role.alias("role"), shares.alias("observed"))
     )
 
 
 def _fit(shares: DataFrame) -> PipelineModel:
-    """A softmax regression on the mix of fragments. Weighted by shares, each chemical counts once."""
+    """A softmax regression on the mix of fragments, in which no chemical counts more than once."""
+    trust = F.col("total") / (F.col("total") + HALF_TRUST_RECORDS)
     stages = [
         StringIndexer(inputCol=_CLASS, outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(
-            inputCol="smiles", outputCol="fragments", pattern=_FRAGMENT, gaps=False, toLowercase=False
+            inputCol="smiles",
+            outputCol="fragments",
+            pattern=_FRAGMENT,
+            gaps=False,
+            toLowercase=False,
         ),
         HashingTF(inputCol="fragments", outputCol="fragment_counts", numFeatures=1 << 10),
         Normalizer(inputCol="fragment_counts", outputCol="features", p=1.0),
-        LogisticRegression(family="multinomial", weightCol="share", regParam=0.05, tol=1e-4),
+        LogisticRegression(family="multinomial", weightCol="weight", regParam=0.02, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(shares)
+    return Pipeline(stages=stages).fit(shares.withColumn("weight", F.col("share") * trust))

@@ -33,8 +33,9 @@ def top_per_key(
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The ``count`` rows that are smallest in ``order``, numbered from 1 in the column ``rank``."""
     entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
-    leaders = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("all"))
-    return leaders.select(F.posexplode("all")).select((F.col("pos") + 1).alias(rank), "col.row.*")
+    leaders = rows.orderBy(*order).limit(count).agg(F.collect_list(entry).alias("entries"))
+    ranked = leaders.select(F.posexplode(F.sort_array("entries")))
+    return ranked.select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
 def dominant_value(

@@ -50,7 +50,8 @@ class Screening:
         """The rows in scope, with a ``reason`` and a ``record`` that are null for sound ones."""
         reason = _first_failed(self.quarantine_unless)
         record = F.when(reason.isNotNull(), row_as_json()).alias("record")
-        return self.rows.where(_all_met(self.drop_unless)).select("*", reason.alias("reason"), record)
+        in_scope = self.rows.where(_all_met(self.drop_unless))
+        return in_scope.select("*", reason.alias("reason"), record)
 
     def quarantined(self, stage: str, *locators: str) -> DataFrame:
         """The bad rows as stage, reason and record, and the columns that say where they lie."""

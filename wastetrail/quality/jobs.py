@@ -25,6 +25,12 @@ def potw_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.check_sewage_totals(read_input(spark, data_dir, "tri_reports"))
 
 
+def sector_vintage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reported industry codes that two editions map to different current codes."""
+    concordance = read_input(spark, data_dir, "sector_concordance")
+    return raw.ambiguous_sector_codes(RegisterReports.read(spark, data_dir), concordance)
+
+
 def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the national codes that no crosswalk maps, with their records and mass."""
     staged = read_input(spark, data_dir, "staged_records")

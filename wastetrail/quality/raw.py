@@ -16,6 +16,7 @@ from wastetrail.operators.screening import KEPT, Screening, all_present
 from wastetrail.registers import NPI, NPRI, TRI
 from wastetrail.sources import tri_layouts as layouts
 from wastetrail.sources.inputs import CodeLists, RegisterReports
+from wastetrail.standardise.vintages import edition_mapping
 
 
 def reconcile_raw_rows(reports: RegisterReports) -> DataFrame:
@@ -79,10 +80,11 @@ def _lost_unless(counts: DataFrame, flag: str, fate: str) -> DataFrame:
 def check_input_keys(reports: RegisterReports, lists: CodeLists) -> DataFrame:
     """Repeated keys, which would multiply rows in a join, and orphans, which would lose them."""
     class_name, substance_id = "national_transfer_class_name", "national_substance_id"
+    group_id = "generic_substance_id"
     listed_substances = reports.npi_substances.select(substance_id)
     npri_classes = lists.class_crosswalk.where(F.col("register") == NPRI.name).select(class_name)
     generic_ids = lists.substance_crosswalk.select(
-        F.explode(F.array("generic_substance_id", compact_cas("cas_number")))
+        F.explode(F.array(group_id, compact_cas("cas_number")))
     )
     class_key = F.concat("register", F.lit("|"), class_name)
     return stack(
@@ -92,7 +94,7 @@ def check_input_keys(reports: RegisterReports, lists: CodeLists) -> DataFrame:
             _duplicates("class_crosswalk", lists.class_crosswalk, class_key),
             _orphans("npi_transfers", reports.npi_transfers, substance_id, listed_substances),
             _orphans("npri_reports", reports.npri_reports, class_name, npri_classes),
-            _orphans("category_members", lists.category_members, "generic_substance_id", generic_ids),
+            _orphans("category_members", lists.category_members, group_id, generic_ids),
         ]
     )
 
@@ -141,3 +143,28 @@ def check_sewage_totals(reports: DataFrame) -> DataFrame:
         .where(stated != detailed)
         .withColumns({name: total.cast("double") for name, total in totals.items()})
     )
+
+
+def ambiguous_sector_codes(reports: RegisterReports, concordance: DataFrame) -> DataFrame:
+    """The reported codes whose current code depends on the edition that they are read in.
+
+    The harmonisers read a reused code in its oldest edition, whatever the year of the report.
+    """
+    code = ["classification", "code"]
+
+    def reading(edition: str) -> DataFrame:
+        mapping = edition_mapping(concordance, prefer=edition)
+        return mapping.select(*code, F.col("mapped_code").alias(f"{edition}_reading"))
+
+    uses = {TRI.classification: reports.tri_reports, NPRI.classification: reports.npri_reports}
+    reported = (
+        stack_tagged(uses, "classification")
+        .groupBy("classification", F.col("national_sector_code").alias("code"))
+        .agg(
+            F.count("*").alias("report_rows"),
+            F.min("reporting_year").alias("first_year"),
+            F.max("reporting_year").alias("last_year"),
+        )
+    )
+    readings = reported.join(reading("oldest"), code).join(reading("newest"), code)
+    return readings.where("oldest_reading <> newest_reading")

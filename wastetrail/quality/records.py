@@ -29,7 +29,7 @@ _DIMENSIONS = {
 
 
 def unmapped_values(conformed: DataFrame) -> DataFrame:
-    """The national sectors, classes and substances without a generic one, and what hangs on each."""
+    """The national sectors, classes and substances without a generic one, and their weight."""
     entries = ", ".join(
         f"'{dimension}', string({national}), {generic} IS NULL"
         for dimension, (national, generic) in _DIMENSIONS.items()

@@ -26,6 +26,15 @@ def tri_files_extract(
     return tri_files.with_cells_listed(extracted.publish(Workspace.at(spark, output_dir)))
 
 
+def tri_files_extract_by_label(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the US files as one wide table, following columns whose header label has moved."""
+    landed = read_input(spark, data_dir, "landed_files")
+    extracted = tri_files.extract_tri_files(landed, by_label=True)
+    return tri_files.with_cells_listed(extracted.publish(Workspace.at(spark, output_dir)))
+
+
 def tri_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the US files whose header says that a column is missing or has moved."""
     return tri_files.audit_headers(read_input(spark, data_dir, "landed_files"))

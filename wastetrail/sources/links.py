@@ -47,5 +47,8 @@ def _menu_values(html: Column) -> Column:
 
 
 def _resource_links(html: Column) -> Column:
-    titled = F.filter(html_tags(html, "a"), lambda a: html_attribute(a, "title").isin(*NPRI_LINK_TITLES))
+    def is_resource(tag: Column) -> Column:
+        return html_attribute(tag, "title").isin(*NPRI_LINK_TITLES)
+
+    titled = F.filter(html_tags(html, "a"), is_resource)
     return F.transform(titled, lambda tag: html_attribute(tag, "href"))

@@ -44,7 +44,8 @@ def extract_npi_payloads(landed: DataFrame, source: str) -> StageOutput:
     records is quarantined whole.
     """
     members = MEMBERS[source]
-    payloads = latest_downloads(landed, source).select("file_id", utf8_text("content").alias("text"))
+    downloads = latest_downloads(landed, source)
+    payloads = downloads.select("file_id", utf8_text("content").alias("text"))
     records = complete_json("text", _PAYLOAD_SCHEMA)["result"]["records"]
     record = F.from_json("col", ", ".join(f"{name} string" for name in members))
     values = [parse_as(F.col(f"record.{name}"), kind).alias(name) for name, kind in members.items()]

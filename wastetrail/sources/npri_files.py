@@ -50,12 +50,12 @@ def extract_npri_files(landed: DataFrame) -> StageOutput:
     }
     screening = Screening(records, quarantine_unless=sound)
     values = [
-        parse_as(csv_value(F.get("fields", position)), data_type).alias(name)
+        parse_as(F.get("values", position), data_type).alias(name)
         for name, (position, data_type) in FIELDS.items()
     ]
     rows = (
         screening.kept()
-        .withColumn("fields", csv_fields("text"))
+        .withColumn("values", F.transform(csv_fields("text"), csv_value))
         .select("file_id", "source_file", *values)
         .withColumn("group_name", F.when(F.col("source_file") == "disposals", F.col("group_name")))
     )

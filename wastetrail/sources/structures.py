@@ -32,10 +32,8 @@ def look_up_structures(landed: DataFrame) -> DataFrame:
     without a structure is still an answer.
     """
     first = _latest_replies(landed, BY_RN, _property_smiles())
-    fallback = (
-        _latest_replies(landed, BY_REGISTRY_ID, _property_smiles())
-        .toDF("cas_number", "fallback_status", "fallback_smiles")
-    )
+    second = _latest_replies(landed, BY_REGISTRY_ID, _property_smiles())
+    fallback = second.toDF("cas_number", "fallback_status", "fallback_smiles")
     answered = F.col("http_status") == OK
     fell_back = (F.col("http_status") == NOT_FOUND) & (F.col("fallback_status") == OK)
     return first.join(fallback, "cas_number", "left").select(
@@ -53,9 +51,10 @@ def compare_structures(landed: DataFrame) -> DataFrame:
 
 
 def pending_requests(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """The lookups still due for the reported CAS numbers. 'Found' and 'not found' are both final."""
+    """The lookups still due for the reported CAS numbers. 'Found' and 'not found' are final."""
     reported = records.where("cas_number IS NOT NULL").groupBy("cas_number").count()
-    final = landed.where(F.col("source").isin(*REQUEST_PATHS) & F.col("http_status").isin(OK, NOT_FOUND))
+    replies = landed.where(F.col("source").isin(*REQUEST_PATHS))
+    final = replies.where(F.col("http_status").isin(OK, NOT_FOUND))
     best_statuses = [
         F.min(F.when(F.col("source") == source, F.col("http_status"))).alias(source)
         for source in REQUEST_PATHS

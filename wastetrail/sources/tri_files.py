@@ -34,10 +34,12 @@ def extract_tri_files(landed: DataFrame, by_label: bool = False) -> StageOutput:
 def parse_tri_files(downloads: DataFrame, by_label: bool = False) -> StageOutput:
     """One wide row per data line; columns that its layout lacks are null.
 
-    Fields are taken from the layout's positions or, with ``by_label``, from wherever the file's
-    own header puts them. Short lines are padded; over-long ones are quarantined.
+    Fields are taken from the layout's positions. With ``by_label``, a column whose label is in the
+    file's header is taken from there instead. Short lines are padded, over-long ones quarantined.
     """
-    positions = _labelled_positions() if by_label else _configured_positions()
+    positions = _configured_positions()
+    if by_label:
+        positions = F.zip_with(positions, _labelled_positions(), _followed)
     file = ["file_id", "layout", "file_year", "positions"]
     lines = (
         _accepted(downloads)
@@ -117,6 +119,10 @@ def _configured_positions() -> Column:
     return F.expr(f"CASE layout {' '.join(cases)} END")
 
 
+def _followed(configured: Column, labelled: Column) -> Column:
+    return F.when(configured.isNotNull(), F.coalesce(labelled, configured))
+
+
 def _labelled_positions() -> Column:
     """The position of each of the table's columns in the header, null where it has none."""
     header = F.lower(F.substring_index(_text(), "\n", 1))

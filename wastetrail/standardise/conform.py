@@ -83,7 +83,9 @@ def _substance_lookup(substance_map: DataFrame) -> Lookup:
 
 def _all_lookups(records: DataFrame, lists: CodeLists) -> list[Lookup]:
     sectors = standardise_sectors(records, lists.sector_concordance).where("match_rank = 1")
-    substances = standardise_substances(records, lists.substance_crosswalk, lists.substance_registry)
+    substances = standardise_substances(
+        records, lists.substance_crosswalk, lists.substance_registry
+    )
     return [
         Lookup(sectors.select(*SECTOR, "generic_sector_code"), SECTOR),
         class_lookup(leading_classes(lists.class_crosswalk)),

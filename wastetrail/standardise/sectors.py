@@ -27,7 +27,8 @@ def clean_concordance(concordance: DataFrame) -> DataFrame:
     # As a number, a class of the divisions 01 to 09 has lost its leading zero.
     digits = F.col("isic_code").cast("string")
     division = F.left(digits, F.when(F.length(digits) == 4, 2).otherwise(1)).cast("int")
-    return links.where("national_sector_code > 0 AND isic_code > 0").withColumn("division", division)
+    usable = links.where("national_sector_code > 0 AND isic_code > 0")
+    return usable.withColumn("division", division)
 
 
 def standardise_sectors(records: DataFrame, concordance: DataFrame) -> DataFrame:

@@ -1,16 +1,8 @@
--- uses: sector_vintage_chain, edition_links
-WITH held AS (
-    SELECT chains.classification, code_2017, line_no,
-        unnest([1997, 2002, 2007, 2012, 2017]) AS edition,
-        unnest([code_1997, code_2002, code_2007, code_2012, code_2017]) AS code
-    FROM sector_vintage_chain AS chains
-    LEFT JOIN edition_links AS l ON l.classification = chains.classification
-        AND l.edition = 2012 AND l.code = code_2012 AND l.successor = code_2017
-)
+-- uses: chained_codes
 SELECT classification, code, edition, if(code_2017 = 0, code, code_2017) AS mapped_code,
     CASE WHEN edition = 2017 THEN 'current' WHEN code_2017 = 0 THEN 'dead_end' ELSE 'mapped' END
         AS outcome
-FROM held
+FROM chained_codes
 WHERE code <> 0
 QUALIFY row_number() OVER (
     PARTITION BY classification, code ORDER BY edition <> 2017, edition, line_no NULLS LAST) = 1

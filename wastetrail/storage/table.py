@@ -105,8 +105,8 @@ class Table:
         """The current rows of the partitions that occur in ``rows``; no other files are opened."""
         key = F.to_json(F.struct(*self.partition_by))
         # One value per partition. As literals they prune files, which a join would not.
-        wanted = [row[0] for row in rows.select(*self.partition_by).distinct().select(key).collect()]
-        return self.read().where(key.isin(wanted))
+        wanted = rows.select(*self.partition_by).distinct().select(key).collect()
+        return self.read().where(key.isin([value for (value,) in wanted]))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -52,7 +52,7 @@ def _faulty_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     def mentions(table: str) -> DataFrame:
         owners = {KEYS[table]: table, **links(table)}
         entries = ", ".join(
-            f"'{owner}', string({column}), {int(owner == table)}" for column, owner in owners.items()
+            f"'{owner}', string({name}), {int(owner == table)}" for name, owner in owners.items()
         )
         return tables[table].selectExpr(f"stack({len(owners)}, {entries}) AS (owner, value, held)")
 

@@ -41,7 +41,8 @@ def flatten(store: Store) -> DataFrame:
         .join(store.read("register_system"), "classification")
     )
     place = ("generic_sector_name", "country")
-    facilities = join_lookups(store.read("facility"), arm("national_generic_sector", sectors, *place))
+    sector_arm = arm("national_generic_sector", sectors, *place)
+    facilities = join_lookups(store.read("facility"), sector_arm)
     return join_lookups(
         store.read("transfer_record"),
         arm("facility", facilities, *place),

@@ -71,6 +71,13 @@ def constraint_violations(
     return workspace.publish("constraint_violations", violations)
 
 
+def load_mass_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show, before a load, how many records and kilograms of each year it would keep out."""
+    return load.mass_balance(_publish_tables(data_dir, Workspace.at(spark, output_dir)))
+
+
 def database_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store: Store | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.functions.numbers import exact_kg, kg_or_zero
 from wastetrail.functions.text import text_array
 from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.operators.reshape import stack
@@ -32,7 +33,7 @@ def load_tables(tables: Mapping[str, DataFrame], store: Store, workspace: Worksp
     first, so that at no moment does the store hold a row without its parent.
     """
     spark = workspace.spark
-    judged = _judge({table: _as_declared(table, rows) for table, rows in tables.items()})
+    judged = _judge(tables)
     created_at = F.lit(datetime.now(UTC))
 
     def fill(table: str) -> None:
@@ -72,6 +73,16 @@ def report_load(offered: Mapping[str, DataFrame], store: Store, workspace: Works
     return workspace.publish(REPORT, stack(marks).groupBy("table_name").agg(*counts))
 
 
+def mass_balance(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per year, the records and mass that a load would take, find invalid or find blocked."""
+    verdict = F.coalesce("verdict", F.lit("loaded")).alias("verdict")
+    return (
+        _judge(tables)["transfer_record"]
+        .groupBy("reporting_year", verdict)
+        .agg(F.count("*").alias("records"), kg_or_zero(F.sum(exact_kg())).alias("total_kg"))
+    )
+
+
 def _as_declared(table: str, rows: DataFrame) -> DataFrame:
     """Cast to the declared types. NaN, which databases reject or sort oddly, becomes null."""
     columns = []
@@ -84,7 +95,8 @@ def _as_declared(table: str, rows: DataFrame) -> DataFrame:
 
 def _judge(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Add ``verdict`` and ``reason`` to every row, wave by wave. Only rejected keys are joined."""
-    checked, waves = with_violations(tables), load_waves()
+    checked = with_violations({table: _as_declared(table, rows) for table, rows in tables.items()})
+    waves = load_waves()
     judged, rejected_keys = {}, {}
     for wave in waves:
         judged |= {table: _with_verdict(table, checked[table], rejected_keys) for table in wave}

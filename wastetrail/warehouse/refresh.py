@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg, kg_or_zero
 from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.storage.scratch import snapshot
 from wastetrail.storage.table import Table
 from wastetrail.storage.workspace import Workspace
 
@@ -24,7 +25,7 @@ def apply_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     changes nothing. Returns what happened to each country and year, read from the table itself.
     """
     before = table.read()
-    touched = broadcast_if_small(delivery.select(*PARTITION).distinct())
+    touched = snapshot(delivery.select(*PARTITION).distinct()).rows
     delivered = broadcast_if_small(delivery.select("line_id"))
     staying = table.read_partitions(touched).join(delivered, "line_id", "left_anti")
     table.replace_partitions(staying.unionByName(delivery))
