@@ -53,10 +53,13 @@ def test_only_the_given_partitions_are_read_and_replaced(spark, workspace):
     table.replace(frame(spark, SCHEMA, [(1, "a/b [x]", 1), (2, "007", 1), (3, None, 2)]))
     untouched = table.read().where("v = 2").select(F.input_file_name()).first()
     change = frame(spark, SCHEMA, [(4, "a/b [x]", 1), (5, None, 2), (6, "007", 3)])
-    assert values_of(table.read_partitions(change), "v") == [1, 3]
-    table.replace_partitions(change)
+    touched = table.partitions_of(change)
+    assert values_of(table.read(touched), "v") == [1, 3]
+    table.replace_partitions(touched, change)
     assert rows_of(table.read()) == [(2, "007", 1), *rows_of(change)]
     assert table.read().where("v = 2").select(F.input_file_name()).first() == untouched
+    table.replace_partitions(touched, change.limit(0))
+    assert values_of(table.read(), "v") == [2]
 
 
 @pytest.mark.parametrize("partition_by", [[], ["year"]])

@@ -63,9 +63,11 @@ def test_only_a_newer_successful_download_replaces_a_file(spark, workspace, tmp_
     inbox.deliver(attempt(3, 2000, 1, b"h\n\told"), attempt(4, 2001, 9, b"h\n\tfailed", 503))
     assert facilities() == ["a", "b", "c"]
     inbox.deliver(attempt(5, 2000, 6, b"h\n\tnew\n" + b"\t" * 170), attempt(6, 2001, 6, b"h"))
-    with stopped_before_publishing("downloads"):
+    with stopped_before_publishing("workspace/streamed_tri_reports"):
         facilities()
     assert values_of(consumer.result(), "national_facility_id") == ["a", "b", "c"]
+    with stopped_before_publishing("downloads"):
+        facilities()
     assert facilities() == ["new"]
     assert rows_of(workspace.quarantine(), "file_id", "line_no") == [(5, 3)]
 

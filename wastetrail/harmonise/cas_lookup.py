@@ -52,8 +52,9 @@ def resolve_cas_numbers(transfers: DataFrame, registry: DataFrame) -> DataFrame:
 
 def known_cas_numbers(records: DataFrame) -> DataFrame:
     """The number, or null, that each US substance has in its first staged record."""
-    staged = records.where(F.col("country") == TRI.country).select(_ID, "cas_number", "line_id")
-    return first_per_key(staged, [_ID], ["line_id"]).drop("line_id")
+    staged = records.where(F.col("country") == TRI.country)
+    numbers = staged.groupBy(_ID, "cas_number").agg(F.min("line_id").alias("line_id"))
+    return first_per_key(numbers, [_ID], ["line_id"]).drop("line_id")
 
 
 def merge_into_cache(cache: Table, resolved: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from wastetrail.operators.ranking import first_per_key
 from wastetrail.operators.screening import Screening, all_present
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import TRI
+from wastetrail.storage.scratch import materialise
 from wastetrail.storage.workspace import StageOutput
 
 RETIRED_CLASS = "landfill_or_impoundment"
@@ -64,6 +65,9 @@ def with_imputed_class(targets: DataFrame, evidence: DataFrame) -> DataFrame:
     Levels that involve the facility are decided apart from the rest, whose number of cases is
     bounded by the code lists.
     """
+    evidence = materialise(
+        evidence.select(_CLASS, _FACILITY, _SECTOR, _SUBSTANCE, "transfer_amount_kg")
+    )
     sector = F.col(_SECTOR).cast("string")
     same_industry = {digits: [_SUBSTANCE, sector.substr(1, digits)] for digits in range(2, 7)}
     levels_by_grain = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.operators.ranking import last_per_key
+from wastetrail.storage.scratch import snapshot
 
 OK = 200
 NOT_FOUND = 404
@@ -14,6 +15,10 @@ NOT_FOUND = 404
 REQUEST = ("source", "request_key")
 ATTEMPT_ORDER = ("fetched_at", "file_id")
 
+# Text compresses so well that one input split can hold this many downloads. With fewer than that
+# per core, they are dealt out before parsing so that no core idles; with more, nothing is shuffled.
+_DOWNLOADS_PER_SPLIT = 50_000
+
 
 def file_name() -> Column:
     """The name that ends a request's URL."""
@@ -32,8 +37,12 @@ def latest_attempts(attempts: DataFrame) -> DataFrame:
 def latest_downloads(landed: DataFrame, *sources: str) -> DataFrame:
     """Each request's latest successful download. The choice is made without reading content."""
     attempts = successful(landed, *sources)
-    chosen = broadcast_if_small(latest_attempts(attempts).select("file_id"))
-    return attempts.join(chosen, "file_id", "left_semi")
+    chosen = snapshot(latest_attempts(attempts).select("file_id"))
+    downloads = attempts.join(broadcast_if_small(chosen), "file_id", "left_semi")
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if chosen.row_count < cores * _DOWNLOADS_PER_SPLIT:
+        return downloads.repartition(cores, "file_id")
+    return downloads
 
 
 def land_folder(spark: SparkSession, path: str, source: str, pattern: str = "*") -> DataFrame:

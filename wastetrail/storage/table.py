@@ -8,15 +8,19 @@ file names the folders that are current. Readers see the old table or the new on
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wastetrail.storage.files import Folder
 
+# The values of the partition columns, as text.
+Partition = tuple[str, ...]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 
 
@@ -87,27 +91,31 @@ class Table:
         """The folders with the current rows. Any others under ``path`` are superseded."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
 
-    def read(self) -> DataFrame:
-        """The current rows, with the types that they were written with."""
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong in. This fetches one value for each of them."""
+        values = rows.select(*self.partition_by).distinct()
+        texts = values.selectExpr(*(f"string(`{name}`)" for name in self.partition_by)).collect()
+        return {tuple(text or _NULL_PARTITION for text in row) for row in texts}
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, with the types they were written with."""
         version = self._current()
         if version.columns is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
+        folders = [
+            f"{self.path}/{folder}"
+            for folder in version.folders
+            if partitions is None or _partition_of(folder) in partitions
+        ]
         return (
             self.spark.read.format(self.file_format.name)
             .options(basePath=self.path, **self.file_format.options)
             .schema(schema)
-            .load([f"{self.path}/{folder}" for folder in version.folders])
+            .load(folders)
             .selectExpr(*(f"`{name}`" for name in version.columns))
         )
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that occur in ``rows``; no other files are opened."""
-        key = F.to_json(F.struct(*self.partition_by))
-        # One value per partition. As literals they prune files, which a join would not.
-        wanted = rows.select(*self.partition_by).distinct().select(key).collect()
-        return self.read().where(key.isin([value for (value,) in wanted]))
-
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_batch(batch_id):
@@ -115,18 +123,16 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        if not self.has_batch(batch_id):
-            before = self._current()
-            self._commit(before, rows, [*before.folders, *self._write(rows)], batch_id)
+        self.replace_partitions((), rows, batch_id)
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions that occur in ``rows``; the files of the others stay in use."""
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
+    ) -> None:
+        """Put ``rows`` in place of some partitions; the files of the others stay in use."""
         if not self.has_batch(batch_id):
             before = self._current()
-            new = self._write(rows)
-            replaced = set(map(_partition_of, new))
-            kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
-            self._commit(before, rows, kept + new, batch_id)
+            kept = [folder for folder in before.folders if _partition_of(folder) not in partitions]
+            self._commit(before, rows, kept + self._write(rows), batch_id)
 
     def drop(self) -> None:
         """Withdraw the table from readers. Its files stay."""
@@ -164,5 +170,5 @@ class Table:
         return _Version(**json.loads(self._files.read_text(f"{_VERSIONS}/{names[-1]}")))
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _partition_of(folder: str) -> Partition:
+    return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])

@@ -2,41 +2,65 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.harmonise.npi import harmonise_npi
 from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.ranking import last_per_key
 from wastetrail.parallel import in_parallel
 from wastetrail.sources import tri_files
-from wastetrail.sources.downloads import latest_attempts, successful
+from wastetrail.sources.downloads import ATTEMPT_ORDER, REQUEST, latest_attempts, successful
 from wastetrail.storage.scratch import snapshot
-from wastetrail.storage.workspace import QUARANTINE, StageOutput, Workspace
+from wastetrail.storage.table import Table
+from wastetrail.storage.workspace import QUARANTINE, Workspace
 from wastetrail.streaming.feed import Consumer
 
 
 def ingest_tri_files(landed: DataFrame, workspace: Workspace) -> Consumer:
-    """Keep the lines of the latest successful download of every US file.
+    """Keep a table with the lines of the latest successful download of every US file.
 
-    A batch appends its lines and lists its downloads. A reader sees only the lines of each
-    request's latest listed download, so replacing a file never rewrites the years around it.
+    Lines are stored by the batch that brought them. A newer download then costs a rewrite of the
+    one batch that held the older, rather than of a whole year.
     """
     name = "streamed_tri_reports"
-    downloads = workspace.table(f"{name}_downloads")
+    lines = workspace.table(name, partition_by=["batch_id"])
+    quarantine = workspace.table(f"{QUARANTINE}/{name}")
+    ingested = workspace.table(f"{name}_downloads")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = tri_files.parse_tri_files(batch)
-        _append_all(workspace, name, parsed, batch_id)
-        # Last, as this is what makes the new lines visible and hides the ones that they replace.
-        downloads.append(latest_attempts(batch), batch_id)
-
-    def current_lines() -> DataFrame:
-        current = broadcast_if_small(latest_attempts(downloads.read()).select("file_id"))
-        return workspace.read(name).join(current, "file_id", "left_semi")
-
-    return Consumer(name, workspace, successful(landed, tri_files.SOURCE), on_batch, current_lines)
+        this_batch = F.lit(batch_id).cast("bigint")
+        arrived = latest_attempts(batch).withColumn("batch_id", this_batch)
+        rivals = snapshot(_with_current_downloads(arrived, ingested))
+        is_new = F.col("batch_id") == batch_id
+        won, lost = is_new & F.col("is_latest"), ~is_new & ~F.col("is_latest")
+        lookup = broadcast_if_small(rivals)
+
+        parsed = tri_files.parse_tri_files(batch.join(lookup.where(won), "file_id", "left_semi"))
+        rows = parsed.rows.withColumn("batch_id", this_batch)
+        outdated = lines.partitions_of(rivals.rows.where(lost))
+        if outdated:
+            staying = lines.read(outdated).join(lookup.where(lost), "file_id", "left_anti")
+            rows = rows.unionByName(staying)
+        in_parallel(
+            workspace.spark,
+            lambda: lines.replace_partitions(outdated, rows, batch_id),
+            lambda: quarantine.append(parsed.quarantine, batch_id),
+        )
+        # Last, so that a replayed batch comes to the same decisions.
+        ingested.append(rivals.rows.where(won).drop("is_latest"), batch_id)
+
+    return Consumer(name, workspace, successful(landed, tri_files.SOURCE), on_batch, lines.read)
+
+
+def _with_current_downloads(arrived: DataFrame, ingested: Table) -> DataFrame:
+    """Put each request's arrived download beside its current one; mark the later of the two."""
+    rivals = arrived
+    if ingested.exists():
+        earlier = ingested.read().join(broadcast_if_small(arrived), list(REQUEST), "left_semi")
+        rivals = arrived.unionByName(last_per_key(earlier, REQUEST, ATTEMPT_ORDER))
+    later = F.lead("file_id").over(Window.partitionBy(*REQUEST).orderBy(*ATTEMPT_ORDER))
+    return rivals.withColumn("is_latest", later.isNull())
 
 
 def summarise_tri_lines(lines: DataFrame) -> DataFrame:
@@ -57,7 +81,8 @@ def harmonise_npi_arrivals(
     state stores. That table is only scanned for the ids of a batch.
     """
     name = "streamed_npi_records"
-    seen = workspace.table(f"{name}_seen")
+    records, seen = workspace.table(name), workspace.table(f"{name}_seen")
+    quarantine = workspace.table(f"{QUARANTINE}/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
@@ -66,16 +91,13 @@ def harmonise_npi_arrivals(
             repeated = seen.read().join(arrived, "record_id", "left_semi")
             new = new.join(repeated, "record_id", "left_anti")
         new = snapshot(new).rows
-        _append_all(workspace, name, harmonise_npi(new, substances, ["record_id"]), batch_id)
+        harmonised = harmonise_npi(new, substances, carry=["record_id"])
+        in_parallel(
+            workspace.spark,
+            lambda: records.append(harmonised.rows, batch_id),
+            lambda: quarantine.append(harmonised.quarantine, batch_id),
+        )
         # Last, so that a replayed batch still finds its own records new.
         seen.append(new.select("record_id"), batch_id)
 
-    return Consumer(name, workspace, transfers, on_batch, partial(workspace.read, name))
-
-
-def _append_all(workspace: Workspace, name: str, output: StageOutput, batch_id: int) -> None:
-    in_parallel(
-        workspace.spark,
-        lambda: workspace.table(name).append(output.rows, batch_id),
-        lambda: workspace.table(f"{QUARANTINE}/{name}").append(output.quarantine, batch_id),
-    )
+    return Consumer(name, workspace, transfers, on_batch, records.read)

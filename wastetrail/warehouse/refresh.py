@@ -26,9 +26,10 @@ def apply_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     """
     before = table.read()
     touched = snapshot(delivery.select(*PARTITION).distinct()).rows
+    partitions = table.partitions_of(touched)
     delivered = broadcast_if_small(delivery.select("line_id"))
-    staying = table.read_partitions(touched).join(delivered, "line_id", "left_anti")
-    table.replace_partitions(staying.unionByName(delivery))
+    staying = table.read(partitions).join(delivered, "line_id", "left_anti")
+    table.replace_partitions(partitions, delivery.unionByName(staying))
 
     earlier = before.groupBy(*PARTITION).agg(F.count("*").alias("rows_before"))
     later = table.read().groupBy(*PARTITION).agg(
