@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import frame, rows_of, stopped_before_publishing, table, values_of
 from wastetrail.warehouse import constraints, export, load, refresh, stores
@@ -141,6 +142,21 @@ def test_every_table_can_be_created_in_load_order(spark):
     assert len(store.engine.sql("SHOW TABLES").fetchall()) == 14
 
 
+def test_a_database_table_with_a_surrogate_key_is_read_in_ranges():
+    session = Mock()
+    session.read.jdbc.return_value.first.return_value = [5000]
+    store = stores.JdbcStore(session, "jdbc:none", {"user": "u"}, connections_per_table=4)
+    store.read("transfer_record")
+    session.read.jdbc.assert_called_with(
+        "jdbc:none", "transfer_record", "transfer_record_id", 1, 5000, 4, properties={"user": "u"}
+    )
+
+
+def test_a_database_without_a_jdbc_library_is_reported(spark):
+    with pytest.raises(Py4JJavaError, match="jdbc:none"):
+        stores.JdbcStore(spark, "jdbc:none", {"user": "u"}).drop("facility")
+
+
 def test_a_refresh_rewrites_only_what_it_touches_and_can_be_repeated(spark, workspace):
     years = [{"reporting_year": year} for year in (2017, 2018, 2018, 2019)]
     records = table(spark, "staged_records", years, country="USA", transfer_amount_kg=0.1)
