@@ -64,7 +64,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Take the paths that large data takes: nothing is broadcast, and no partitions are merged."""
+    """Take the paths that large data takes: no broadcast, salted keys, no merged partitions."""
     configure("spark.wastetrail.broadcastLimitBytes", "-1")
+    configure("spark.wastetrail.hotKeyRows", "5")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

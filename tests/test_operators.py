@@ -41,22 +41,30 @@ def test_top_rows_of_a_key_are_picked_before_the_shuffle(spark):
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     rows = spark.range(100)
     lookup = rows.withColumn("text", F.repeat(F.lit("x"), 1000))
-    assert "BroadcastHashJoin" in executed_plan(rows.join(joins.broadcast_if_small(lookup), "id"))
+    assert "SortMergeJoin" not in executed_plan(joins.join_lookup(rows, lookup, ["id"]))
     configure(joins.BROADCAST_LIMIT_SETTING, "50000")
+    assert "SortMergeJoin" in executed_plan(joins.join_lookup(rows, lookup, ["id"]))
     assert "Broadcast" not in executed_plan(rows.join(joins.broadcast_if_small(lookup), "id"))
 
 
-def test_a_hot_group_is_split_when_its_totals_are_too_many_to_broadcast(
-    spark, as_if_large, configure
-):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    configure("spark.sql.shuffle.partitions", "50")
-    rows = spark.range(0, 90_000, 1, 6).selectExpr("id", "if(id % 3 = 0, NULL, id) AS k")
+def test_a_hot_group_is_split_when_its_totals_are_too_many_to_broadcast(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, "1000")
+    configure(joins.HOT_KEY_SETTING, "1000")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "30")
+    rows = spark.range(0, 90_000, 1, 30).selectExpr("if(id % 3 = 0, NULL, id) AS k")
     sized = joins.with_group_totals(rows, ["k"], F.count("*").alias("size"))
-    counts = sized.groupBy("size").agg(F.count("*"), F.max("id"))
-    assert "skew=true" in executed_plan(counts)
-    assert rows_of(counts) == [(1, 60_000, 89_999), (30_000, 30_000, 89_997)]
+    placed = sized.select("size", F.spark_partition_id()).collect()
+    assert Counter(size for size, _ in placed) == {1: 60_000, 30_000: 30_000}
+    assert max(Counter(task for _, task in placed).values()) < 9_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
+    rows = spark.range(0, 300, 1, 5).selectExpr("id", "int(nullif(least(id % 9, 4), 0)) AS k")
+    lookup = frame(spark, "k bigint, v string", [(4, "a"), (4, "b"), (1, "c"), (None, "d")])
+    salted = joins.join_lookup(rows, lookup, ["k"], how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "k", how))
 
 
 def test_merging_keeps_known_values(spark):

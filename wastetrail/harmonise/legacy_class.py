@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg
-from wastetrail.operators.fallback import vote_by_levels
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.fallback import Levels, vote_by_levels
+from wastetrail.operators.joins import Lookup, join_lookups
 from wastetrail.operators.ranking import first_per_key
 from wastetrail.operators.screening import Screening, all_present
-from wastetrail.parallel import in_parallel
 from wastetrail.registers import TRI
 from wastetrail.storage.scratch import materialise
 from wastetrail.storage.workspace import StageOutput
@@ -70,28 +68,23 @@ def with_imputed_class(targets: DataFrame, evidence: DataFrame) -> DataFrame:
     )
     sector = F.col(_SECTOR).cast("string")
     same_industry = {digits: [_SUBSTANCE, sector.substr(1, digits)] for digits in range(2, 7)}
-    levels_by_grain = {
-        (_SUBSTANCE, _SECTOR): {**same_industry, 1: [_SUBSTANCE], -1: []},
-        (_SUBSTANCE, _FACILITY): {7: [_SUBSTANCE, _FACILITY], 0: [_FACILITY]},
-    }
+    by_sector = {**same_industry, 1: [_SUBSTANCE], -1: []}
+    by_facility = {7: [_SUBSTANCE, _FACILITY], 0: [_FACILITY]}
 
-    def decide(grain: Sequence[str], levels: Mapping[int, Sequence[Column | str]]) -> DataFrame:
-        votes = vote_by_levels(targets, evidence, grain, levels, _CLASS, exact_kg())
-        return broadcast_if_small(votes)
+    def votes(name: str, grain: Sequence[str], levels: Levels) -> Lookup:
+        decided = vote_by_levels(targets, evidence, grain, levels, _CLASS, exact_kg())
+        return Lookup(decided.withColumnRenamed("vote", name), grain)
 
-    by_sector, by_facility = in_parallel(
-        targets.sparkSession, *(partial(decide, *case) for case in levels_by_grain.items())
+    voted = join_lookups(
+        targets,
+        votes("sector_vote", [_SUBSTANCE, _SECTOR], by_sector),
+        votes("facility_vote", [_SUBSTANCE, _FACILITY], by_facility),
     )
-    closest = F.greatest("sector_vote", "vote")
-    return (
-        targets.join(by_sector, [_SUBSTANCE, _SECTOR], "left")
-        .withColumnRenamed("vote", "sector_vote")
-        .join(by_facility, [_SUBSTANCE, _FACILITY], "left")
-        .select(
-            *targets.columns,
-            closest["level"].alias("evidence_level"),
-            closest["label"].alias("imputed_class"),
-        )
+    closest = F.greatest("sector_vote", "facility_vote")
+    return voted.select(
+        *targets.columns,
+        closest["level"].alias("evidence_level"),
+        closest["label"].alias("imputed_class"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.codes import worst_score
 from wastetrail.functions.text import capture
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.screening import Screening, all_present, not_among
 from wastetrail.registers import NPI, RECORD_COLUMNS
 from wastetrail.storage.workspace import StageOutput
@@ -35,8 +35,7 @@ def harmonise_npi(
     screening = screen_npi(transfers)
     listed = substances.select("national_substance_id", "national_substance_name", "cas_number")
     records = (
-        screening.kept()
-        .join(broadcast_if_small(listed), "national_substance_id")
+        join_lookup(screening.kept(), listed, ["national_substance_id"], "inner")
         .withColumns(
             {
                 "reporting_year": _closing_year(),

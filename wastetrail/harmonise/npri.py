@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.cas import repair_cas
 from wastetrail.functions.codes import translate
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.screening import Screening, all_present, not_among
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import NPRI, RECORD_COLUMNS
@@ -44,8 +44,8 @@ def harmonise_npri(reports: DataFrame, concordance: DataFrame) -> StageOutput:
         lambda: snapshot(backfill_sectors(kept)),
         lambda: sector_successors(concordance, NPRI.classification),
     )
-    sectors = broadcast_if_small(backfill).where("filled_code <> 0")
-    records = kept.join(sectors, list(FACILITY_YEAR)).withColumns(
+    sectors = backfill.where("filled_code <> 0")
+    records = join_lookup(kept, sectors, FACILITY_YEAR, "inner").withColumns(
         {
             "national_sector_code": F.col("filled_code"),
             "transfer_amount_kg": _rounded_kilograms(),

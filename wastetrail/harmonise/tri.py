@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wastetrail.harmonise.cas_lookup import resolve_cas_numbers
 from wastetrail.harmonise.legacy_class import RETIRED_CLASS, gather_evidence, with_imputed_class
 from wastetrail.harmonise.tri_totals import yearly_totals
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack
 from wastetrail.operators.screening import Screening, all_present
 from wastetrail.parallel import in_parallel
@@ -49,12 +49,8 @@ def harmonise_tri(reports: DataFrame, registry: DataFrame, concordance: DataFram
 
     retired = Screening(imputed, quarantine_unless={"no_evidence": all_present("imputed_class")})
     reclassed = retired.kept().withColumn(_CLASS, F.col("imputed_class")).select(*totals.columns)
-    records = (
-        totals.where(~is_retired)
-        .unionByName(reclassed)
-        .join(broadcast_if_small(cas_lookup), "national_substance_id", "left")
-        .select(*RECORD_COLUMNS)
-    )
+    classed = totals.where(~is_retired).unionByName(reclassed)
+    records = join_lookup(classed, cas_lookup, ["national_substance_id"]).select(*RECORD_COLUMNS)
     return StageOutput(
         TABLE,
         records,

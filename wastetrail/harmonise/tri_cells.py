@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import NUMBER_PATTERN, ZERO_PATTERN
 from wastetrail.functions.text import strip_space, text_array
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import column_pairs
 from wastetrail.operators.screening import not_among
 from wastetrail.sources import tri_layouts as layouts
@@ -91,7 +91,7 @@ def column_activity(reports: DataFrame) -> DataFrame:
 def active_columns(reports: DataFrame) -> DataFrame:
     """Per used file, in ``active``, the columns read from it that aren't zero throughout.
 
-    Columns that are null throughout may stay, as they yield nothing anyway. Ready to be joined.
+    Columns that are null throughout may stay, as they yield nothing anyway.
     """
     idle = ", ".join(
         f"""CASE WHEN bool_and(NOT included OR {_matches(name, ZERO_PATTERN)} IS TRUE)
@@ -104,7 +104,7 @@ def active_columns(reports: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({idle})").alias("idle"))
     )
     active = F.array_except(_columns_read(), "idle").alias("active")
-    return broadcast_if_small(with_usage(files).where("used").select("source_file", active))
+    return with_usage(files).where("used").select("source_file", active)
 
 
 def unpivot_transfers(reports: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -116,11 +116,13 @@ def unpivot_transfers(reports: DataFrame, carry: Sequence[str]) -> DataFrame:
     text, basis, column = F.col("text"), F.col("basis"), F.col("column_name")
     is_detail = column.isin(*layouts.SEWAGE_DETAILS)
     transfer_class = F.when(is_detail, layouts.SEWAGE_TOTAL).otherwise(column)
-    return (
+    cells = (
         reports.where(names_a_chemical())
         .select(*dict.fromkeys(["source_file", *carry]), F.inline(_cells()))
         .where(_is_reported(text, basis))
-        .join(active_columns(reports), "source_file")
+    )
+    return (
+        join_lookup(cells, active_columns(reports), ["source_file"], "inner")
         .where(F.array_contains("active", column))
         .select(
             *carry,

@@ -6,7 +6,6 @@ outgrow. Counts are trained by one aggregation, scored by joins, and simply adde
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,9 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.functions.codes import translate
 from wastetrail.models.common import collect_classes
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import Lookup, join_lookups
 from wastetrail.storage.table import Table
 
 # Each feature value is treated as if it had this many more rows with the overall mix of classes.
@@ -79,20 +77,20 @@ class CountClassifier:
         """Add ``probabilities``, a map from each trained class. Unseen values change nothing."""
         if not self.priors:
             return rows.withColumn("probabilities", F.create_map().cast("map<string,double>"))
-        lifts = broadcast_if_small(self._log_lifts())
-        scored = rows.withColumn("_scores", F.lit([math.log(p) for p in self.priors.values()]))
-        for name in self.features:
-            known = lifts.where(F.col("feature") == name).selectExpr("value AS _value", "_lifts")
-            added = F.zip_with("_scores", "_lifts", lambda score, lift: score + lift)
-            scored = scored.join(known, _value(name) == F.col("_value"), "left").select(
-                *rows.columns, F.coalesce(added, "_scores").alias("_scores")
-            )
-        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-        shares = F.transform("_odds", lambda odds: odds / F.col("_total"))
-        probabilities = F.map_from_arrays(F.lit(list(self.priors)), shares)
+        keys = {f"_value_{index}": _value(name) for index, name in enumerate(self.features)}
+        lookups = [
+            Lookup(self._lifts(name).toDF(key, f"{key}_lifts"), [key])
+            for key, name in zip(keys, self.features)
+        ]
+        odds = [
+            " * ".join([f"{prior}D", *(f"coalesce({key}_lifts[{place}], 1)" for key in keys)])
+            for place, prior in enumerate(self.priors.values())
+        ]
+        shares = ", ".join(f"{each} / _all_odds" for each in odds)
+        probabilities = F.map_from_arrays(F.lit(list(self.priors)), F.expr(f"array({shares})"))
         return (
-            scored.withColumn("_odds", F.transform("_scores", F.exp))
-            .withColumn("_total", total)
+            join_lookups(rows.withColumns(keys), *lookups)
+            .withColumn("_all_odds", F.expr(" + ".join(odds)))
             .select(*rows.columns, probabilities.alias("probabilities"))
         )
 
@@ -101,15 +99,16 @@ class CountClassifier:
         predicted = self.with_probabilities(rows).withColumn(name, most_probable())
         return predicted.drop("probabilities")
 
-    def _log_lifts(self) -> DataFrame:
-        """Per feature value, by how much it raises each class's odds above the smoothing alone."""
-        lift = F.log1p(F.col("records") / (translate("label", self.priors) * PRIOR_ROWS))
-        per_class = [
-            F.sum(F.when(F.col("label") == label, F.col("lift")).otherwise(0.0))
-            for label in self.priors
-        ]
-        values = self.counts.withColumn("lift", lift).groupBy("feature", "value")
-        return values.agg(F.array(*per_class).alias("_lifts"))
+    def _lifts(self, feature: str) -> DataFrame:
+        """Per value of a feature, the factor by which its rows raise the odds of each class."""
+        counts = self.counts.where(F.col("feature") == feature).groupBy("value")
+        by_class = counts.agg(F.map_from_entries(F.collect_list(F.struct("label", "records"))))
+
+        def lift(label: Column, prior: Column) -> Column:
+            return 1 + F.zeroifnull(F.try_element_at("records", label)) / (prior * PRIOR_ROWS)
+
+        lifts = F.zip_with(F.lit(list(self.priors)), F.lit(list(self.priors.values())), lift)
+        return by_class.toDF("value", "records").select("value", lifts)
 
 
 def most_probable() -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastetrail.operators.joins import broadcast_if_small, join_null_safe
+from wastetrail.operators.joins import join_lookup, join_null_safe
 from wastetrail.operators.numbering import sorted_slices
 from wastetrail.storage.scratch import snapshot
 
@@ -38,9 +38,8 @@ def exact_quantiles(
     large = snapshot(sizes.where(F.col("value_count") > max_group_rows))
     if large.row_count == 0:
         return _quantiles_within_tasks(values, keys, probabilities)
-    large_groups = broadcast_if_small(large)
-    in_small = join_null_safe(values, large_groups, keys, "left_anti")
-    in_large = join_null_safe(values, large_groups, keys, "inner")
+    in_small = join_lookup(values, large, keys, "left_anti", null_safe=True)
+    in_large = join_lookup(values, large, keys, "inner", null_safe=True)
     return _quantiles_within_tasks(in_small, keys, probabilities).unionByName(
         _quantiles_across_tasks(in_large, keys, probabilities)
     )
@@ -67,9 +66,8 @@ def _quantiles_across_tasks(
     through_piece = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
     starts = pieces.select(*keys, "_slice", (through_piece - F.col("_size")).alias("_start"))
     within_piece = F.sum("_copies").over(Window.partitionBy(*keys, "_slice").orderBy("_value"))
-    placed = join_null_safe(sliced, broadcast_if_small(starts), [*keys, "_slice"]).withColumn(
-        "_end", F.col("_start") + within_piece
-    )
+    placed = join_lookup(sliced, starts, [*keys, "_slice"], null_safe=True)
+    placed = placed.withColumn("_end", F.col("_start") + within_piece)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_end") > position, F.col("_value")))
@@ -100,7 +98,7 @@ def kernel_density(rows: DataFrame, keys: Sequence[str], value: str, points: int
     last = F.least(F.ceil(centre + reach).cast("int"), F.lit(points - 1))
     distance = (point - F.col(value)) / bandwidth
     masses = (
-        join_null_safe(counted, broadcast_if_small(curves), keys, "inner")
+        join_lookup(counted, curves, keys, "inner", null_safe=True)
         .withColumn("point_no", F.explode(F.sequence(first, last)))
         .groupBy(*keys, "point_no")
         .agg(F.sum(F.col("count") * F.exp(distance * distance * -0.5)).alias("_mass"))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from wastetrail.operators.ranking import dominant_value
 
+Levels = Mapping[int, Sequence[Column | str]]
+
 
 def vote_by_levels(
     targets: DataFrame,
     evidence: DataFrame,
     grain: Sequence[str],
-    levels: Mapping[int, Sequence[Column | str]],
+    levels: Levels,
     label: str,
     weight: Column,
 ) -> DataFrame:

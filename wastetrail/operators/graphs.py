@@ -8,7 +8,7 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, materialise, snapshot
 
@@ -29,7 +29,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         choices = snapshot(_choose_neighbours(edges, seed))
         if choices.row_count == 0:
             break
-        merges = broadcast_if_small(_merge_targets(choices))
+        merges = snapshot(_merge_targets(choices))
         labelled = _relabel(labelled, "component", merges)
         edges = _simplified(_relabel(_relabel(edges, "a", merges), "b", merges))
     return materialise(labelled)
@@ -53,16 +53,15 @@ def _merge_targets(choices: Snapshot) -> DataFrame:
     Every such walk ends by swinging between two nodes that chose each other, so walks that get
     that far agree. A hub and all its spokes merge in one pass.
     """
-    lookup = broadcast_if_small(choices)
     steps = [f"step_{number}" for number in range(1, _WALK_STEPS + 1)]
     walks = choices.rows.toDF("node", steps[0])
     for here, onward in pairwise(steps):
-        walks = walks.join(lookup.toDF(here, onward), here)
+        walks = join_lookup(walks, choices.select(f"node AS {here}", f"choice AS {onward}"), [here])
     return walks.select("node", F.least(*steps[-2:]).alias("target"))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "_target"), column, "left")
+def _relabel(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
+    joined = join_lookup(rows, merges.select(f"node AS {column}", "target AS _target"), [column])
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
@@ -75,7 +74,7 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
     everything stays, which ends cycles. Returns the network, origin, destination and mass.
     """
     links = _weighted_links(shipments, network)
-    onward = broadcast_if_small(links.where("relays").drop("relays", "originated"))
+    onward = snapshot(links.where("relays").drop("relays", "originated"))
     arrived = links.where("originated > 0").selectExpr(
         *network, "sender AS origin", "receiver", "stays", "moves", "originated AS mass"
     )
@@ -86,7 +85,7 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
             *network, "origin", "receiver AS sender", "mass * moves AS mass"
         )
         hop = snapshot(
-            moving.join(onward, [*network, "sender"])
+            join_lookup(moving, onward, [*network, "sender"], "inner")
             .groupBy(*network, "origin", "receiver", "stays", "moves")
             .agg(F.expr("sum(mass * split) AS mass"))
         )
@@ -111,7 +110,7 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
         shipments.groupBy(*network, "sender", "receiver").agg(F.sum("mass").alias("mass"))
     )
     ends = "stack(2, sender, mass, NULL, receiver, NULL, mass) AS (node, shipped, received)"
-    relays = broadcast_if_small(
+    relays = snapshot(
         links.selectExpr(*network, ends)
         .groupBy(*network, "node")
         .agg(F.sum("shipped").alias("shipped"), F.sum("received").alias("received"))
@@ -124,24 +123,21 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
             "double(shipped - received) AS surplus",
         )
     )
-    senders = relays.selectExpr(*network, "node AS sender", "shipped", "surplus")
-    receivers = relays.selectExpr(
+    senders = relays.select(*network, "node AS sender", "shipped", "surplus")
+    receivers = relays.select(
         *network,
         "node AS receiver",
         "greatest(-surplus, 0) / received AS stays",
         "least(shipped / received, 1) AS moves",
     )
-    return (
-        links.join(senders, [*network, "sender"], "left")
-        .join(receivers, [*network, "receiver"], "left")
-        .selectExpr(
-            *network,
-            "sender",
-            "receiver",
-            "shipped IS NOT NULL AS relays",
-            "mass / shipped AS split",
-            "mass * coalesce(surplus / shipped, 1) AS originated",
-            "coalesce(stays, 1) AS stays",
-            "coalesce(moves, 0) AS moves",
-        )
+    with_senders = join_lookup(links, senders, [*network, "sender"])
+    return join_lookup(with_senders, receivers, [*network, "receiver"]).selectExpr(
+        *network,
+        "sender",
+        "receiver",
+        "shipped IS NOT NULL AS relays",
+        "mass / shipped AS split",
+        "mass * coalesce(surplus / shipped, 1) AS originated",
+        "coalesce(stays, 1) AS stays",
+        "coalesce(moves, 0) AS moves",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +14,29 @@ from wastetrail.parallel import in_parallel
 from wastetrail.storage.scratch import Snapshot, snapshot
 
 BROADCAST_LIMIT_SETTING = "spark.wastetrail.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+HOT_KEY_SETTING = "spark.wastetrail.hotKeyRows"
 
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, HOT_KEY_SETTING: 1_000_000}
 
-def broadcast_if_small(lookup: DataFrame | Snapshot) -> DataFrame:
-    """Compute a lookup once, and choose from its size how it is joined.
-
-    Within the limit it is broadcast, so the other side isn't shuffled and its hot keys cost
-    nothing. Beyond it both sides are shuffled and adaptive execution splits the hot keys. The
-    checkpoint is what allows that: Spark can't split a join that sits directly on an aggregate.
-    """
-    measured = lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
-    settings = measured.rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return measured.rows.hint("broadcast" if measured.size_bytes <= limit else "merge")
 
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame | Snapshot,
+    on: Sequence[str],
+    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Join on columns of the same name, with null equal to null. The left keys are kept."""
-    renamed = {key: f"_right_{key}" for key in on}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    """Join rows, of which any number may share a key, to a lookup with few rows per key.
+
+    The lookup is computed once and measured. Within the limit it is broadcast, so the rows aren't
+    shuffled and hot keys cost nothing. Beyond it both sides are shuffled, with hot keys salted.
+    """
+    measured = _measured(lookup)
+    join = join_null_safe if null_safe else DataFrame.join
+    if _is_small(measured) or rows.isStreaming:
+        return join(rows, broadcast_if_small(measured), list(on), how)
+    salted_rows, salted_lookup = _salt_hot_keys(rows, measured.rows, on)
+    return join(salted_rows, salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -48,19 +49,34 @@ class Lookup:
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add each lookup's columns in turn, null without a match. No row is lost or multiplied."""
-    measure = [partial(broadcast_if_small, lookup.rows) for lookup in lookups]
-    for lookup, table in zip(lookups, in_parallel(rows.sparkSession, *measure)):
-        if lookup.null_safe:
-            rows = join_null_safe(rows, table, lookup.on)
-        else:
-            rows = rows.join(table, list(lookup.on), "left")
+    """Compute several lookups at once, then add the columns of each in turn, null if unmatched."""
+    snapshots = in_parallel(rows.sparkSession, *(partial(snapshot, each.rows) for each in lookups))
+    for lookup, measured in zip(lookups, snapshots):
+        rows = join_lookup(rows, measured, lookup.on, null_safe=lookup.null_safe)
     return rows
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of its group to each row. A window would put a whole group in one task."""
-    return join_null_safe(rows, broadcast_if_small(rows.groupBy(*keys).agg(*aggregates)), keys)
+    return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, null_safe=True)
+
+
+def broadcast_if_small(lookup: DataFrame | Snapshot) -> DataFrame:
+    """Mark a lookup for broadcast if its measured size is within the limit, else for a shuffle.
+
+    By itself this suits joins on unique ids, where no key can be hot.
+    """
+    measured = _measured(lookup)
+    return measured.rows.hint("broadcast" if _is_small(measured) else "merge")
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on columns of the same name, with null equal to null. The left keys are kept."""
+    renamed = {key: f"_right_{key}" for key in on}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def merge_keeping_known(stored: DataFrame, incoming: DataFrame, key: str, value: str) -> DataFrame:
@@ -83,3 +99,40 @@ def merge_keeping_known(stored: DataFrame, incoming: DataFrame, key: str, value:
         action.alias("action"),
         F.coalesce(old != new, F.lit(False)).alias("conflict"),
     )
+
+
+def _salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's rows into pieces, and copy its lookup rows once for every piece.
+
+    Rows are dealt by the partition that they lie in. That spreads even identical rows, and unlike a
+    random salt it comes out the same when a task is retried.
+    """
+    # Equal keys hash alike only if they have the same type on both sides.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    piece_rows = _setting(rows, HOT_KEY_SETTING)
+    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    hot = broadcast_if_small(sizes.where(F.col("_pieces") > 1))
+    pieces = F.coalesce(F.col("_pieces").cast("int"), F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    return (
+        salted(rows, F.spark_partition_id() % pieces),
+        salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _measured(lookup: DataFrame | Snapshot) -> Snapshot:
+    return lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
+
+
+def _is_small(lookup: Snapshot) -> bool:
+    return lookup.size_bytes <= _setting(lookup.rows, BROADCAST_LIMIT_SETTING)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

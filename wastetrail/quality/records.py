@@ -14,7 +14,7 @@ from wastetrail.harmonise.legacy_class import (
     with_imputed_class,
 )
 from wastetrail.operators.distributions import exact_quantiles
-from wastetrail.operators.joins import broadcast_if_small, join_null_safe
+from wastetrail.operators.joins import join_lookup
 from wastetrail.registers import RECORD_COLUMNS
 
 MIN_SERIES_ROWS = 5
@@ -54,9 +54,8 @@ def surplus_copies(records: DataFrame) -> DataFrame:
     sets = records.groupBy(*RECORD_COLUMNS).agg(
         F.min("line_id").alias("kept_line_id"), F.count("*").alias("copies")
     )
-    repeated = broadcast_if_small(sets.where("copies > 1"))
     return (
-        join_null_safe(records, repeated, RECORD_COLUMNS, "inner")
+        join_lookup(records, sets.where("copies > 1"), RECORD_COLUMNS, "inner", null_safe=True)
         .where("line_id > kept_line_id")
         .select("line_id", "kept_line_id", "copies", "country", YEAR, AMOUNT)
     )
@@ -85,7 +84,7 @@ def outlying_amounts(records: DataFrame) -> DataFrame:
     is_uneven = F.coalesce(direction("least"), direction("most")).isNotNull()
     suspects = spans.where((F.col("value_count") >= MIN_SERIES_ROWS) & is_uneven)
     return (
-        positive.join(broadcast_if_small(suspects), series)
+        join_lookup(positive, suspects, series, "inner")
         .select(
             "line_id",
             "country",

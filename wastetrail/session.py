@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lookups too large to broadcast are shuffled; their hot keys must always be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark averages their sizes, which would hide the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A rebuild compiles some hundred small plans, many of them more than once.

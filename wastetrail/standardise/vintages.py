@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import parse_number
 from wastetrail.operators.graphs import with_components
-from wastetrail.operators.joins import broadcast_if_small, with_group_totals
+from wastetrail.operators.joins import join_lookup, with_group_totals
 from wastetrail.operators.ranking import first_per_key
 from wastetrail.operators.reshape import stack
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import Snapshot, snapshot
 
 EDITION_YEARS = 5
 EDITIONS = tuple(range(1997, 2018, EDITION_YEARS))
@@ -92,17 +92,17 @@ def edition_mapping(
     )
 
 
-def sector_successors(concordance: DataFrame, classification: str) -> DataFrame:
+def sector_successors(concordance: DataFrame, classification: str) -> Snapshot:
     """The outdated codes of one classification with their current ones, ready to be joined."""
     mapping = edition_mapping(concordance.where(F.col("classification") == classification))
     outdated = mapping.where(F.col("outcome") == "mapped")
-    return broadcast_if_small(outdated.selectExpr("code AS national_sector_code", "mapped_code"))
+    return snapshot(outdated.selectExpr("code AS national_sector_code", "mapped_code"))
 
 
-def with_current_sector(records: DataFrame, successors: DataFrame) -> DataFrame:
+def with_current_sector(records: DataFrame, successors: Snapshot) -> DataFrame:
     """Replace outdated sector codes by their ``sector_successors``; unlisted codes stay."""
     current = F.coalesce("mapped_code", "national_sector_code")
-    joined = records.join(successors, "national_sector_code", "left")
+    joined = join_lookup(records, successors, ["national_sector_code"])
     return joined.withColumn("national_sector_code", current).select(*records.columns)
 
 

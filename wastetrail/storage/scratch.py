@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
@@ -47,6 +47,14 @@ class Snapshot:
     row_count: int
     size_bytes: int
 
+    def where(self, condition: Column | str) -> Snapshot:
+        """Some of the rows. The measures stay, as upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *expressions: str) -> Snapshot:
+        """Some of the columns, possibly renamed. The measures stay, as upper bounds."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
 
 def snapshot(rows: DataFrame) -> Snapshot:
     """Checkpoint ``rows`` and measure them in the same pass. For lookups and summaries."""

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import Snapshot, snapshot
 from wastetrail.warehouse.model import FIELDS, KEYS, TABLES, links
 
 
@@ -38,8 +38,7 @@ def with_violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     The rules are 'null', 'length', 'duplicate' and 'orphan'. Sound tables need no join at all.
     """
-    faulty = snapshot(_faulty_keys(tables))
-    faults = broadcast_if_small(faulty) if faulty.row_count else None
+    faults = snapshot(_faulty_keys(tables))
     return {table: _checked(table, rows, faults) for table, rows in tables.items()}
 
 
@@ -65,7 +64,7 @@ def _faulty_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _checked(table: str, rows: DataFrame, faults: DataFrame | None) -> DataFrame:
+def _checked(table: str, rows: DataFrame, faults: Snapshot) -> DataFrame:
     broken = []
     for column in TABLES[table]:
         field = FIELDS[column]
@@ -73,12 +72,12 @@ def _checked(table: str, rows: DataFrame, faults: DataFrame | None) -> DataFrame
             broken.append((column, "null", f"{column} IS NULL"))
         if field.max_length:
             broken.append((column, "length", f"length({column}) > {field.max_length}"))
-    if faults is not None:
+    if faults.row_count:
         for column, owner in {KEYS[table]: table, **links(table)}.items():
-            held = faults.where(F.col("owner") == owner).selectExpr(
+            held = faults.where(F.col("owner") == owner).select(
                 f"try_cast(value AS {FIELDS[column].data_type}) AS {column}", f"held AS _{column}"
             )
-            rows = rows.join(held, column, "left")
+            rows = join_lookup(rows, held, [column])
         broken.append((KEYS[table], "duplicate", f"_{KEYS[table]} > 1"))
         broken += [(column, "orphan", f"_{column} = 0") for column in links(table)]
     found = ", ".join(f"if({failed}, '{rule} {column}', NULL)" for column, rule, failed in broken)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg, kg_or_zero
 from wastetrail.functions.text import text_array
-from wastetrail.operators.joins import broadcast_if_small
+from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack
 from wastetrail.operators.screening import row_as_json
 from wastetrail.parallel import in_parallel
+from wastetrail.storage.scratch import Snapshot, snapshot
 from wastetrail.storage.workspace import QUARANTINE, Workspace
 from wastetrail.warehouse.constraints import with_violations
 from wastetrail.warehouse.model import FIELDS, KEYS, TABLES, foreign_keys, load_waves
@@ -102,16 +103,16 @@ def _judge(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         judged |= {table: _with_verdict(table, checked[table], rejected_keys) for table in wave}
         if wave is not waves[-1]:
             keys = stack(judged[t].where("verdict IS NOT NULL").select(KEYS[t]) for t in wave)
-            rejected_keys |= dict.fromkeys(wave, broadcast_if_small(keys.distinct()))
+            rejected_keys |= dict.fromkeys(wave, snapshot(keys.distinct()))
     return judged
 
 
-def _with_verdict(table: str, rows: DataFrame, rejected_keys: Mapping[str, DataFrame]) -> DataFrame:
+def _with_verdict(table: str, rows: DataFrame, rejected_keys: Mapping[str, Snapshot]) -> DataFrame:
     blockers = []
     for key, parent in foreign_keys(table).items():
         blockers.append(f"_{parent}")
-        blocking = rejected_keys[parent].selectExpr(key, f"'blocked by {parent}' AS _{parent}")
-        rows = rows.join(blocking, key, "left")
+        blocking = rejected_keys[parent].select(key, f"'blocked by {parent}' AS _{parent}")
+        rows = join_lookup(rows, blocking, [key])
     blocked = f"concat_ws(', ', array({', '.join(blockers)}))"
     return rows.selectExpr(
         *TABLES[table],
