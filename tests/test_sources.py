@@ -1,13 +1,23 @@
 """Extraction. All downloads here, and the ways in which they are damaged, are made up."""
 
 import json
+from io import BytesIO
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import day, rows_of, table, values_of
 from wastetrail.plans import extract
-from wastetrail.sources import downloads, links, npi_payloads, npri_files, structures, tri_files
+from wastetrail.sources import (
+    archives,
+    downloads,
+    links,
+    npi_payloads,
+    npri_files,
+    structures,
+    tri_files,
+)
 from wastetrail.sources.inputs import read_input
 from wastetrail.sources.tri_layouts import DETAILED_SEWAGE, MAIN, SEWAGE
 from wastetrail.storage.workspace import Run
@@ -214,6 +224,20 @@ def test_a_folder_of_fetched_files_can_be_extracted(spark, tmp_path):
     assert rows_of(lines, "file_year", "potw_total") == [(1999, "3")]
 
 
+def test_the_files_in_a_yearly_archive_can_be_extracted(spark, workspace):
+    packed = BytesIO()
+    with ZipFile(packed, "w", ZIP_DEFLATED) as archive:
+        archive.writestr("US_1a_1999.txt", "another kind of report")
+        archive.writestr("data/US_3b_1999.txt", "header\n" + tri_line(SEWAGE, potw_total="3"))
+    contents = {"whole.zip": packed.getvalue(), "cut.zip": packed.getvalue()[:99], "none.zip": None}
+    attempts = landed(spark, *(download("tri_archive", *entry) for entry in contents.items()))
+    files = archives.unpack_archives(attempts).publish(workspace)
+    assert files.dtypes == attempts.dtypes
+    assert values_of(files, "request_key") == ["whole.zip/data/US_3b_1999.txt"]
+    assert values_of(tri_files.extract_tri_files(files).rows, "potw_total") == ["3"]
+    assert values_of(workspace.quarantine(), "file_id") == [2, 3]
+
+
 def test_a_code_list_may_be_kept_as_csv(spark, tmp_path):
     listed = tmp_path / "npi_substances.csv"
     listed.write_text('national_substance_id,national_substance_name,cas_number\n1,"a, b",007\n')

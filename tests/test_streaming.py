@@ -1,4 +1,4 @@
-"""Streams fed in awkward orders, and stopped between the writes of one batch."""
+"""Streams fed made-up deliveries in awkward orders, and stopped between the writes of one batch."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -1,4 +1,4 @@
-"""Constraints, the load, the export and the yearly refresh."""
+"""Constraints, the load, the export and the yearly refresh. Rows and logins are made up."""
 
 import json
 from dataclasses import dataclass, field

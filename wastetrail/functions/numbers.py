@@ -35,9 +35,7 @@ def exact_kg(column: str = "transfer_amount_kg") -> Column:
     """A harmonised amount, which has two places at most, as a decimal that sums exactly."""
     # Spark casts a double through its text. Whole hundredths are quicker, and exact below 1e12.
     hundredths = f"cast(cast(rint({column} * 100) AS bigint) AS decimal(25,0))"
-    return F.expr(
-        f"if(abs({column}) < 1e12, {hundredths} * 0.01, cast({column} AS decimal(28,2)))"
-    )
+    return F.expr(f"if(abs({column}) < 1e12, {hundredths} * 0.01, cast({column} AS decimal(28,2)))")
 
 
 def kg_or_zero(total: Column | str) -> Column:

@@ -68,4 +68,4 @@ def screen_npi(transfers: DataFrame) -> Screening:
 
 
 def _closing_year() -> Column:
-    return capture("report_period", "[0-9]{4}/([0-9]{4})").cast("int")
+    return capture("report_period", "[0-9]{4}/([0-9]{4})").try_cast("int")

@@ -36,7 +36,7 @@ def file_inventory(reports: DataFrame) -> DataFrame:
 
 
 def with_usage(files: DataFrame) -> DataFrame:
-    """Describe each source_file of a summary by file.
+    """Add layout, file_year, used and year_complete to a summary of the reports by file.
 
     A file is ``used`` if its layout is in force and its year has a main file.
     """
@@ -135,6 +135,7 @@ def unpivot_transfers(reports: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 
 def names_a_chemical() -> Column:
+    """Whether a report is about anything but a trade secret or a mixture."""
     return not_among("national_substance_id", EXCLUDED_SUBSTANCES)
 
 

@@ -136,7 +136,7 @@ def layout_and_year(file_name: Column | str) -> dict[str, Column]:
     """The columns layout and file_year of a name like US_3a_2019.txt; null for other names."""
     return {
         "layout": capture(file_name, _FILE_NAME, 1),
-        "file_year": capture(file_name, _FILE_NAME, 2).cast("int"),
+        "file_year": capture(file_name, _FILE_NAME, 2).try_cast("int"),
     }
 
 

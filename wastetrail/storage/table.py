@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -57,6 +58,7 @@ CSV = FileFormat(
 class _Version:
     number: int = 0
     columns: dict[str, str] | None = None
+    file_format: dict[str, Any] | None = None
     folders: Sequence[str] = ()
     last_batch: int = -1
 
@@ -84,9 +86,6 @@ class Table:
     def exists(self) -> bool:
         return self._current().columns is not None
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._current().last_batch
-
     def folders(self) -> list[str]:
         """The folders with the current rows. Any others under ``path`` are superseded."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
@@ -98,7 +97,7 @@ class Table:
         return {tuple(text or _NULL_PARTITION for text in row) for row in texts}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions, with the types they were written with."""
+        """The current rows, or those of some partitions, in the format and types written."""
         version = self._current()
         if version.columns is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
@@ -108,9 +107,10 @@ class Table:
             for folder in version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
+        written_as = FileFormat(**version.file_format)
         return (
-            self.spark.read.format(self.file_format.name)
-            .options(basePath=self.path, **self.file_format.options)
+            self.spark.read.format(written_as.name)
+            .options(basePath=self.path, **written_as.options)
             .schema(schema)
             .load(folders)
             .selectExpr(*(f"`{name}`" for name in version.columns))
@@ -118,7 +118,7 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if not self.has_batch(batch_id):
+        if not self._has_batch(batch_id):
             self._commit(self._current(), rows, self._write(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -129,7 +129,7 @@ class Table:
         self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of some partitions; the files of the others stay in use."""
-        if not self.has_batch(batch_id):
+        if not self._has_batch(batch_id):
             before = self._current()
             kept = [folder for folder in before.folders if _partition_of(folder) not in partitions]
             self._commit(before, rows, kept + self._write(rows), batch_id)
@@ -140,6 +140,9 @@ class Table:
         if before.columns is not None:
             self._record(_Version(before.number + 1))
 
+    def _has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self._current().last_batch
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder; return it, or each partition in it."""
         target = f"write=w{uuid4().hex[:16]}"
@@ -157,7 +160,8 @@ class Table:
         self, before: _Version, rows: DataFrame, folders: list[str], batch_id: int | None
     ) -> None:
         last_batch = before.last_batch if batch_id is None else batch_id
-        self._record(_Version(before.number + 1, dict(rows.dtypes), folders, last_batch))
+        columns, file_format = dict(rows.dtypes), asdict(self.file_format)
+        self._record(_Version(before.number + 1, columns, file_format, folders, last_batch))
 
     def _record(self, version: _Version) -> None:
         name = f"{_VERSIONS}/{version.number:010d}.json"
