@@ -59,6 +59,17 @@ def test_a_hot_group_is_split_when_its_totals_are_too_many_to_broadcast(spark, c
     assert max(Counter(task for _, task in placed).values()) < 9_000
 
 
+def test_a_key_is_also_hot_if_it_multiplies_its_rows(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, "1000")
+    configure(joins.HOT_KEY_SETTING, "1000")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "30")
+    side = spark.range(0, 200, 1, 20).selectExpr("id div 200 AS k")
+    joined = joins.join_lookup(side, side, ["k"], "inner")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = spark.range(0, 300, 1, 5).selectExpr("id", "int(nullif(least(id % 9, 4), 0)) AS k")

@@ -6,12 +6,14 @@ records weighs no more on a task than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.facts import AMOUNT, YEAR, with_mass
 from wastetrail.functions.numbers import exact_kg, fraction
-from wastetrail.operators.ranking import dominant_value, top_per_key
+from wastetrail.operators.ranking import first_per_key, top_per_key
 from wastetrail.operators.screening import all_present
 
 TOP_FACILITIES = 5
@@ -49,7 +51,7 @@ def yearly_changes(records: DataFrame) -> DataFrame:
 def sector_periods(records: DataFrame) -> DataFrame:
     """Each facility's runs of reported years with the same most frequent sector."""
     sector = "national_sector_code"
-    main = dominant_value(records.where(all_present(sector)), [*_FACILITY, YEAR], sector)
+    main = _main_by_year(records.where(all_present(sector)), _FACILITY, sector, F.count("*"))
     by_year = Window.partitionBy(*_FACILITY).orderBy(YEAR)
     marks = {
         "starts": ~F.lag(sector).over(by_year).eqNullSafe(F.col(sector)),
@@ -90,7 +92,7 @@ def largest_facilities(records: DataFrame, count: int = TOP_FACILITIES) -> DataF
 def main_class_transitions(records: DataFrame) -> DataFrame:
     """How often each main class of a facility's substance is followed by each, a year later."""
     generic = "generic_transfer_class_id"
-    main = dominant_value(with_mass(records, generic), [*_SERIES, YEAR], generic, F.sum(exact_kg()))
+    main = _main_by_year(with_mass(records, generic), _SERIES, generic, F.sum(exact_kg()))
     by_year = Window.partitionBy(*_SERIES).orderBy(YEAR)
     follows_directly = F.lag(YEAR).over(by_year) == F.col(YEAR) - 1
     departures = F.sum("transitions").over(Window.partitionBy("country", "from_class_id"))
@@ -101,3 +103,10 @@ def main_class_transitions(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transitions"))
         .withColumn("probability", fraction("transitions", departures))
     )
+
+
+def _main_by_year(records: DataFrame, keys: Sequence[str], value: str, size: Column) -> DataFrame:
+    """Per key and year, the value with the greatest aggregate ``size``; the smallest on a tie."""
+    sized = records.groupBy(*keys, YEAR, value).agg(size.alias("size"))
+    # One shuffle by key serves both this choice and the windows over the years that follow it.
+    return first_per_key(sized.repartition(*keys), [*keys, YEAR], [-F.col("size"), value])

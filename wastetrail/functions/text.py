@@ -23,7 +23,7 @@ def strip_space(text: Column | str) -> Column:
 
 def strip_leading_zeros(text: Column | str) -> Column:
     """Remove zero padding. Text of zeros only becomes empty."""
-    return F.ltrim(text, F.lit("0"))
+    return F.regexp_replace(text, "^0+", "")
 
 
 def digits_only(text: Column | str) -> Column:

@@ -118,5 +118,7 @@ def most_probable() -> Column:
 
 
 def _value(feature: str) -> Column:
+    """A feature's value as text. Each part leads with its length, so no two values read alike."""
     columns = feature.split("+") if feature else []
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns))).alias("value")
+    parts = [f"coalesce(length(string({name})) || ':' || {name}, '-')" for name in columns]
+    return F.expr(f"concat({', '.join(parts)}) AS value")

@@ -78,12 +78,14 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
     arrived = links.where("originated > 0").selectExpr(
         *network, "sender AS origin", "receiver", "stays", "moves", "originated AS mass"
     )
-    settled = []
+    cores, settled = shipments.sparkSession.sparkContext.defaultParallelism, []
     for _ in range(max_hops - 1):
         settled.append(arrived.withColumn("mass", F.expr("mass * stays")))
         moving = arrived.where("moves > 0").selectExpr(
             *network, "origin", "receiver AS sender", "mass * moves AS mass"
         )
+        # A hub multiplies each of its origins by its receivers, so its origins are dealt out first.
+        moving = moving.repartition(cores, *network, "origin", "sender")
         hop = snapshot(
             join_lookup(moving, onward, [*network, "sender"], "inner")
             .groupBy(*network, "origin", "receiver", "stays", "moves")

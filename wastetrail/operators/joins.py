@@ -26,7 +26,7 @@ def join_lookup(
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join rows, of which any number may share a key, to a lookup with few rows per key.
+    """Join rows, of which any number may share a key, to a smaller table.
 
     The lookup is computed once and measured. Within the limit it is broadcast, so the rows aren't
     shuffled and hot keys cost nothing. Beyond it both sides are shuffled, with hot keys salted.
@@ -111,9 +111,7 @@ def _salt_hot_keys(
     """
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    piece_rows = _setting(rows, HOT_KEY_SETTING)
-    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
-    hot = broadcast_if_small(sizes.where(F.col("_pieces") > 1))
+    hot = broadcast_if_small(_hot_keys(rows.select(key), lookup.select(key)))
     pieces = F.coalesce(F.col("_pieces").cast("int"), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -126,6 +124,15 @@ def _salt_hot_keys(
     )
 
 
+def _hot_keys(row_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
+    """The keys that yield too many joined rows for one task, and how many pieces each needs."""
+    rows, matches = F.count_if("is_row"), F.greatest(F.count_if(~F.col("is_row")), F.lit(1))
+    pieces = F.least(F.ceil(rows / _setting(row_keys, HOT_KEY_SETTING) * matches), rows)
+    keys = row_keys.selectExpr("*", "true").union(lookup_keys.selectExpr("*", "false"))
+    sizes = keys.toDF("_key", "is_row").groupBy("_key").agg(pieces.alias("_pieces"))
+    return sizes.where(F.col("_pieces") > 1)
+
+
 def _measured(lookup: DataFrame | Snapshot) -> Snapshot:
     return lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
 

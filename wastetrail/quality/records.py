@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.facts import AMOUNT, YEAR, with_mass
@@ -16,6 +16,7 @@ from wastetrail.harmonise.legacy_class import (
 from wastetrail.operators.distributions import exact_quantiles
 from wastetrail.operators.joins import join_lookup
 from wastetrail.registers import RECORD_COLUMNS
+from wastetrail.storage.scratch import materialise
 
 MIN_SERIES_ROWS = 5
 OUTLIER_FACTOR = 100
@@ -64,7 +65,7 @@ def surplus_copies(records: DataFrame) -> DataFrame:
 def outlying_amounts(records: DataFrame) -> DataFrame:
     """The amounts a hundredfold above or below the median of their facility, substance and class.
 
-    A series' extremes show whether it has any, so only those few series are joined back.
+    Only a series whose extremes lie that far apart can have one, so only such series are sorted.
     """
     series = [
         "country",
@@ -72,31 +73,32 @@ def outlying_amounts(records: DataFrame) -> DataFrame:
         "national_substance_id",
         "national_transfer_class_name",
     ]
-    positive = with_mass(records, *series)
-    spans = exact_quantiles(positive, series, AMOUNT, {"least": 0, "median": 0.5, "most": 1})
+    positive = with_mass(records, *series).select(*series, "line_id", YEAR, AMOUNT)
+    spans = positive.groupBy(*series).agg(
+        F.count("*").alias("series_rows"), F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high")
+    )
+    is_wide = exact_kg("high") >= exact_kg("low") * OUTLIER_FACTOR
+    wide = spans.where((F.col("series_rows") >= MIN_SERIES_ROWS) & is_wide).drop("low", "high")
+    suspects = materialise(join_lookup(positive, wide, series, "inner"))
+
+    medians = exact_quantiles(suspects, series, AMOUNT, {"median": 0.5})
     # The mean of two amounts has three places at most, so this restores its exact value.
     median = F.col("median").cast("decimal(29,3)")
-
-    def direction(amount: str) -> Column:
-        high = exact_kg(amount) >= median * OUTLIER_FACTOR
-        return F.when(high, "high").when(exact_kg(amount) * OUTLIER_FACTOR <= median, "low")
-
-    is_uneven = F.coalesce(direction("least"), direction("most")).isNotNull()
-    suspects = spans.where((F.col("value_count") >= MIN_SERIES_ROWS) & is_uneven)
+    is_high, is_low = exact_kg() >= median * OUTLIER_FACTOR, exact_kg() * OUTLIER_FACTOR <= median
     return (
-        join_lookup(positive, suspects, series, "inner")
+        join_lookup(suspects, medians, series, "inner")
+        .where(is_high | is_low)
         .select(
             "line_id",
             "country",
             "national_facility_id",
             YEAR,
             AMOUNT,
-            F.col("value_count").alias("series_rows"),
+            "series_rows",
             median.cast("double").alias("median_kg"),
             fraction(AMOUNT, median).alias("ratio"),
-            direction(AMOUNT).alias("direction"),
+            F.when(is_high, "high").otherwise("low").alias("direction"),
         )
-        .where("direction IS NOT NULL")
     )
 
 

@@ -66,6 +66,9 @@ class _Version:
 class Table:
     """A table under ``path``, changed by one writer at a time.
 
+    Rows are shuffled by partition before they are written, which gathers each partition into few
+    files and splits a hot one. Turn ``rebalance`` off where each task holds one partition anyway.
+
     A write that names a ``batch_id`` is skipped if that batch is already in, which makes it safe
     for a stream to replay a batch after a failure.
     """
@@ -76,11 +79,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self.rebalance = rebalance
         self._files = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -146,8 +151,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder; return it, or each partition in it."""
         target = f"write=w{uuid4().hex[:16]}"
-        if self.partition_by:
-            # Gathers each partition into few files, and splits a hot one over many tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{target}")

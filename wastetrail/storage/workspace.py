@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from wastetrail.operators.reshape import stack
 from wastetrail.parallel import in_parallel
 from wastetrail.storage.files import Folder
 from wastetrail.storage.scratch import fresh_folder
-from wastetrail.storage.table import PARQUET, FileFormat, Table
+from wastetrail.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,9 @@ class Workspace:
     def child(self, name: str) -> Workspace:
         return Workspace(self.spark, f"{self.root}/{name}")
 
-    def table(
-        self, name: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by, file_format)
+    def table(self, name: str, partition_by: Sequence[str] = (), **options: Any) -> Table:
+        """The table of that name, whether or not it exists; ``options`` are those of ``Table``."""
+        return Table(self.spark, f"{self.root}/{name}", partition_by, **options)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -24,7 +24,7 @@ def ingest_tri_files(landed: DataFrame, workspace: Workspace) -> Consumer:
     one batch that held the older, rather than of a whole year.
     """
     name = "streamed_tri_reports"
-    lines = workspace.table(name, partition_by=["batch_id"])
+    lines = workspace.table(name, partition_by=["batch_id"], rebalance=False)
     quarantine = workspace.table(f"{QUARANTINE}/{name}")
     ingested = workspace.table(f"{name}_downloads")
 
