@@ -111,6 +111,12 @@ def test_surrogate_keys_follow_code_points_and_skip_nulls(spark):
     assert rows_of(numbering.surrogate_keys(rows.limit(0), ["k"], "n")) == []
 
 
+def test_repeated_numbers_are_found_in_any_block(spark):
+    extra = frame(spark, "id bigint", [(0,), (-7,), (32_768,), (32_768,), (None,), (None,)])
+    numbers = spark.range(-40_000, 100_000).union(extra)
+    assert rows_of(numbering.repeated_numbers(numbers, "id")) == [(-7, 2), (0, 2), (32_768, 3)]
+
+
 def test_screening_accounts_for_every_row(spark):
     rows = frame(spark, "k string, v int", [("x", None), (None, 1), ("a", None), ("a", -1)])
     screening = Screening(

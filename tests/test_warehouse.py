@@ -40,13 +40,14 @@ def test_all_four_rules_are_checked(spark):
         generic_sector=[{"generic_sector_name": None}],
         generic_substance=[{"generic_substance_id": "2", "cas_number": None}],
         national_substance=[{"national_substance_register_id": 2, "register": "none"}],
-        transfer_record=[{"transfer_record_id": 2, "national_generic_substance_id": 9}],
+        transfer_record=[{}, {"transfer_record_id": 2, "national_generic_substance_id": 9}],
     )
     assert rows_of(constraints.list_violations(tables)) == [
         ("generic_sector", "1", "generic_sector_code", "duplicate"),
         ("generic_sector", "1", "generic_sector_name", "null"),
         ("national_substance", "2", "register", "orphan"),
         ("register_system", "2", "country", "length"),
+        ("transfer_record", "1", "transfer_record_id", "duplicate"),
         ("transfer_record", "2", "national_generic_substance_id", "orphan"),
     ]
 

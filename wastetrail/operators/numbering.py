@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.operators.joins import join_lookup
 from wastetrail.storage.scratch import materialise
 
 
@@ -48,3 +49,16 @@ def number_rows(
 def surrogate_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The distinct combinations of ``keys`` without a null, numbered from 1 in their order."""
     return number_rows(rows.select(*keys).dropna().distinct(), keys, name)
+
+
+def repeated_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """The values of a densely numbered column that occur more than once, with their ``count``.
+
+    Each block of 32,768 numbers is shuffled as one bitmap. Only a block with more rows than set
+    bits holds a repeat, and only such blocks are counted number by number.
+    """
+    numbers = rows.select(name, F.bitmap_bucket_number(name).alias("block"))
+    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(name)))
+    blocks = numbers.groupBy("block").agg((F.count(name) > distinct).alias("crowded"))
+    suspects = join_lookup(numbers, blocks.where("crowded"), ["block"], "left_semi")
+    return suspects.groupBy(name).count().where("count > 1")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.operators.joins import join_lookup
+from wastetrail.operators.numbering import repeated_numbers
 from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, snapshot
-from wastetrail.warehouse.model import FIELDS, KEYS, TABLES, links
+from wastetrail.warehouse.model import FACT_TABLE, FIELDS, KEYS, TABLES, links
 
 
 def list_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,23 +46,23 @@ def with_violations(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def _faulty_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The key values that their table holds twice, or not at all although a row links to them.
 
-    One aggregation covers the whole database, and shrinks hot links before the shuffle.
+    One aggregation covers all dimension keys and links, and shrinks hot links before the shuffle.
+    The records' own keys, by far the most numerous, are checked apart and without that shuffle.
     """
 
     def mentions(table: str) -> DataFrame:
-        owners = {KEYS[table]: table, **links(table)}
-        entries = ", ".join(
-            f"'{owner}', string({name}), {int(owner == table)}" for name, owner in owners.items()
-        )
-        return tables[table].selectExpr(f"stack({len(owners)}, {entries}) AS (owner, value, held)")
-
-    return (
-        stack(map(mentions, tables))
-        .where("value IS NOT NULL")
-        .groupBy("owner", "value")
-        .agg(F.sum("held").alias("held"))
-        .where("held <> 1")
+        entries = [f"'{parent}', string({name}), 0" for name, parent in links(table).items()]
+        if table != FACT_TABLE:
+            entries.append(f"'{table}', string({KEYS[table]}), 1")
+        listed = f"stack({len(entries)}, {', '.join(entries)}) AS (owner, value, held)"
+        return tables[table].selectExpr(listed).where("value IS NOT NULL")
+
+    values = stack(map(mentions, tables)).groupBy("owner", "value")
+    counted = values.agg(F.sum("held").alias("held"))
+    repeated = repeated_numbers(tables[FACT_TABLE], KEYS[FACT_TABLE]).selectExpr(
+        f"'{FACT_TABLE}' AS owner", f"string({KEYS[FACT_TABLE]}) AS value", "count AS held"
     )
+    return counted.where("held <> 1").unionByName(repeated)
 
 
 def _checked(table: str, rows: DataFrame, faults: Snapshot) -> DataFrame:

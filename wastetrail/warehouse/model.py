@@ -123,6 +123,7 @@ TABLES = {
     ),
 }
 
+FACT_TABLE = "transfer_record"
 KEYS = {table: columns[0] for table, columns in TABLES.items()}
 _KEYED_BY = {key: table for table, key in KEYS.items()}
 

@@ -10,6 +10,7 @@ from wastetrail.sources.inputs import CodeLists
 from wastetrail.standardise.conform import class_lookup, number_records, with_register
 from wastetrail.standardise.sectors import standardise_sectors
 from wastetrail.standardise.substances import SUBSTANCE, standardise_substances
+from wastetrail.storage.scratch import snapshot
 from wastetrail.warehouse import dimensions
 from wastetrail.warehouse.dimensions import FACILITY, Dimension
 from wastetrail.warehouse.model import TABLES
@@ -32,6 +33,7 @@ def normalise(
 
     Records are numbered here, unless they come with a transfer_record_id.
     """
+    spark = records.sparkSession
 
     def sectors_and_facilities() -> tuple[Dimension, Dimension]:
         sectors = dimensions.sector_dimension(sector_map)
@@ -41,12 +43,16 @@ def normalise(
         numbered = records if "transfer_record_id" in records.columns else number_records(records)
         return numbered, dimensions.class_dimension(numbered, lists.class_crosswalk)
 
-    (sectors, facilities), (numbered, classes), substances, categories = in_parallel(
-        records.sparkSession,
-        sectors_and_facilities,
-        numbers_and_classes,
-        lambda: dimensions.substance_dimension(substance_map),
-        lambda: dimensions.category_dimension(lists.category_members, substance_map),
+    def substances_and_categories() -> list[Dimension]:
+        spellings = snapshot(substance_map).rows
+        return in_parallel(
+            spark,
+            lambda: dimensions.substance_dimension(spellings),
+            lambda: dimensions.category_dimension(lists.category_members, spellings),
+        )
+
+    (sectors, facilities), (numbered, classes), (substances, categories) = in_parallel(
+        spark, sectors_and_facilities, numbers_and_classes, substances_and_categories
     )
     keyed = join_lookups(
         with_register(numbered),
