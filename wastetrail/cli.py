@@ -42,6 +42,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and preview or write its result."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wastetrail").setLevel(logging.INFO)
@@ -59,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job, with options for the parameters that the job has."""
     parser = argparse.ArgumentParser(prog="wastetrail", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():

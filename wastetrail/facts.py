@@ -30,6 +30,7 @@ TIERS = {
 
 
 def tier(default: str | None = None) -> Column:
+    """The tier of a fact's class, or ``default`` for a null or unlisted class."""
     return translate(CLASS, TIERS, default)
 
 

@@ -21,15 +21,18 @@ COMPARED_YEARS = (1987, 2005, 2019)
 
 
 def reliability_shares(tally: DataFrame) -> DataFrame:
+    """Each score's percentage of all transfers, which shows how much is measured or guessed."""
     shares = _frequency(tally, F.col("reliability_score"), "reliability_score")
     return shares.withColumn("percent_label", percent_label("percent"))
 
 
 def class_shares(tally: DataFrame) -> DataFrame:
+    """Each class's percentage of all transfers."""
     return _frequency(tally, F.col(CLASS), CLASS)
 
 
 def tier_shares(tally: DataFrame) -> DataFrame:
+    """Each tier's percentage of all transfers."""
     return _frequency(tally, tier(), "hierarchy_name")
 
 

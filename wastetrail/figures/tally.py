@@ -12,6 +12,7 @@ from wastetrail.functions.numbers import exact_kg
 
 
 def as_tally(facts: DataFrame) -> DataFrame:
+    """The finest tally, in which each fact counts once."""
     return facts.withColumns({"records": F.lit(1), "total_kg": exact_kg()})
 
 

@@ -35,6 +35,7 @@ _SUBSTANCE = "national_substance_id"
 
 
 def retired_records(records: DataFrame) -> DataFrame:
+    """The US records that still have the retired class."""
     return records.where((F.col("country") == TRI.country) & (F.col(_CLASS) == RETIRED_CLASS))
 
 

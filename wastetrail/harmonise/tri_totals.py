@@ -31,6 +31,7 @@ _REJECTION = ("reason", "record", "copies")
 
 
 def has_known_units() -> Column:
+    """Whether the units can be converted. Case is ignored, but padding is not."""
     return F.lower("units").isin(*KG_PER_UNIT)
 
 

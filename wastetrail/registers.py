@@ -10,6 +10,8 @@ from wastetrail.functions.codes import translate_strictly
 
 
 class Register(NamedTuple):
+    """A register, its country, and the industry classification that its sector codes are in."""
+
     name: str
     country: str
     country_name: str

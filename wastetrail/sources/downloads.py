@@ -26,6 +26,7 @@ def file_name() -> Column:
 
 
 def successful(landed: DataFrame, *sources: str) -> DataFrame:
+    """The attempts at these sources that the server answered with success."""
     return landed.where(F.col("source").isin(*sources) & (F.col("http_status") == OK))
 
 

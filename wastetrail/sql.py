@@ -14,6 +14,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def names() -> set[str]:
+    """The names of all statements: those of jobs, and the steps that they share."""
     return set(_FILES)
 
 

@@ -150,6 +150,7 @@ def register_dimension(records: DataFrame) -> Dimension:
 
 
 def sector_key_lookup(sectors: Dimension) -> Lookup:
+    """From a record's classification and sector code to the key that facilities link to."""
     return Lookup(sectors.members.select(*SECTOR, "national_generic_sector_id"), SECTOR)
 
 

@@ -8,6 +8,8 @@ from graphlib import TopologicalSorter
 
 @dataclass(frozen=True)
 class Field:
+    """A column's Spark type and constraints."""
+
     data_type: str
     max_length: int | None = None
     required: bool = True

@@ -15,6 +15,7 @@ PARTITION = ["country", "reporting_year"]
 
 
 def record_table(workspace: Workspace) -> Table:
+    """The published records, stored by country and year so that each can be replaced alone."""
     return workspace.table("published_records", PARTITION)
 
 

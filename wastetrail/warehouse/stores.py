@@ -22,6 +22,8 @@ _SQL_TYPES = {
 
 
 class Store(Protocol):
+    """What the load and the export need from a database."""
+
     def drop(self, table: str) -> None:
         """Remove a table, if it exists."""
 
