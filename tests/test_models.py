@@ -53,6 +53,14 @@ def test_the_classifier_follows_bayes_rule_and_reloads(spark, workspace):
         assert probabilities == pytest.approx({k: v / sum(odds.values()) for k, v in odds.items()})
 
 
+def test_a_combination_with_many_rows_overrules_its_parts(spark):
+    seen = [(f, g, "same" if f == g else "different") for f in "xy" for g in "xy"]
+    rows = frame(spark, "f string, g string, label string", seen)
+    model = CountClassifier.fit(rows, ["f+g", "f", "g"], "label", weight=F.lit(9 * PRIOR_ROWS))
+    for row in model.with_probabilities(rows).collect():
+        assert row.probabilities[row.label] == pytest.approx(0.95)
+
+
 def test_the_class_model_beats_the_most_frequent_class(spark, data_dir, workspace, named_facts):
     scored = jobs.transfer_class_model(spark, data_dir, workspace.root).toArrow().to_pandas()
     training, test = (rows for _, rows in named_facts.groupby(named_facts[YEAR] > 2016))
@@ -62,6 +70,9 @@ def test_the_class_model_beats_the_most_frequent_class(spark, data_dir, workspac
     accuracy = scored.loc[scored.groupby(CASE).probability.idxmax()].test_records.sum() / len(test)
     baseline = (test[CLASS] == training[CLASS].mode()[0]).mean()
     assert accuracy >= baseline + 0.05
+    cases = scored.groupby(CASE)
+    confidence = np.average(cases.probability.max(), weights=cases.test_records.sum())
+    assert confidence == pytest.approx(accuracy, abs=0.05)
     report = workspace.read(f"{transfer_class.MODEL}_report")
     assert_same_rows(rows_of(report), [(len(test), accuracy, baseline)])
 

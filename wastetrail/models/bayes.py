@@ -6,7 +6,7 @@ outgrow. Counts are trained by one aggregation, scored by joins, and simply adde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from wastetrail.models.common import collect_classes
 from wastetrail.operators.joins import Lookup, join_lookups
 from wastetrail.storage.table import Table
 
-# Each feature value is treated as if it had this many more rows with the overall mix of classes.
+# Each feature value is treated as if it had this many more rows that show nothing new.
 PRIOR_ROWS = 10
 
 _OVERALL = ""
@@ -25,7 +25,11 @@ _OVERALL = ""
 
 @dataclass(frozen=True)
 class CountClassifier:
-    """``features`` are columns, or several joined by '+' to be read as one combined value."""
+    """``features`` are columns, or several joined by '+' to be read as one combined value.
+
+    Single columns are taken as independent. A combination isn't, so it refines their estimate
+    instead: the more rows it has, the closer the result comes to its own mix of classes.
+    """
 
     features: Sequence[str]
     counts: DataFrame
@@ -77,38 +81,31 @@ class CountClassifier:
         """Add ``probabilities``, a map from each trained class. Unseen values change nothing."""
         if not self.priors:
             return rows.withColumn("probabilities", F.create_map().cast("map<string,double>"))
-        keys = {f"_value_{index}": _value(name) for index, name in enumerate(self.features)}
-        lookups = [
-            Lookup(self._lifts(name).toDF(key, f"{key}_lifts"), [key])
-            for key, name in zip(keys, self.features)
-        ]
-        odds = [
-            " * ".join([f"{prior}D", *(f"coalesce({key}_lifts[{place}], 1)" for key in keys)])
-            for place, prior in enumerate(self.priors.values())
-        ]
-        shares = ", ".join(f"{each} / _all_odds" for each in odds)
-        probabilities = F.map_from_arrays(F.lit(list(self.priors)), F.expr(f"array({shares})"))
-        return (
-            join_lookups(rows.withColumns(keys), *lookups)
-            .withColumn("_all_odds", F.expr(" + ".join(odds)))
-            .select(*rows.columns, probabilities.alias("probabilities"))
+        features = sorted(self.features, key=lambda name: name.count("+"))
+        keys = {f"_value_{index}": name for index, name in enumerate(features)}
+        scored = join_lookups(
+            rows.withColumns({key: _value(name) for key, name in keys.items()}),
+            *(self._lookup(name, key) for key, name in keys.items()),
         )
+        priors = {f"_share_{place}": prior for place, prior in enumerate(self.priors.values())}
+        scored = scored.withColumns({share: F.lit(prior) for share, prior in priors.items()})
+        for key, name in keys.items():
+            scored = _updated(scored, priors, f"{key}_counts", refines="+" in name)
+        probabilities = F.map_from_arrays(F.lit(list(self.priors)), F.array(*priors))
+        return scored.select(*rows.columns, probabilities.alias("probabilities"))
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the most probable class as ``name``; null if there were no training rows."""
         predicted = self.with_probabilities(rows).withColumn(name, most_probable())
         return predicted.drop("probabilities")
 
-    def _lifts(self, feature: str) -> DataFrame:
-        """Per value of a feature, the factor by which its rows raise the odds of each class."""
-        counts = self.counts.where(F.col("feature") == feature).groupBy("value")
-        by_class = counts.agg(F.map_from_entries(F.collect_list(F.struct("label", "records"))))
-
-        def lift(label: Column, prior: Column) -> Column:
-            return 1 + F.zeroifnull(F.try_element_at("records", label)) / (prior * PRIOR_ROWS)
-
-        lifts = F.zip_with(F.lit(list(self.priors)), F.lit(list(self.priors.values())), lift)
-        return by_class.toDF("value", "records").select("value", lifts)
+    def _lookup(self, feature: str, key: str) -> Lookup:
+        """From a feature's value to its training rows in each class, in the order of the priors."""
+        values = self.counts.where(F.col("feature") == feature).groupBy(F.col("value").alias(key))
+        by_class = F.map_from_entries(F.collect_list(F.struct("label", "records")))
+        counts = F.transform(F.lit(list(self.priors)), lambda name: F.try_element_at("seen", name))
+        listed = values.agg(by_class.alias("seen")).select(key, counts.alias(f"{key}_counts"))
+        return Lookup(listed, [key])
 
 
 def most_probable() -> Column:
@@ -117,6 +114,16 @@ def most_probable() -> Column:
     return F.expr(f"array_min({ranked}).key")
 
 
+def _updated(rows: DataFrame, priors: Mapping[str, float], counts: str, refines: bool) -> DataFrame:
+    """Take one feature's counts into the class shares, the columns named in ``priors``."""
+    odds = {}
+    for place, (share, prior) in enumerate(priors.items()):
+        seen = f"coalesce({counts}[{place}], 0) / {PRIOR_ROWS}"
+        odds[share] = f"{share} + {seen}" if refines else f"{share} * (1 + {seen} / {prior}D)"
+    totalled = rows.withColumn("_all_odds", F.expr(" + ".join(odds.values())))
+    return totalled.withColumns({share: F.expr(f"({odds[share]}) / _all_odds") for share in odds})
+
+
 def _value(feature: str) -> Column:
     """A feature's value as text. Each part leads with its length, so no two values read alike."""
     columns = feature.split("+") if feature else []
