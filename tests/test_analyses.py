@@ -2,9 +2,9 @@
 
 import math
 
-from tests.support import assert_same_rows, rows_of, table
-from wastetrail.analytics import drift, facilities
-from wastetrail.analytics.flows import growth_trends
+from tests.support import assert_same_rows, frame, rows_of, table
+from wastetrail.analytics import drift, facilities, inventory
+from wastetrail.analytics.flows import all_subtotals, compare_countries, growth_trends
 from wastetrail.facts import AMOUNT, CLASS, SECTOR, SUBSTANCE, YEAR
 from wastetrail.figures import flows, shares
 from wastetrail.figures.tally import as_tally
@@ -69,6 +69,35 @@ def test_a_trend_spans_missing_years(spark):
     assert_same_rows(rows_of(trends), [("USA", "s", 5, 2006, 2.0, 128.0)])
 
 
+def test_countries_are_compared_only_over_their_shared_years(spark):
+    rows = [("AUS", 1, "Recycling", 1.0), ("AUS", 1, None, 3.0), ("USA", 1, "Landfill", 5.0)]
+    rows += [("USA", 2, "Recycling", 9.0), ("CAN", 2, "Recycling", 0.0)]
+    named = facts(spark, [SUBSTANCE, "country", YEAR, CLASS, AMOUNT], *(("s", *r) for r in rows))
+    assert rows_of(compare_countries(named)) == [("s", "AUS", "USA", 1, 4.0, 5.0, 0.25, 0.0)]
+
+
+def test_a_null_class_is_not_mistaken_for_a_subtotal(spark):
+    cube = all_subtotals(facts(spark, [CLASS, SUBSTANCE], ("a", "s"), (None, "s"), (None, None)))
+    by_class = cube.where("rollup_mask IN (13, 15)")
+    assert rows_of(by_class, "rollup_mask", CLASS, "records", "substances") == [
+        (13, None, 2, 1),
+        (13, "a", 1, 1),
+        (15, None, 3, 1),
+    ]
+
+
+def test_a_group_counts_once_for_each_member_and_never_as_the_member_itself(spark):
+    substance = "generic_substance_id string"
+    masses = [("1111", 2019, 1.0), ("G", 2019, 10.0), ("H", 2019, 100.0)]
+    records = frame(spark, f"{substance}, {YEAR} int, {AMOUNT} double", masses)
+    pairs = [("G", "1-11-1"), ("G", "1-11-1"), ("1111", "1-11-1"), ("G", "2-22-2"), ("H", "2-22-2")]
+    memberships = frame(spark, f"{substance}, chemical_in_category_cas string", pairs)
+    assert rows_of(inventory.member_flows(records, memberships)) == [
+        ("1-11-1", 2019, 1.0, 10.0, 1),
+        ("2-22-2", 2019, 0.0, 110.0, 2),
+    ]
+
+
 def test_a_sector_that_returns_starts_a_new_period(spark):
     reported = [(1, 7), (3, 7), (3, 8), (4, 8), (5, None), (6, 7)]
     rows = [{YEAR: year, "national_sector_code": code} for year, code in reported]

@@ -4,10 +4,14 @@ import inspect
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, stopped_before_publishing
+from tests.support import assert_matches_sql, stopped_before_publishing, table, values_of
 from wastetrail import cli
+from wastetrail.harmonise import npi, npri, tri
+from wastetrail.plans import transform
 from wastetrail.plans.jobs import full_rebuild
+from wastetrail.registers import RECORD_COLUMNS
 from wastetrail.warehouse.constraints import list_violations
 from wastetrail.warehouse.model import TABLES
 from wastetrail.warehouse.stores import ParquetStore
@@ -34,6 +38,16 @@ def test_a_rebuild_resumes_after_a_stop_in_every_stage(spark, data_root, workspa
     assert list_violations({name: store.read(name) for name in TABLES}).count() == 0
 
 
+def test_equal_records_are_numbered_by_several_tasks(spark, workspace, as_if_large):
+    record = table(spark, "staged_records", [{"country": "AUS"}]).select(*RECORD_COLUMNS)
+    copies = record.selectExpr("*", "explode(sequence(1, 4000)) AS copy").drop("copy")
+    workspace.publish_all(dict.fromkeys([npi.TABLE, npri.TABLE, tri.TABLE], copies))
+    transform.combine_records(workspace)
+    combined = workspace.read(transform.COMMON_RECORDS)
+    assert values_of(combined, "line_id") == list(range(1, 12_001))
+    assert max(values_of(combined.groupBy(F.input_file_name()).count(), "count")) < 6000
+
+
 def test_the_command_line_runs_a_job(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     data_dir, result_dir = str(data_root / "sf0.001"), str(tmp_path / "result")

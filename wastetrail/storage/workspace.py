@@ -32,7 +32,9 @@ class Workspace:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Workspace:
         """The workspace at ``root`` or, without one, a new one in the shared folder."""
-        return cls(spark, root.rstrip("/") if root else fresh_folder(spark, "output"))
+        root = root.rstrip("/") if root else fresh_folder(spark, "output")
+        log.info("workspace: %s", root)
+        return cls(spark, root)
 
     def child(self, name: str) -> Workspace:
         return Workspace(self.spark, f"{self.root}/{name}")

@@ -66,7 +66,10 @@ class Consumer:
     state_partitions: int | None = None
 
     def catch_up(self) -> DataFrame:
-        """Process all that has landed since the last run, stop, and return the result."""
+        """Process all that has landed since the last run, stop, and return the result.
+
+        Until a first delivery has landed there is no result, and reading it fails.
+        """
         self._start(availableNow=True).awaitTermination()
         return self.result()
 
