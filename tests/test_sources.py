@@ -6,6 +6,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support import day, rows_of, table, values_of
 from wastetrail.plans import extract
@@ -90,6 +91,13 @@ def test_us_lines_are_read_by_position(spark):
     ]
 
 
+def test_a_very_long_us_file_is_shared_among_tasks(spark, as_if_large):
+    attempts = landed(spark, tri_file("US_3b_2000.txt", *["\tfacility"] * 100_000))
+    lines = tri_files.extract_tri_files(attempts).rows
+    sizes = values_of(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 99_999 and len(sizes) > 1
+
+
 def test_a_shifted_header_is_reported_and_can_be_followed(spark):
     header = tri_header(SEWAGE).replace("\tpotw_total\t", "\t\t POTW_Total \t")
     header = header.replace("units", "unit of measure")

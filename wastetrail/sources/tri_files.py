@@ -24,6 +24,8 @@ LOCATION = ("file_id", "line_no", "layout", "file_year")
 
 _COLUMNS = (*IDENTITY_COLUMNS, *CELL_COLUMNS)
 _INTEGERS = ("reporting_year", "national_sector_code")
+_PARTITION = ("layout", "file_year")
+_LINES_PER_BLOCK = 20_000
 
 
 def extract_tri_files(landed: DataFrame, by_label: bool = False) -> StageOutput:
@@ -37,20 +39,28 @@ def parse_tri_files(downloads: DataFrame, by_label: bool = False) -> StageOutput
     Fields are taken from the layout's positions. With ``by_label``, a column whose label is in the
     file's header is taken from there instead. Short lines are padded, over-long ones quarantined.
     """
-    positions = _configured_positions()
-    if by_label:
-        positions = F.zip_with(positions, _labelled_positions(), _followed)
-    file = ["file_id", "layout", "file_year", "positions"]
+    found = [_labelled_positions().alias("labelled")] if by_label else []
     lines = (
         _accepted(downloads)
-        .withColumn("positions", positions)
-        .select(*file, F.posexplode_outer(F.split(_text(), "\n")))
-        .selectExpr(*file, "pos + 1 AS line_no", "col AS line")
+        .select("file_id", *_PARTITION, *found, "content")
+        .select("*", F.posexplode_outer(F.split(_text(), "\n")).alias("line_no", "line"))
+        .drop("content")
+        .withColumn("line_no", F.col("line_no") + 1)
         .where("line IS NULL OR (line_no > 1 AND line <> '')")
     )
-    wide = _screen(lines).kept().select(*LOCATION, _fields_as_columns())
-    quarantine = _screen(lines.drop("positions")).quarantined("extract", "file_id", "line_no")
-    return StageOutput(TABLE, wide, quarantine, partition_by=("layout", "file_year"))
+    # Lines are gathered for writing while they are still narrow, and in blocks, so that a very long
+    # file is parsed and written by many tasks.
+    blocks = _screen(lines).kept().withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
+    positions = _configured_positions()
+    if by_label:
+        positions = F.zip_with(positions, "labelled", _followed)
+    wide = (
+        blocks.hint("rebalance", *_PARTITION, "block")
+        .withColumn("positions", positions)
+        .select(*LOCATION, _fields_as_columns())
+    )
+    quarantine = _screen(lines.drop("labelled")).quarantined("extract", "file_id", "line_no")
+    return StageOutput(TABLE, wide, quarantine, _PARTITION, rebalance=False)
 
 
 def with_cells_listed(wide: DataFrame) -> DataFrame:

@@ -53,22 +53,17 @@ class Workspace:
             raise FileNotFoundError(f"no stage has written a quarantine under {self.root}")
         return stack(self.read(f"{QUARANTINE}/{stage}") for stage in stages)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: Any
+    ) -> DataFrame:
         """Replace a table by ``rows`` and return them as stored."""
-        table = self.table(name, partition_by)
+        table = self.table(name, partition_by, **options)
         table.replace(rows)
         return table.read()
 
-    def publish_all(
-        self,
-        tables: Mapping[str, DataFrame],
-        partition_by: Mapping[str, Sequence[str]] | None = None,
-    ) -> dict[str, DataFrame]:
-        """Publish several tables at once; ``partition_by`` names those that are partitioned."""
-        writes = [
-            partial(self.publish, name, rows, (partition_by or {}).get(name, ()))
-            for name, rows in tables.items()
-        ]
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish several tables at once, and return them as stored."""
+        writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
 
@@ -80,13 +75,19 @@ class StageOutput:
     rows: DataFrame
     quarantine: DataFrame
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
     side_tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def publish(self, workspace: Workspace) -> DataFrame:
         """Replace all of the stage's tables, and return the main one as stored."""
-        tables = {self.name: self.rows, f"{QUARANTINE}/{self.name}": self.quarantine}
-        stored = workspace.publish_all(tables | self.side_tables, {self.name: self.partition_by})
-        return stored[self.name]
+        others = {f"{QUARANTINE}/{self.name}": self.quarantine, **self.side_tables}
+        layout = {"partition_by": self.partition_by, "rebalance": self.rebalance}
+        stored, _ = in_parallel(
+            workspace.spark,
+            lambda: workspace.publish(self.name, self.rows, **layout),
+            lambda: workspace.publish_all(others),
+        )
+        return stored
 
 
 @dataclass(frozen=True)
