@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Reports compress so well that Spark's default of 1 MB would leave a delivery to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Above 2,000 shuffle partitions Spark averages their sizes, which would hide the hot ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows plan building severalfold.
