@@ -83,7 +83,7 @@ def fit_severity_model(
     """Learn the integer column ``grade`` of ``labels``, 0 for harmless, from the texts of ``docs``.
 
     The fit uses at most ``max_training_rows`` labelled rows, shared evenly among the grades and
-    weighted back, and the ``max_features`` words that are most correlated with the grade. Labels
+    weighted back, and the ``max_features`` words that speak most clearly for a high grade. Labels
     that only flag toxic texts can be refined: ``split_top_grade`` cuts the highest grade into that
     many equal parts by the positions of a first fit, and fits again.
 
@@ -117,9 +117,12 @@ def fit_severity_model(
 
 
 def _strongest_words(sample: DataFrame, count: int) -> DataFrame:
-    """The words whose texts' mean grade lies the most standard errors from that of all texts."""
+    """The words whose texts' mean grade lies the most standard errors above that of all texts.
+
+    Words that speak for a low grade are left out, so that lacking them never makes a text toxic.
+    """
     mean, spread = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
-    shift = F.abs(F.sum("label") - F.count("*") * F.lit(mean))
+    shift = F.sum("label") - F.count("*") * F.lit(mean)
     evidence = F.try_divide(shift, F.sqrt(F.count("*")) * F.lit(spread))
     word = F.explode_outer(map_texts(_distinct_words, "array<string>", "text"))
     return (
