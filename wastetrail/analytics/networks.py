@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wastetrail.functions.text import strip_leading_zeros
 from wastetrail.harmonise.tri_cells import unpivot_transfers
 from wastetrail.harmonise.tri_totals import kilograms
+from wastetrail.operators.exact_sums import in_parts
 from wastetrail.operators.graphs import trace_flows, with_components
 from wastetrail.operators.joins import with_group_totals
 from wastetrail.operators.screening import all_present
@@ -43,11 +44,14 @@ def final_destinations(reports: DataFrame, max_hops: int = MAX_HOPS) -> DataFram
     Each year and substance is a network of its own.
     """
     network = ["reporting_year", "national_substance_id"]
+    transfers = unpivot_transfers(reports, [*network, *_ENDS, "units"]).where(
+        all_present(*network) & (F.col("site_id") != F.col("receiver_site_id"))
+    )
+    substance = strip_leading_zeros("national_substance_id")
     shipments = (
-        unpivot_transfers(reports, [*network, *_ENDS, "units"])
-        .where(all_present(*network) & (F.col("site_id") != F.col("receiver_site_id")))
-        .select("reporting_year", strip_leading_zeros("national_substance_id"), *_ENDS, kilograms())
-        .toDF(*network, "sender", "receiver", "mass")
+        in_parts(transfers, "amount_text")
+        .select("reporting_year", substance, *_ENDS, kilograms(), "power")
+        .toDF(*network, "sender", "receiver", "mass", "power")
         .where(F.col("mass") > 0)
     )
     traced = trace_flows(shipments, network, max_hops)

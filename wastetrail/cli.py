@@ -12,6 +12,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from wastetrail.configuration import read_configuration
+from wastetrail.plans.rebuild import STAGES
 from wastetrail.session import build_session
 from wastetrail.warehouse.stores import JdbcStore
 
@@ -30,10 +32,10 @@ PACKAGES = (
 PASSWORD_VARIABLE = "WASTETRAIL_DB_PASSWORD"
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's jobs module, by name."""
     jobs = {}
-    for package in PACKAGES:
+    for package in packages:
         module = import_module(f"wastetrail.{package}.jobs")
         for name, job in vars(module).items():
             if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_":
@@ -41,9 +43,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run the job that the arguments name, and preview or write its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(packages).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wastetrail").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
@@ -59,11 +61,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """A command for each job, with options for the parameters that the job has."""
     parser = argparse.ArgumentParser(prog="wastetrail", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -83,6 +85,17 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "store" in parameters:
         command.add_argument("--jdbc-url", help="load into this database instead of Parquet")
         command.add_argument("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    if "configuration" in parameters:
+        command.add_argument(
+            "--configuration",
+            type=read_configuration,
+            default=argparse.SUPPRESS,
+            help="TOML file of the layouts, unit factors and scores that differ from the defaults",
+        )
+    if "stages" in parameters:
+        command.add_argument(
+            "--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these"
+        )
     if "delivery_start" in parameters:
         command.add_argument(
             "--delivery-start", type=_instant, required=True, help="ISO date or time, in UTC"

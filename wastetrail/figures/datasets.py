@@ -72,8 +72,14 @@ def publish_figures(facts: DataFrame, workspace: Workspace) -> DataFrame:
     keys = ["country", YEAR, "reliability_score", CLASS, SECTOR, featured.alias(SUBSTANCE)]
     summary = materialise(add_up(as_tally(facts), *keys))
 
-    def publish(name: str, figure: Figure) -> DataFrame:
+    def publish(name: str, figure: Figure) -> None:
         dataset = figure.build(facts if figure.needs_single_facts else summary)
-        return figure.points(name, workspace.publish(f"figures/{name}", dataset))
+        workspace.table(f"figures/{name}").replace(dataset)
 
-    return stack(in_parallel(workspace.spark, *(partial(publish, *f) for f in FIGURES.items())))
+    in_parallel(workspace.spark, *(partial(publish, *entry) for entry in FIGURES.items()))
+    return published_points(workspace)
+
+
+def published_points(workspace: Workspace) -> DataFrame:
+    """The points of all published datasets."""
+    return stack(FIGURES[name].points(name, workspace.read(f"figures/{name}")) for name in FIGURES)

@@ -17,12 +17,11 @@ def percent_label(percent: Column | str) -> Column:
 def magnitude_label(amount: Column | str) -> Column:
     """A decimal as '950', '12 k' or '1,234 m', cut toward zero."""
     amount = as_column(amount)
-
-    def count_of(unit: int) -> Column:
-        return F.call_function("div", amount, F.lit(unit))
-
+    # Digits are dropped from the text, as no integer type holds the largest totals.
+    whole = F.substring_index(amount.cast("string"), ".", 1)
+    millions = F.regexp_replace(F.left(whole, F.length(whole) - 6), r"\B(?=(\d{3})+$)", ",")
     return (
-        F.when(amount < 1_000, count_of(1).cast("string"))
-        .when(amount < 1_000_000, F.format_string("%d k", count_of(1_000)))
-        .otherwise(F.format_string("%,d m", count_of(1_000_000)))
+        F.when(amount < 1_000, F.regexp_replace(whole, "^-0$", "0"))
+        .when(amount < 1_000_000, F.concat(F.left(whole, F.length(whole) - 3), F.lit(" k")))
+        .otherwise(F.concat(millions, F.lit(" m")))
     )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wastetrail.functions.codes import translate
 from wastetrail.functions.text import as_column
 
 # Spark's casts also accept 'NaN', 'Infinity' and '1d', which no register means as a number.
@@ -15,6 +18,7 @@ ZERO_PATTERN = r"^ *[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)? *\z"
 
 # One digit short of Spark's widest decimal, so that a difference keeps all 16 places.
 _RATIO_OPERAND = "decimal(37,16)"
+_FACTOR = "decimal(14,10)"
 
 
 def parse_number(text: Column | str, data_type: str = "double") -> Column:
@@ -32,10 +36,40 @@ def parse_as(text: Column, data_type: str) -> Column:
 
 
 def exact_kg(column: str = "transfer_amount_kg") -> Column:
-    """A harmonised amount, which has two places at most, as a decimal that sums exactly."""
+    """A harmonised amount, which has two places at most, as a decimal that sums exactly.
+
+    Amounts and their sums must stay below 1e36 kg; beyond that Spark fails the job.
+    """
     # Spark casts a double through its text. Whole hundredths are quicker, and exact below 1e12.
     hundredths = f"cast(cast(rint({column} * 100) AS bigint) AS decimal(25,0))"
-    return F.expr(f"if(abs({column}) < 1e12, {hundredths} * 0.01, cast({column} AS decimal(28,2)))")
+    return F.expr(f"if(abs({column}) < 1e12, {hundredths} * 0.01, cast({column} AS decimal(38,2)))")
+
+
+def unit_factor(units: Column | str, kg_per_unit: Mapping[str, Decimal]) -> Column:
+    """The kilograms in one of the ``units`` as a decimal, null for units that aren't listed."""
+    factors = {unit: Decimal(str(kg)) for unit, kg in kg_per_unit.items()}
+    for unit, kg in factors.items():
+        if not 0 < kg < 10_000 or kg != round(kg, 10):
+            raise ValueError(f"the factor of {unit} must be below 10,000, with up to ten places")
+    return translate(units, factors).cast(_FACTOR)
+
+
+def rounded_product(number: Column | str, factor: Column) -> Column:
+    """A double, as it is written, times a ``unit_factor``, rounded once, half-even, to two places."""
+    written = F.split(as_column(number).cast("string"), "E")
+    mantissa, exponent = written[0], F.coalesce(F.get(written, 1).cast("int"), F.lit(0))
+    digits = F.replace(mantissa, F.lit(".")).try_cast("decimal(19,0)")
+    digits *= (factor * 10**10).cast("decimal(14,0)")
+    power = exponent - F.length(F.substring_index(mantissa, ".", -1)) - 10
+    product = F.concat(digits.cast("string"), F.lit("E"), power.cast("string"))
+
+    def rounded(text: Column) -> Column:
+        # The first of these types with room for the whole digits holds all the others too.
+        exact = (F.bround(text.try_cast(f"decimal(38,{scale})"), 2) for scale in range(35, 0, -6))
+        return F.coalesce(*(each.cast("double") for each in exact), text.try_cast("double"))
+
+    # Passed through a list of one, so that the product is computed once.
+    return F.transform(F.array(product), rounded)[0]
 
 
 def kg_or_zero(total: Column | str) -> Column:

@@ -18,7 +18,7 @@ _HTML_ATTRIBUTE = rf"[\s/]*+[^\s=/<>]++(?:\s*+=\s*+{_HTML_VALUE})?+"
 _HTML_TAG_REST = rf"(?=[\s/>])(?:{_HTML_ATTRIBUTE})*+[\s/]*+>"
 _HTML_INERT = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_text(content: Column | str) -> Column:
@@ -51,7 +51,7 @@ def complete_json(text: Column | str, schema: str) -> Column:
     counts as one element when it is put at the head of a list.
     """
     is_whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(is_whole, F.from_json(text, schema, _STRICT_JSON))
+    return F.when(is_whole, F.from_json(text, schema, STRICT_JSON))
 
 
 def live_html(html: Column | str) -> Column:
@@ -60,10 +60,24 @@ def live_html(html: Column | str) -> Column:
 
 
 def html_element_body(html: Column | str, element_id: str) -> Column:
-    """What lies between the tag with this id and the next end tag of its kind, or the page end."""
+    """What lies between the tag with this id and its matching end tag, or else the page end."""
     value = rf"""(["']?){re.escape(element_id)}\2(?![\w-])"""
-    opening = rf"<(\w++){_up_to_attribute('id')}{value}"
-    return capture(html, rf"(?s){opening}(.*?)(?:</(?i:\1)\s*>|\z)", 3)
+    opening = rf"(?s)<(\w++){_up_to_attribute('id')}{value}(.*)"
+    name, rest = capture(html, opening, 1), capture(html, opening, 3)
+    # Each run but the first begins with a start or end tag of the element's own kind.
+    runs = F.split(rest, F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])")))
+
+    def take(taken: Column, run: Column) -> Column:
+        depth = taken["depth"] + F.when(run.startswith("</"), -1).otherwise(1)
+        length = taken["length"] + F.when(depth > 0, F.length(run)).otherwise(0)
+        is_closed = (taken["depth"] == 0) & (taken["length"] > 0)
+        return F.when(is_closed, taken).otherwise(_extent(depth, length))
+
+    return F.left(rest, F.aggregate(runs, _extent(F.lit(0), F.lit(0)), take)["length"])
+
+
+def _extent(depth: Column, length: Column) -> Column:
+    return F.struct(depth.alias("depth"), length.alias("length"))
 
 
 def html_tags(html: Column | str, name: str) -> Column:

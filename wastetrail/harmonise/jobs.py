@@ -59,7 +59,7 @@ def tri_unpivot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the wide US reports into one row per reported transfer, in the reported units."""
     carry = ["document_id", "source_file", *tri_totals.REPORT_KEY, "units"]
     reports = read_input(spark, data_dir, "tri_reports")
-    return tri_cells.unpivot_transfers(reports, carry).drop("exact_amount")
+    return tri_cells.unpivot_transfers(reports, carry).drop("amount_text")
 
 
 def tri_yearly_totals(

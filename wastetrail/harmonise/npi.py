@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, NpiSettings
 from wastetrail.functions.codes import worst_score
 from wastetrail.functions.text import capture
 from wastetrail.operators.joins import join_lookup
@@ -19,20 +20,19 @@ TABLE = "npi_records"
 # Ids of the substances that the common records leave out.
 EXCLUDED_SUBSTANCES = (68, 83, 84)
 
-# Reliability by method digit, 1 being best: mass balance, engineering calculation, direct
-# measurement, transfer factors, approved alternative.
-METHOD_SCORES = {"1": 3, "2": 4, "3": 1, "4": 2, "5": 4}
-
 
 def harmonise_npi(
-    transfers: DataFrame, substances: DataFrame, carry: Sequence[str] = ()
+    transfers: DataFrame,
+    substances: DataFrame,
+    settings: NpiSettings = DEFAULTS.npi,
+    carry: Sequence[str] = (),
 ) -> StageOutput:
     """The off-site transfers of listed substances as common records, after the columns ``carry``.
 
     A financial year counts as the year that it ends in, and a transfer estimated by several
     methods gets the worst of their scores.
     """
-    screening = screen_npi(transfers)
+    screening = screen_npi(transfers, settings)
     listed = substances.select("national_substance_id", "national_substance_name", "cas_number")
     records = (
         join_lookup(screening.kept(), listed, ["national_substance_id"], "inner")
@@ -41,7 +41,7 @@ def harmonise_npi(
                 "reporting_year": _closing_year(),
                 "national_substance_id": F.col("national_substance_id").cast("string"),
                 "transfer_amount_kg": F.bround("transfer_amount_kg", 2),
-                "reliability_score": worst_score("basis", METHOD_SCORES),
+                "reliability_score": worst_score("basis", settings.method_scores),
                 "country": F.lit(NPI.country),
             }
         )
@@ -50,9 +50,9 @@ def harmonise_npi(
     return StageOutput(TABLE, records, screening.quarantined("harmonise"))
 
 
-def screen_npi(transfers: DataFrame) -> Screening:
+def screen_npi(transfers: DataFrame, settings: NpiSettings = DEFAULTS.npi) -> Screening:
     """Keep off-site transfers that have a year, a facility and only known methods."""
-    unknown_digit = f"[0-9&&[^{''.join(METHOD_SCORES)}]]"
+    unknown_digit = f"[0-9&&[^{''.join(settings.method_scores)}]]"
     return Screening(
         transfers,
         drop_unless={

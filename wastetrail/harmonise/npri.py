@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, NpriSettings
 from wastetrail.functions.cas import repair_cas
 from wastetrail.functions.codes import translate
+from wastetrail.functions.numbers import rounded_product, unit_factor
 from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.screening import Screening, all_present, not_among
 from wastetrail.parallel import in_parallel
@@ -23,21 +23,16 @@ FACILITY_YEAR = ("national_facility_id", "reporting_year")
 # Ids of the substance groups that the common records leave out.
 EXCLUDED_SUBSTANCES = ("NA - 22", "NA - M14")
 
-# Kilograms per reported unit.
-KG_PER_UNIT = {"tonnes": Decimal("1000"), "kg": Decimal("1"), "grams": Decimal("0.001")}
-
-# Reliability by basis of estimate, 1 being best: engineering estimates, mass balance,
-# measurements, emission factors, none given.
-BASIS_SCORES = {"O": 4, "C": 3, "M": 1, "M1": 1, "M2": 1, "M3": 1, "E": 2, "E1": 2, "E2": 2, "": 5}
-
 
-def harmonise_npri(reports: DataFrame, concordance: DataFrame) -> StageOutput:
+def harmonise_npri(
+    reports: DataFrame, concordance: DataFrame, settings: NpriSettings = DEFAULTS.npri
+) -> StageOutput:
     """The off-site reports as common records.
 
     A report yields one record for each sector that its facility has in that year, so rows can
     multiply; the side table npri_fan_out says by how much.
     """
-    screening = screen_npri(reports)
+    screening = screen_npri(reports, settings)
     kept = screening.kept()
     backfill, successors = in_parallel(
         reports.sparkSession,
@@ -45,11 +40,12 @@ def harmonise_npri(reports: DataFrame, concordance: DataFrame) -> StageOutput:
         lambda: sector_successors(concordance, NPRI.classification),
     )
     sectors = backfill.where("filled_code <> 0")
+    factor = unit_factor("units", settings.kg_per_unit)
     records = join_lookup(kept, sectors, FACILITY_YEAR, "inner").withColumns(
         {
             "national_sector_code": F.col("filled_code"),
-            "transfer_amount_kg": _rounded_kilograms(),
-            "reliability_score": _score(),
+            "transfer_amount_kg": rounded_product("quantity", factor),
+            "reliability_score": _score(settings),
             "cas_number": _cas_number(),
             "country": F.lit(NPRI.country),
         }
@@ -62,7 +58,7 @@ def harmonise_npri(reports: DataFrame, concordance: DataFrame) -> StageOutput:
     )
 
 
-def screen_npri(reports: DataFrame) -> Screening:
+def screen_npri(reports: DataFrame, settings: NpriSettings = DEFAULTS.npri) -> Screening:
     """Keep off-site reports of a mass; toxic equivalents (TEQ) can't be turned into one."""
     is_disposal = F.col("source_file").eqNullSafe("disposals")
     return Screening(
@@ -73,8 +69,8 @@ def screen_npri(reports: DataFrame) -> Screening:
             "excluded_units": ~F.col("units").contains("TEQ"),
         },
         quarantine_unless={
-            "unknown_units": F.col("units").isin(*KG_PER_UNIT),
-            "unknown_basis": _score().isNotNull(),
+            "unknown_units": F.col("units").isin(*settings.kg_per_unit),
+            "unknown_basis": _score(settings).isNotNull(),
             "missing_key": all_present(*FACILITY_YEAR, "national_substance_id"),
         },
     )
@@ -124,12 +120,5 @@ def _cas_number() -> Column:
     return F.when(~substance_id.contains("NA"), repair_cas(substance_id))
 
 
-def _score() -> Column:
-    return translate(F.coalesce("basis", F.lit("")), BASIS_SCORES)
-
-
-def _rounded_kilograms() -> Column:
-    quantity, factor = F.col("quantity"), translate("units", KG_PER_UNIT).cast("decimal(7,3)")
-    exact = F.bround(quantity.try_cast("decimal(30,14)") * factor, 2)
-    # A double too large for that decimal has no fraction to round.
-    return F.coalesce(exact.cast("double"), quantity * factor)
+def _score(settings: NpriSettings) -> Column:
+    return translate(F.coalesce("basis", F.lit("")), settings.basis_scores)

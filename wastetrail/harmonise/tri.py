@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, TriSettings
 from wastetrail.harmonise.cas_lookup import resolve_cas_numbers
 from wastetrail.harmonise.legacy_class import RETIRED_CLASS, gather_evidence, with_imputed_class
 from wastetrail.harmonise.tri_totals import yearly_totals
@@ -25,7 +26,12 @@ _CLASS = "national_transfer_class_name"
 _TIE_BREAK = ("national_substance_name", "reported_sector_code", "reported_substance_id")
 
 
-def harmonise_tri(reports: DataFrame, registry: DataFrame, concordance: DataFrame) -> StageOutput:
+def harmonise_tri(
+    reports: DataFrame,
+    registry: DataFrame,
+    concordance: DataFrame,
+    settings: TriSettings = DEFAULTS.tri,
+) -> StageOutput:
     """Yearly totals as common records, with CAS numbers, current sectors and no retired class.
 
     Rows that come to coincide are not merged, so no amount or score changes after the summing.
@@ -33,7 +39,7 @@ def harmonise_tri(reports: DataFrame, registry: DataFrame, concordance: DataFram
     spark = reports.sparkSession
     summed, successors = in_parallel(
         spark,
-        lambda: yearly_totals(reports),
+        lambda: yearly_totals(reports, settings),
         lambda: sector_successors(concordance, TRI.classification),
     )
     totals = summed.rows.withColumns(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastetrail.functions.numbers import NUMBER_PATTERN, ZERO_PATTERN
+from wastetrail.configuration import DEFAULTS, TriSettings
+from wastetrail.functions.numbers import ZERO_PATTERN, parse_number
 from wastetrail.functions.text import strip_space, text_array
 from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import column_pairs
@@ -17,12 +18,9 @@ from wastetrail.sources import tri_layouts as layouts
 # Substance ids that stand for a trade secret or a mixture rather than a chemical.
 EXCLUDED_SUBSTANCES = ("TRD SECRT", "MIXTURE")
 
-# Reliability by basis of estimate, 1 being best: other approaches, mass balance, emission
-# factors, monitoring. A zero amount counts as reported only with one of these codes.
-BASIS_SCORES = {"O": 4, "C": 3, "E": 2, "E1": 2, "E2": 2, "M": 1, "M1": 1, "M2": 1}
-
-# Holds any amount below 1e18 with up to ten places, and leaves room to convert it exactly.
-EXACT_AMOUNT = "decimal(28,10)"
+# The bases of estimate with which an amount of zero counts as reported: other approaches, mass
+# balance, emission factors, monitoring.
+ZERO_BASES = ("O", "C", "E", "E1", "E2", "M", "M1", "M2")
 
 
 def file_inventory(reports: DataFrame) -> DataFrame:
@@ -35,19 +33,20 @@ def file_inventory(reports: DataFrame) -> DataFrame:
     )
 
 
-def with_usage(files: DataFrame) -> DataFrame:
-    """Add layout, file_year, used and year_complete to a summary of the reports by file.
+def with_usage(files: DataFrame, settings: TriSettings = DEFAULTS.tri) -> DataFrame:
+    """Add layout, file_year, is_main, used and year_complete to a summary of the reports by file.
 
     A file is ``used`` if its layout is in force and its year has a main file.
     """
     # A year has three names at most; any other name is a group by itself.
     other_name = F.when(F.col("file_year").isNull(), F.col("source_file"))
     year = Window.partitionBy("file_year", other_name)
-    in_force, is_main = layouts.layout_in_force(), F.col("layout") == layouts.MAIN.name
+    in_force = layouts.layout_in_force(settings.layouts)
+    is_main = F.col("layout").isin([name for name, each in settings.layouts.items() if each.is_main])
     has_main = F.max(in_force & is_main).over(year)
     has_sewage = F.max(in_force & ~is_main).over(year)
-    return files.withColumns(layouts.layout_and_year("source_file")).withColumns(
-        {"used": in_force & has_main, "year_complete": has_main & has_sewage}
+    return files.withColumns(layouts.layout_and_year("source_file", settings.layouts)).withColumns(
+        {"is_main": is_main, "used": in_force & has_main, "year_complete": has_main & has_sewage}
     )
 
 
@@ -60,17 +59,17 @@ def column_activity(reports: DataFrame) -> DataFrame:
     columns = (
         with_usage(rows)
         .where("used AND report_rows > 0")
-        .select("source_file", F.explode(_columns_read()).alias("column_name"), "report_rows")
+        .select("source_file", F.explode(_read(text_array)).alias("column_name"), "report_rows")
     )
     cells = (
         reports.where(names_a_chemical())
-        .select("source_file", F.inline(_cells()))
+        .select("source_file", F.inline(_cells(layouts.AMOUNT_COLUMNS)))
         .where("text IS NOT NULL")
         .groupBy("source_file", "column_name")
         .agg(
             F.expr("count(1) AS filled"),
-            F.expr(f"count_if({_matches('text', NUMBER_PATTERN)}) AS readable"),
-            F.expr(f"count_if({_matches('text', ZERO_PATTERN)}) AS zero_cells"),
+            F.count_if((F.col("text") == "0") | parse_number("text").isNotNull()).alias("readable"),
+            F.expr(f"count_if({_is_zero('text')}) AS zero_cells"),
         )
     )
     return (
@@ -88,13 +87,13 @@ def column_activity(reports: DataFrame) -> DataFrame:
     )
 
 
-def active_columns(reports: DataFrame) -> DataFrame:
+def active_columns(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> DataFrame:
     """Per used file, in ``active``, the columns read from it that aren't zero throughout.
 
     Columns that are null throughout may stay, as they yield nothing anyway.
     """
     idle = ", ".join(
-        f"""CASE WHEN bool_and(NOT included OR {_matches(name, ZERO_PATTERN)} IS TRUE)
+        f"""CASE WHEN bool_and(NOT included OR {_is_zero(name)} IS TRUE)
             THEN '{name}' END"""
         for name in layouts.AMOUNT_COLUMNS
     )
@@ -103,33 +102,34 @@ def active_columns(reports: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.expr(f"array({idle})").alias("idle"))
     )
-    active = F.array_except(_columns_read(), "idle").alias("active")
-    return with_usage(files).where("used").select("source_file", active)
+    active = F.array_except(_read(text_array), "idle").alias("active")
+    used = with_usage(files, settings).where("used")
+    return used.select("source_file", "is_main", "file_year", active)
 
 
-def unpivot_transfers(reports: DataFrame, carry: Sequence[str]) -> DataFrame:
+def unpivot_transfers(
+    reports: DataFrame, carry: Sequence[str], settings: TriSettings = DEFAULTS.tri
+) -> DataFrame:
     """One row per reported cell: the columns ``carry``, its class, amount and basis.
 
-    The amount is in the reported units, as the double ``amount`` and the decimal ``exact_amount``.
+    The amount is in the reported units, as the double ``amount`` and as written, ``amount_text``.
     The sewage details all take the class of their total, so that they are summed later.
     """
     text, basis, column = F.col("text"), F.col("basis"), F.col("column_name")
     is_detail = column.isin(*layouts.SEWAGE_DETAILS)
     transfer_class = F.when(is_detail, layouts.SEWAGE_TOTAL).otherwise(column)
-    cells = (
-        reports.where(names_a_chemical())
-        .select(*dict.fromkeys(["source_file", *carry]), F.inline(_cells()))
-        .where(_is_reported(text, basis))
-    )
+    wanted = dict.fromkeys(["source_file", *carry, *layouts.CELL_COLUMNS])
+    chemicals = reports.where(names_a_chemical()).selectExpr(*wanted)
     return (
-        join_lookup(cells, active_columns(reports), ["source_file"], "inner")
-        .where(F.array_contains("active", column))
+        join_lookup(chemicals, active_columns(reports, settings), ["source_file"], "inner")
+        .select(*carry, "active", F.inline_outer(_read(_cells)))
+        .where(_is_reported(text, basis) & F.array_contains("active", column))
         .select(
             *carry,
             transfer_class.alias("national_transfer_class_name"),
             text.try_cast("double").alias("amount"),
             strip_space(basis).alias("basis"),
-            text.try_cast(EXACT_AMOUNT).alias("exact_amount"),
+            text.alias("amount_text"),
         )
     )
 
@@ -139,26 +139,28 @@ def names_a_chemical() -> Column:
     return not_among("national_substance_id", EXCLUDED_SUBSTANCES)
 
 
-def _cells() -> Column:
-    return column_pairs(layouts.BASIS_COLUMNS, ("column_name", "text", "basis"))
+def _cells(amounts: Sequence[str]) -> Column:
+    pairs = {amount: layouts.BASIS_COLUMNS[amount] for amount in amounts}
+    return column_pairs(pairs, ("column_name", "text", "basis"))
 
 
 def _is_reported(text: Column, basis: Column) -> Column:
     # Nearly all cells are empty or a bare '0'; they are turned away before any pattern runs.
     filled_in = text.isNotNull() & ((text != "0") | basis.isNotNull())
-    has_basis = strip_space(basis).isin(*BASIS_SCORES)
-    return filled_in & text.rlike(NUMBER_PATTERN) & (~text.rlike(ZERO_PATTERN) | has_basis)
+    has_basis = strip_space(basis).isin(*ZERO_BASES)
+    return filled_in & parse_number(text).isNotNull() & (~text.rlike(ZERO_PATTERN) | has_basis)
 
 
-def _matches(column: str, pattern: str) -> str:
-    """SQL for a pattern that '0' matches too, with a short cut for that most common text."""
-    return f"({column} = '0' OR {column} RLIKE r'{pattern}')"
+def _is_zero(column: str) -> str:
+    """SQL for whether a text is a zero, with a short cut for the most common one."""
+    return f"({column} = '0' OR {column} RLIKE r'{ZERO_PATTERN}')"
 
 
-def _columns_read() -> Column:
+def _read(listed: Callable[[Sequence[str]], Column]) -> Column:
+    """``listed`` of the amount columns that are read from a row's file."""
     detailed = F.col("file_year") >= layouts.FIRST_DETAIL_YEAR
     return (
-        F.when(F.col("layout") == layouts.MAIN.name, text_array(layouts.MAIN_AMOUNTS))
-        .when(detailed, text_array(layouts.SEWAGE_DETAILS))
-        .otherwise(text_array([layouts.SEWAGE_TOTAL]))
+        F.when(F.col("is_main"), listed(layouts.MAIN_AMOUNTS))
+        .when(detailed, listed(layouts.SEWAGE_DETAILS))
+        .otherwise(listed([layouts.SEWAGE_TOTAL]))
     )

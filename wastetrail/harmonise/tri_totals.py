@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, TriSettings
 from wastetrail.functions.codes import translate
-from wastetrail.functions.numbers import rounded_ratio
+from wastetrail.functions.numbers import rounded_ratio, unit_factor
 from wastetrail.functions.text import strip_leading_zeros
-from wastetrail.harmonise.tri_cells import BASIS_SCORES, unpivot_transfers
+from wastetrail.harmonise.tri_cells import unpivot_transfers
+from wastetrail.operators.exact_sums import add_up_parts, in_parts
 from wastetrail.operators.screening import Screening, all_present
-from wastetrail.storage.scratch import materialise
 from wastetrail.storage.workspace import StageOutput
 
-# Kilograms per reported unit, by its lower-cased name.
-KG_PER_UNIT = {"pounds": Decimal("0.453592"), "grams": Decimal("0.001")}
 UNKNOWN_SCORE = 5
 
 REPORT_KEY = (
@@ -27,68 +26,65 @@ REPORT_KEY = (
     "national_substance_name",
 )
 
-_REJECTION = ("reason", "record", "copies")
 
+def kilograms(settings: TriSettings = DEFAULTS.tri) -> Column:
+    """The exact mass of the ``digits`` of a transfer's part, null for unknown units."""
+    return F.col("digits") * unit_factor(F.lower("units"), settings.kg_per_unit)
 
-def has_known_units() -> Column:
-    """Whether the units can be converted. Case is ignored, but padding is not."""
-    return F.lower("units").isin(*KG_PER_UNIT)
 
-
-def kilograms() -> Column:
-    """An unpivoted transfer's exact mass, null for unknown units."""
-    return F.col("exact_amount") * translate(F.lower("units"), KG_PER_UNIT).cast("decimal(6,6)")
-
-
-def yearly_totals(reports: DataFrame) -> StageOutput:
+def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> StageOutput:
     """Sum the transfers per year, facility, sector, substance and class.
 
     The score is the mean weighted by mass, or the plain mean where the masses sum to zero. Both
     results are rounded half-even from exact decimals. Zero padding is taken off the substance id
     only afterwards, so ids that differ in padding stay separate rows.
     """
-    score = F.col("score")
+    kg, score = kilograms(settings), translate("basis", settings.basis_scores, UNKNOWN_SCORE)
+    is_first = (F.col("part_no") == 0).cast("int")
+    # Most totals are a single transfer, and so need no costly exact division.
+    weighted_score = F.when(F.col("cells") > 1, rounded_ratio("scored_kg", "kg"))
+    mean_score = F.coalesce(weighted_score, F.rint(F.try_divide("scores", "cells")))
+
+    def in_python(kg: Decimal, scored_kg: Decimal, cells: int, scores: int) -> tuple:
+        mean = round(min(max(scored_kg / kg, -(2**31)), 2**31) if kg else Decimal(scores) / cells)
+        rounded_kg = float(kg.quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+        return rounded_kg, mean if abs(mean) < 2**31 else None, cells
+
     # Bad transfers ride along as groups of their own, which saves a scan of the wide reports.
-    sums = (
-        screen_transfers(reports)
-        .flagged()
-        .withColumns({"kg": kilograms(), "score": translate("basis", BASIS_SCORES, UNKNOWN_SCORE)})
-        .groupBy(*REPORT_KEY, "national_transfer_class_name", "reason", "record")
-        .agg(
-            F.count("*").alias("copies"),
-            F.sum("kg").alias("kg"),
-            F.sum(F.col("kg") * score.cast("decimal(1,0)")).alias("scored_kg"),
-            F.rint(F.avg(score)).alias("plain_score"),
-            (F.min(score) < F.max(score)).alias("mixed"),
-        )
+    totals = add_up_parts(
+        in_parts(screen_transfers(reports, settings).flagged(), "amount_text"),
+        [*REPORT_KEY, "national_transfer_class_name", "reason", "record"],
+        amounts={"kg": kg, "scored_kg": kg * score.cast("decimal(2,0)")},
+        counts={"cells": is_first, "scores": is_first * score},
+        results={
+            "transfer_amount_kg": F.bround("kg", 2).cast("double"),
+            "reliability_score": mean_score.try_cast("int"),
+            "copies": F.col("cells"),
+        },
+        results_in_python=in_python,
     )
-    # Most totals have one score throughout, and so need no costly exact division.
-    weighted_score = F.when(F.col("mixed"), rounded_ratio("scored_kg", "kg"))
-    totals = materialise(
-        sums.select(
-            "reporting_year",
-            "national_facility_id",
-            "national_sector_code",
-            F.col("national_substance_id").alias("reported_substance_id"),
-            "national_substance_name",
-            "national_transfer_class_name",
-            strip_leading_zeros("national_substance_id").alias("national_substance_id"),
-            F.bround("kg", 2).cast("double").alias("transfer_amount_kg"),
-            F.coalesce(weighted_score, "plain_score").try_cast("int").alias("reliability_score"),
-            *_REJECTION,
-        )
+    sound = totals.where("reason IS NULL").select(
+        "reporting_year",
+        "national_facility_id",
+        "national_sector_code",
+        F.col("national_substance_id").alias("reported_substance_id"),
+        "national_substance_name",
+        "national_transfer_class_name",
+        strip_leading_zeros("national_substance_id").alias("national_substance_id"),
+        "transfer_amount_kg",
+        "reliability_score",
     )
-    bad = totals.where("reason IS NOT NULL").selectExpr("'harmonise' AS stage", *_REJECTION)
-    return StageOutput("tri_totals", totals.where("reason IS NULL").drop(*_REJECTION), bad)
+    bad = totals.where("reason IS NOT NULL")
+    quarantine = bad.selectExpr("'harmonise' AS stage", "reason", "record", "copies")
+    return StageOutput("tri_totals", sound, quarantine)
 
 
-def screen_transfers(reports: DataFrame) -> Screening:
-    """Keep the unpivoted transfers that have a full key and a mass."""
+def screen_transfers(
+    reports: DataFrame, settings: TriSettings = DEFAULTS.tri, carry: tuple[str, ...] = ()
+) -> Screening:
+    """Keep the unpivoted transfers that have a full key and known units, in any case but unpadded."""
     return Screening(
-        unpivot_transfers(reports, ["source_file", *REPORT_KEY, "units"]),
+        unpivot_transfers(reports, [*carry, "source_file", *REPORT_KEY, "units"], settings),
         drop_unless={"null_key": all_present(*REPORT_KEY)},
-        quarantine_unless={
-            "unknown_units": has_known_units(),
-            "amount_out_of_range": all_present("exact_amount"),
-        },
+        quarantine_unless={"unknown_units": F.lower("units").isin(*settings.kg_per_unit)},
     )

@@ -13,17 +13,13 @@ from wastetrail.storage.files import Folder
 from wastetrail.storage.workspace import Workspace
 
 FIRST_TEST_YEAR = 2017
-MAX_CLASSES = 1_000
 
 _WHOLE = "_SUCCESS"
 
 
 def collect_classes(classes: DataFrame) -> list[Row]:
-    """Fetch one row per transfer class, sorted. Far too many mean a wrong column, and fail."""
-    rows = classes.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{classes.columns[0]} has more than {MAX_CLASSES} classes")
-    return sorted(rows)
+    """Fetch one row per transfer class, sorted. The classes are a code list, and so are few."""
+    return sorted(classes.collect())
 
 
 def save_pipeline(model: PipelineModel, workspace: Workspace, name: str) -> None:

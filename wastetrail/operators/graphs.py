@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import count, pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.operators.exact_sums import add_up_parts
 from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, materialise, snapshot
 
 _WALK_STEPS = 4
+_TRACED_ROWS_PER_TASK = 2_000_000
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -68,71 +72,80 @@ def _relabel(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
 def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) -> DataFrame:
     """Follow mass from the node where it enters a network to the nodes where it stays.
 
-    ``shipments`` has the ``network`` columns, sender, receiver and a positive decimal mass, all
-    non-null. A node originates what it ships beyond what it receives. Of the mass that reaches it,
-    it passes on shipped / received, at most all, split like its own shipments. After ``max_hops``
-    everything stays, which ends cycles. Returns the network, origin, destination and mass.
+    ``shipments`` has the ``network`` columns, sender, receiver, and a positive decimal mass with
+    its ``power`` of ten, all non-null. A node originates what it ships beyond what it receives. Of
+    the mass that reaches it, it passes on shipped / received, at most all, split like its own
+    shipments. After ``max_hops`` everything stays, which ends cycles. Returns the network, origin,
+    destination and mass.
+
+    The hops follow only the mass that still moves, from relay to relay. The far larger product of a
+    relay's origins and receivers is formed once, at the end, and is never stored.
     """
     links = _weighted_links(shipments, network)
-    onward = snapshot(links.where("relays").drop("relays", "originated"))
-    arrived = links.where("originated > 0").selectExpr(
-        *network, "sender AS origin", "receiver", "stays", "moves", "originated AS mass"
+    first_hop = links.where("originated > 0").selectExpr(
+        *network, "sender AS origin", "receiver", "stays", "moves", "fan_out", "originated AS mass"
     )
-    cores, settled = shipments.sparkSession.sparkContext.defaultParallelism, []
-    for _ in range(max_hops - 1):
-        settled.append(arrived.withColumn("mass", F.expr("mass * stays")))
-        moving = arrived.where("moves > 0").selectExpr(
-            *network, "origin", "receiver AS sender", "mass * moves AS mass"
-        )
-        # A hub multiplies each of its origins by its receivers, so its origins are dealt out first.
-        moving = moving.repartition(cores, *network, "origin", "sender")
-        hop = snapshot(
-            join_lookup(moving, onward, [*network, "sender"], "inner")
-            .groupBy(*network, "origin", "receiver", "stays", "moves")
-            .agg(F.expr("sum(mass * split) AS mass"))
+    if max_hops == 1:
+        return _by_destination(first_hop, network)
+
+    onward = snapshot(links.where("relays").drop("relays", "originated"))
+    arrived, departures = first_hop, []
+    for hop in range(2, max_hops + 1):
+        leaving = snapshot(
+            arrived.where("moves > 0")
+            .groupBy(*network, "origin", F.col("receiver").alias("sender"), "fan_out")
+            .agg(F.expr("sum(mass * moves) AS mass"))
         )
-        arrived = hop.rows
-        if hop.row_count == 0:
+        departures.append(leaving.rows.withColumn("is_last", F.lit(hop == max_hops)))
+        if leaving.row_count == 0 or hop == max_hops:
             break
+        arrived = join_lookup(
+            leaving.rows.drop("fan_out"), onward.where("moves > 0"), [*network, "sender"], "inner"
+        ).withColumn("mass", F.expr("mass * split"))
+
+    sent = stack(departures)
+    route = [*network, "origin", "sender"]
+    produced = sent.agg(F.sum("fan_out")).first()[0] or 0
+    cores = shipments.sparkSession.sparkContext.defaultParallelism
+    sent = (
+        sent.repartition(max(ceil(produced / _TRACED_ROWS_PER_TASK), cores), *route)
+        .groupBy(*route)
+        .agg(F.expr("sum(if(is_last, 0, mass)) AS early"), F.expr("sum(if(is_last, mass, 0)) AS late"))
+    )
+    settled = join_lookup(sent, onward, [*network, "sender"], "inner").withColumn(
+        "mass", F.expr("split * (early * stays + late)")
+    )
+    first_settled = first_hop.withColumn("mass", F.expr("mass * stays"))
+    return _by_destination(stack([first_settled, settled]), network)
+
+
+def _by_destination(settled: DataFrame, network: Sequence[str]) -> DataFrame:
     return (
-        stack([*settled, arrived])
-        .where("mass > 0")
+        settled.where("mass > 0")
         .groupBy(*network, "origin", F.col("receiver").alias("destination"))
         .agg(F.sum("mass").alias("mass"))
     )
 
 
 def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
-    """One row per sender and receiver, with how each of the two treats the mass that it holds.
+    """One row per sender, receiver and power, with how the two treat the mass that they hold.
 
     Only relays, which both receive and ship, need a balance. Any other sender originates all that
-    it ships, and any other receiver keeps all that it gets.
+    it ships, and any other receiver keeps all that it gets. ``fan_out`` is the receiver's.
     """
-    links = materialise(
-        shipments.groupBy(*network, "sender", "receiver").agg(F.sum("mass").alias("mass"))
-    )
-    ends = "stack(2, sender, mass, NULL, receiver, NULL, mass) AS (node, shipped, received)"
-    relays = snapshot(
-        links.selectExpr(*network, ends)
-        .groupBy(*network, "node")
-        .agg(F.sum("shipped").alias("shipped"), F.sum("received").alias("received"))
-        .where("shipped > 0 AND received > 0")
-        .selectExpr(
-            *network,
-            "node",
-            "double(shipped) AS shipped",
-            "double(received) AS received",
-            "double(shipped - received) AS surplus",
-        )
-    )
+    link = [*network, "sender", "receiver", "power"]
+    links = materialise(shipments.groupBy(*link).agg(F.sum("mass").alias("mass")))
+    relays = snapshot(_balances(links, network).where("shipped > 0 AND received > 0"))
     senders = relays.select(*network, "node AS sender", "shipped", "surplus")
     receivers = relays.select(
         *network,
         "node AS receiver",
         "greatest(-surplus, 0) / received AS stays",
         "least(shipped / received, 1) AS moves",
+        "fan_out",
     )
-    with_senders = join_lookup(links, senders, [*network, "sender"])
+    weighed = links.withColumn("mass", F.expr("double(mass) * pow(10, power)"))
+    with_senders = join_lookup(weighed, senders, [*network, "sender"])
     return join_lookup(with_senders, receivers, [*network, "receiver"]).selectExpr(
         *network,
         "sender",
@@ -142,4 +155,31 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
         "mass * coalesce(surplus / shipped, 1) AS originated",
         "coalesce(stays, 1) AS stays",
         "coalesce(moves, 0) AS moves",
+        "fan_out",
+    )
+
+
+def _balances(links: DataFrame, network: Sequence[str]) -> DataFrame:
+    """What each node ships and receives, their exact difference, and its number of links out."""
+
+    def in_python(out: Decimal, into: Decimal, net: Decimal, exits: int) -> tuple:
+        return float(out), float(into), float(net), exits
+
+    ends = "stack(2, sender, mass, receiver, -mass) AS (node, signed)"
+    return add_up_parts(
+        links.selectExpr(*network, "power", ends),
+        [*network, "node"],
+        amounts={
+            "out": F.expr("greatest(signed, 0)"),
+            "into": F.expr("greatest(-signed, 0)"),
+            "net": F.col("signed"),
+        },
+        counts={"exits": F.expr("int(signed > 0)")},
+        results={
+            "shipped": F.col("out").cast("double"),
+            "received": F.col("into").cast("double"),
+            "surplus": F.col("net").cast("double"),
+            "fan_out": F.col("exits"),
+        },
+        results_in_python=in_python,
     )

@@ -9,6 +9,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from wastetrail.parallel import in_parallel
 from wastetrail.storage.scratch import Snapshot, snapshot
@@ -17,6 +18,7 @@ BROADCAST_LIMIT_SETTING = "spark.wastetrail.broadcastLimitBytes"
 HOT_KEY_SETTING = "spark.wastetrail.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, HOT_KEY_SETTING: 1_000_000}
+_HASHABLE = (NumericType, StringType, TimestampType)
 
 
 def join_lookup(
@@ -106,8 +108,9 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows into pieces, and copy its lookup rows once for every piece.
 
-    Rows are dealt by the partition that they lie in. That spreads even identical rows, and unlike a
-    random salt it comes out the same when a task is retried.
+    Rows are dealt by their values and by the partition that they lie in. That spreads a key that
+    lies in one partition, and identical rows that lie in many. Unlike a random salt it comes out
+    the same when a task is retried.
     """
     # Equal keys hash alike only if they have the same type on both sides.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
@@ -118,8 +121,10 @@ def _salt_hot_keys(
         marked = side.join(hot, key == F.col("_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    deal = F.when(pieces > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), pieces))
     return (
-        salted(rows, F.spark_partition_id() % pieces),
+        salted(rows, deal.otherwise(0).cast("int")),
         salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 

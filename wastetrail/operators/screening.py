@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.storage.scratch import materialise
+
 KEPT = "kept"
 QUARANTINED = "quarantined"
 
@@ -46,17 +48,19 @@ class Screening:
     def kept(self) -> DataFrame:
         return self.rows.where(_all_met(self.drop_unless) & _all_met(self.quarantine_unless))
 
-    def flagged(self) -> DataFrame:
-        """The rows in scope, with a ``reason`` and a ``record`` that are null for sound ones."""
+    def flagged(self, *recorded: str) -> DataFrame:
+        """The rows in scope, with a ``reason`` and a ``record`` that are null for sound ones.
+
+        The record holds the columns ``recorded``, or else all.
+        """
         reason = _first_failed(self.quarantine_unless)
-        record = F.when(reason.isNotNull(), row_as_json()).alias("record")
+        record = F.when(reason.isNotNull(), row_as_json(*recorded)).alias("record")
         in_scope = self.rows.where(_all_met(self.drop_unless))
         return in_scope.select("*", reason.alias("reason"), record)
 
     def quarantined(self, stage: str, *locators: str) -> DataFrame:
         """The bad rows as stage, reason and record, and the columns that say where they lie."""
-        bad = self.flagged().where("reason IS NOT NULL")
-        return bad.select(F.lit(stage).alias("stage"), "reason", "record", *locators)
+        return _set_aside(self.flagged(), stage, locators)
 
     def with_fate(self) -> DataFrame:
         """All rows, with a ``fate``: a name in ``drop_unless``, 'quarantined' or 'kept'."""
@@ -64,6 +68,18 @@ class Screening:
         return self.rows.withColumn("fate", F.coalesce(_first_failed(self.drop_unless), in_scope))
 
 
+def sort_out(flagged: DataFrame, stage: str, *locators: str) -> tuple[DataFrame, DataFrame]:
+    """Compute flagged rows once; return the sound ones, and the quarantine of the others."""
+    stored = materialise(flagged)
+    sound = stored.where("reason IS NULL").drop("reason", "record")
+    return sound, _set_aside(stored, stage, locators)
+
+
+def _set_aside(flagged: DataFrame, stage: str, locators: Iterable[str]) -> DataFrame:
+    bad = flagged.where("reason IS NOT NULL")
+    return bad.select(F.lit(stage).alias("stage"), "reason", "record", *locators)
+
+
 def _all_met(conditions: Mapping[str, Column]) -> Column:
     return reduce(operator.and_, conditions.values(), F.lit(True))
 

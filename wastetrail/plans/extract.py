@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, Configuration, TriSettings
 from wastetrail.operators.reshape import stack
 from wastetrail.sources import npi_payloads, npri_files, tri_files
 from wastetrail.sources.downloads import ATTEMPT_ORDER, OK, REQUEST, file_name
@@ -18,23 +19,30 @@ from wastetrail.storage.workspace import QUARANTINE, Run, Workspace
 MANIFEST = "extract_manifest"
 
 _SOURCES = (tri_files.SOURCE, npri_files.SOURCE, TRANSFERS, SUBSTANCES)
-_EXTRACTORS = {
-    tri_files.TABLE: tri_files.extract_tri_files,
-    npri_files.TABLE: npri_files.extract_npri_files,
-    TRANSFERS: partial(npi_payloads.extract_npi_payloads, source=TRANSFERS),
-    SUBSTANCES: partial(npi_payloads.extract_npi_payloads, source=SUBSTANCES),
-}
+_TABLES = (tri_files.TABLE, npri_files.TABLE, TRANSFERS, SUBSTANCES)
 
 
-def run_extract(landed: DataFrame, run: Run) -> None:
+def run_extract(landed: DataFrame, run: Run, configuration: Configuration = DEFAULTS) -> None:
     """Publish the four raw tables with their quarantines, and a manifest of all requests."""
     workspace = run.workspace
+    extract_tables(landed, run, configuration)
+    manifest = partial(_manifest, landed, workspace, configuration.tri)
+    run.step(MANIFEST, lambda: workspace.publish(MANIFEST, manifest()))
+
+
+def extract_tables(landed: DataFrame, run: Run, configuration: Configuration = DEFAULTS) -> None:
+    """Publish the four raw tables with their quarantines, as steps that run side by side."""
+    extractors = {
+        tri_files.TABLE: partial(tri_files.extract_tri_files, landed, configuration.tri),
+        npri_files.TABLE: partial(npri_files.extract_npri_files, landed, configuration.npri),
+        TRANSFERS: partial(npi_payloads.extract_npi_payloads, landed, TRANSFERS),
+        SUBSTANCES: partial(npi_payloads.extract_npi_payloads, landed, SUBSTANCES),
+    }
 
     def extract(table: str) -> None:
-        _EXTRACTORS[table](landed).publish(workspace)
+        extractors[table]().publish(run.workspace)
 
-    run.steps({f"extract_{table}": partial(extract, table) for table in _EXTRACTORS})
-    run.step(MANIFEST, lambda: workspace.publish(MANIFEST, _manifest(landed, workspace)))
+    run.steps({f"extract_{table}": partial(extract, table) for table in extractors})
 
 
 def extracted_reports(workspace: Workspace) -> RegisterReports:
@@ -49,7 +57,7 @@ def extracted_reports(workspace: Workspace) -> RegisterReports:
     )
 
 
-def _manifest(landed: DataFrame, workspace: Workspace) -> DataFrame:
+def _manifest(landed: DataFrame, workspace: Workspace, settings: TriSettings) -> DataFrame:
     """What became of each request, counted from what was really written."""
     succeeded_at = F.when(F.col("http_status") == OK, F.struct(*ATTEMPT_ORDER))
     requests = (
@@ -62,24 +70,25 @@ def _manifest(landed: DataFrame, workspace: Workspace) -> DataFrame:
         )
     )
     lines = stack(
-        [workspace.read(table).select("file_id") for table in _EXTRACTORS]
-        + [workspace.read(f"{QUARANTINE}/{t}").select("file_id", "reason") for t in _EXTRACTORS]
+        [workspace.read(table).select("file_id") for table in _TABLES]
+        + [workspace.read(f"{QUARANTINE}/{t}").select("file_id", "reason") for t in _TABLES]
     )
     files = lines.groupBy(F.col("file_id").alias("counted_id")).agg(
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
         F.count_if(F.col("reason") == "too_many_fields").alias("rows_quarantined"),
         F.bool_or(F.col("reason") != "too_many_fields").alias("unreadable"),
     )
+    in_force = layout_in_force(settings.layouts)
     outcome = (
         F.when(F.col("file_id").isNull(), "failed")
-        .when((F.col("source") == tri_files.SOURCE) & ~layout_in_force(), "skipped")
+        .when((F.col("source") == tri_files.SOURCE) & ~in_force, "skipped")
         .when(F.col("unreadable"), "unreadable")
         .otherwise("extracted")
     )
     # A failed request joins on an attempt of its own, which has no lines, and not on a shared null.
     return (
         requests.join(files, F.coalesce("file_id", "any_file_id") == F.col("counted_id"), "left")
-        .withColumns(layout_and_year(file_name()))
+        .withColumns(layout_and_year(file_name(), settings.layouts))
         .withColumn("outcome", outcome)
         .select(*REQUEST, "attempts", "file_id", "outcome", "rows_written", "rows_quarantined")
         .fillna(0, ["rows_written", "rows_quarantined"])

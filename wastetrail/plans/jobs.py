@@ -2,32 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wastetrail.plans import extract, rebuild, transform
+from wastetrail.configuration import DEFAULTS, Configuration, read_configuration
+from wastetrail.figures.datasets import published_points
+from wastetrail.plans import comparisons, extract, rebuild, transform
 from wastetrail.sources.inputs import CodeLists, RegisterReports, read_input
 from wastetrail.storage.workspace import Run
-from wastetrail.warehouse.export import read_exported_facts
-from wastetrail.warehouse.stores import ParquetStore, Store
+from wastetrail.warehouse import export, load
+from wastetrail.warehouse.model import FACT_TABLE
+from wastetrail.warehouse.refresh import DELIVERY_START
+from wastetrail.warehouse.stores import Store
+
+PROPOSED_CONFIGURATION = Path(__file__).with_name("proposed_configuration.toml")
+
+# The table that shows what each stage before the figures has done.
+_OUTCOMES = {
+    "extract": extract.MANIFEST,
+    "transform": FACT_TABLE,
+    "load": load.REPORT,
+    "export": export.TABLE,
+}
 
 
 def extract_all_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Publish the raw tables of all three registers; return what became of each request."""
-    run = Run.at(spark, output_dir, run_id)
-    extract.run_extract(read_input(spark, data_dir, "landed_files"), run)
-    return run.workspace.read(extract.MANIFEST)
+    return downloads_to_figures(spark, data_dir, output_dir, run_id, None, configuration, ["extract"])
 
 
 def transform_all_registers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Turn the three registers' raw reports into the 14 tables; return the transfer records."""
     run = Run.at(spark, output_dir, run_id)
     reports, lists = RegisterReports.read(spark, data_dir), CodeLists.read(spark, data_dir)
-    transform.run_transform(reports, lists, run)
-    return run.workspace.read("transfer_record")
+    transform.run_transform(reports, lists, run, configuration)
+    return run.workspace.read(FACT_TABLE)
 
 
 def full_rebuild(
@@ -36,9 +60,68 @@ def full_rebuild(
     output_dir: str | None = None,
     run_id: str | None = None,
     store: Store | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Run everything from the landed downloads to the flat fact file, and return that file."""
+    return downloads_to_figures(spark, data_dir, output_dir, run_id, store, configuration, _OUTCOMES)
+
+
+def downloads_to_figures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    store: Store | None = None,
+    configuration: Configuration = DEFAULTS,
+    stages: Collection[str] = rebuild.STAGES,
+) -> DataFrame:
+    """Go from the landed downloads to the figures' datasets, and return their points.
+
+    Given only some ``stages``, the first of them starts from what ``output_dir`` holds, and the
+    outcome of the last is returned.
+    """
+    run = Run.at(spark, output_dir, run_id)
+    rebuild.run_stages(data_dir, run, stages, store, configuration)
+    if "figures" in stages:
+        return published_points(run.workspace)
+    return run.workspace.read(_OUTCOMES[max(stages, key=rebuild.STAGES.index)])
+
+
+def configuration_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    configuration: Configuration | None = None,
+) -> DataFrame:
+    """Show how other layouts, unit factors and scores would change the harmonised records.
+
+    Without a ``configuration``, the one in proposed_configuration.toml is tried.
+    """
+    revised = configuration or read_configuration(PROPOSED_CONFIGURATION)
+    return comparisons.compare_configurations(
+        read_input(spark, data_dir, "landed_files"),
+        read_input(spark, data_dir, "substance_registry"),
+        read_input(spark, data_dir, "sector_concordance"),
+        {"default": DEFAULTS, "revised": revised},
+        Run.at(spark, output_dir, run_id),
+    )
+
+
+def delivery_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    delivery_start: datetime = DELIVERY_START,
+) -> DataFrame:
+    """Publish the records that a delivery adds or withdraws, also those of earlier years."""
     run = Run.at(spark, output_dir, run_id)
-    landed, lists = read_input(spark, data_dir, "landed_files"), CodeLists.read(spark, data_dir)
-    rebuild.run_rebuild(landed, lists, store or ParquetStore.within(run.workspace), run)
-    return read_exported_facts(run.workspace)
+    changes = comparisons.compare_releases(
+        RegisterReports.read(spark, data_dir),
+        read_input(spark, data_dir, "substance_registry"),
+        read_input(spark, data_dir, "sector_concordance"),
+        delivery_start,
+        run,
+    )
+    return run.workspace.publish("record_changes", changes)

@@ -1,29 +1,51 @@
-"""The full rebuild: extract, transform, load and export."""
+"""The whole way from downloads to figures, as stages that each read what the one before wrote."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
 
+from wastetrail.configuration import DEFAULTS, Configuration
+from wastetrail.figures.datasets import publish_figures
 from wastetrail.plans.extract import extracted_reports, run_extract
 from wastetrail.plans.transform import run_transform
-from wastetrail.sources.inputs import CodeLists
+from wastetrail.sources.inputs import CodeLists, read_input
 from wastetrail.storage.workspace import Run
-from wastetrail.warehouse.export import export_facts
+from wastetrail.warehouse import export
 from wastetrail.warehouse.load import load_tables, report_load
 from wastetrail.warehouse.model import TABLES
-from wastetrail.warehouse.stores import Store
+from wastetrail.warehouse.stores import ParquetStore, Store
 
+STAGES = ("extract", "transform", "load", "export", "figures")
 
-def run_rebuild(landed: DataFrame, lists: CodeLists, store: Store, run: Run) -> None:
-    """Rebuild the store and the flat fact file from the downloads, publishing every stage."""
-    workspace = run.workspace
-    run_extract(landed, run)
-    run_transform(extracted_reports(workspace), lists, run)
-    tables = {table: workspace.read(table) for table in TABLES}
-    run.step("load", lambda: load_tables(tables, store, workspace))
-    run.steps(
-        {
-            "report": lambda: report_load(tables, store, workspace),
-            "export": lambda: export_facts(store, workspace),
-        }
-    )
+
+def run_stages(
+    data_dir: str,
+    run: Run,
+    stages: Collection[str] = STAGES,
+    store: Store | None = None,
+    configuration: Configuration = DEFAULTS,
+) -> None:
+    """Run some of the stages, in their order, replacing what they published before.
+
+    Only extract reads the downloads in ``data_dir``, and only transform the code lists. All else
+    comes from the run's workspace and the store, so any stage can be started alone.
+    """
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"there is no stage {', '.join(sorted(unknown))}")
+    workspace, spark = run.workspace, run.workspace.spark
+    store = store or ParquetStore.within(workspace)
+    if "extract" in stages:
+        run_extract(read_input(spark, data_dir, "landed_files"), run, configuration)
+    if "transform" in stages:
+        lists = CodeLists.read(spark, data_dir)
+        run_transform(extracted_reports(workspace), lists, run, configuration)
+    after_load = {}
+    if "load" in stages:
+        tables = {table: workspace.read(table) for table in TABLES}
+        run.step("load", lambda: load_tables(tables, store, workspace))
+        after_load["report"] = lambda: report_load(tables, store, workspace)
+    if "export" in stages:
+        after_load["export"] = lambda: export.export_facts(store, workspace)
+    run.steps(after_load)
+    if "figures" in stages:
+        run.step("figures", lambda: publish_figures(workspace.read(export.TABLE), workspace))

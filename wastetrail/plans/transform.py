@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, Configuration
 from wastetrail.harmonise import npi, npri, tri
 from wastetrail.operators.numbering import number_rows
 from wastetrail.operators.reshape import stack
@@ -21,22 +23,36 @@ from wastetrail.warehouse.normalise import normalise
 COMMON_RECORDS = "common_records"
 
 
-def run_transform(reports: RegisterReports, lists: CodeLists, run: Run) -> None:
+def run_transform(
+    reports: RegisterReports, lists: CodeLists, run: Run, configuration: Configuration = DEFAULTS
+) -> None:
     """Harmonise, combine, standardise and normalise, skipping what this run has finished."""
     workspace = run.workspace
-    harmonise_registers(reports, lists, run)
+    registry, concordance = lists.substance_registry, lists.sector_concordance
+    harmonise_registers(reports, registry, concordance, run, configuration)
     run.step("combine", lambda: combine_records(workspace))
     run.step("standardise", lambda: standardise_records(lists, workspace))
     run.step("normalise", lambda: normalise_records(lists, workspace))
 
 
-def harmonise_registers(reports: RegisterReports, lists: CodeLists, run: Run) -> None:
+def harmonise_registers(
+    reports: RegisterReports,
+    registry: DataFrame,
+    concordance: DataFrame,
+    run: Run,
+    configuration: Configuration = DEFAULTS,
+) -> None:
     """Publish each register's records, as three steps that run side by side."""
-    concordance, registry = lists.sector_concordance, lists.substance_registry
     harmonisers = {
-        tri.TABLE: partial(tri.harmonise_tri, reports.tri_reports, registry, concordance),
-        npri.TABLE: partial(npri.harmonise_npri, reports.npri_reports, concordance),
-        npi.TABLE: partial(npi.harmonise_npi, reports.npi_transfers, reports.npi_substances),
+        tri.TABLE: lambda: tri.harmonise_tri(
+            reports.tri_reports, registry, concordance, configuration.tri
+        ),
+        npri.TABLE: lambda: npri.harmonise_npri(
+            reports.npri_reports, concordance, configuration.npri
+        ),
+        npi.TABLE: lambda: npi.harmonise_npi(
+            reports.npi_transfers, reports.npi_substances, configuration.npi
+        ),
     }
 
     def harmonise(table: str) -> None:
@@ -45,9 +61,14 @@ def harmonise_registers(reports: RegisterReports, lists: CodeLists, run: Run) ->
     run.steps({f"harmonise_{table}": partial(harmonise, table) for table in harmonisers})
 
 
+def harmonised_records(workspace: Workspace) -> DataFrame:
+    """The published records of all three registers."""
+    return stack(workspace.read(table) for table in (npi.TABLE, npri.TABLE, tri.TABLE))
+
+
 def combine_records(workspace: Workspace) -> None:
     """Put the registers' records together, with a line_id that follows from their values alone."""
-    records = stack(workspace.read(table) for table in (npi.TABLE, npri.TABLE, tri.TABLE))
+    records = harmonised_records(workspace)
     by_value = [F.asc_nulls_last(name) for name in dict.fromkeys(["country", *RECORD_COLUMNS])]
     # Lets any number of equal rows spread over tasks. Read from files, a retry gives the same ids.
     spread = records.withColumn("copy", F.monotonically_increasing_id())

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS
 from wastetrail.functions.cas import compact_cas
 from wastetrail.functions.numbers import parse_number
 from wastetrail.functions.text import as_column
 from wastetrail.harmonise import tri_cells, tri_totals
 from wastetrail.harmonise.npi import screen_npi
 from wastetrail.harmonise.npri import screen_npri
+from wastetrail.operators.exact_sums import add_up_parts, in_parts
 from wastetrail.operators.reshape import stack, stack_tagged
-from wastetrail.operators.screening import KEPT, Screening, all_present
+from wastetrail.operators.screening import KEPT
 from wastetrail.registers import NPI, NPRI, TRI
 from wastetrail.sources import tri_layouts as layouts
 from wastetrail.sources.inputs import CodeLists, RegisterReports
@@ -43,11 +47,7 @@ def _tri_fates(reports: DataFrame) -> DataFrame:
         .otherwise("no_amount")
     )
     numbered = reports.withColumn("row_id", F.monotonically_increasing_id())
-    with_amount = Screening(
-        tri_cells.unpivot_transfers(numbered, ["row_id", *tri_totals.REPORT_KEY, "units"]),
-        drop_unless={"null_key": all_present(*tri_totals.REPORT_KEY)},
-        quarantine_unless={"unknown_units": tri_totals.has_known_units()},
-    )
+    with_amount = tri_totals.screen_transfers(numbered, carry=("row_id",))
     moved = with_amount.with_fate().groupBy("fate").agg(F.countDistinct("row_id").alias("rows"))
     return files.select(first_fate.alias("fate"), "count").unionByName(
         moved.selectExpr("stack(2, fate, rows, 'no_amount', -rows) AS (fate, count)")
@@ -123,26 +123,42 @@ def _findings(table: str, rule: str, counts: DataFrame) -> DataFrame:
 
 def check_sewage_totals(reports: DataFrame) -> DataFrame:
     """The forms whose stated sewage total isn't the sum of the details that are read instead."""
-
-    def cell(name: str) -> Column:
-        return F.coalesce(parse_number(name, tri_cells.EXACT_AMOUNT), F.lit(0))
-
-    first, *others = map(cell, layouts.SEWAGE_DETAILS)
-    stated, detailed = F.col("stated_total"), F.col("detail_total")
-    totals = {"stated_total": stated, "detail_total": detailed, "difference": detailed - stated}
-    return (
-        reports.withColumns(layouts.layout_and_year("source_file"))
+    # The stated cell is always listed, so that it can count the form's rows.
+    stated = F.coalesce(_if_readable(layouts.SEWAGE_TOTAL), F.lit("0"))
+    cells = (
+        reports.withColumns(layouts.layout_and_year("source_file", DEFAULTS.tri.layouts))
         .where(F.col("layout") == layouts.DETAILED_SEWAGE.name)
         .where(F.col("file_year") >= layouts.FIRST_DETAIL_YEAR)
-        .groupBy("document_id", "units")
-        .agg(
-            F.count("*").alias("report_rows"),
-            F.sum(cell(layouts.SEWAGE_TOTAL)).alias("stated_total"),
-            F.sum(sum(others, first)).alias("detail_total"),
-        )
-        .where(stated != detailed)
-        .withColumns({name: total.cast("double") for name, total in totals.items()})
+        .select("document_id", "units", F.posexplode(F.array(stated, *layouts.SEWAGE_DETAILS)))
+        .where((F.col("pos") == 0) | ((F.col("col") != "0") & _if_readable("col").isNotNull()))
+    )
+
+    def in_python(stated: Decimal, detailed: Decimal, excess: Decimal, rows: int) -> tuple:
+        return rows, float(stated), float(detailed), float(excess), excess != 0
+
+    forms = add_up_parts(
+        in_parts(cells, "col"),
+        ["document_id", "units"],
+        amounts={
+            "stated": F.expr("if(pos = 0, digits, 0)"),
+            "detailed": F.expr("if(pos = 0, 0, digits)"),
+            "excess": F.expr("if(pos = 0, -digits, digits)"),
+        },
+        counts={"rows": F.expr("int(pos = 0 AND part_no = 0)")},
+        results={
+            "report_rows": F.col("rows"),
+            "stated_total": F.col("stated").cast("double"),
+            "detail_total": F.col("detailed").cast("double"),
+            "difference": F.col("excess").cast("double"),
+            "differs": F.col("excess") != 0,
+        },
+        results_in_python=in_python,
     )
+    return forms.where("differs").drop("differs")
+
+
+def _if_readable(name: str) -> Column:
+    return F.when(parse_number(name).isNotNull(), F.col(name))
 
 
 def ambiguous_sector_codes(reports: RegisterReports, concordance: DataFrame) -> DataFrame:

@@ -77,14 +77,16 @@ def outlying_amounts(records: DataFrame) -> DataFrame:
     spans = positive.groupBy(*series).agg(
         F.count("*").alias("series_rows"), F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high")
     )
-    is_wide = exact_kg("high") >= exact_kg("low") * OUTLIER_FACTOR
+    is_wide = F.col("high") / F.col("low") > OUTLIER_FACTOR - 1
     wide = spans.where((F.col("series_rows") >= MIN_SERIES_ROWS) & is_wide).drop("low", "high")
     suspects = materialise(join_lookup(positive, wide, series, "inner"))
 
     medians = exact_quantiles(suspects, series, AMOUNT, {"median": 0.5})
-    # The mean of two amounts has three places at most, so this restores its exact value.
-    median = F.col("median").cast("decimal(29,3)")
-    is_high, is_low = exact_kg() >= median * OUTLIER_FACTOR, exact_kg() * OUTLIER_FACTOR <= median
+    # Twice the median is the sum of two amounts, and so has two places like them.
+    twice_median, twice_kg = exact_kg("(2 * median)"), exact_kg() * 2
+    is_high = twice_kg >= twice_median * OUTLIER_FACTOR
+    is_low = twice_kg * OUTLIER_FACTOR <= twice_median
+    median = twice_median.cast("double") / 2
     return (
         join_lookup(suspects, medians, series, "inner")
         .where(is_high | is_low)
@@ -95,7 +97,7 @@ def outlying_amounts(records: DataFrame) -> DataFrame:
             YEAR,
             AMOUNT,
             "series_rows",
-            median.cast("double").alias("median_kg"),
+            median.alias("median_kg"),
             fraction(AMOUNT, median).alias("ratio"),
             F.when(is_high, "high").otherwise("low").alias("direction"),
         )

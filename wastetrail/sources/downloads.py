@@ -15,9 +15,7 @@ NOT_FOUND = 404
 REQUEST = ("source", "request_key")
 ATTEMPT_ORDER = ("fetched_at", "file_id")
 
-# Text compresses so well that one input split can hold this many downloads. With fewer than that
-# per core, they are dealt out before parsing so that no core idles; with more, nothing is shuffled.
-_DOWNLOADS_PER_SPLIT = 50_000
+RECORDS_PER_BLOCK = 20_000
 
 
 def file_name() -> Column:
@@ -39,11 +37,17 @@ def latest_downloads(landed: DataFrame, *sources: str) -> DataFrame:
     """Each request's latest successful download. The choice is made without reading content."""
     attempts = successful(landed, *sources)
     chosen = snapshot(latest_attempts(attempts).select("file_id"))
-    downloads = attempts.join(broadcast_if_small(chosen), "file_id", "left_semi")
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if chosen.row_count < cores * _DOWNLOADS_PER_SPLIT:
-        return downloads.repartition(cores, "file_id")
-    return downloads
+    return attempts.join(broadcast_if_small(chosen), "file_id", "left_semi")
+
+
+def shared_among_tasks(records: DataFrame, number: str, *together: str) -> DataFrame:
+    """Deal a download's records out in blocks, before their fields are parsed.
+
+    Only the cutting into records is left to the one task that reads a download. Spark sizes the
+    partitions by their bytes, and keeps a block's rows that agree in ``together`` in one.
+    """
+    blocks = records.withColumn("_block", F.expr(f"{number} DIV {RECORDS_PER_BLOCK}"))
+    return blocks.hint("rebalance", *together, "_block").drop("_block")
 
 
 def land_folder(spark: SparkSession, path: str, source: str, pattern: str = "*") -> DataFrame:

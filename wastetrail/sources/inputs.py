@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wastetrail.sources.schemas import SCHEMAS
 from wastetrail.storage.files import Folder
+from wastetrail.storage.table import Table
 
 # A header that doesn't match the schema, or a value that doesn't fit its type, is an error.
 _CSV_OPTIONS = {
@@ -21,11 +22,17 @@ _CSV_OPTIONS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` or, as suits hand-kept lists, ``<name>.csv``; a file or a folder."""
+    """Read ``<name>.parquet`` or, as suits hand-kept lists, ``<name>.csv``; a file or a folder.
+
+    Failing both, read the table ``<name>`` that another job has published in that folder.
+    """
     reader = spark.read.schema(SCHEMAS[name])
     folder = Folder(spark, data_dir)
-    if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
-        return reader.options(**_CSV_OPTIONS).csv(f"{data_dir}/{name}.csv")
+    if not folder.exists(f"{name}.parquet"):
+        if folder.exists(f"{name}.csv"):
+            return reader.options(**_CSV_OPTIONS).csv(f"{data_dir}/{name}.csv")
+        if (published := Table(spark, f"{data_dir}/{name}")).exists():
+            return published.read()
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 

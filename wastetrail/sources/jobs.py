@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wastetrail.configuration import DEFAULTS, Configuration
 from wastetrail.parallel import in_parallel
 from wastetrail.sources import links, npi_payloads, npri_files, structures, tri_files
 from wastetrail.sources.inputs import read_input
@@ -19,32 +20,44 @@ def source_link_discovery(
 
 
 def tri_files_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Publish the US files as one wide table; return its lines with their filled cells listed."""
-    extracted = tri_files.extract_tri_files(read_input(spark, data_dir, "landed_files"))
+    landed = read_input(spark, data_dir, "landed_files")
+    extracted = tri_files.extract_tri_files(landed, configuration.tri)
     return tri_files.with_cells_listed(extracted.publish(Workspace.at(spark, output_dir)))
 
 
 def tri_files_extract_by_label(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Publish the US files as one wide table, following columns whose header label has moved."""
-    landed = read_input(spark, data_dir, "landed_files")
-    extracted = tri_files.extract_tri_files(landed, by_label=True)
-    return tri_files.with_cells_listed(extracted.publish(Workspace.at(spark, output_dir)))
+    following = configuration.updated({"tri": {"follow_labels": True}})
+    return tri_files_extract(spark, data_dir, output_dir, following)
 
 
-def tri_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tri_header_audit(
+    spark: SparkSession, data_dir: str, configuration: Configuration = DEFAULTS
+) -> DataFrame:
     """Report the US files whose header says that a column is missing or has moved."""
-    return tri_files.audit_headers(read_input(spark, data_dir, "landed_files"))
+    return tri_files.audit_headers(read_input(spark, data_dir, "landed_files"), configuration.tri)
 
 
 def npri_files_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Publish the Canadian transfer and disposal files as one typed table."""
-    extracted = npri_files.extract_npri_files(read_input(spark, data_dir, "landed_files"))
+    landed = read_input(spark, data_dir, "landed_files")
+    extracted = npri_files.extract_npri_files(landed, configuration.npri)
     return extracted.publish(Workspace.at(spark, output_dir))
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import parse_as
-from wastetrail.functions.payloads import complete_json, utf8_text
-from wastetrail.operators.screening import Screening
-from wastetrail.sources.downloads import latest_downloads
+from wastetrail.functions.payloads import STRICT_JSON, complete_json, utf8_text
+from wastetrail.operators.screening import Screening, sort_out
+from wastetrail.sources.downloads import latest_downloads, shared_among_tasks
 from wastetrail.storage.workspace import StageOutput
 
 TRANSFERS = "npi_transfers"
@@ -34,26 +34,53 @@ MEMBERS = {
 }
 
 _PAYLOAD_SCHEMA = "result struct<records: array<string>>"
+_ESCAPED_ELEMENT = r'[\[,]\s*+"[^"\\]*+\\'
 
 
 def extract_npi_payloads(landed: DataFrame, source: str) -> StageOutput:
     """One typed row per record of the latest payloads of a source, into a table of that name.
 
     Each record is parsed by itself and each member first as text. Numbers may therefore come
-    quoted, and a bad member costs only its own column. A payload that is cut off or lists no
-    records is quarantined whole.
+    quoted, and a bad member costs only its own column. An element that isn't an object has no
+    members. A payload that is cut off or has no list of records is quarantined whole.
     """
     members = MEMBERS[source]
-    downloads = latest_downloads(landed, source)
-    payloads = downloads.select("file_id", utf8_text("content").alias("text"))
-    records = complete_json("text", _PAYLOAD_SCHEMA)["result"]["records"]
-    record = F.from_json("col", ", ".join(f"{name} string" for name in members))
-    values = [parse_as(F.col(f"record.{name}"), kind).alias(name) for name, kind in members.items()]
-    rows = (
-        payloads.select("file_id", F.posexplode(records))
-        .withColumns({"record_no": F.col("pos") + 1, "record": record})
-        .select("file_id", "record_no", *values)
+    payloads = (
+        latest_downloads(landed, source)
+        .select("file_id", utf8_text("content").alias("text"))
+        .withColumn("elements", _objects(F.col("text")))
+    )
+    conditions = {
+        "no_content": F.col("text").isNotNull(),
+        "unreadable_payload": F.col("elements").isNotNull(),
+    }
+    elements = (
+        Screening(payloads, quarantine_unless=conditions)
+        .flagged("file_id", "text")
+        .select("file_id", "reason", "record", F.posexplode_outer("elements"))
+        .where("pos IS NOT NULL OR reason IS NOT NULL")
+    )
+    texts = F.from_json("col", ", ".join(f"{name} string" for name in members), STRICT_JSON)
+    values = [parse_as(F.col("texts")[name], kind).alias(name) for name, kind in members.items()]
+    parsed = (
+        shared_among_tasks(elements, "pos", "file_id")
+        .withColumn("texts", texts)
+        .select("file_id", F.expr("pos + 1 AS record_no"), *values, "reason", "record")
+    )
+    return StageOutput(source, *sort_out(parsed, "extract", "file_id"))
+
+
+def _objects(text: Column) -> Column:
+    """The text of each element of a payload's list; null for a string that spells an object.
+
+    Spark unquotes a string element, which then looks like the JSON in it. Such a string holds
+    escapes, so where one occurs, the payload is read again with its escapes blanked. Only real
+    objects still have a quote in them then.
+    """
+    elements = complete_json(text, _PAYLOAD_SCHEMA)["result"]["records"]
+    blanked = F.from_json(F.regexp_replace(text, r"\\.", "_"), _PAYLOAD_SCHEMA)["result"]["records"]
+    no_doubt = F.array().cast("array<string>")
+    doubtful = F.coalesce(F.when(text.rlike(_ESCAPED_ELEMENT), blanked), no_doubt)
+    return F.zip_with(
+        elements, doubtful, lambda real, blank: F.when(blank.isNull() | blank.contains('"'), real)
     )
-    sound = {"no_content": F.col("text").isNotNull(), "unreadable_payload": records.isNotNull()}
-    quarantine = Screening(payloads, quarantine_unless=sound).quarantined("extract", "file_id")
-    return StageOutput(source, rows, quarantine)

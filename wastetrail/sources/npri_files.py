@@ -5,58 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, NpriSettings
 from wastetrail.functions.numbers import parse_as
 from wastetrail.functions.payloads import csv_fields, csv_records, csv_value, utf8_text
 from wastetrail.functions.text import capture
-from wastetrail.operators.screening import Screening
-from wastetrail.sources.downloads import file_name, latest_downloads
+from wastetrail.operators.screening import Screening, sort_out
+from wastetrail.sources.downloads import file_name, latest_downloads, shared_among_tasks
 from wastetrail.storage.workspace import StageOutput
 
 SOURCE = "npri_file"
 TABLE = "npri_reports"
 
-# The fields of a record that are read: position from 0, and type.
-WIDTH = 16
-FIELDS = {
-    "reporting_year": (0, "int"),
-    "national_facility_id": (1, "string"),
-    "national_sector_code": (4, "int"),
-    "national_substance_id": (6, "string"),
-    "national_substance_name": (7, "string"),
-    "group_name": (9, "string"),
-    "national_transfer_class_name": (11, "string"),
-    "quantity": (13, "double"),
-    "units": (14, "string"),
-    "basis": (15, "string"),
-}
-
-
-def extract_npri_files(landed: DataFrame) -> StageOutput:
+# The fields that aren't text.
+_TYPES = {"reporting_year": "int", "national_sector_code": "int", "quantity": "double"}
+
+
+def extract_npri_files(landed: DataFrame, settings: NpriSettings = DEFAULTS.npri) -> StageOutput:
     """One typed row per record of the latest download of every Canadian file.
 
     Short records are padded with nulls and over-long ones quarantined. Only the disposals file
     has a group name.
     """
-    kind = capture(file_name(), r"^NPRI_(transfers|disposals)\.csv\z")
-    after_header = F.filter(csv_records(utf8_text("content")), lambda _, place: place > 0)
+    kind = capture(file_name(), r"^NPRI_(transfers|disposals)\.csv\z").alias("source_file")
     # A download without content stands as one null record, so that it reaches the quarantine.
-    texts = F.coalesce(after_header, F.array(F.lit(None)))
-    records = latest_downloads(landed, SOURCE).select(
-        "file_id", kind.alias("source_file"), F.explode(texts).alias("text")
+    texts = F.posexplode_outer(csv_records(utf8_text("content"))).alias("record_no", "text")
+    records = (
+        latest_downloads(landed, SOURCE)
+        .select("file_id", kind, F.isnull("content").alias("is_empty"), "content")
+        .select("file_id", "source_file", "is_empty", texts)
+        .where("record_no > 0 OR is_empty")
+    )
+    split = shared_among_tasks(records, "record_no", "file_id").withColumn(
+        "values", F.transform(csv_fields("text"), csv_value)
     )
-    sound = {
+    conditions = {
         "no_content": F.col("text").isNotNull(),
-        "too_many_fields": F.size(csv_fields("text")) <= WIDTH,
+        "too_many_fields": F.size("values") <= settings.width,
     }
-    screening = Screening(records, quarantine_unless=sound)
-    values = [
-        parse_as(F.get("values", position), data_type).alias(name)
-        for name, (position, data_type) in FIELDS.items()
-    ]
-    rows = (
-        screening.kept()
-        .withColumn("values", F.transform(csv_fields("text"), csv_value))
-        .select("file_id", "source_file", *values)
-        .withColumn("group_name", F.when(F.col("source_file") == "disposals", F.col("group_name")))
-    )
-    return StageOutput(TABLE, rows, screening.quarantined("extract", "file_id"))
+    values = {
+        name: parse_as(F.get("values", position), _TYPES.get(name, "string"))
+        for name, position in settings.positions.items()
+    }
+    values["group_name"] = F.when(F.col("source_file") == "disposals", values["group_name"])
+    flagged = Screening(split, quarantine_unless=conditions).flagged("file_id", "source_file", "text")
+    parsed = flagged.withColumns(values).select("file_id", "source_file", *values, "reason", "record")
+    return StageOutput(TABLE, *sort_out(parsed, "extract", "file_id"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wastetrail.configuration import DEFAULTS, TriSettings
 from wastetrail.functions.codes import translate
 from wastetrail.functions.text import text_array
-from wastetrail.operators.screening import Screening
-from wastetrail.sources.downloads import file_name, latest_downloads
+from wastetrail.operators.screening import Screening, sort_out
+from wastetrail.sources.downloads import file_name, latest_downloads, shared_among_tasks
 from wastetrail.sources.tri_layouts import (
     CELL_COLUMNS,
     IDENTITY_COLUMNS,
-    LAYOUTS,
     layout_and_year,
     layout_in_force,
 )
@@ -25,41 +25,43 @@ LOCATION = ("file_id", "line_no", "layout", "file_year")
 _COLUMNS = (*IDENTITY_COLUMNS, *CELL_COLUMNS)
 _INTEGERS = ("reporting_year", "national_sector_code")
 _PARTITION = ("layout", "file_year")
-_LINES_PER_BLOCK = 20_000
 
 
-def extract_tri_files(landed: DataFrame, by_label: bool = False) -> StageOutput:
+def extract_tri_files(landed: DataFrame, settings: TriSettings = DEFAULTS.tri) -> StageOutput:
     """The lines of the latest download of every US file."""
-    return parse_tri_files(latest_downloads(landed, SOURCE), by_label)
+    return parse_tri_files(latest_downloads(landed, SOURCE), settings)
 
 
-def parse_tri_files(downloads: DataFrame, by_label: bool = False) -> StageOutput:
+def parse_tri_files(downloads: DataFrame, settings: TriSettings = DEFAULTS.tri) -> StageOutput:
     """One wide row per data line; columns that its layout lacks are null.
 
-    Fields are taken from the layout's positions. With ``by_label``, a column whose label is in the
-    file's header is taken from there instead. Short lines are padded, over-long ones quarantined.
+    Fields are taken from the layout's positions. Short lines are padded, and those wider than the
+    layout quarantined. With ``follow_labels``, a column whose label is in the file's header is
+    taken from there instead, and a line may be as wide as the header.
     """
-    found = [_labelled_positions().alias("labelled")] if by_label else []
+    width = translate("layout", {name: layout.width for name, layout in settings.layouts.items()})
+    positions, labelled = _configured_positions(settings), []
+    if settings.follow_labels:
+        width = F.greatest(width, _field_count(_header()))
+        positions = F.zip_with(positions, "labelled", _followed)
+        labelled = [_labelled_positions().alias("labelled")]
     lines = (
-        _accepted(downloads)
-        .select("file_id", *_PARTITION, *found, "content")
+        _accepted(downloads, settings)
+        .select("file_id", *_PARTITION, *labelled, width.alias("width"), "content")
         .select("*", F.posexplode_outer(F.split(_text(), "\n")).alias("line_no", "line"))
         .drop("content")
         .withColumn("line_no", F.col("line_no") + 1)
         .where("line IS NULL OR (line_no > 1 AND line <> '')")
     )
-    # Lines are gathered for writing while they are still narrow, and in blocks, so that a very long
-    # file is parsed and written by many tasks.
-    blocks = _screen(lines).kept().withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
-    positions = _configured_positions()
-    if by_label:
-        positions = F.zip_with(positions, "labelled", _followed)
-    wide = (
-        blocks.hint("rebalance", *_PARTITION, "block")
-        .withColumn("positions", positions)
-        .select(*LOCATION, _fields_as_columns())
-    )
-    quarantine = _screen(lines.drop("labelled")).quarantined("extract", "file_id", "line_no")
+    conditions = {
+        "no_content": F.col("line").isNotNull(),
+        "too_many_fields": _field_count(F.col("line")) <= F.col("width"),
+    }
+    # Lines are gathered for writing while they are still narrow.
+    gathered = shared_among_tasks(lines, "line_no", *_PARTITION)
+    flagged = Screening(gathered, quarantine_unless=conditions).flagged(*LOCATION, "line")
+    sound, quarantine = sort_out(flagged, "extract", "file_id", "line_no")
+    wide = sound.withColumn("positions", positions).select(*LOCATION, _fields_as_columns())
     return StageOutput(TABLE, wide, quarantine, _PARTITION, rebalance=False)
 
 
@@ -75,13 +77,13 @@ def as_reports(wide: DataFrame) -> DataFrame:
     return wide.withColumn("source_file", F.format_string("US_%s_%04d.txt", "layout", "file_year"))
 
 
-def audit_headers(landed: DataFrame) -> DataFrame:
+def audit_headers(landed: DataFrame, settings: TriSettings = DEFAULTS.tri) -> DataFrame:
     """The configured columns that a file's header lacks or has at another position."""
-    files = _accepted(latest_downloads(landed, SOURCE)).select(
+    files = _accepted(latest_downloads(landed, SOURCE), settings).select(
         "file_id",
         "layout",
         text_array(_COLUMNS).alias("column_name"),
-        _configured_positions().alias("configured_position"),
+        _configured_positions(settings).alias("configured_position"),
         _labelled_positions().alias("found_position"),
     )
     configured, found = F.col("configured_position"), F.col("found_position")
@@ -92,16 +94,14 @@ def audit_headers(landed: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(downloads: DataFrame) -> DataFrame:
+def _accepted(downloads: DataFrame, settings: TriSettings) -> DataFrame:
     """The files whose name gives a layout that applies in its year."""
-    return downloads.withColumns(layout_and_year(file_name())).where(layout_in_force())
+    named = downloads.withColumns(layout_and_year(file_name(), settings.layouts))
+    return named.where(layout_in_force(settings.layouts))
 
 
-def _screen(lines: DataFrame) -> Screening:
-    tabs = F.expr("octet_length(line) - octet_length(replace(line, chr(9)))")
-    width = translate("layout", {layout.name: layout.width for layout in LAYOUTS})
-    sound = {"no_content": F.col("line").isNotNull(), "too_many_fields": tabs < width}
-    return Screening(lines, quarantine_unless=sound)
+def _field_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) + 1
 
 
 def _fields_as_columns() -> Column:
@@ -120,10 +120,14 @@ def _text() -> Column:
     return F.replace(F.decode("content", "ISO-8859-1"), F.lit("\r\n"), F.lit("\n"))
 
 
-def _configured_positions() -> Column:
+def _header() -> Column:
+    return F.substring_index(_text(), "\n", 1)
+
+
+def _configured_positions(settings: TriSettings) -> Column:
     """The position of each of the table's columns in the row's layout, null where it has none."""
     cases = []
-    for layout in LAYOUTS:
+    for layout in settings.layouts.values():
         listed = ", ".join(str(layout.positions.get(name, "NULL")) for name in _COLUMNS)
         cases.append(f"WHEN '{layout.name}' THEN array({listed})")
     return F.expr(f"CASE layout {' '.join(cases)} END")
@@ -135,8 +139,7 @@ def _followed(configured: Column, labelled: Column) -> Column:
 
 def _labelled_positions() -> Column:
     """The position of each of the table's columns in the header, null where it has none."""
-    header = F.lower(F.substring_index(_text(), "\n", 1))
-    labels = F.transform(F.split(header, "\t"), lambda label: F.trim(label))
+    labels = F.transform(F.split(F.lower(_header()), "\t"), lambda label: F.trim(label))
 
     def positions_among(found: Column) -> Column:
         places = F.transform(text_array(_COLUMNS), lambda name: F.array_position(found, name))

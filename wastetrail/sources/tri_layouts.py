@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,6 +93,23 @@ class Layout:
     first_year: int = 0
     last_year: int = 9999
 
+    @property
+    def is_main(self) -> bool:
+        """Whether its files hold a year's main reports, rather than those on sewage."""
+        return any(name in self.positions for name in MAIN_AMOUNTS)
+
+    def updated(self, positions: Mapping[str, int] | None = None, **others: int) -> Layout:
+        """This layout with some columns placed anew. An amount takes its basis along."""
+        moved = dict(positions or {})
+        if unknown := moved.keys() - {*IDENTITY_COLUMNS, *CELL_COLUMNS}:
+            raise ValueError(f"the US files have no column {', '.join(sorted(unknown))}")
+        amounts = {name: place for name, place in moved.items() if name in BASIS_COLUMNS}
+        placed = {**self.positions, **_amounts(amounts, amounts.values()), **moved}
+        layout = replace(self, positions=placed, **others)
+        if not placed or not all(0 <= place < layout.width for place in placed.values()):
+            raise ValueError(f"layout {self.name} needs positions that lie within its width")
+        return layout
+
 
 def _identity(year_at: int, sector_at: int) -> dict[str, int]:
     return dict(zip(IDENTITY_COLUMNS, (1, 3, 4, 8, year_at, sector_at), strict=True))
@@ -129,19 +147,18 @@ DETAILED_SEWAGE = Layout(
 )
 LAYOUTS = (MAIN, SEWAGE, DETAILED_SEWAGE)
 
-_FILE_NAME = rf"^US_({'|'.join(layout.name for layout in LAYOUTS)})_([0-9]{{4}})\.txt\z"
-
 
-def layout_and_year(file_name: Column | str) -> dict[str, Column]:
+def layout_and_year(file_name: Column | str, layouts: Mapping[str, Layout]) -> dict[str, Column]:
     """The columns layout and file_year of a name like US_3a_2019.txt; null for other names."""
+    pattern = rf"^US_({'|'.join(map(re.escape, layouts))})_([0-9]{{4}})\.txt\z"
     return {
-        "layout": capture(file_name, _FILE_NAME, 1),
-        "file_year": capture(file_name, _FILE_NAME, 2).try_cast("int"),
+        "layout": capture(file_name, pattern, 1),
+        "file_year": capture(file_name, pattern, 2).try_cast("int"),
     }
 
 
-def layout_in_force() -> Column:
+def layout_in_force(layouts: Mapping[str, Layout]) -> Column:
     """Whether the columns layout and file_year name a layout in one of its years."""
-    first = translate("layout", {layout.name: layout.first_year for layout in LAYOUTS})
-    last = translate("layout", {layout.name: layout.last_year for layout in LAYOUTS})
+    first = translate("layout", {name: layout.first_year for name, layout in layouts.items()})
+    last = translate("layout", {name: layout.last_year for name, layout in layouts.items()})
     return F.coalesce(F.col("file_year").between(first, last), F.lit(False))

@@ -16,6 +16,8 @@ from wastetrail.standardise.classes import TRANSFER_CLASS, leading_classes
 from wastetrail.standardise.sectors import SECTOR, standardise_sectors
 from wastetrail.standardise.substances import SUBSTANCE, leading_spellings, standardise_substances
 
+RECORD_ORDER = ["country", "line_id"]
+
 
 def conform_records(records: DataFrame, lists: CodeLists) -> DataFrame:
     """The numbered records with their national and generic codes side by side."""
@@ -45,7 +47,7 @@ def conform_records(records: DataFrame, lists: CodeLists) -> DataFrame:
 
 def number_records(records: DataFrame) -> DataFrame:
     """Add transfer_record_id, which runs from 1 through the countries in turn."""
-    return number_rows(records, ["country", "line_id"], "transfer_record_id")
+    return number_rows(records, RECORD_ORDER, "transfer_record_id")
 
 
 def with_register(records: DataFrame) -> DataFrame:

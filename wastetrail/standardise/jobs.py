@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wastetrail.harmonise.jobs import tri_cas_resolution
 from wastetrail.sources.inputs import CodeLists, read_input
-from wastetrail.standardise import classes, conform, sectors, substances, vintages
+from wastetrail.standardise import classes, conform, registry_requests, sectors, substances, vintages
 from wastetrail.storage.workspace import Workspace
 
 
@@ -59,3 +60,12 @@ def records_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the staged records and attach their generic sector, class and substance."""
     records = read_input(spark, data_dir, "staged_records")
     return conform.conform_records(records, CodeLists.read(spark, data_dir))
+
+
+def pending_registry_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the registry lookups by id, name and CAS number that are still to be made."""
+    return registry_requests.pending_requests(
+        tri_cas_resolution(spark, data_dir),
+        substances.read_substance_map(spark, data_dir),
+        read_input(spark, data_dir, "substance_registry"),
+    )

@@ -47,5 +47,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer created {target.toString()}")
 
+    def rename_once(self, name: str, new_name: str) -> None:
+        """Move a file or folder, unless it is already there. Doing this twice is harmless."""
+        source, target = self._path(name), self._path(new_name)
+        if not self._fs.exists(target):
+            self._fs.mkdirs(target.getParent())
+            if not self._fs.rename(source, target) and not self._fs.exists(target):
+                raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+    def remove(self) -> None:
+        """Delete this folder with all that is in it."""
+        self._fs.delete(self._root, True)
+
     def _path(self, name: str):
         return self._path_type(self._root, name)

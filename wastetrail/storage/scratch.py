@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -11,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from wastetrail.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_here: ContextVar[list[str]] = ContextVar("scratch tables of the current scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,9 +43,26 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
+    _made_here.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialise`` makes within the block, once the block is left.
+
+    The block must have published its results: no DataFrame made in it is valid afterwards.
+    """
+    made: list[str] = []
+    outer = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(outer)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Checkpointed rows and their measured size."""

@@ -1,8 +1,9 @@
-"""Output tables that are replaced in one step.
+"""Output tables: plain folders of files that any tool can read, and that a second run replaces.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops midway
-loses the table. Here Spark writes every change to a new folder, and then a small numbered JSON
-file names the folders that are current. Readers see the old table or the new one, never a part.
+loses the table. Here Spark writes a change beside the table, and renames then put it in place. The
+renames are noted first, so whoever opens the table next completes them after a stop. Notes, staged
+changes and superseded files all lie in a ``_history`` folder outside the table's own.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from wastetrail.storage.files import Folder
 
 # The values of the partition columns, as text.
 Partition = tuple[str, ...]
+Rename = tuple[str, str]
+
+HISTORY = "_history"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSIONS = "_versions"
+_PENDING = ".pending"
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,19 @@ class _Version:
     number: int = 0
     columns: dict[str, str] | None = None
     file_format: dict[str, Any] | None = None
-    folders: Sequence[str] = ()
     last_batch: int = -1
+    renames: Sequence[Rename] = ()
 
 
 class Table:
-    """A table under ``path``, changed by one writer at a time.
+    """A table in the folder ``path``, changed by one writer at a time.
 
     Rows are shuffled by partition before they are written, which gathers each partition into few
     files and splits a hot one. Turn ``rebalance`` off where each task holds one partition anyway.
 
     A write that names a ``batch_id`` is skipped if that batch is already in, which makes it safe
-    for a stream to replay a batch after a failure.
+    for a stream to replay a batch after a failure. Rows that were read before a change may be its
+    input, but must be read anew after it.
     """
 
     def __init__(
@@ -86,15 +91,13 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
         self.rebalance = rebalance
-        self._files = Folder(spark, path)
+        self._parent, _, self._name = path.rpartition("/")
+        self._files = Folder(spark, self._parent or "/")
+        self._history = f"{HISTORY}/{self._name}"
 
     def exists(self) -> bool:
         return self._current().columns is not None
 
-    def folders(self) -> list[str]:
-        """The folders with the current rows. Any others under ``path`` are superseded."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in. This fetches one value for each of them."""
         values = rows.select(*self.partition_by).distinct()
@@ -102,29 +105,29 @@ class Table:
         return {tuple(text or _NULL_PARTITION for text in row) for row in texts}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions, in the format and types written."""
+        """The rows, or those of some partitions, in the format and types written."""
         version = self._current()
         if version.columns is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        folders = [
-            f"{self.path}/{folder}"
-            for folder in version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        folders = [""] if partitions is None else self._folders_of(partitions)
         written_as = FileFormat(**version.file_format)
         return (
             self.spark.read.format(written_as.name)
             .options(basePath=self.path, **written_as.options)
             .schema(schema)
-            .load(folders)
+            .load([self.path + folder for folder in folders])
             .selectExpr(*(f"`{name}`" for name in version.columns))
         )
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        if not self._has_batch(batch_id):
-            self._commit(self._current(), rows, self._write(rows), batch_id)
+        """Make ``rows`` the whole table. A folder of that name that isn't a table is an error."""
+        if self._has_batch(batch_id):
+            return
+        old = [""] if self.exists() else []
+        if not old and self._files.exists(self._name):
+            raise FileExistsError(f"{self.path} exists, and is not a published table")
+        self._commit(rows, [*self._retire(old), (self._stage(rows), self._name)], batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -133,49 +136,71 @@ class Table:
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
     ) -> None:
-        """Put ``rows`` in place of some partitions; the files of the others stay in use."""
-        if not self._has_batch(batch_id):
-            before = self._current()
-            kept = [folder for folder in before.folders if _partition_of(folder) not in partitions]
-            self._commit(before, rows, kept + self._write(rows), batch_id)
+        """Put ``rows`` in place of some partitions; the files of the others aren't touched."""
+        if not self.exists():
+            self.replace(rows, batch_id)
+        elif not self._has_batch(batch_id):
+            staged = self._stage(rows)
+            files = self._below(staged, len(self.partition_by) + 1)
+            arrivals = [(staged + file, self._name + file) for file in files]
+            self._commit(rows, self._retire(self._folders_of(partitions)) + arrivals, batch_id)
 
     def drop(self) -> None:
-        """Withdraw the table from readers. Its files stay."""
+        """Take the table away from its readers."""
         before = self._current()
         if before.columns is not None:
-            self._record(_Version(before.number + 1))
+            self._record(_Version(before.number + 1, renames=self._retire([""])))
 
     def _has_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._current().last_batch
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write to a new folder; return it, or each partition in it."""
-        target = f"write=w{uuid4().hex[:16]}"
+    def _stage(self, rows: DataFrame) -> str:
+        staged = f"{self._history}/staged-{uuid4().hex}"
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.partitionBy(*self.partition_by).save(f"{self.path}/{target}")
-        folders = [target]
-        for _ in self.partition_by:
-            folders = [f"{up}/{name}" for up in folders for name in self._files.names_in(up)]
-        return folders
-
-    def _commit(
-        self, before: _Version, rows: DataFrame, folders: list[str], batch_id: int | None
-    ) -> None:
+        writer.partitionBy(*self.partition_by).save(f"{self._parent}/{staged}")
+        return staged
+
+    def _retire(self, folders: Sequence[str]) -> list[Rename]:
+        superseded = f"{self._history}/superseded-{uuid4().hex}"
+        return [(self._name + folder, superseded + folder) for folder in folders]
+
+    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        stored = self._below(self._name, len(self.partition_by)) if partitions else []
+        return [folder for folder in stored if _partition_of(folder) in partitions]
+
+    def _below(self, top: str, depth: int) -> list[str]:
+        """What lies so many levels below a folder, as paths like /a/b from there."""
+        found = [""]
+        for _ in range(depth):
+            found = [f"{up}/{name}" for up in found for name in self._files.names_in(top + up)]
+        return found
+
+    def _commit(self, rows: DataFrame, renames: list[Rename], batch_id: int | None) -> None:
+        before = self._current()
         last_batch = before.last_batch if batch_id is None else batch_id
         columns, file_format = dict(rows.dtypes), asdict(self.file_format)
-        self._record(_Version(before.number + 1, columns, file_format, folders, last_batch))
+        self._record(_Version(before.number + 1, columns, file_format, last_batch, renames))
 
     def _record(self, version: _Version) -> None:
-        name = f"{_VERSIONS}/{version.number:010d}.json"
-        self._files.create_text(name, json.dumps(asdict(version)))
+        note = f"{self._history}/versions/{version.number:010d}.json{_PENDING}"
+        self._files.create_text(note, json.dumps(asdict(version)))
+        self._complete(note, version)
+
+    def _complete(self, note: str, version: _Version) -> None:
+        for source, target in [*version.renames, (note, note.removesuffix(_PENDING))]:
+            self._files.rename_once(source, target)
 
     def _current(self) -> _Version:
-        names = self._files.names_in(_VERSIONS)
+        names = self._files.names_in(f"{self._history}/versions")
         if not names:
             return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{_VERSIONS}/{names[-1]}")))
+        note = f"{self._history}/versions/{names[-1]}"
+        version = _Version(**json.loads(self._files.read_text(note)))
+        if note.endswith(_PENDING):
+            self._complete(note, version)
+        return version
 
 
 def _partition_of(folder: str) -> Partition:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wastetrail.operators.reshape import stack
 from wastetrail.parallel import in_parallel
 from wastetrail.storage.files import Folder
-from wastetrail.storage.scratch import fresh_folder
+from wastetrail.storage.scratch import fresh_folder, scratch_scope
 from wastetrail.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -102,14 +102,22 @@ class Run:
         """Resume ``run_id`` in the workspace at ``root``, or begin a new run."""
         return cls(Workspace.at(spark, root), run_id or uuid4().hex)
 
+    def child(self, name: str) -> Run:
+        """The same run, in a workspace within this one."""
+        return Run(self.workspace.child(name), self.run_id)
+
     def step(self, name: str, action: Callable[[], object]) -> None:
-        """Do ``action`` unless this run has finished it. It must be safe to do twice."""
+        """Do ``action`` unless this run has finished it, and release its scratch tables.
+
+        It must publish its results, and be safe to do twice.
+        """
         progress = Folder(self.workspace.spark, f"{self.workspace.root}/_runs/{self.run_id}")
         if progress.exists(name):
             log.info("run %s: %s is already finished", self.run_id, name)
             return
         log.info("run %s: starting %s", self.run_id, name)
-        action()
+        with scratch_scope(self.workspace.spark):
+            action()
         progress.create_text(name, "finished\n")
 
     def steps(self, actions: Mapping[str, Callable[[], object]]) -> None:

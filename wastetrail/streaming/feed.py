@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from wastetrail.sources.inputs import read_input
 from wastetrail.sources.schemas import SCHEMAS
 from wastetrail.storage.files import Folder
+from wastetrail.storage.scratch import scratch_scope
 from wastetrail.storage.table import FileFormat
 from wastetrail.storage.workspace import Workspace
 
-REPLAY_BATCHES = 3
+BATCH_ROWS_SETTING = "spark.wastetrail.replayBatchRows"
+STATE_PARTITIONS_SETTING = "spark.wastetrail.statePartitions"
 
+_BATCH_ROWS = 100_000_000
+_FEWEST_BATCHES = 3
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# State that the calendar and the code lists bound is spared the thousands of stores, one per
+# shuffle partition, that a large cluster would commit with every batch.
+SMALL_STATE = {_SHUFFLE_PARTITIONS: "4"}
+# State that grows with the data lies on disk, and a batch saves only what it changed.
+LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -29,20 +45,23 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay(
     data_dir: str, table: str, workspace: Workspace, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Stream an input table that is already stored, to backfill a job in a few batches.
+    """Stream an input table that is already stored, to backfill a job.
 
-    A table of many files is streamed where it lies. A stream takes whole files, so a table that is
-    a single file is first cut into pieces in the workspace, its rows unchanged.
+    There are three batches, or as many more as keep each to about the number of rows that
+    spark.wastetrail.replayBatchRows names. A table of many files is streamed where it lies. A stream
+    takes whole files, so a single file is first cut into pieces in the workspace, its rows unchanged.
     """
     spark, folder = workspace.spark, f"{data_dir}/{table}.parquet"
     stored = read_input(spark, data_dir, table).select(*columns)
+    size, batch_rows = stored.count(), int(spark.conf.get(BATCH_ROWS_SETTING, str(_BATCH_ROWS)))
+    batches = max(math.ceil(size / batch_rows), _FEWEST_BATCHES)
     if not Folder(spark, data_dir).has_folder(f"{table}.parquet"):
-        pieces = {"maxRecordsPerFile": str(math.ceil(stored.count() / REPLAY_BATCHES))}
+        pieces = {"maxRecordsPerFile": str(math.ceil(size / batches))}
         backlog = workspace.table(f"backlog/{table}", file_format=FileFormat("parquet", pieces))
         if not backlog.exists():
             backlog.replace(stored)
-        stored, (folder,) = backlog.read(), backlog.folders()
-    files_per_batch = max(math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES), 1)
+        stored, folder = backlog.read(), backlog.path
+    files_per_batch = max(math.ceil(len(stored.inputFiles()) / batches), 1)
     return watch_folder(spark, folder, table, files_per_batch).select(*columns)
 
 
@@ -53,8 +72,9 @@ class Consumer:
     Progress is saved in the workspace. After a failure Spark hands the unfinished batch over
     again, so ``on_batch`` passes the batch id on to every table that it writes.
 
-    Every batch commits one state store per shuffle partition. Where the state is known to be small,
-    ``state_partitions`` spares it the thousands that a large cluster is set to.
+    ``state_settings`` are session settings that hold for this stream alone. State has a partition
+    per shuffle partition, unless they or spark.wastetrail.statePartitions say otherwise. Spark keeps
+    the number that a stream first started with.
     """
 
     name: str
@@ -63,7 +83,7 @@ class Consumer:
     on_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
-    state_partitions: int | None = None
+    state_settings: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> DataFrame:
         """Process all that has landed since the last run, stop, and return the result.
@@ -82,15 +102,24 @@ class Consumer:
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.workspace.root}/_streams/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self.on_batch)
+            .foreachBatch(self._take)
         )
-        if self.state_partitions is None:
-            return writer.start()
+        session, own = self.stream.sparkSession.conf, dict(self.state_settings)
+        if own and (partitions := session.get(STATE_PARTITIONS_SETTING, None)):
+            own[_SHUFFLE_PARTITIONS] = partitions
         # A stream copies the session's settings as it starts, so they can be restored at once.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), self.state_partitions))
+        usual = {name: session.get(name, None) for name in own}
         try:
+            for name, value in own.items():
+                session.set(name, value)
             return writer.start()
         finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    session.unset(name)
+                else:
+                    session.set(name, value)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.workspace.spark):
+            self.on_batch(batch, batch_id)

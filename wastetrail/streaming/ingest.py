@@ -11,10 +11,10 @@ from wastetrail.operators.ranking import last_per_key
 from wastetrail.parallel import in_parallel
 from wastetrail.sources import tri_files
 from wastetrail.sources.downloads import ATTEMPT_ORDER, REQUEST, latest_attempts, successful
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import materialise, snapshot
 from wastetrail.storage.table import Table
 from wastetrail.storage.workspace import QUARANTINE, Workspace
-from wastetrail.streaming.feed import Consumer
+from wastetrail.streaming.feed import LARGE_STATE, Consumer
 
 
 def ingest_tri_files(landed: DataFrame, workspace: Workspace) -> Consumer:
@@ -77,27 +77,19 @@ def harmonise_npi_arrivals(
 ) -> Consumer:
     """Append each Australian record once, however often and late it is delivered again.
 
-    No id may ever be forgotten, so the ids seen are kept in a table rather than in the executors'
-    state stores. That table is only scanned for the ids of a batch.
+    No id may ever be forgotten, so the ids seen are kept in RocksDB, where a batch looks up only
+    its own.
     """
     name = "streamed_npi_records"
-    records, seen = workspace.table(name), workspace.table(f"{name}_seen")
-    quarantine = workspace.table(f"{QUARANTINE}/{name}")
+    records, quarantine = workspace.table(name), workspace.table(f"{QUARANTINE}/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if seen.exists():
-            arrived = broadcast_if_small(batch.select("record_id").distinct())
-            repeated = seen.read().join(arrived, "record_id", "left_semi")
-            new = new.join(repeated, "record_id", "left_anti")
-        new = snapshot(new).rows
-        harmonised = harmonise_npi(new, substances, carry=["record_id"])
+        harmonised = harmonise_npi(materialise(batch), substances, carry=["record_id"])
         in_parallel(
             workspace.spark,
             lambda: records.append(harmonised.rows, batch_id),
             lambda: quarantine.append(harmonised.quarantine, batch_id),
         )
-        # Last, so that a replayed batch still finds its own records new.
-        seen.append(new.select("record_id"), batch_id)
 
-    return Consumer(name, workspace, transfers, on_batch, records.read)
+    unseen = transfers.dropDuplicates(["record_id"])
+    return Consumer(name, workspace, unseen, on_batch, records.read, state_settings=LARGE_STATE)

@@ -12,7 +12,8 @@ from wastetrail.operators.ranking import last_per_key
 from wastetrail.operators.screening import all_present
 from wastetrail.standardise.conform import with_generic_class
 from wastetrail.storage.workspace import Workspace
-from wastetrail.streaming.feed import Consumer
+from wastetrail.streaming.change_log import ChangeLog
+from wastetrail.streaming.feed import LARGE_STATE, SMALL_STATE, Consumer
 
 SCENARIO = (
     "country",
@@ -62,7 +63,7 @@ def track_weekly_arrivals(reports: DataFrame, workspace: Workspace) -> Consumer:
 def track_scenarios(records: DataFrame, workspace: Workspace) -> Consumer:
     """Note the first use of each class for a substance in a sector, and count all its uses.
 
-    Each batch appends the scenarios that it created or changed to the table scenario_changes. A
+    Each batch adds the scenarios that it created or changed to the change log scenario_changes. A
     scenario's count only grows, so its entry with the highest count is the current one.
     """
     name = "scenario_changes"
@@ -74,21 +75,13 @@ def track_scenarios(records: DataFrame, workspace: Workspace) -> Consumer:
         .agg(first.alias("first"), F.count("*").alias("records"))
         .select(*SCENARIO, *held, "records")
     )
-    changes = workspace.table(name)
-
-    def current() -> DataFrame:
-        return last_per_key(changes.read(), SCENARIO, ["records"])
-
-    return Consumer(
-        name, workspace, scenarios, changes.append, current, "update", state_partitions=32
-    )
+    log = ChangeLog(workspace, name, SCENARIO, lambda rows: last_per_key(rows, SCENARIO, ["records"]))
+    return Consumer(name, workspace, scenarios, log.merge, log.current, "update", LARGE_STATE)
 
 
 def _republish_whole(name: str, aggregate: DataFrame, workspace: Workspace) -> Consumer:
     table = workspace.table(name)
-    return Consumer(
-        name, workspace, aggregate, table.replace, table.read, "complete", state_partitions=4
-    )
+    return Consumer(name, workspace, aggregate, table.replace, table.read, "complete", SMALL_STATE)
 
 
 def _utc_year(instant: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg
-from wastetrail.operators.joins import broadcast_if_small
 from wastetrail.storage.workspace import Workspace
+from wastetrail.streaming.change_log import ChangeLog
 from wastetrail.streaming.feed import Consumer
 
 TRANSFER = (
@@ -20,23 +20,19 @@ TRANSFER = (
 
 
 def track_revisions(records: DataFrame, workspace: Workspace) -> Consumer:
-    """Merge each batch into a stored table, rewriting only the years that it touches.
+    """Merge each batch into a stored change log, at a cost that follows the batch's size.
 
     The rows of a transfer that landed at one instant are a version, even across batches, and the
     latest version is current.
     """
     name = "current_transfers"
-    table = workspace.table(name, partition_by=["reporting_year"])
+    log = ChangeLog(workspace, name, TRANSFER, _latest_versions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            years = table.partitions_of(batch)
-            table.replace_partitions(years, _merged(table.read(years), batch), batch_id)
-        else:
-            table.replace(_latest_versions(batch), batch_id)
+        log.merge(_latest_versions(batch), batch_id)
 
     def current() -> DataFrame:
-        return table.read().withColumn("total_kg", F.col("total_kg").cast("double"))
+        return log.current().withColumn("total_kg", F.col("total_kg").cast("double"))
 
     versions = records.select(
         *TRANSFER,
@@ -48,16 +44,6 @@ def track_revisions(records: DataFrame, workspace: Workspace) -> Consumer:
     return Consumer(name, workspace, versions, merge, current)
 
 
-def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Fold the arrivals into the stored transfers that they revise; pass the others through."""
-    # A hash is enough to pick those: folding a transfer without any arrival leaves it as it is.
-    key = F.xxhash64(*TRANSFER)
-    keys = broadcast_if_small(arrived.select(key.alias("arrived_key")).distinct())
-    revised = stored.join(keys, key == F.col("arrived_key"), "left_semi")
-    untouched = stored.join(keys, key == F.col("arrived_key"), "left_anti")
-    return _latest_versions(arrived.unionByName(revised)).unionByName(untouched)
-
-
 def _latest_versions(parts: DataFrame) -> DataFrame:
     """Fold parts of versions into one row per transfer, which is again such a part."""
     versions = parts.groupBy(*TRANSFER, "landed_at").agg(

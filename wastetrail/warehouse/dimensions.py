@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.operators.joins import Lookup, join_lookups, join_null_safe
@@ -16,7 +16,7 @@ from wastetrail.operators.numbering import number_rows, surrogate_keys
 from wastetrail.operators.ranking import first_per_key
 from wastetrail.operators.screening import all_present
 from wastetrail.standardise.classes import TRANSFER_CLASS, leading_classes
-from wastetrail.standardise.conform import with_register
+from wastetrail.standardise.conform import RECORD_ORDER, with_register
 from wastetrail.standardise.sectors import SECTOR
 from wastetrail.standardise.substances import leading_spellings, reported_memberships
 from wastetrail.storage.scratch import snapshot
@@ -91,12 +91,13 @@ def substance_dimension(substance_map: DataFrame) -> Dimension:
     )
 
 
-def class_dimension(numbered_records: DataFrame, crosswalk: DataFrame) -> Dimension:
+def class_dimension(records: DataFrame, crosswalk: DataFrame) -> Dimension:
     """The transfer classes in use. Of rows that share a key, the one used first is kept."""
     first_uses = (
-        with_register(numbered_records)
-        .groupBy(*TRANSFER_CLASS)
-        .agg(F.min("transfer_record_id").alias("first_record_id"))
+        with_register(records)
+        .groupBy(*TRANSFER_CLASS, "country")
+        .agg(F.min("line_id").alias("line_id"))
+        .select(*TRANSFER_CLASS, F.struct(*RECORD_ORDER).alias("first_use"))
     )
     classes = leading_classes(crosswalk)
     used = snapshot(join_null_safe(classes, first_uses, TRANSFER_CLASS, "inner")).rows
@@ -104,7 +105,7 @@ def class_dimension(numbered_records: DataFrame, crosswalk: DataFrame) -> Dimens
     keys = surrogate_keys(used, natural_key, "national_transfer_class_register_id")
     members = used.join(keys, natural_key, "left").select(
         "line_no",
-        "first_record_id",
+        "first_use",
         "register",
         "national_transfer_class_id",
         "national_transfer_class_name",
@@ -115,9 +116,34 @@ def class_dimension(numbered_records: DataFrame, crosswalk: DataFrame) -> Dimens
     )
     return Dimension(
         members,
-        _cut(members, "national_transfer_class", first_by="first_record_id")
-        | _cut(members, "national_generic_transfer_class", first_by="first_record_id")
-        | _cut(members, "generic_transfer_class", first_by="first_record_id"),
+        _cut(members, "national_transfer_class", first_by="first_use")
+        | _cut(members, "national_generic_transfer_class", first_by="first_use")
+        | _cut(members, "generic_transfer_class", first_by="first_use"),
+    )
+
+
+def with_first_record_ids(classes: Dimension, records: DataFrame) -> DataFrame:
+    """The classes, with the id of their first record in place of its country and line.
+
+    That id is the number of records up to it. They are counted in one pass rather than sorted, by
+    how many of the first uses, one per line of the crosswalk, come before each.
+    """
+    members = classes.members
+    first_uses = members.agg(F.collect_list("first_use")).scalar()
+
+    def gap(place: Column) -> Column:
+        return F.size(F.filter("first_uses", lambda first: first < place)).alias("gap")
+
+    sizes = records.withColumn("first_uses", first_uses).groupBy(gap(F.struct(*RECORD_ORDER))).count()
+    up_to_own = F.filter("sizes", lambda size: size["gap"] <= F.col("gap"))
+    record_id = F.aggregate(up_to_own["count"], F.lit(0).cast("long"), lambda a, b: a + b)
+    return (
+        members.withColumn("first_uses", first_uses)
+        .withColumn("sizes", sizes.agg(F.collect_list(F.struct("gap", "count"))).scalar())
+        .select("*", gap(F.col("first_use")))
+        .withColumn("first_use", record_id)
+        .select(*members.columns)
+        .withColumnRenamed("first_use", "first_record_id")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wastetrail.operators.joins import Lookup, join_lookups
-from wastetrail.storage.table import CSV, Table
+from wastetrail.storage.table import CSV, FileFormat
 from wastetrail.storage.workspace import Workspace
 from wastetrail.warehouse.model import KEYS
 from wastetrail.warehouse.stores import Store
@@ -19,6 +19,10 @@ FACT_COLUMNS = (
     "generic_sector_name",
     "country",
 )
+TABLE = "transfer_facts"
+
+# The export has no nulls, so an empty field is read back as empty text.
+_FACT_CSV = FileFormat(CSV.name, {**CSV.options, "nullValue": "\0"})
 
 
 def flatten(store: Store) -> DataFrame:
@@ -53,13 +57,4 @@ def flatten(store: Store) -> DataFrame:
 
 def export_facts(store: Store, workspace: Workspace) -> None:
     """Replace the workspace's flat fact file, a set of CSV files with headers."""
-    _fact_file(workspace).replace(flatten(store))
-
-
-def read_exported_facts(workspace: Workspace) -> DataFrame:
-    """Read the export back. It has no nulls, so an empty field is empty text."""
-    return _fact_file(workspace).read().fillna("")
-
-
-def _fact_file(workspace: Workspace) -> Table:
-    return workspace.table("transfer_facts", file_format=CSV)
+    workspace.table(TABLE, file_format=_FACT_CSV).replace(flatten(store))

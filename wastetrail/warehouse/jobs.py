@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastetrail.sources.inputs import CodeLists, read_input
-from wastetrail.standardise.conform import number_records
 from wastetrail.standardise.sectors import read_sector_map
 from wastetrail.standardise.substances import read_substance_map
 from wastetrail.storage.workspace import Workspace
-from wastetrail.warehouse import constraints, dimensions, export, load, normalise, refresh
+from wastetrail.warehouse import (
+    constraints,
+    dimensions,
+    dump,
+    export,
+    load,
+    merge,
+    normalise,
+    refresh,
+)
+from wastetrail.warehouse.model import FACT_TABLE
+from wastetrail.warehouse.refresh import DELIVERY_START
 from wastetrail.warehouse.stores import ParquetStore, Store
 
-DELIVERY_START = datetime(2020, 1, 1, tzinfo=UTC)
-
 
 def sector_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the three sector tables; return each reported sector with its keys."""
@@ -35,9 +43,9 @@ def transfer_class_keys(
 ) -> DataFrame:
     """Publish the three transfer class tables; return each class in use with its keys."""
     records = read_input(spark, data_dir, "staged_records")
-    numbered = number_records(records.select("country", "line_id", "national_transfer_class_name"))
-    classes = dimensions.class_dimension(numbered, read_input(spark, data_dir, "class_crosswalk"))
-    return classes.publish(Workspace.at(spark, output_dir))
+    classes = dimensions.class_dimension(records, read_input(spark, data_dir, "class_crosswalk"))
+    classes.publish(Workspace.at(spark, output_dir))
+    return dimensions.with_first_record_ids(classes, records)
 
 
 def facility_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +105,37 @@ def flat_fact_export(
     store = store or ParquetStore.within(workspace)
     load.load_tables(_publish_tables(data_dir, workspace), store, workspace)
     export.export_facts(store, workspace)
-    return export.read_exported_facts(workspace)
+    return workspace.read(export.TABLE)
+
+
+def database_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the loaded tables as an SQL script; return its INSERT statements."""
+    workspace = Workspace.at(spark, output_dir)
+    store = ParquetStore.within(workspace)
+    load.load_tables(_publish_tables(data_dir, workspace), store, workspace)
+    statements = dump.insert_statements(store)
+    dump.write_script(statements, workspace)
+    return statements
+
+
+def warehouse_delivery_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_start: datetime = DELIVERY_START,
+) -> DataFrame:
+    """Add a delivery to the 14 tables, keeping all published keys; return the transfer records.
+
+    If nothing is published yet, the records that landed before ``delivery_start`` are published
+    first.
+    """
+    records, lists = read_input(spark, data_dir, "staged_records"), CodeLists.read(spark, data_dir)
+    workspace = Workspace.at(spark, output_dir).child("merged_database")
+    if not workspace.table(FACT_TABLE).exists():
+        earlier = records.where(F.col("landed_at") < F.lit(delivery_start))
+        merge.merge_records(earlier, lists, workspace, delivered=False)
+    merge.merge_records(records, lists, workspace, delivered=True)
+    return workspace.read(FACT_TABLE)
 
 
 def annual_refresh(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from wastetrail.operators.joins import Lookup, join_lookups
@@ -13,17 +15,30 @@ from wastetrail.standardise.substances import SUBSTANCE, standardise_substances
 from wastetrail.storage.scratch import snapshot
 from wastetrail.warehouse import dimensions
 from wastetrail.warehouse.dimensions import FACILITY, Dimension
-from wastetrail.warehouse.model import TABLES
+from wastetrail.warehouse.model import FACT_TABLE, TABLES
+
+
+class _Dimensions(NamedTuple):
+    sectors: Dimension
+    facilities: Dimension
+    substances: Dimension
+    categories: Dimension
+    classes: Dimension
+    registers: Dimension
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: rows for dimension in self for name, rows in dimension.tables.items()}
 
 
 def normalise_staged(records: DataFrame, lists: CodeLists) -> dict[str, DataFrame]:
     """Standardise staged records, and split them into the tables."""
-    return normalise(
-        records.drop("landed_at", "national_substance_name", "cas_number"),
-        standardise_sectors(records, lists.sector_concordance),
-        standardise_substances(records, lists.substance_crosswalk, lists.substance_registry),
-        lists,
-    )
+    narrow = records.drop("landed_at", "national_substance_name", "cas_number")
+    return normalise(narrow, *_mappings(records, lists), lists)
+
+
+def dimension_tables(records: DataFrame, lists: CodeLists) -> dict[str, DataFrame]:
+    """The tables of ``normalise_staged`` other than that of the records, which aren't sorted."""
+    return _dimensions(records, *_mappings(records, lists), lists).tables()
 
 
 def normalise(
@@ -33,16 +48,39 @@ def normalise(
 
     Records are numbered here, unless they come with a transfer_record_id.
     """
+    numbered, built = in_parallel(
+        records.sparkSession,
+        lambda: records if "transfer_record_id" in records.columns else number_records(records),
+        lambda: _dimensions(records, sector_map, substance_map, lists),
+    )
+    substance_keys = built.substances.members.select(*SUBSTANCE, "national_generic_substance_id")
+    keyed = join_lookups(
+        with_register(numbered),
+        class_lookup(built.classes.members),
+        Lookup(substance_keys, SUBSTANCE),
+        dimensions.sector_key_lookup(built.sectors),
+        # Last, because it grows with the data: if it needs a shuffle, the rows are narrow by then.
+        Lookup(built.facilities.members, FACILITY),
+    )
+    return {FACT_TABLE: keyed.select(*TABLES[FACT_TABLE]), **built.tables()}
+
+
+def _mappings(records: DataFrame, lists: CodeLists) -> tuple[DataFrame, DataFrame]:
+    return (
+        standardise_sectors(records, lists.sector_concordance),
+        standardise_substances(records, lists.substance_crosswalk, lists.substance_registry),
+    )
+
+
+def _dimensions(
+    records: DataFrame, sector_map: DataFrame, substance_map: DataFrame, lists: CodeLists
+) -> _Dimensions:
     spark = records.sparkSession
 
     def sectors_and_facilities() -> tuple[Dimension, Dimension]:
         sectors = dimensions.sector_dimension(sector_map)
         return sectors, dimensions.facility_dimension(records, sectors)
 
-    def numbers_and_classes() -> tuple[DataFrame, Dimension]:
-        numbered = records if "transfer_record_id" in records.columns else number_records(records)
-        return numbered, dimensions.class_dimension(numbered, lists.class_crosswalk)
-
     def substances_and_categories() -> list[Dimension]:
         spellings = snapshot(substance_map).rows
         return in_parallel(
@@ -51,19 +89,10 @@ def normalise(
             lambda: dimensions.category_dimension(lists.category_members, spellings),
         )
 
-    (sectors, facilities), (numbered, classes), (substances, categories) = in_parallel(
-        spark, sectors_and_facilities, numbers_and_classes, substances_and_categories
-    )
-    keyed = join_lookups(
-        with_register(numbered),
-        class_lookup(classes.members),
-        Lookup(substances.members.select(*SUBSTANCE, "national_generic_substance_id"), SUBSTANCE),
-        dimensions.sector_key_lookup(sectors),
-        # Last, because it grows with the data: if it needs a shuffle, the rows are narrow by then.
-        Lookup(facilities.members, FACILITY),
+    places, chemicals, classes = in_parallel(
+        spark,
+        sectors_and_facilities,
+        substances_and_categories,
+        lambda: dimensions.class_dimension(records, lists.class_crosswalk),
     )
-    tables = {"transfer_record": keyed.select(*TABLES["transfer_record"])}
-    registers = dimensions.register_dimension(records)
-    for dimension in (facilities, sectors, substances, categories, classes, registers):
-        tables |= dimension.tables
-    return tables
+    return _Dimensions(*places, *chemicals, classes, dimensions.register_dimension(records))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wastetrail.storage.table import Table
 from wastetrail.storage.workspace import Workspace
 
 PARTITION = ["country", "reporting_year"]
+DELIVERY_START = datetime(2020, 1, 1, tzinfo=UTC)
 
 
 def record_table(workspace: Workspace) -> Table:
@@ -25,14 +28,13 @@ def apply_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     A delivered line replaces a stored one with the same line_id, so applying a delivery again
     changes nothing. Returns what happened to each country and year, read from the table itself.
     """
-    before = table.read()
+    earlier = snapshot(table.read().groupBy(*PARTITION).agg(F.count("*").alias("rows_before"))).rows
     touched = snapshot(delivery.select(*PARTITION).distinct()).rows
     partitions = table.partitions_of(touched)
     delivered = broadcast_if_small(delivery.select("line_id"))
     staying = table.read(partitions).join(delivered, "line_id", "left_anti")
     table.replace_partitions(partitions, delivery.unionByName(staying))
 
-    earlier = before.groupBy(*PARTITION).agg(F.count("*").alias("rows_before"))
     later = table.read().groupBy(*PARTITION).agg(
         F.count("*").alias("rows_after"), kg_or_zero(F.sum(exact_kg())).alias("total_kg")
     )

@@ -17,7 +17,7 @@ _SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
-    "timestamp": "TIMESTAMP",
+    "timestamp": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP",
 }
 
 
