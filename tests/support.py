@@ -9,11 +9,14 @@ from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from itertools import count
+from pathlib import Path
+from tempfile import mkdtemp
 from typing import Any
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,24 +39,38 @@ def day(number: float) -> datetime:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of literal rows. Going through Arrow spares the tests Python workers."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_arrow(schema, rows), StructType.fromDDL(schema))
 
 
 def table(
     spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]], **shared: Any
 ) -> DataFrame:
     """An input table. Columns default to ``shared``, ordinals count up, and the rest are null."""
+    return frame(spark, SCHEMAS[name], _filled(name, ({**shared, **row} for row in rows)))
+
+
+def data_folder(parent: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
+    """A new folder with all input tables, filled as by ``table``; those not given are empty."""
+    folder = mkdtemp(dir=parent)
+    for name, schema in SCHEMAS.items():
+        rows = _filled(name, tables.get(name, []))
+        pq.write_table(_arrow(schema, rows), f"{folder}/{name}.parquet")
+    return folder
+
+
+def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def _filled(name: str, rows: Iterable[Mapping[str, Any]]) -> Iterator[tuple]:
     names = StructType.fromDDL(SCHEMAS[name]).names
-    filled = []
-    for number, row in enumerate(rows, start=1):
-        given = {**shared, **row}
+    for number, given in enumerate(rows, start=1):
         assert set(given) <= set(names), f"{name} has no column {set(given) - set(names)}"
         times = {"landed_at": START, "fetched_at": START}
-        values = dict.fromkeys(_ORDINALS, number) | times | given
-        filled.append(tuple(values.get(column) for column in names))
-    return frame(spark, SCHEMAS[name], filled)
+        values = dict.fromkeys(_ORDINALS, number) | times | dict(given)
+        yield tuple(values.get(column) for column in names)
 
 
 def code_lists(spark: SparkSession, **given: DataFrame) -> CodeLists:

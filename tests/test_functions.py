@@ -42,7 +42,7 @@ def test_only_plain_decimal_numbers_are_read(apply):
 
 
 def test_amounts_become_exact_at_any_size(apply):
-    amounts = ["0.07", "-1234.56", "999999999999.99", "1000000000000.01", "3e20"]
+    amounts = ["0.07", "-1234.56", "999999999999.99", "1000000000000.01", "3e20", "1e26", "9e35"]
     exact = apply(numbers.exact_kg("x"), [*map(float, amounts), None], "double")
     assert exact == [*map(Decimal, amounts), None]
 

@@ -1,6 +1,7 @@
 """The three harmonisers on small made-up reports that hit each rule's edge."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -91,7 +92,10 @@ def test_totals_are_weighted_and_rounded_half_even(spark):
             *(sent("tie up", "67.5", "C"), sent("tie up", "67.5", "O")),
             *(sent("weighted", "900", "M2"), sent("weighted", "100")),
             *[sent("bad units", "1", units="Pounds ")] * 2,
-            sent("too large", "1e30"),
+            *(sent("x huge", "2E18"), sent("x huge", "1000")),
+            *(sent("y tiny", "4E-11", "M"), sent("y tiny", "1E-12")),
+            *(sent("z tie broken", "125"), sent("z tie broken", "1E-99999")),
+            sent("beyond a double", "1E400"),
             sent(None, "1", units=None),
         )
     )
@@ -103,11 +107,53 @@ def test_totals_are_weighted_and_rounded_half_even(spark):
         ("tie down", "50", 0.12, 2),
         ("tie up", "50", 0.14, 4),
         ("weighted", "50", 1.0, 1),
+        ("x huge", "50", 2_000_000_000_000_001.0, 5),
+        ("y tiny", "50", 0.0, 1),
+        ("z tie broken", "50", 0.13, 5),
     ]
-    assert rows_of(totals.quarantine, "reason", "copies") == [
-        ("amount_out_of_range", 1),
-        ("unknown_units", 2),
+    assert rows_of(totals.quarantine, "reason", "copies") == [("unknown_units", 2)]
+
+
+def test_totals_of_amounts_of_any_size_equal_exact_fractions(spark, as_if_large):
+    dice, scores = random.Random(1), {"M": 1, "C": 3, None: 5}
+
+    def amount():
+        digits = str(dice.randrange(10 ** dice.choice([2, 8, 30])))
+        point, exponent = dice.randint(0, len(digits)), dice.choice(["", "", "e-25", "E+2", "e31"])
+        return f" {dice.choice(['', '+', '-'])}{digits[:point]}.{digits[point:]}{exponent}"
+
+    sent = {f"{n:03}": [(amount(), basis) for basis in scores][: 1 + n % 3] for n in range(200)}
+    expected = []
+    for facility, cells in sent.items():
+        if grams := sum(Fraction(text) for text, _ in cells):
+            score = round(sum(Fraction(text) * scores[basis] for text, basis in cells) / grams)
+            expected.append((facility, float(round(grams / 1000, 2)), score))
+    rows = [
+        {FACILITY: facility, "storage_only": text, "storage_only_basis": basis}
+        for facility, *_ in expected
+        for text, basis in sent[facility]
     ]
+    totals = yearly_totals(tri_reports(spark, *rows)).rows
+    assert rows_of(totals, FACILITY, AMOUNT, "reliability_score") == expected
+
+
+def test_canadian_quantities_are_rounded_once(spark):
+    expected = {
+        (2.6650000000000005, "kg"): 2.67,
+        (0.125000000000001, "kg"): 0.13,
+        (2.665, "kg"): 2.66,
+        (-0.135, "kg"): -0.14,
+        (5.000000000000001e-6, "tonnes"): 0.01,
+        (5e-6, "tonnes"): 0.0,
+        (12345675.0, "grams"): 12345.68,
+        (1e-300, "grams"): 0.0,
+        (1.1e300, "tonnes"): 1.1e303,
+        (None, "kg"): None,
+    }
+    rows = [{YEAR: n, "quantity": q, "units": units} for n, (q, units) in enumerate(expected)]
+    reports, lists = table(spark, "npri_reports", rows, **KEY), table(spark, "sector_concordance", [])
+    records = npri.harmonise_npri(reports, lists).rows
+    assert rows_of(records, YEAR, AMOUNT) == list(enumerate(expected.values()))
 
 
 def test_a_hit_by_id_counts_even_without_a_number(spark):

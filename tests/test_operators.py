@@ -78,6 +78,12 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "k", how))
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread(spark, as_if_large):
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "id * 0 AS k")
+    joined = joins.join_lookup(rows, frame(spark, "k bigint", [(0,)]), ["k"])
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_merging_keeps_known_values(spark):
     stored = frame(spark, "k int, v string", [(1, "a"), (2, None), (3, "c"), (4, None), (5, "e")])
     arriving = [(1, "z"), (2, "b"), (3, None), (4, None), (6, None)]
@@ -200,8 +206,8 @@ def test_components_of_a_long_path_a_hub_and_loose_ends(spark, either_path):
 
 
 def trace(spark, shipments, max_hops):
-    rows = [("n", sender, receiver, Decimal(mass)) for sender, receiver, mass in shipments]
-    schema = "network string, sender int, receiver int, mass decimal(20,2)"
+    rows = [("n", sender, receiver, Decimal(mass), 0) for sender, receiver, mass in shipments]
+    schema = "network string, sender int, receiver int, mass decimal(20,2), power long"
     traced = graphs.trace_flows(frame(spark, schema, rows), ["network"], max_hops)
     return rows_of(traced, "origin", "destination", "mass")
 

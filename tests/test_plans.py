@@ -1,17 +1,36 @@
 """Whole runs and the command line."""
 
 import inspect
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, stopped_before_publishing, table, values_of
+from tests import small_world
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    rows_of,
+    stopped_before_publishing,
+    table,
+    values_of,
+)
+from tests.test_sources import download, tri_file, tri_header, tri_line
 from wastetrail import cli
+from wastetrail.configuration import DEFAULTS, read_configuration
+from wastetrail.figures.jobs import figure_datasets
 from wastetrail.harmonise import npi, npri, tri
 from wastetrail.plans import transform
-from wastetrail.plans.jobs import full_rebuild
+from wastetrail.plans.jobs import (
+    PROPOSED_CONFIGURATION,
+    configuration_change_impact,
+    downloads_to_figures,
+    full_rebuild,
+)
+from wastetrail.plans.rebuild import STAGES
 from wastetrail.registers import RECORD_COLUMNS
+from wastetrail.sources.tri_layouts import MAIN
 from wastetrail.warehouse.constraints import list_violations
 from wastetrail.warehouse.model import TABLES
 from wastetrail.warehouse.stores import ParquetStore
@@ -30,7 +49,8 @@ def test_a_rebuild_resumes_after_a_stop_in_every_stage(spark, data_root, workspa
 
     # Only the load, which was stopped halfway, may have published any table a second time.
     root = Path(workspace.root)
-    again = {str(file.parents[1].relative_to(root)) for file in root.rglob("_versions/*2.json")}
+    histories = (file.parents[1].relative_to(root) for file in root.rglob("versions/*2.json"))
+    again = {str(history).replace("_history/", "") for history in histories}
     assert {name for name in again if not name.startswith("database/")} == {"quarantine/load"}
     stages = {row.stage for row in workspace.quarantine().select("stage").distinct().collect()}
     assert stages >= {"extract", "harmonise", "load"}
@@ -38,6 +58,77 @@ def test_a_rebuild_resumes_after_a_stop_in_every_stage(spark, data_root, workspa
     assert list_violations({name: store.read(name) for name in TABLES}).count() == 0
 
 
+@pytest.fixture
+def wider_downloads(tmp_path):
+    """Made-up downloads with a sewage file of 113 fields, and a unit and codes that are new."""
+    wider = read_configuration(PROPOSED_CONFIGURATION).tri.layouts["3c"]
+    key = {"national_facility_id": "f", "national_sector_code": "300", "reporting_year": "2019"}
+    key |= {"national_substance_id": "50", "national_substance_name": "n", "units": "POUNDS"}
+    burnt = tri_line(MAIN, **key, incineration="1000000", incineration_basis="m")
+    record = {"report_period": "2018/2019", "national_facility_id": "f", "basis": "9"}
+    record |= {"national_substance_id": 1, "national_transfer_class_name": "Off-site"}
+    payload = json.dumps({"result": {"records": [record]}})
+    landed = [
+        tri_file("US_3a_2019.txt", tri_header(MAIN), burnt),
+        tri_file("US_3c_2019.txt", tri_header(wider), tri_line(wider, **key, potw_estimated="100")),
+        download("npri_file", "NPRI_transfers.csv", "header\n2019,f,,,300,,1,,,,,c,,2,Tonnes,NI"),
+        *(download(source, "page", payload) for source in ("npi_transfers", "npi_substances")),
+    ]
+    incineration, burning, *_ = small_world.TABLES["class_crosswalk"]
+    lists = {
+        "class_crosswalk": [incineration, burning | {"national_transfer_class_name": "potw_total"}],
+        "substance_registry": [small_world.TABLES["substance_registry"][0] | {"substance_name": "n"}],
+    }
+    return data_folder(tmp_path, **small_world.TABLES | lists, landed_files=landed)
+
+
+def test_stages_chain_through_files_and_a_second_run_replaces_the_first(
+    spark, wider_downloads, workspace
+):
+    first = full_rebuild(spark, wider_downloads, workspace.root)
+    assert values_of(first, "transfer_amount_kg") == [453592.0]
+
+    by_label = DEFAULTS.updated({"tri": {"follow_labels": True}})
+    for stage in STAGES:
+        points = downloads_to_figures(
+            spark, wider_downloads, workspace.root, configuration=by_label, stages=[stage]
+        )
+    exported = spark.read.csv(f"{workspace.root}/transfer_facts", header=True)
+    assert exported.columns == first.columns
+    assert values_of(exported, "transfer_amount_kg") == ["45.36", "453592.0"]
+    assert spark.read.parquet(f"{workspace.root}/database/transfer_record").count() == 2
+    assert ("top_sector_yearly_flows", "2019", "Chemicals", 453637.36) in rows_of(points)
+    assert rows_of(figure_datasets(spark, workspace.root)) == rows_of(points)
+
+
+def test_a_revised_configuration_is_set_against_the_defaults(spark, wider_downloads, workspace):
+    assert rows_of(configuration_change_impact(spark, wider_downloads, workspace.root)) == [
+        ("AUS", 2019, "Off-site", 5, 0, 1, 0.0, 0.0),
+        ("CAN", 2019, "c", 5, 0, 1, 0.0, 2000.0),
+        ("USA", 2019, "incineration", 1, 0, 1, 0.0, 453592.37),
+        ("USA", 2019, "incineration", 5, 1, 0, 453592.0, 0.0),
+        ("USA", 2019, "potw_total", 5, 0, 1, 0.0, 45.36),
+    ]
+    reasons = values_of(workspace.child("default").quarantine(), "reason")
+    assert reasons == ["too_many_fields", "unknown_basis", "unknown_units"]
+    assert workspace.child("revised").quarantine().count() == 0
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"usa": {}},
+        {"npi": {"scores": {}}},
+        {"npri": {"positions": {"weight": 1}}},
+        {"tri": {"layouts": {"3c": {"positions": {"potw_misspelt": 1}}}}},
+        {"tri": {"layouts": {"3c": {"positions": {"potw_air": 105}}}}},
+    ],
+)
+def test_a_mistake_in_a_configuration_is_an_error(changes):
+    with pytest.raises(ValueError):
+        DEFAULTS.updated(changes)
+
+
 def test_equal_records_are_numbered_by_several_tasks(spark, workspace, as_if_large):
     record = table(spark, "staged_records", [{"country": "AUS"}]).select(*RECORD_COLUMNS)
     copies = record.selectExpr("*", "explode(sequence(1, 4000)) AS copy").drop("copy")

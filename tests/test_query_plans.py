@@ -57,6 +57,11 @@ def test_totals_ranks_and_grids_need_no_cross_join_or_global_window(explain, nam
     assert not re.search("CartesianProduct|NestedLoopJoin|Window", plan)
 
 
+def test_unused_files_are_removed_before_cells_are_exploded(explain):
+    steps = re.findall(r"Generate|BroadcastHashJoin", explain("tri_unpivot_pairs", "simple"))
+    assert steps == ["Generate", "BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize("name", ["tri_unpivot_pairs", "raw_row_reconciliation"])
 def test_the_wide_reports_compile_to_short_methods(explain, configure, name):
     configure("spark.sql.adaptive.enabled", "false")

@@ -1,6 +1,7 @@
 """Extraction. All downloads here, and the ways in which they are damaged, are made up."""
 
 import json
+from functools import partial
 from io import BytesIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -8,7 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import day, rows_of, table, values_of
+from tests.support import data_folder, day, rows_of, table, values_of
+from wastetrail.configuration import DEFAULTS
 from wastetrail.plans import extract
 from wastetrail.sources import (
     archives,
@@ -23,6 +25,8 @@ from wastetrail.sources.inputs import read_input
 from wastetrail.sources.tri_layouts import DETAILED_SEWAGE, MAIN, SEWAGE
 from wastetrail.storage.workspace import Run
 
+BY_LABEL = DEFAULTS.updated({"tri": {"follow_labels": True}}).tri
+
 
 def download(source, key, content, status=200, on=0):
     content = content.encode() if isinstance(content, str) else content
@@ -115,10 +119,52 @@ def test_a_shifted_header_is_reported_and_can_be_followed(spark):
         ("units", 8, None, "missing"),
     ]
     assert values_of(audit.where("file_id = 3"), "problem") == ["missing"] * 8
-    by_label = tri_files.extract_tri_files(attempts, by_label=True).rows
+    by_label = tri_files.extract_tri_files(attempts, BY_LABEL).rows
     assert rows_of(by_label, "units", "potw_total", "potw_total_basis") == [("Pounds", "12", None)]
 
 
+def test_a_file_that_gained_a_column_is_read_whole_by_label(spark):
+    header, line = f"new\t{tri_header(SEWAGE)}", f"x\t{tri_line(SEWAGE, potw_total='3')}"
+    attempts = landed(spark, tri_file("US_3b_2000.txt", header, line, line + "\t"))
+    extracted = tri_files.extract_tri_files(attempts, BY_LABEL)
+    assert rows_of(extracted.rows, "line_no", "potw_total") == [(2, "3")]
+    assert rows_of(extracted.quarantine, "line_no", "reason") == [(3, "too_many_fields")]
+
+
+def test_a_caller_can_bring_layouts_of_their_own(spark):
+    layout = {"width": 3, "first_year": 2020, "positions": {"units": 0, "potw_air": 1}}
+    own = DEFAULTS.updated(
+        {"tri": {"layouts": {"3d": layout}}, "npri": {"width": 17, "positions": {"units": 16}}}
+    )
+    attempts = landed(
+        spark,
+        tri_file("US_3d_2020.txt", "header", "Grams\t7\tM"),
+        tri_file("US_3d_2019.txt", "header", "too early"),
+        download("npri_file", "NPRI_transfers.csv", "header\n" + "," * 16 + "kg"),
+    )
+    lines = tri_files.extract_tri_files(attempts, own.tri).rows
+    assert rows_of(lines, "units", "potw_air", "potw_air_basis") == [("Grams", "7", "M")]
+    assert values_of(npri_files.extract_npri_files(attempts, own.npri).rows, "units") == ["kg"]
+
+
+@pytest.mark.parametrize("source", ["npri_file", "npi_transfers"])
+def test_a_large_download_is_parsed_once_and_by_several_tasks(spark, tmp_path, as_if_large, source):
+    if source == "npri_file":
+        content, extractor = "header" + "\n2019,f" * 100_000, npri_files.extract_npri_files
+    else:
+        content = json.dumps({"result": {"records": [{"record_id": 1}] * 100_000}})
+        extractor = partial(npi_payloads.extract_npi_payloads, source=source)
+    attempts = [download(source, "large", content), download(source, "broken", None)]
+    folder = data_folder(tmp_path, landed_files=attempts)
+    extracted = extractor(read_input(spark, folder, "landed_files"))
+    # Both results come from one stored parse, in which each task wrote a file.
+    parse = set(extracted.rows.inputFiles())
+    assert parse == set(extracted.quarantine.inputFiles()) and folder not in str(parse)
+    sizes = values_of(extracted.rows.groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 100_000 and len(sizes) > 1
+    assert values_of(extracted.quarantine, "reason") == ["no_content"]
+
+
 def test_canadian_records_are_read_by_position(spark):
     record = b'2006,007,"A, ""B""\r\nC",,x,,50-00-0,\xff name,,group,,class,,1.5e2,kg,M\r\n'
     content = b"header\n" + record + b"\n2007,8\n" + record[:-2] + b",\n"
@@ -143,6 +189,9 @@ def test_a_bad_json_member_costs_only_its_column(spark):
         {"record_id": 8, "national_sector_code": {"a": 1}, "transfer_amount_kg": "withheld"},
         None,
         "text",
+        ' {"record_id": 9}',
+        "{'record_id': 9}",
+        [{"record_id": 9}],
     ]
     payload = json.dumps({"result": {"records": records}, "more": [1]})
     contents = [payload, payload[:-3], '{"result": {"records": {}}}', None]
@@ -151,8 +200,7 @@ def test_a_bad_json_member_costs_only_its_column(spark):
     assert rows_of(extracted.rows) == [
         (1, 1, 7, None, "12", None, None, None, 1e-7, ""),
         (1, 2, 8, *[None] * 7),
-        (1, 3, *[None] * 8),
-        (1, 4, *[None] * 8),
+        *[(1, number, *[None] * 8) for number in range(3, 8)],
     ]
     assert values_of(extracted.quarantine, "file_id") == [2, 3, 4]
 
@@ -202,6 +250,14 @@ def test_the_last_link_to_each_target_wins(spark):
     ]
 
 
+def test_the_menu_ends_at_its_own_end_tag(spark):
+    option = '<option value="https://a/US_{}.zip">'.format
+    page = f"""<div id=dynamic_select_button><DIV>Year<div></div></DIV><divider>
+        <select>{option(2000)}</select></div ><div>{option(2001)}</div>"""
+    pages = landed(spark, download("tri_index", "a", page))
+    assert values_of(links.discover_links(pages), "target") == ["2000"]
+
+
 def properties(*entries):
     return json.dumps({"PropertyTable": {"Properties": list(entries)}})
 

@@ -1,12 +1,14 @@
 """Published tables, runs and the shared folder."""
 
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, stopped_before_publishing, values_of
+from tests.support import Interrupted, frame, rows_of, stopped_before_publishing, values_of
 from wastetrail.parallel import in_parallel
 from wastetrail.storage import scratch
 from wastetrail.storage.files import Folder
@@ -15,24 +17,47 @@ from wastetrail.storage.workspace import Run
 SCHEMA = "v int, k string, year int"
 
 
-def files_under(path):
-    return {file for file in Path(path).rglob("*") if file.is_file()}
+def data_files(path):
+    return {file.name for file in Path(path).rglob("part-*")}
 
 
-def test_replacing_a_table_removes_no_file(spark, workspace):
+def test_any_reader_sees_only_the_latest_rows_and_no_file_is_deleted(spark, workspace):
     table = workspace.table("t")
     assert not table.exists()
     table.replace(spark.range(3))
-    earlier_reader, earlier_files = table.read(), files_under(table.path)
+    earlier_files = data_files(table.path)
     table.replace(spark.range(5, 7))
-    assert values_of(table.read(), "id") == [5, 6]
-    assert values_of(earlier_reader, "id") == [0, 1, 2]
+    table.append(spark.range(7, 8))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == [(5,), (6,), (7,)]
+    assert pq.read_table(table.path).num_rows == 3 and not earlier_files & data_files(table.path)
     table.drop()
-    assert not table.exists() and earlier_files < files_under(table.path)
+    assert not table.exists() and not Path(table.path).exists()
+    assert earlier_files < data_files(workspace.root)
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
+def test_a_folder_that_is_not_a_table_is_left_alone(spark, workspace):
+    Path(workspace.root, "t").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        workspace.publish("t", spark.range(1))
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_a_change_that_stopped_between_renames_is_completed(spark, workspace, renames_done):
+    table, rename, calls = workspace.table("t", ["year"]), Folder.rename_once, count()
+    table.replace(frame(spark, SCHEMA, [(1, "old", 1), (2, "kept", 2)]))
+
+    def failing(*arguments):
+        if next(calls) == renames_done:
+            raise Interrupted
+        rename(*arguments)
+
+    with patch.object(Folder, "rename_once", failing), pytest.raises(Interrupted):
+        table.replace_partitions([("1",)], frame(spark, SCHEMA, [(3, "new", 1)]))
+    assert values_of(table.read(), "k") == ["kept", "new"]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, workspace):
     table = workspace.table("numbers")
     table.replace(spark.range(2))
@@ -86,6 +111,15 @@ def test_a_run_repeats_only_unfinished_steps(workspace):
         assert action.call_count == calls
 
 
+def test_a_finished_step_releases_its_own_scratch_tables_only(spark, workspace):
+    def stored_file():
+        return Path(scratch.materialise(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    outside, inside = stored_file(), []
+    Run(workspace, "run").step("step", lambda: inside.extend(in_parallel(spark, stored_file)))
+    assert outside.exists() and not inside[0].exists()
+
+
 def test_intermediate_data_lies_in_the_shared_folder(spark, configure, tmp_path):
     scratch.shared_folder(spark)
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -1,10 +1,13 @@
 """Streams fed made-up deliveries in awkward orders, and stopped between the writes of one batch."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import day, rows_of, stopped_before_publishing, table, values_of
-from wastetrail.streaming import ingest, monitors, revisions
+from wastetrail.streaming import feed, ingest, monitors, revisions
 from wastetrail.streaming.feed import Consumer, replay, watch_folder
 
 AMOUNT = "transfer_amount_kg"
@@ -32,19 +35,23 @@ class Inbox:
         return watch_folder(self.spark, str(self.folder), self.name, files_per_batch=1)
 
 
+@pytest.mark.parametrize(("batch_rows", "batches"), [("1000", 3), ("2", 5)])
 @pytest.mark.parametrize("stored_as", ["one file", "a folder"])
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, workspace, tmp_path, stored_as):
+def test_a_stored_table_is_replayed_whole_in_several_batches(
+    spark, workspace, tmp_path, configure, stored_as, batch_rows, batches
+):
+    configure(feed.BATCH_ROWS_SETTING, batch_rows)
     records = table(spark, "staged_records", [RECORD] * 10)
     path = tmp_path / "staged_records.parquet"
     if stored_as == "one file":
         pq.write_table(records.toArrow(), path)
     else:
         records.repartition(5).write.parquet(str(path))
-    copy = workspace.table("copy")
+    copy = Mock(wraps=workspace.table("copy"))
     for _ in range(2):
         stream = replay(str(tmp_path), "staged_records", workspace)
         result = Consumer("copy", workspace, stream, copy.append, copy.read).catch_up()
-        assert rows_of(result) == rows_of(records) and len(copy.folders()) == 3
+        assert rows_of(result) == rows_of(records) and copy.append.call_count == batches
 
 
 def test_only_a_newer_successful_download_replaces_a_file(spark, workspace, tmp_path):
@@ -72,7 +79,8 @@ def test_only_a_newer_successful_download_replaces_a_file(spark, workspace, tmp_
     assert rows_of(workspace.quarantine(), "file_id", "line_no") == [(5, 3)]
 
 
-def test_a_record_delivered_again_is_harmonised_once(spark, workspace, tmp_path):
+def test_a_record_delivered_again_is_harmonised_once(spark, workspace, tmp_path, configure):
+    configure(feed.STATE_PARTITIONS_SETTING, "3")
     shared = {"national_facility_id": "f", "national_substance_id": 1, "report_period": "2018/2019"}
     shared["national_transfer_class_name"] = "Off-site"
     inbox = Inbox(spark, tmp_path, "npi_transfers", **shared)
@@ -83,11 +91,37 @@ def test_a_record_delivered_again_is_harmonised_once(spark, workspace, tmp_path)
     inbox.deliver(first, first, bad)
     assert values_of(consumer.catch_up(), "record_id") == [1]
     inbox.deliver(first, bad, {"record_id": 3, "landed_at": day(-5000)})
-    with stopped_before_publishing("seen"):
+    with stopped_before_publishing("quarantine/streamed_npi_records"):
         consumer.catch_up()
     assert values_of(consumer.catch_up(), "record_id") == [1, 3]
     assert values_of(workspace.quarantine(), "reason") == ["unknown_basis"]
 
+    # A further batch touches only its own ids in the keyed state.
+    inbox.deliver(first, {"record_id": 4})
+    running = consumer.follow("1 second")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    (state,) = running.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, state.numShufflePartitions) == (4, 1, 3)
+
+
+def test_a_small_late_batch_rewrites_nothing_until_many_have_piled_up(spark, workspace, tmp_path):
+    inbox = Inbox(spark, tmp_path, "staged_records", **RECORD)
+    consumer = revisions.track_revisions(inbox.stream(), workspace)
+
+    def stored_after(facilities, on):
+        inbox.deliver(*({"national_facility_id": str(n), "landed_at": day(on)} for n in facilities))
+        assert consumer.catch_up().count() == 50
+        files = Path(workspace.root, consumer.name).rglob("part-*")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    first, second = stored_after(range(50), on=0), stored_after([7], on=1)
+    assert first.items() < second.items() and sum(second.values()) == 51
+    assert sum(stored_after(range(50), on=2).values()) == 50
+    assert sum(values_of(consumer.result(), "superseded_rows")) == 51
+
 
 def test_a_version_may_span_batches_and_an_older_one_never_wins(spark, workspace, tmp_path):
     inbox = Inbox(spark, tmp_path, "staged_records", **RECORD)

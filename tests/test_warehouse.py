@@ -98,7 +98,7 @@ def test_a_load_keeps_out_invalid_rows_and_their_dependants(spark, workspace):
     stores.register_views(store)
     assert spark.sql("SELECT count(created_at) FROM transfer_record").first()[0] == 2
     export.export_facts(store, workspace)
-    assert rows_of(export.read_exported_facts(workspace)) == [
+    assert rows_of(workspace.read(export.TABLE)) == [
         (1, 1.0, 1, "1", "", "1", "1"),
         (1, 1.0, 1, "1", "1", "1", "1"),
     ]
@@ -163,7 +163,7 @@ def test_a_refresh_rewrites_only_what_it_touches_and_can_be_repeated(spark, work
     records = table(spark, "staged_records", years, country="USA", transfer_amount_kg=0.1)
     published, delivery = refresh.record_table(workspace), records.where("line_id > 2")
     published.replace(records.where("line_id <= 2"))
-    folders_before = set(published.folders())
+    files_before = set(published.read().inputFiles())
 
     with stopped_before_publishing("published_records"):
         refresh.apply_delivery(published, delivery)
@@ -174,5 +174,5 @@ def test_a_refresh_rewrites_only_what_it_touches_and_can_be_repeated(spark, work
     ]
     refresh.apply_delivery(published, delivery)
     assert values_of(published.read(), "line_id") == [1, 2, 3, 4]
-    (untouched,) = folders_before & set(published.folders())
-    assert untouched.endswith("reporting_year=2017")
+    (untouched,) = files_before & set(published.read().inputFiles())
+    assert "/reporting_year=2017/" in untouched
