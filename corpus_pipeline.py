@@ -19,6 +19,7 @@ from wastetrail.llm.simhash import drop_near_duplicates
 from wastetrail.llm.tables import read_table
 from wastetrail.llm.training import in_fold
 from wastetrail.storage.scratch import materialise
+from wastetrail.storage.workspace import Run
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +73,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each reading the Parquet of the one before."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents, each reading the Parquet of the one before.
+
+    Each stage's result is published under its name. Pass the ``output_dir`` and ``run_id`` of a
+    stopped run to go on after its last finished stage.
+    """
+    progress = Run.at(spark, output_dir, run_id)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = progress.workspace.table(name)
+        progress.step(name, lambda: result.replace(stage(spark, docs, sf_dir)))
+        docs = result.read()
     return docs

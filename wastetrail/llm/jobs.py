@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from wastetrail.llm.lattice import adapt_to_corpus, load_subword_model
 from wastetrail.llm.packing import assemble_sequences, cut_documents, pack_best_fit
 from wastetrail.llm.quality import fit_quality_model, text_statistics
 from wastetrail.llm.simhash import near_duplicate_groups
-from wastetrail.llm.tables import read_table
+from wastetrail.llm.tables import literal_table, read_table
 from wastetrail.llm.tokens import vocabulary_path
 from wastetrail.llm.toxicity import fit_severity_model
 from wastetrail.llm.training import in_fold
@@ -79,11 +78,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL, by the longest site ``rule``, or else by a ``pattern``."""
-    sites = pa.table(list(zip(*settings.SITE_RULES)), ["verdict", "host", "path"])
-    patterns = pa.table({"pattern": settings.BLOCKED_PATTERNS})
-    rules = site_rules(spark.createDataFrame(sites)).unionByName(
-        pattern_rules(spark.createDataFrame(patterns).withColumn("verdict", F.lit("block")))
-    )
+    sites = literal_table(spark, ["verdict", "host", "path"], settings.SITE_RULES)
+    blocked = [("block", pattern) for pattern in settings.BLOCKED_PATTERNS]
+    patterns = literal_table(spark, ["verdict", "pattern"], blocked)
+    rules = site_rules(sites).unionByName(pattern_rules(patterns))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).selectExpr(
         "page_id",

@@ -1,10 +1,18 @@
-"""The tables of a corpus folder."""
+"""The tables that the jobs start from."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def literal_table(spark: SparkSession, names: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of settings as a table that is part of the plan."""
+    return spark.tvf.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))).toDF(*names)
