@@ -1,9 +1,9 @@
 WITH parsed AS (
     SELECT page_id,
         regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)([^#]*)', ['h', 'p', 'q']) AS parts,
-        translate(parts.h, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-        parts.p AS path,
-        host || path || parts.q AS address
+        translate(parts['h'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        parts['p'] AS path,
+        host || path || parts['q'] AS address
     FROM pages
 ), sites (site, prefix, decision) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),

@@ -90,7 +90,7 @@ def fit_severity_model(
     Null labels and ids are ignored, and the highest of conflicting labels holds. With labels of
     one grade every text gets that grade, and with no labels 0.
     """
-    graded = one_label_each(labels, grade).join(docs.select("doc_id"), "doc_id", "left_semi")
+    graded = one_label_each(labels, grade).join(docs.select("doc_id").distinct(), "doc_id")
     sample = balanced_sample(docs, graded, max_training_rows)
     evidence = _strongest_words(sample, max_features).toArrow()
     words = evidence["word"].combine_chunks()
@@ -117,13 +117,17 @@ def fit_severity_model(
 
 
 def _strongest_words(sample: DataFrame, count: int) -> DataFrame:
-    """The words whose texts' mean grade lies the most standard errors above that of all texts.
+    """The words whose texts exceed some grade more often than others, by the most standard errors.
 
     Words that speak for a low grade are left out, so that lacking them never makes a text toxic.
     """
-    mean, spread = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
-    shift = F.sum("label") - F.count("*") * F.lit(mean)
-    evidence = F.try_divide(shift, F.sqrt(F.count("*")) * F.lit(spread))
+    sizes = dict(sample.groupBy("label").count().collect())
+    scores = [F.lit(0.0)]
+    for grade in sorted(sizes)[:-1]:
+        usual = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        excess = F.count_if(F.col("label") > grade) - F.count("*") * usual
+        scores.append(excess / F.sqrt(F.count("*") * usual * (1 - usual)))
+    evidence = F.array_max(F.array(*scores))
     word = F.explode_outer(map_texts(_distinct_words, "array<string>", "text"))
     return (
         sample.select("label", word.alias("word"))
