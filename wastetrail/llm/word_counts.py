@@ -92,7 +92,7 @@ def with_word_scores(
     logs = np.log10(common["count"].to_numpy() / SMOOTHING + 1)
     split = map_texts(partial(_split_off_rare, common["word"].combine_chunks(), logs), _PARTS, "text")
     rows = boxed(docs, parts=split)
-    # The key is written out before anything relies on it, so a retried task can't change it.
+    # The text stays behind. The key is written out before it is used, so no retry can change it.
     stored = materialise(
         rows.withColumn("row", F.col("row").withField("text", F.lit("")))
         .select("row", "parts.*")
