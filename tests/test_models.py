@@ -188,3 +188,16 @@ def test_equal_profiles_share_a_cluster(spark, workspace):
     facts = few_facts(spark, *masses)
     a, b, c = rows_of(profiles.cluster_substances(facts, workspace))
     assert a[2] == b[2] != c[2] and a[3] == b[3] == c[3] == 0
+
+
+def test_the_features_hold_on_a_split_within_the_training_years(spark, data_dir, workspace):
+    facts = read_input(spark, data_dir, "transfer_facts").where(F.col(YEAR) < 2017)
+    records = read_input(spark, data_dir, "staged_records").where(F.col(YEAR) < 2012)
+    transfer_class.train_and_test(facts, workspace, first_test_year=2014)
+    transfer_amount.train_and_test(facts, workspace, first_test_year=2014)
+    retired_class.train_and_impute(records, workspace, first_test_year=2008)
+    for model in (transfer_class.MODEL, retired_class.MODEL):
+        report = workspace.read(f"{model}_report").first()
+        assert report.accuracy >= report.baseline_accuracy + 0.05
+    report = workspace.read(f"{transfer_amount.MODEL}_report").first()
+    assert report.error <= 0.9 * report.baseline_error

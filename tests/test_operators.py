@@ -105,8 +105,8 @@ def test_rows_are_numbered_without_gaps_in_text_order(spark, either_path):
 
 
 def test_numbering_can_skip_rows(spark, either_path):
-    numbered = numbering.number_rows(spark.range(6), ["id"], "n", where=F.col("id") % 2 == 1)
-    assert [n for _, n in rows_of(numbered, "id", "n")] == [None, 1, None, 2, None, 3]
+    numbered = numbering.number_rows(spark.range(6), ["id"], "all", n=F.col("id") % 2 == 1)
+    assert rows_of(numbered, "all", "n") == list(enumerate([None, 1, None, 2, None, 3], start=1))
 
 
 def test_surrogate_keys_follow_code_points_and_skip_nulls(spark):

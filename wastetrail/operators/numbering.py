@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.operators.joins import join_lookup
@@ -17,33 +17,41 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The bounds of the ranges are sampled and would differ between two evaluations, so the result is
     written out. Whatever is derived from it then agrees, even after an executor is lost.
     """
+    return materialise(_in_slices(rows, order))
+
+
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stamps = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialise(ordered.withColumns(stamps))
+    return ordered.withColumns(stamps)
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, where: Column | None = None
+    rows: DataFrame, order: Sequence[Column | str], name: str, **subsets: Column
 ) -> DataFrame:
-    """Number rows from 1 by ``order``. Given ``where``, other rows are skipped and get null.
+    """Number rows from 1 by ``order``, in a first column ``name``.
 
-    Rows that tie in ``order`` are sorted by one task and numbered in any order, so end the order
-    with a column that tells them apart.
+    Each of ``subsets`` is a further column, from the same sort, that numbers only the rows that
+    meet its condition and is null for the others. Rows that tie in ``order`` are sorted by one task
+    and numbered in any order, so end the order with a column that tells them apart.
     """
-    if where is not None:
-        numbered = number_rows(rows, [where.desc(), *order], name)
-        return numbered.withColumn(name, F.when(where, F.col(name)))
-
-    sliced = sorted_slices(rows, order)
+    so_far = Window.partitionBy("_slice").orderBy("_place")
+    places = {name: F.col("_place")}
+    places |= {own: F.when(met, F.count_if(met).over(so_far)) for own, met in subsets.items()}
+    sliced = materialise(_in_slices(rows, order).withColumns(places).drop("_place"))
     # One row per shuffle partition, however large the input.
-    extents = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (extents[-1]["_slice"] + 1 if extents else 1)
-    next_number = 1
-    for index, first_place, size in extents:
-        shifts[index] = next_number - first_place
-        next_number += size
-    listed = ", ".join(f"{shift}L" for shift in shifts)
-    return sliced.select(F.expr(f"_place + array({listed})[_slice]").alias(name), *rows.columns)
+    spans = (F.array(F.min(own), F.count(own)).alias(own) for own in places)
+    extents = {extent["_slice"]: extent for extent in sliced.groupBy("_slice").agg(*spans).collect()}
+
+    def numbered(own: str) -> Column:
+        shifts, next_number = [], 1
+        for index in range(max(extents, default=0) + 1):
+            first_place, size = extents[index][own] if index in extents else (None, 0)
+            shifts.append(f"{next_number - (first_place or 0)}L")
+            next_number += size
+        return F.expr(f"{own} + array({', '.join(shifts)})[_slice] AS {own}")
+
+    return sliced.select(*map(numbered, places), *rows.columns)
 
 
 def surrogate_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import parse_number
 from wastetrail.operators.graphs import with_components
 from wastetrail.operators.joins import join_lookup, with_group_totals
 from wastetrail.operators.ranking import first_per_key
-from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, snapshot
 
 EDITION_YEARS = 5
@@ -65,25 +64,24 @@ def edition_mapping(
     end and stays. Descendants are carried back one edition at a time, so chains, which multiply at
     every split, are never spelled out.
     """
-    links = snapshot(edition_links(concordance)).rows
-    candidates = [_link_ends(links).select(*_NODE)]
-    reaching = links.where(F.col("edition") == EDITIONS[-2]).withColumn(
-        "heir", F.struct("line_no", "successor")
-    )
-    for edition in reversed(EDITIONS[:-2]):
-        heirs = reaching.groupBy(*_NODE).agg(F.min("heir").alias("heir"))
-        candidates.append(heirs)
-        reaching = links.where(F.col("edition") == edition).join(
-            heirs.selectExpr("classification", "code AS successor", "heir"),
-            ["classification", "successor"],
+    edition, heir = F.col("edition"), F.col("heir")
+    last_link = F.when(edition == EDITIONS[-2], F.struct("line_no", "successor"))
+    links = edition_links(concordance).withColumn("heir", last_link)
+    for earlier in reversed(EDITIONS[:-2]):
+        # The links of this edition meet those that lead on from their successors.
+        meeting = Window.partitionBy(
+            "classification",
+            F.when(edition == earlier, earlier + EDITION_YEARS).otherwise(edition),
+            F.when(edition == earlier, F.col("successor")).otherwise(F.col("code")),
         )
-    candidates.append(reaching.select(*_NODE, "heir"))
+        links = links.withColumn("heir", F.min(heir).over(meeting))
+    ends = f"edition, code, heir, edition + {EDITION_YEARS}, successor, NULL"
+    candidates = links.selectExpr("classification", f"stack(2, {ends}) AS (edition, code, heir)")
 
-    edition, heir = F.col("edition"), F.col("heir")
     is_old = edition != CURRENT_EDITION
     order = [is_old, {"oldest": edition, "newest": -edition}[prefer], heir.isNull(), heir]
     outcome = F.when(~is_old, "current").when(heir.isNull(), "dead_end").otherwise("mapped")
-    return first_per_key(stack(candidates), ["classification", "code"], order).select(
+    return first_per_key(candidates, ["classification", "code"], order).select(
         "classification",
         "code",
         "edition",

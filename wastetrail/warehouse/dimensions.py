@@ -42,9 +42,11 @@ class Dimension:
 def sector_dimension(sector_map: DataFrame) -> Dimension:
     """The reported sectors, their divisions, and the pairing of the two."""
     order = ["national_sector_code", "classification"]
-    members = number_rows(sector_map.where("match_rank = 1"), order, "national_sector_id")
     members = number_rows(
-        members, order, "national_generic_sector_id", where=all_present("generic_sector_code")
+        sector_map.where("match_rank = 1"),
+        order,
+        "national_sector_id",
+        national_generic_sector_id=all_present("generic_sector_code"),
     ).select(
         "national_sector_id",
         *order,
@@ -70,10 +72,11 @@ def substance_dimension(substance_map: DataFrame) -> Dimension:
     leaders = spellings.groupBy("generic_substance_id").agg(
         F.min(F.struct("register", "first_line_id"))["first_line_id"].alias("leading_line_id")
     )
-    members = spellings.join(leaders, "generic_substance_id", "left")
-    members = number_rows(members, order, "national_substance_register_id")
     members = number_rows(
-        members, order, "national_generic_substance_id", where=all_present("generic_substance_id")
+        spellings.join(leaders, "generic_substance_id", "left"),
+        order,
+        "national_substance_register_id",
+        national_generic_substance_id=all_present("generic_substance_id"),
     ).select(
         "national_substance_register_id",
         "register",

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg, kg_or_zero
@@ -102,14 +102,23 @@ def _judge(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     for wave in waves:
         judged |= {table: _with_verdict(table, checked[table], rejected_keys) for table in wave}
         if wave is not waves[-1]:
-            keys = stack(judged[t].where("verdict IS NOT NULL").select(KEYS[t]) for t in wave)
-            rejected_keys |= dict.fromkeys(wave, snapshot(keys.distinct()))
+            rejected_keys |= _rejected_keys({table: judged[table] for table in wave})
     return judged
 
 
+def _rejected_keys(judged: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
+    """For each table that has rejected rows, a snapshot with their keys. One pass serves all."""
+    keys = stack(rows.where("verdict IS NOT NULL").select(KEYS[t]) for t, rows in judged.items())
+    counts = Observation()
+    found = snapshot(keys.distinct().observe(counts, *(F.count(KEYS[t]).alias(t) for t in judged)))
+    return {table: found for table in judged if found.row_count and counts.get[table]}
+
+
 def _with_verdict(table: str, rows: DataFrame, rejected_keys: Mapping[str, Snapshot]) -> DataFrame:
     blockers = []
     for key, parent in foreign_keys(table).items():
+        if parent not in rejected_keys:
+            continue
         blockers.append(f"_{parent}")
         blocking = rejected_keys[parent].select(key, f"'blocked by {parent}' AS _{parent}")
         rows = join_lookup(rows, blocking, [key])
