@@ -35,8 +35,9 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     counted = with_group_totals(labels, ["label"], F.count("*").alias("population"))
     uniform = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = counted.withColumn("draw", uniform * F.col("population"))
-    # About max_rows of each label pass the filter, so the final choice is among few at any size.
-    drawn = drawn.where(F.col("draw") <= max_rows).orderBy("draw", "doc_id", "label").limit(max_rows)
+    # About twice max_rows of each label pass, so the final choice is among few at any size.
+    drawn = drawn.where(F.col("draw") <= 2 * max_rows)
+    drawn = drawn.orderBy("draw", "doc_id", "label").limit(max_rows)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     example = F.struct("label", "draw", "population", "text")
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id")
