@@ -71,7 +71,8 @@ def test_digests_equal_those_of_the_input_in_one_part_or_many(spark, max_turns):
     }
     rows = [(None, 0, "user", "no id"), (1, None, "assistant", "no turn"), (1, 0, None, "no role")]
     rows += [(1, 1, "assistant", None), (1, 2, "user", ""), (4, 0, *conversations[4][0])]
-    rows += [(2, 5, *turn) for turn in conversations[2]] + [(3, *(n, *t)) for n, t in enumerate(long)]
+    rows += [(2, 5, *turn) for turn in conversations[2]]
+    rows += [(3, n, *turn) for n, turn in enumerate(long)]
     table, template = with_clashing_columns(turns(spark, rows[::-1])), chat_template()
     examples = format_conversations(table, template, max_turns)
     assert max(ids.count(OPEN) for (ids,) in rows_of(examples, "input_ids")) == min(max_turns, 20)

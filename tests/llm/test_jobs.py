@@ -45,7 +45,7 @@ def test_job_matches_its_statement(spark, dirty_data, name, table):
         assert (found.columns, rows_of(found)) == (expected.columns, expected.fetchall())
 
 
-def test_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, dirty_data, texts, tokenizer):
+def test_pieces_have_the_tokenizers_ids_and_fill_sequences(spark, dirty_data, texts, tokenizer):
     expected = []
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")

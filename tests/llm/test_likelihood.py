@@ -79,8 +79,8 @@ def test_adapting_keeps_a_distribution_and_favours_the_corpus(spark, model):
 def test_word_scores_follow_their_formula_however_many_words_are_common(spark, common_words):
     training = [*map(prose, range(20)), prose(0), None, "É " + "long" * 40]
     counts = Counter(token for text in training for token in [*words_of(text), "end"])
-    rows = [(None, prose(50)), (1, None), (2, ""), (3, "é\x0bÉ " + "LONG" * 40), *[(4, prose(1))] * 2]
-    rows.append((5, prose(51, 20_000)))
+    rows = [(None, prose(50)), (1, None), (2, ""), (3, "é\x0bÉ " + "LONG" * 40)]
+    rows += [(4, prose(1)), (4, prose(1)), (5, prose(51, 20_000))]
     scale = counts.total() + 0.5 * (len(counts) + 1)
     expected = []
     for doc_id, text in rows:

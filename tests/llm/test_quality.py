@@ -59,7 +59,7 @@ def test_unseen_texts_are_told_apart(spark):
 def test_scores_equal_the_textbook_formula(spark, as_if_large):
     random = np.random.default_rng(1)
     good = np.arange(300) % 3 > 0
-    points = random.normal(size=(300, len(STATISTICS))) * (1 + good[:, None] / 4) + good[:, None] / 4
+    points = random.normal(good[:, None] / 4, 1 + good[:, None] / 4, (300, len(STATISTICS)))
     rows = frame(spark, "doc_id long, statistics array<double>", enumerate(points.tolist()))
     given = labels(spark, enumerate(good.astype(int).tolist()))
     model = fit_quality_model(rows.repartition(5), given, pooling=0.2, shrinkage=0.3)

@@ -71,7 +71,8 @@ def test_groups_equal_brute_force(spark, as_if_large):
         texts += [prose(seed, 400) + " more" * extra for extra in range(5)]
     prints = list(map(plain_fingerprint, texts))
     ids = range(len(texts))
-    least = least_reachable(ids, [(a, b) for a in ids for b in ids if is_near(prints[a], prints[b])])
+    links = [(a, b) for a in ids for b in ids if is_near(prints[a], prints[b])]
+    least = least_reachable(ids, links)
     assert len(set(least.values())) < len(set(prints))
     found = near_duplicate_groups(with_clashing_columns(documents(spark, texts)))
     assert rows_of(found) == [(n, prints[n], least[n]) for n in ids]
@@ -79,16 +80,16 @@ def test_groups_equal_brute_force(spark, as_if_large):
 
 def test_null_and_repeated_ids(spark):
     a, b, c, d = map(prose, range(4))
-    rows = [(5, a), (5, a), (7, a), (None, a), (7, b), (None, c), (None, c), (9, d), (3, None), (3, "")]
+    rows = [(5, a), (5, a), (7, a), (None, a), (7, b), (None, c), (None, c), (9, d)]
+    rows += [(3, None), (3, "")]
     docs = frame(spark, "doc_id long, text string", rows)
     assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == [
         *[(None, None), (None, None), (None, 5), (3, 3), (3, 3)],
         *[(5, 5), (5, 5), (7, 5), (7, 7), (9, 9)],
     ]
     kept = drop_near_duplicates(with_clashing_columns(docs))
-    assert rows_of(kept.fillna("", "text"), "doc_id", "text") == [
-        *[(None, c), (3, ""), (5, a), (7, b), (9, d)]
-    ]
+    expected = [(None, c), (3, ""), (5, a), (7, b), (9, d)]
+    assert rows_of(kept.select("doc_id", "text").fillna("")) == expected
     assert untouched(kept) == set(CLASHING)
 
 

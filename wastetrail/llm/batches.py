@@ -47,7 +47,7 @@ def text_blocks(
 
 
 def spans(sizes: np.ndarray, max_total: int, max_items: int | None = None) -> Iterator[slice]:
-    """Cut items into consecutive runs whose sizes add up to ``max_total`` at most, or of one item."""
+    """Cut items into consecutive runs of ``max_total`` in size at most, or of a single item."""
     ends = np.cumsum(sizes)
     start = 0
     while start < len(sizes):

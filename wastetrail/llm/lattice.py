@@ -67,8 +67,8 @@ def load_subword_model(path: str, end_probability: float = END_PROBABILITY) -> S
     """Take the pieces and scores of a SentencePiece file as a unigram model.
 
     A unigram file's scores are log probabilities, and are only normalised. A BPE file's are minus
-    the merge ranks, and are turned into probabilities by Zipf's law. The 256 bytes follow the file's
-    ids, each as likely as its rarest piece.
+    the merge ranks, and are turned into probabilities by Zipf's law. The 256 bytes follow the
+    file's ids, each as likely as its rarest piece.
     """
     definition = Path(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=definition)
@@ -149,13 +149,13 @@ class Lattice:
         self._children[cells] = np.arange(1, len(number))
 
     def log_marginals(self, words: pa.Array) -> pa.Array:
-        """For each word, the log of the total weight of its segmentations, opening blank included."""
+        """For each word with its opening blank, the log of the total weight of its paths."""
         spelled = pc.binary_join_element_wise("", words.cast(pa.string()), " ")
         short = byte_lengths(spelled) <= _SHORT_WORD_BYTES
         totals = np.empty(len(words))
         blocks = text_blocks(spelled.filter(short), **_BLOCK)
         totals[short] = np.concatenate([[], *map(self._forward_together, blocks)])
-        totals[~short] = [self._forward(word.encode()) for word in spelled.filter(~short).to_pylist()]
+        totals[~short] = [self._forward(word.as_py().encode()) for word in spelled.filter(~short)]
         return pa.array(totals)
 
     def _forward_together(self, words: pa.Array) -> np.ndarray:

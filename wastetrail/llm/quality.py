@@ -62,6 +62,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
     np.maximum.at(commonest, distinct.owner, repeats)
     same = pc.equal(words.values[1:], words.values[:-1]).to_numpy(zero_copy_only=False)
     stutter = np.flatnonzero(same & (words.owner[1:] == words.owner[:-1]))
+    is_short = pc.utf8_length(words.values).to_numpy() <= 3
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     statistics = {
         "upper_case": _share(classes[:, _UPPER], characters),
@@ -71,7 +72,7 @@ def _statistics(texts: pa.Array) -> pa.Array:
         "white_space": _share(classes[:, _SPACE], characters),
         "word_count": np.log1p(word_count),
         "word_length": np.log1p((characters - classes[:, _SPACE]) / np.maximum(word_count, 1)),
-        "short_words": _share(words.count(pc.utf8_length(words.values).to_numpy() <= 3), word_count),
+        "short_words": _share(words.count(is_short), word_count),
         "repeated_words": _share(word_count - distinct.count(), word_count),
         "commonest_word": _share(commonest - 1, word_count),
         "stutter": _share(words.count(stutter), word_count),
@@ -108,7 +109,7 @@ def _character_class(character: str) -> int:
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A normal density. Its covariance is factored once, and kept as the inverse Cholesky factor."""
+    """A normal density. Its covariance is factored once, and kept as inverse Cholesky factor."""
 
     mean: np.ndarray
     whitener: np.ndarray

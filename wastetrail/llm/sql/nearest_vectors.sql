@@ -8,7 +8,8 @@ WITH vectors AS (
     FROM vectors asked JOIN vectors other ON asked.vec_id <> other.vec_id
     WHERE asked.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM pairs
 QUALIFY rank <= 10

@@ -5,6 +5,7 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,7 @@ END = ""
 
 _COMMON_WORD_BYTES = 64
 _TALLY_BYTES = 32 << 20
-_PARTS = "n_tokens long, n_common long, common_logs double, rare array<struct<word: string, n: int>>"
+_PARTS = "n_tokens long, n_common long, common_logs double, rare array<struct<word string, n int>>"
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,8 @@ def with_word_scores(
     short = counts.table.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
     common = _commonest(short, common_words).toArrow()
     logs = np.log10(common["count"].to_numpy() / SMOOTHING + 1)
-    split = map_texts(partial(_split_off_rare, common["word"].combine_chunks(), logs), _PARTS, "text")
-    rows = boxed(docs, parts=split)
+    split = partial(_split_off_rare, common["word"].combine_chunks(), logs)
+    rows = boxed(docs, parts=map_texts(split, _PARTS, "text"))
     # The text stays behind. The key is written out before it is used, so no retry can change it.
     stored = materialise(
         rows.withColumn("row", F.col("row").withField("text", F.lit("")))
@@ -109,13 +110,13 @@ def with_word_scores(
     )
     scored = stored.drop("rare").join(rare, "key", "left").fillna(0, ["n_rare", "rare_logs"])
     # Every token gets the score of an unknown one, and a known one log10(c / 0.5 + 1) on top.
-    unknown = -np.log10(counts.token_count / SMOOTHING + counts.vocabulary_size + 1)
-    end = np.log10(counts.text_count / SMOOTHING + 1)
+    unknown = -math.log10(counts.token_count / SMOOTHING + counts.vocabulary_size + 1)
+    end = math.log10(counts.text_count / SMOOTHING + 1)
     return unboxed(
         scored,
         n_tokens=F.col("n_tokens"),
         n_known=F.col("n_common") + F.col("n_rare") + min(counts.text_count, 1),
-        base_score=F.col("n_tokens") * float(unknown) + F.expr("common_logs + rare_logs") + float(end),
+        base_score=F.col("n_tokens") * unknown + F.expr("common_logs + rare_logs") + end,
     ).drop("text")
 
 

@@ -49,7 +49,7 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space: blank, tab, line feed, vertical tab, form feed, return."""
+    """The runs between ASCII white space, which is the blank and the characters 9 to 13."""
     return Words.from_lists(pc.ascii_split_whitespace(texts))
 
 
