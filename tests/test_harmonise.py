@@ -151,8 +151,8 @@ def test_canadian_quantities_are_rounded_once(spark):
         (None, "kg"): None,
     }
     rows = [{YEAR: n, "quantity": q, "units": units} for n, (q, units) in enumerate(expected)]
-    reports, lists = table(spark, "npri_reports", rows, **KEY), table(spark, "sector_concordance", [])
-    records = npri.harmonise_npri(reports, lists).rows
+    reports = table(spark, "npri_reports", rows, **KEY)
+    records = npri.harmonise_npri(reports, table(spark, "sector_concordance", [])).rows
     assert rows_of(records, YEAR, AMOUNT) == list(enumerate(expected.values()))
 
 

@@ -104,13 +104,21 @@ def test_a_merge_keeps_published_keys_and_can_be_stopped_and_repeated(spark, wor
     assert rows_of(merge()) == expected
     tables = {name: workspace.read(f"merged_database/{name}") for name in TABLES}
     assert [row[:2] for row in rows_of(tables["national_sector"])] == [
-        *[(1, 300), (2, 300), (3, 40), (4, 1000)]
+        (1, 300),
+        (2, 300),
+        (3, 40),
+        (4, 1000),
     ]
     assert rows_of(tables["national_generic_substance"]) == [
-        *[(1, 2, "ZN"), (2, 1, "50000"), (3, 4, "50000")]
+        (1, 2, "ZN"),
+        (2, 1, "50000"),
+        (3, 4, "50000"),
     ]
     assert rows_of(tables["national_generic_transfer_class"]) == [
-        *[(11, "G1", 2), (12, "G1", 2), (13, "G2", 1), (14, "G2", 3)]
+        (11, "G1", 2),
+        (12, "G1", 2),
+        (13, "G2", 1),
+        (14, "G2", 3),
     ]
     assert rows_of(tables["generic_transfer_class"])[0][:2] == ("G1", "Destruction")
     assert list_violations(tables).where("rule IN ('duplicate', 'orphan')").count() == 0

@@ -75,9 +75,10 @@ def wider_downloads(tmp_path):
         *(download(source, "page", payload) for source in ("npi_transfers", "npi_substances")),
     ]
     incineration, burning, *_ = small_world.TABLES["class_crosswalk"]
+    (formaldehyde,) = small_world.TABLES["substance_registry"]
     lists = {
         "class_crosswalk": [incineration, burning | {"national_transfer_class_name": "potw_total"}],
-        "substance_registry": [small_world.TABLES["substance_registry"][0] | {"substance_name": "n"}],
+        "substance_registry": [formaldehyde | {"substance_name": "n"}],
     }
     return data_folder(tmp_path, **small_world.TABLES | lists, landed_files=landed)
 

@@ -29,7 +29,8 @@ def run(spark, tmp_path):
     """The rows of a job, run on the given tables and the small world's code lists."""
 
     def rows_of_job(name, **tables):
-        return rows_of(all_jobs()[name](spark, data_folder(tmp_path, **small_world.TABLES | tables)))
+        folder = data_folder(tmp_path, **small_world.TABLES | tables)
+        return rows_of(all_jobs()[name](spark, folder))
 
     return rows_of_job
 
@@ -40,8 +41,8 @@ def varied(usual, columns, *rows):
 
 def test_every_raw_row_meets_the_first_fate_that_applies(run):
     us = [{"source_file": "US_3b_2015.txt", SUBSTANCE_ID: "MIXTURE"}, {SUBSTANCE_ID: "MIXTURE"}]
-    us += [{"storage_only": "NA", YEAR: None}, {"storage_only": "1E400"}, {YEAR: None, "units": None}]
-    us += [{"units": "tons"}, {"injection": "2E18"}, {}, {}]
+    us += [{"storage_only": "NA", YEAR: None}, {"storage_only": "1E400"}]
+    us += [{YEAR: None, "units": None}, {"units": "tons"}, {"injection": "2E18"}, {}, {}]
     canadian = [{"source_file": "disposals"}, {SUBSTANCE_ID: "NA - 22", "units": None}]
     canadian += [{"units": "g TEQ"}, {FACILITY: "g", "basis": "?"}, {FACILITY: "g", CODE: 0}]
     canadian += [{CODE: 0}, {}]
@@ -284,14 +285,18 @@ def test_class_shares_leave_out_nulls_and_ignore_amounts(run):
     rows = [("AUS", "a", 0.0), *[("AUS", "A", -1.0)] * 3, ("AUS", None, 1.0), ("CAN", "a", 1.0)]
     facts = varied(FACT, f"country {CLASS} {AMOUNT}", *rows)
     assert run("class_share_by_country", transfer_facts=facts) == [
-        *[("Australia", "A", 3, 75.0), ("Australia", "a", 1, 25.0), ("Canada", "a", 1, 100.0)]
+        ("Australia", "A", 3, 75.0),
+        ("Australia", "a", 1, 25.0),
+        ("Canada", "a", 1, 100.0),
     ]
 
 
 def test_reliability_percentages_round_half_even(run):
     facts = varied(FACT, "reliability_score", (0,), *[(3,)] * 399, *[(5,)] * 400)
     assert run("reliability_frequency", transfer_facts=facts) == [
-        *[(0, 1, 0.12, "0.12%"), (3, 399, 49.88, "49.88%"), (5, 400, 50.0, "50.0%")]
+        (0, 1, 0.12, "0.12%"),
+        (3, 399, 49.88, "49.88%"),
+        (5, 400, 50.0, "50.0%"),
     ]
 
 
@@ -302,7 +307,10 @@ def test_figures_keep_gaps_and_survive_huge_amounts(run):
         (2, "y", -2.5, "-2"),
     ]
     assert run("top_sector_yearly_flows", transfer_facts=facts) == [
-        *[(2005, "x", 1e26), (2005, "y", None), (2019, "x", None), (2019, "y", -2.5)]
+        (2005, "x", 1e26),
+        (2005, "y", None),
+        (2019, "x", None),
+        (2019, "y", -2.5),
     ]
     points = {row[:3]: row[3] for row in run("figure_datasets", transfer_facts=facts)}
     assert len(points) == 50
@@ -334,7 +342,11 @@ def test_networks_and_the_mass_that_crosses_them(run):
         *[(3, 2, "2E30"), (4, 2, "1000"), (2, 1, "2E30"), (7, 7, "1"), (8, None, "1")],
     )
     assert run("transfer_network_components", tri_reports=lines) == [
-        *[(1, 1, 4, 1), (2, 1, 4, 3), (3, 1, 4, 1), (4, 1, 4, 1), (7, 7, 1, 0)]
+        (1, 1, 4, 1),
+        (2, 1, 4, 3),
+        (3, 1, 4, 1),
+        (4, 1, 4, 1),
+        (7, 7, 1, 0),
     ]
     # Site 2 keeps exactly one kilogram of the 2e27 that it receives.
     assert_same_rows(

@@ -55,7 +55,7 @@ def unit_factor(units: Column | str, kg_per_unit: Mapping[str, Decimal]) -> Colu
 
 
 def rounded_product(number: Column | str, factor: Column) -> Column:
-    """A double, as it is written, times a ``unit_factor``, rounded once, half-even, to two places."""
+    """A double, as it is written, times a ``unit_factor``, rounded half-even to two places."""
     written = F.split(as_column(number).cast("string"), "E")
     mantissa, exponent = written[0], F.coalesce(F.get(written, 1).cast("int"), F.lit(0))
     digits = F.replace(mantissa, F.lit(".")).try_cast("decimal(19,0)")

@@ -42,7 +42,7 @@ def with_usage(files: DataFrame, settings: TriSettings = DEFAULTS.tri) -> DataFr
     other_name = F.when(F.col("file_year").isNull(), F.col("source_file"))
     year = Window.partitionBy("file_year", other_name)
     in_force = layouts.layout_in_force(settings.layouts)
-    is_main = F.col("layout").isin([name for name, each in settings.layouts.items() if each.is_main])
+    is_main = F.col("layout").isin([k for k, layout in settings.layouts.items() if layout.is_main])
     has_main = F.max(in_force & is_main).over(year)
     has_sewage = F.max(in_force & ~is_main).over(year)
     return files.withColumns(layouts.layout_and_year("source_file", settings.layouts)).withColumns(

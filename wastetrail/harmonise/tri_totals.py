@@ -82,7 +82,7 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
 def screen_transfers(
     reports: DataFrame, settings: TriSettings = DEFAULTS.tri, carry: tuple[str, ...] = ()
 ) -> Screening:
-    """Keep the unpivoted transfers that have a full key and known units, in any case but unpadded."""
+    """Keep the unpivoted transfers with a full key and known units, in any case but unpadded."""
     return Screening(
         unpivot_transfers(reports, [*carry, "source_file", *REPORT_KEY, "units"], settings),
         drop_unless={"null_key": all_present(*REPORT_KEY)},

@@ -37,7 +37,8 @@ def in_parts(rows: DataFrame, text: str) -> DataFrame:
     )
     shift = f"bigint(greatest(least(coalesce(try_cast({exponent} AS double), 0), 1e5), -1e15))"
     last_power = f"({shift} - length({fraction}))"
-    fits = f"{text} RLIKE r'{_EVERYDAY}' OR (length({whole}) + {shift} <= 12 AND {last_power} >= -6)"
+    fits_shifted = f"length({whole}) + {shift} <= 12 AND {last_power} >= -6"
+    fits = f"{text} RLIKE r'{_EVERYDAY}' OR ({fits_shifted})"
     padding = f"int(pmod({last_power}, {_PART_DIGITS}))"
     backwards = f"if({fits}, NULL, reverse({whole} || {fraction} || repeat('0', {padding})))"
     last_part = f"coalesce(int((length(_backwards) - 1) DIV {_PART_DIGITS}), 0)"

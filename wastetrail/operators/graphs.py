@@ -110,7 +110,10 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
     sent = (
         sent.repartition(max(ceil(produced / _TRACED_ROWS_PER_TASK), cores), *route)
         .groupBy(*route)
-        .agg(F.expr("sum(if(is_last, 0, mass)) AS early"), F.expr("sum(if(is_last, mass, 0)) AS late"))
+        .agg(
+            F.expr("sum(if(is_last, 0, mass)) AS early"),
+            F.expr("sum(if(is_last, mass, 0)) AS late"),
+        )
     )
     settled = join_lookup(sent, onward, [*network, "sender"], "inner").withColumn(
         "mass", F.expr("split * (early * stays + late)")

@@ -41,7 +41,7 @@ def number_rows(
     sliced = materialise(_in_slices(rows, order).withColumns(places).drop("_place"))
     # One row per shuffle partition, however large the input.
     spans = (F.array(F.min(own), F.count(own)).alias(own) for own in places)
-    extents = {extent["_slice"]: extent for extent in sliced.groupBy("_slice").agg(*spans).collect()}
+    extents = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*spans).collect()}
 
     def numbered(own: str) -> Column:
         shifts, next_number = [], 1

@@ -37,7 +37,9 @@ def extract_all_sources(
     configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Publish the raw tables of all three registers; return what became of each request."""
-    return downloads_to_figures(spark, data_dir, output_dir, run_id, None, configuration, ["extract"])
+    run = Run.at(spark, output_dir, run_id)
+    rebuild.run_stages(data_dir, run, ["extract"], configuration=configuration)
+    return run.workspace.read(extract.MANIFEST)
 
 
 def transform_all_registers(
@@ -63,7 +65,9 @@ def full_rebuild(
     configuration: Configuration = DEFAULTS,
 ) -> DataFrame:
     """Run everything from the landed downloads to the flat fact file, and return that file."""
-    return downloads_to_figures(spark, data_dir, output_dir, run_id, store, configuration, _OUTCOMES)
+    run = Run.at(spark, output_dir, run_id)
+    rebuild.run_stages(data_dir, run, set(rebuild.STAGES) - {"figures"}, store, configuration)
+    return run.workspace.read(export.TABLE)
 
 
 def downloads_to_figures(

@@ -47,6 +47,7 @@ def extract_npri_files(landed: DataFrame, settings: NpriSettings = DEFAULTS.npri
         for name, position in settings.positions.items()
     }
     values["group_name"] = F.when(F.col("source_file") == "disposals", values["group_name"])
-    flagged = Screening(split, quarantine_unless=conditions).flagged("file_id", "source_file", "text")
-    parsed = flagged.withColumns(values).select("file_id", "source_file", *values, "reason", "record")
+    origin = ("file_id", "source_file")
+    flagged = Screening(split, quarantine_unless=conditions).flagged(*origin, "text")
+    parsed = flagged.withColumns(values).select(*origin, *values, "reason", "record")
     return StageOutput(TABLE, *sort_out(parsed, "extract", "file_id"))

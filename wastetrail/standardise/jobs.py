@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wastetrail.harmonise.jobs import tri_cas_resolution
 from wastetrail.sources.inputs import CodeLists, read_input
-from wastetrail.standardise import classes, conform, registry_requests, sectors, substances, vintages
+from wastetrail.standardise import classes, conform, sectors, substances, vintages
+from wastetrail.standardise.registry_requests import pending_requests
 from wastetrail.storage.workspace import Workspace
 
 
@@ -64,7 +65,7 @@ def records_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_registry_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the registry lookups by id, name and CAS number that are still to be made."""
-    return registry_requests.pending_requests(
+    return pending_requests(
         tri_cas_resolution(spark, data_dir),
         substances.read_substance_map(spark, data_dir),
         read_input(spark, data_dir, "substance_registry"),

@@ -15,7 +15,9 @@ REQUEST_PATHS = {
 }
 
 
-def pending_requests(resolved: DataFrame, substance_map: DataFrame, registry: DataFrame) -> DataFrame:
+def pending_requests(
+    resolved: DataFrame, substance_map: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Each lookup that is still due, once, with the number of substances that wait for it.
 
     A US substance of ``resolved`` that the registry doesn't know is asked for by id and by name. A

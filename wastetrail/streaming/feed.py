@@ -48,8 +48,9 @@ def replay(
     """Stream an input table that is already stored, to backfill a job.
 
     There are three batches, or as many more as keep each to about the number of rows that
-    spark.wastetrail.replayBatchRows names. A table of many files is streamed where it lies. A stream
-    takes whole files, so a single file is first cut into pieces in the workspace, its rows unchanged.
+    spark.wastetrail.replayBatchRows names. A table of many files is streamed where it lies. A
+    stream takes whole files, so a single file is first cut into pieces in the workspace, its rows
+    unchanged.
     """
     spark, folder = workspace.spark, f"{data_dir}/{table}.parquet"
     stored = read_input(spark, data_dir, table).select(*columns)
@@ -73,8 +74,8 @@ class Consumer:
     again, so ``on_batch`` passes the batch id on to every table that it writes.
 
     ``state_settings`` are session settings that hold for this stream alone. State has a partition
-    per shuffle partition, unless they or spark.wastetrail.statePartitions say otherwise. Spark keeps
-    the number that a stream first started with.
+    per shuffle partition, unless they or spark.wastetrail.statePartitions say otherwise. Spark
+    keeps the number that a stream first started with.
     """
 
     name: str

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,8 @@ def track_scenarios(records: DataFrame, workspace: Workspace) -> Consumer:
         .agg(first.alias("first"), F.count("*").alias("records"))
         .select(*SCENARIO, *held, "records")
     )
-    log = ChangeLog(workspace, name, SCENARIO, lambda rows: last_per_key(rows, SCENARIO, ["records"]))
+    fold = partial(last_per_key, keys=SCENARIO, order=["records"])
+    log = ChangeLog(workspace, name, SCENARIO, fold)
     return Consumer(name, workspace, scenarios, log.merge, log.current, "update", LARGE_STATE)
 
 

@@ -137,7 +137,8 @@ def with_first_record_ids(classes: Dimension, records: DataFrame) -> DataFrame:
     def gap(place: Column) -> Column:
         return F.size(F.filter("first_uses", lambda first: first < place)).alias("gap")
 
-    sizes = records.withColumn("first_uses", first_uses).groupBy(gap(F.struct(*RECORD_ORDER))).count()
+    gaps = records.withColumn("first_uses", first_uses).select(gap(F.struct(*RECORD_ORDER)))
+    sizes = gaps.groupBy("gap").count()
     up_to_own = F.filter("sizes", lambda size: size["gap"] <= F.col("gap"))
     record_id = F.aggregate(up_to_own["count"], F.lit(0).cast("long"), lambda a, b: a + b)
     return (

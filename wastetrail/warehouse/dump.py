@@ -39,13 +39,17 @@ def insert_statements(store: Store) -> DataFrame:
             f"{number} AS table_no",
             f"'{table}' AS table_name",
             f"string({KEYS[table]}) AS row_key",
-            f"""'INSERT INTO {table} ({", ".join(TABLES[table])}) VALUES ('
-                || concat_ws(', ', {", ".join(map(_literal, TABLES[table]))}) || ');' AS statement""",
+            f"{_insert(table)} AS statement",
         )
         for number, table in enumerate(SCRIPT_ORDER, start=1)
     )
 
 
+def _insert(table: str) -> str:
+    names, values = ", ".join(TABLES[table]), ", ".join(map(_literal, TABLES[table]))
+    return f"'INSERT INTO {table} ({names}) VALUES (' || concat_ws(', ', {values}) || ');'"
+
+
 def _literal(column: str) -> str:
     """Spark SQL that spells a column's value in standard SQL, where only quotes are doubled."""
     quote = "chr(39)"

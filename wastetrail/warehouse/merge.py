@@ -47,7 +47,7 @@ def merge_records(
     with scratch_scope(workspace.spark):
         complete, renumbered = dimension_tables(records, lists), {}
         for wave in load_waves()[:-1]:
-            steps = (partial(_extend, table, complete[table], renumbered, workspace) for table in wave)
+            steps = (partial(_extend, name, complete[name], renumbered, workspace) for name in wave)
             renumbered = renumbered | dict(zip(wave, in_parallel(workspace.spark, *steps)))
         _add_records(records.withColumn("delivered", F.lit(delivered)), lists, workspace)
 
