@@ -153,27 +153,36 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs (a, b) that connect exactly those fingerprints that chains of near ones connect.
 
-    ``prints`` has distinct, non-null values of ``fingerprint``. A bucket's entries and the probes
-    that reach it are compared in tiles of about ``tile_rows`` squared, so a crowded bucket is
-    shared among tasks, and its near pairs are reduced to a forest before they leave the task.
+    ``prints`` has distinct, non-null values of ``fingerprint``. A bucket is stored in strips of
+    about ``tile_rows`` fingerprints, and each strip probes each strip of the buckets in its ball.
+    So a crowded bucket is shared among tasks, and its near pairs are reduced to a forest before
+    they leave them.
     """
     if not 2 <= segments <= BITS:
         raise ValueError(f"a fingerprint is cut into 2 to {BITS} segments, not {segments}")
     entries = _table_entries(prints, segments)
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("entries"))
-    # Most probes find an empty bucket, or one that holds only their own fingerprint.
-    probes = materialise(
-        _probes(entries, segments, max_distance // segments)
-        .join(buckets.hint("shuffle_hash"), "bucket")
-        .where("flipped OR entries > 1")
-        .select("bucket", "fingerprint")
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
+    crowded = snapshot(sizes.where("strips > 1"))
+
+    def with_strip_count(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, crowded, ["bucket"]).fillna(1, "strips")
+
+    table = (
+        with_strip_count(entries)
+        .groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), strips) AS strip"))
+        .agg(F.collect_list("fingerprint").alias("entries"))
     )
-    tiles = _tiles(entries, probes, tile_rows)
+    probes = with_strip_count(_probes(table, segments, max_distance // segments)).selectExpr(
+        "bucket", "explode(sequence(0, strips - 1)) AS strip", "probes"
+    )
+    tiles = probes.join(table.hint("merge"), ["bucket", "strip"]).select("probes", "entries")
+    # Most probes find an empty bucket, or just themselves.
+    tiles = tiles.where("size(entries) > 1 OR probes != entries")
     return tiles.mapInArrow(partial(_verify, max_distance), "a long, b long")
 
 
 def _table_entries(prints: DataFrame, segments: int) -> DataFrame:
-    """A row per fingerprint and table. ``bucket`` is the table's number above the segment's bits."""
+    """A row per fingerprint and table. ``bucket`` has the table's number above the segment."""
     bounds = pairwise(BITS * part // segments for part in range(segments + 1))
     buckets = (
         f"{table << 32}L | (shiftrightunsigned(fingerprint, {low}) & {(1 << high - low) - 1}L)"
@@ -182,42 +191,13 @@ def _table_entries(prints: DataFrame, segments: int) -> DataFrame:
     return prints.selectExpr(f"explode(array({', '.join(buckets)})) AS bucket", "fingerprint")
 
 
-def _probes(entries: DataFrame, segments: int, radius: int) -> DataFrame:
-    """The buckets within ``radius`` bits of each entry's. Of two buckets, the greater one asks."""
+def _probes(table: DataFrame, segments: int, radius: int) -> DataFrame:
+    """Each strip beside the buckets within ``radius`` bits of its own. The greater bucket asks."""
     bits = [1 << bit for bit in range(-(-BITS // segments))]
     flips = (f"{sum(some)}L" for size in range(radius + 1) for some in combinations(bits, size))
-    ball = entries.selectExpr("*", f"explode(array({', '.join(flips)})) AS flip")
+    ball = table.selectExpr("*", f"explode(array({', '.join(flips)})) AS flip")
     return ball.where("bucket ^ flip <= bucket").selectExpr(
-        "bucket ^ flip AS bucket", "fingerprint", "flip != 0 AS flipped"
-    )
-
-
-def _tiles(entries: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
-    """Lists of ``probes`` and ``entries``, such that each probe meets its bucket's entries once."""
-    members = entries.withColumn("asks", F.lit(False)).union(probes.withColumn("asks", F.lit(True)))
-    grids = members.groupBy("bucket").agg(
-        F.expr(f"ceil(count_if(asks) / {tile_rows}) AS height"),
-        F.expr(f"ceil(count_if(NOT asks) / {tile_rows}) AS width"),
-    )
-    strips = (
-        join_lookup(members, grids.where("height > 0"), ["bucket"], "inner")
-        .groupBy(
-            "bucket",
-            "asks",
-            F.expr("pmod(xxhash64(fingerprint), if(asks, height, width)) AS strip"),
-            F.expr("if(asks, width, height) AS crossings"),
-        )
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    return (
-        strips.selectExpr("*", "explode(sequence(0, crossings - 1)) AS crossing")
-        .groupBy("bucket", F.expr("if(asks, strip, crossing)"), F.expr("if(asks, crossing, strip)"))
-        .agg(
-            F.expr("any_value(members) FILTER (WHERE asks) AS probes"),
-            F.expr("any_value(members) FILTER (WHERE NOT asks) AS entries"),
-        )
-        .select("probes", "entries")
-        .dropna()
+        "bucket ^ flip AS bucket", "entries AS probes"
     )
 
 
