@@ -43,7 +43,7 @@ def test_a_folder_that_is_not_a_table_is_left_alone(spark, workspace):
         workspace.publish("t", spark.range(1))
 
 
-@pytest.mark.parametrize("renames_done", [0, 1, 2])
+@pytest.mark.parametrize("renames_done", [0, 1])
 def test_a_change_that_stopped_between_renames_is_completed(spark, workspace, renames_done):
     table, rename, calls = workspace.table("t", ["year"]), Folder.rename_once, count()
     table.replace(frame(spark, SCHEMA, [(1, "old", 1), (2, "kept", 2)]))

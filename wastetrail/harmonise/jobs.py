@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wastetrail.configuration import DEFAULTS, Configuration
 from wastetrail.harmonise import (
     cas_lookup,
     legacy_class,
@@ -18,29 +19,48 @@ from wastetrail.sources.inputs import read_input
 from wastetrail.storage.workspace import Workspace
 
 
-def tri_harmonise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tri_harmonise(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
+) -> DataFrame:
     """Publish the US reports of all years as common records."""
     harmonised = tri.harmonise_tri(
         read_input(spark, data_dir, "tri_reports"),
         read_input(spark, data_dir, "substance_registry"),
         read_input(spark, data_dir, "sector_concordance"),
+        configuration.tri,
     )
     return harmonised.publish(Workspace.at(spark, output_dir))
 
 
-def npri_harmonise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def npri_harmonise(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
+) -> DataFrame:
     """Publish the Canadian transfers and off-site disposals as common records."""
     harmonised = npri.harmonise_npri(
         read_input(spark, data_dir, "npri_reports"),
         read_input(spark, data_dir, "sector_concordance"),
+        configuration.npri,
     )
     return harmonised.publish(Workspace.at(spark, output_dir))
 
 
-def npi_harmonise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def npi_harmonise(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configuration: Configuration = DEFAULTS,
+) -> DataFrame:
     """Publish the Australian off-site transfers as common records."""
     harmonised = npi.harmonise_npi(
-        read_input(spark, data_dir, "npi_transfers"), read_input(spark, data_dir, "npi_substances")
+        read_input(spark, data_dir, "npi_transfers"),
+        read_input(spark, data_dir, "npi_substances"),
+        configuration.npi,
     )
     return harmonised.publish(Workspace.at(spark, output_dir))
 

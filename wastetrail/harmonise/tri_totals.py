@@ -41,11 +41,12 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
     """
     kg, score = kilograms(settings), translate("basis", settings.basis_scores, UNKNOWN_SCORE)
     is_first = (F.col("part_no") == 0).cast("int")
-    # Most totals are a single transfer, and so need no costly exact division.
-    weighted_score = F.when(F.col("cells") > 1, rounded_ratio("scored_kg", "kg"))
+    # Most totals have one score throughout, and so need no costly exact division.
+    is_mixed = F.expr("squares > scores * (scores DIV greatest(cells, 1))")
+    weighted_score = F.when(is_mixed, rounded_ratio("scored_kg", "kg"))
     mean_score = F.coalesce(weighted_score, F.rint(F.try_divide("scores", "cells")))
 
-    def in_python(kg: Decimal, scored_kg: Decimal, cells: int, scores: int) -> tuple:
+    def in_python(kg: Decimal, scored_kg: Decimal, cells: int, scores: int, squares: int) -> tuple:
         mean = round(min(max(scored_kg / kg, -(2**31)), 2**31) if kg else Decimal(scores) / cells)
         rounded_kg = float(kg.quantize(Decimal("0.01"), ROUND_HALF_EVEN))
         return rounded_kg, mean if abs(mean) < 2**31 else None, cells
@@ -55,7 +56,7 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
         in_parts(screen_transfers(reports, settings).flagged(), "amount_text"),
         [*REPORT_KEY, "national_transfer_class_name", "reason", "record"],
         amounts={"kg": kg, "scored_kg": kg * score.cast("decimal(2,0)")},
-        counts={"cells": is_first, "scores": is_first * score},
+        counts={"cells": is_first, "scores": is_first * score, "squares": is_first * score * score},
         results={
             "transfer_amount_kg": F.bround("kg", 2).cast("double"),
             "reliability_score": mean_score.try_cast("int"),

@@ -35,7 +35,7 @@ def join_lookup(
     """
     measured = _measured(lookup)
     join = join_null_safe if null_safe else DataFrame.join
-    if _is_small(measured) or rows.isStreaming:
+    if is_small(measured) or rows.isStreaming:
         return join(rows, broadcast_if_small(measured), list(on), how)
     salted_rows, salted_lookup = _salt_hot_keys(rows, measured.rows, on)
     return join(salted_rows, salted_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -45,15 +45,15 @@ def join_lookup(
 class Lookup:
     """A table with at most one row for each value of the columns ``on``."""
 
-    rows: DataFrame
+    rows: DataFrame | Snapshot
     on: Sequence[str]
     null_safe: bool = False
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Compute several lookups at once, then add the columns of each in turn, null if unmatched."""
-    snapshots = in_parallel(rows.sparkSession, *(partial(snapshot, each.rows) for each in lookups))
-    for lookup, measured in zip(lookups, snapshots):
+    measuring = (partial(_measured, lookup.rows) for lookup in lookups)
+    for lookup, measured in zip(lookups, in_parallel(rows.sparkSession, *measuring)):
         rows = join_lookup(rows, measured, lookup.on, null_safe=lookup.null_safe)
     return rows
 
@@ -69,7 +69,7 @@ def broadcast_if_small(lookup: DataFrame | Snapshot) -> DataFrame:
     By itself this suits joins on unique ids, where no key can be hot.
     """
     measured = _measured(lookup)
-    return measured.rows.hint("broadcast" if _is_small(measured) else "merge")
+    return measured.rows.hint("broadcast" if is_small(measured) else "merge")
 
 
 def join_null_safe(
@@ -142,7 +142,8 @@ def _measured(lookup: DataFrame | Snapshot) -> Snapshot:
     return lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
 
 
-def _is_small(lookup: Snapshot) -> bool:
+def is_small(lookup: Snapshot) -> bool:
+    """Whether a lookup's measured size allows sending all of it to every executor."""
     return lookup.size_bytes <= _setting(lookup.rows, BROADCAST_LIMIT_SETTING)
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mapping spares every executor seconds of building ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A rebuild compiles some hundred small plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -65,7 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Checkpointed rows and their measured size."""
+    """Stored rows and their measured size."""
 
     rows: DataFrame
     row_count: int
@@ -84,12 +84,17 @@ def snapshot(rows: DataFrame) -> Snapshot:
     """Checkpoint ``rows`` and measure them in the same pass. For lookups and summaries."""
     shared_folder(rows.sparkSession)
     size = Observation()
-    checkpointed = rows.observe(
-        size,
-        F.expr("count(1) AS row_count"),
-        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS size_bytes"),
-    ).checkpoint()
-    return Snapshot(checkpointed, **size.get)
+    return Snapshot(rows.observe(size, *_measures(rows)).checkpoint(), **size.get)
+
+
+def measure(stored: DataFrame) -> Snapshot:
+    """Measure rows that already lie in a table, without writing them again."""
+    return Snapshot(stored, *stored.agg(*_measures(stored)).first())
+
+
+def _measures(rows: DataFrame) -> list[Column]:
+    size_bytes = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS size_bytes")
+    return [F.expr("count(1) AS row_count"), size_bytes]
 
 
 def _row_bytes(schema: StructType) -> str:

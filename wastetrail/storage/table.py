@@ -26,7 +26,6 @@ Rename = tuple[str, str]
 HISTORY = "_history"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PENDING = ".pending"
 
 
 @dataclass(frozen=True)
@@ -184,22 +183,23 @@ class Table:
         self._record(_Version(before.number + 1, columns, file_format, last_batch, renames))
 
     def _record(self, version: _Version) -> None:
-        note = f"{self._history}/versions/{version.number:010d}.json{_PENDING}"
+        note = f"{self._history}/versions/{version.number:010d}.json"
         self._files.create_text(note, json.dumps(asdict(version)))
-        self._complete(note, version)
+        self._complete(version)
 
-    def _complete(self, note: str, version: _Version) -> None:
-        for source, target in [*version.renames, (note, note.removesuffix(_PENDING))]:
-            self._files.rename_once(source, target)
+    def _complete(self, version: _Version) -> None:
+        # The renames are done in order, so the last one tells whether any is left.
+        if version.renames and self._files.exists(version.renames[-1][0]):
+            for source, target in version.renames:
+                self._files.rename_once(source, target)
 
     def _current(self) -> _Version:
         names = self._files.names_in(f"{self._history}/versions")
         if not names:
             return _Version()
-        note = f"{self._history}/versions/{names[-1]}"
-        version = _Version(**json.loads(self._files.read_text(note)))
-        if note.endswith(_PENDING):
-            self._complete(note, version)
+        note = self._files.read_text(f"{self._history}/versions/{names[-1]}")
+        version = _Version(**json.loads(note))
+        self._complete(version)
         return version
 
 

@@ -16,7 +16,7 @@ from wastetrail.standardise.classes import leading_classes
 from wastetrail.standardise.conform import RECORD_ORDER, class_lookup, with_register
 from wastetrail.standardise.sectors import SECTOR
 from wastetrail.standardise.substances import SUBSTANCE
-from wastetrail.storage.scratch import scratch_scope
+from wastetrail.storage.scratch import measure, scratch_scope
 from wastetrail.storage.workspace import Workspace
 from wastetrail.warehouse.dimensions import FACILITY
 from wastetrail.warehouse.model import FACT_TABLE, KEYS, TABLES, foreign_keys, load_waves
@@ -88,7 +88,7 @@ def _add_records(records: DataFrame, lists: CodeLists, workspace: Workspace) ->
         class_lookup(leading_classes(lists.class_crosswalk)),
         paired("national_substance", "national_generic_substance", SUBSTANCE),
         paired("national_sector", "national_generic_sector", SECTOR),
-        Lookup(workspace.read("facility"), FACILITY),
+        Lookup(measure(workspace.read("facility")), FACILITY),
     )
     key, *others = TABLES[FACT_TABLE]
     stored.append(keyed.select(key, "line_id", "delivered", *others))

@@ -12,7 +12,7 @@ from wastetrail.sources.inputs import CodeLists
 from wastetrail.standardise.conform import class_lookup, number_records, with_register
 from wastetrail.standardise.sectors import standardise_sectors
 from wastetrail.standardise.substances import SUBSTANCE, standardise_substances
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import measure, snapshot
 from wastetrail.warehouse import dimensions
 from wastetrail.warehouse.dimensions import FACILITY, Dimension
 from wastetrail.warehouse.model import FACT_TABLE, TABLES
@@ -60,7 +60,7 @@ def normalise(
         Lookup(substance_keys, SUBSTANCE),
         dimensions.sector_key_lookup(built.sectors),
         # Last, because it grows with the data: if it needs a shuffle, the rows are narrow by then.
-        Lookup(built.facilities.members, FACILITY),
+        Lookup(measure(built.facilities.members), FACILITY),
     )
     return {FACT_TABLE: keyed.select(*TABLES[FACT_TABLE]), **built.tables()}
 
