@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_chat import digest
 from tests.llm.test_likelihood import words_of
 from tests.llm.test_packing import gapless_loads, one_by_one
 from tests.llm.test_simhash import is_near, least_reachable, plain_fingerprint
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import assert_same_rows, frame, rows_of, values_of
 from wastetrail import cli, sql
 from wastetrail.llm import jobs
 from wastetrail.llm.tables import read_table
@@ -119,5 +120,30 @@ def test_held_out_toxicity(spark, data_root):
     assert share(held_out.where("toxic = 0"), "grade = 0") > 0.99
 
 
+@pytest.fixture(scope="module", params=[0, 2], ids=["empty", "odd"])
+def odd_corpus(request, spark, tmp_path_factory):
+    """Tables with clashing columns, and so many copies of a row of nulls and of a sound row."""
+    sound = {
+        "documents": ("doc_id long, text string, lang string", (1, "a b c " * 9, "ka")),
+        "labels": ("doc_id long, quality int, toxic int", (1, 1, 1)),
+        "benchmark": ("item_id long, text string", (1, "a b c " * 5)),
+        "pages": ("page_id long, url string", (1, "http://a.net/")),
+        "embeddings": ("vec_id long, embedding array<float>", (100, [3e38, -1.0])),
+        "conversations": ("conv_id long, turn long, role string, text string", (1, 0, "user", "a")),
+    }
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, (schema, row) in sound.items():
+        table = frame(spark, schema, [row, (None,) * len(row)] * request.param)
+        with_clashing_columns(table).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize("name", cli.all_jobs(["llm"]))
+def test_every_job_takes_empty_and_odd_tables(spark, odd_corpus, name):
+    folder, copies = odd_corpus
+    fewer = {"nearest_vectors": 0, "packed_sequences": 1, "chat_examples": 2, "chat_digests": 2}
+    assert len(getattr(jobs, name)(spark, folder).collect()) == (copies and fewer.get(name, 4))
+
+
 def test_the_command_line_lists_the_corpus_jobs():
     assert "simhash_groups" in cli.build_parser(["llm"]).format_help()
