@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.operators.exact_sums import add_up_parts
-from wastetrail.operators.joins import join_lookup
+from wastetrail.operators.joins import is_small, join_lookup
 from wastetrail.operators.reshape import stack
 from wastetrail.storage.scratch import Snapshot, materialise, snapshot
 
@@ -60,15 +60,21 @@ def _merge_targets(choices: Snapshot) -> DataFrame:
     steps = [f"step_{number}" for number in range(1, _WALK_STEPS + 1)]
     walks = choices.rows.toDF("node", steps[0])
     for here, onward in pairwise(steps):
-        walks = join_lookup(walks, choices.select(f"node AS {here}", f"choice AS {onward}"), [here])
+        walks = _chain(walks, choices.select(f"node AS {here}", f"choice AS {onward}"), here)
     return walks.select("node", F.least(*steps[-2:]).alias("target"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
-    joined = join_lookup(rows, merges.select(f"node AS {column}", "target AS _target"), [column])
+    joined = _chain(rows, merges.select(f"node AS {column}", "target AS _target"), column)
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
+def _chain(rows: DataFrame, lookup: Snapshot, on: str) -> DataFrame:
+    """One join of a chain. A shuffled one is stored, as the next reads its rows twice."""
+    joined = join_lookup(rows, lookup, [on])
+    return joined if is_small(lookup) else materialise(joined)
+
+
 def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) -> DataFrame:
     """Follow mass from the node where it enters a network to the nodes where it stays.
 
