@@ -86,7 +86,7 @@ def with_word_scores(
     repeated or not, and the new columns replace their namesakes.
 
     The ``common_words`` commonest words of up to 64 bytes are looked up within the tasks. All
-    others are joined with the table of counts, where none of them is a hot key.
+    others are joined with the table of counts, which spares that join its hot keys.
     """
     short = counts.table.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
     common = _commonest(short, common_words).toArrow()
