@@ -51,6 +51,7 @@ def gapless_loads(slots):
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, tokenizer, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+    assert [encoder.decode(np.array(ids, int)) for ids in expected] == texts
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():

@@ -101,7 +101,7 @@ class ChatTemplate:
         """The ids as text, with the markers written out and the content still escaped."""
         marked = np.flatnonzero(ids >= self.marker_ids.start)
         return "".join(
-            MARKERS[run[0] - self.marker_ids.start] + self.encoder.decode(run[1:].tolist())
+            MARKERS[run[0] - self.marker_ids.start] + self.encoder.decode(run[1:])
             for run in np.split(ids, marked)[1:]
         )
 
@@ -115,7 +115,7 @@ class ChatTemplate:
         """All text under the loss mask, unescaped."""
         switches = np.flatnonzero(np.diff(mask, prepend=False))
         runs = np.split(ids, switches)[1::2]
-        return "".join(self.unescape(self.encoder.decode(run.tolist())) for run in runs)
+        return "".join(self.unescape(self.encoder.decode(run)) for run in runs)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays(list(map(self.encoder.encode, text_blocks(self.escape(texts)))))

@@ -57,16 +57,11 @@ class TextEncoder:
         added = settings["added_tokens"]
         self.special_strings = tuple(token["content"] for token in added)
         self.id_count = max([len(settings["model"]["vocab"]), *(each["id"] + 1 for each in added)])
-        self._id_bytes = None
-        if _encodes_words_apart(settings):
-            # A byte-level vocabulary spells each byte with one character.
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-            self._id_bytes = np.array([sizes.get(n, 0) for n in range(self.id_count)], np.int32)
+        self._by_word = _encodes_words_apart(settings)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of 32-bit ids per text."""
-        if self._id_bytes is None:
+        if not self._by_word:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
         data, text_offsets = text_bytes(texts), offsets_of(byte_lengths(texts))
@@ -78,8 +73,28 @@ class TextEncoder:
         id_offsets = offsets_of(list_sizes(ids))[np.searchsorted(cuts, text_offsets)]
         return lists_of(ids.flatten(), np.diff(id_offsets))
 
-    def decode(self, ids: list[int]) -> str:
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, special ones included."""
+        if not self._by_word:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        """The bytes of each id of a byte-level vocabulary, which has one character per byte."""
+        alphabet = sorted(map(ord, ByteLevel.alphabet()))
+        unprintable = sorted(set(range(256)) - set(alphabet))
+        stand_ins = dict(zip(alphabet[-len(unprintable) :], unprintable))
+        spellings = np.full(self.id_count, b"", object)
+        for token, number in self._tokenizer.get_vocab().items():
+            is_added = token in self.special_strings
+            spelled = token.encode() if is_added else token.translate(stand_ins).encode("latin-1")
+            spellings[number] = spelled
+        return spellings
+
+    @cached_property
+    def _id_bytes(self) -> np.ndarray:
+        return np.fromiter(map(len, self._spellings), np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
