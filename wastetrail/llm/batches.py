@@ -7,12 +7,29 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python about a block at a time, unless the session has its own setting.
+
+    By default it sends up to 64 MB, which both sides buffer several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 3 // 4)
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back. Arrow and numpy each keep their own, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def valid_text(text: Column | str) -> Column:
     """The text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -33,8 +50,10 @@ def map_texts(
     """
 
     def apply(texts: pa.Array) -> pa.Array:
+        release_freed_memory()
         return pa.concat_arrays(list(map(compute, text_blocks(texts, block_bytes, block_rows))))
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, result_type)(valid_text(text))
 
 

@@ -7,8 +7,7 @@ Pieces then find their planned slots by their rank among the pieces of their len
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
 from math import ceil
 from typing import NamedTuple
 
@@ -18,13 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.llm.batches import (
+    BLOCK_BYTES,
+    byte_lengths,
+    keep_batches_small,
     list_sizes,
     list_values,
-    lists_of,
-    map_texts,
     offsets_of,
     ragged_ranges,
-    structs,
+    release_freed_memory,
+    spans,
+    valid_text,
 )
 from wastetrail.llm.columns import boxed, unboxed
 from wastetrail.llm.tokens import TextEncoder
@@ -34,7 +36,7 @@ from wastetrail.storage.scratch import materialise
 ID_BYTES = 4
 RANK_GROUP_ROWS = 20_000
 
-_PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
+_PIECE = "piece int, start long, length long, ids binary"
 
 
 class SlotRun(NamedTuple):
@@ -60,12 +62,20 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id:
     empty text is just ``end_id``. Every row is a document, even if its id is null or repeated.
     Other columns are ignored.
     """
-    pieces = map_texts(partial(_cut, encoder, capacity, end_id), _PIECES, "text")
-    return docs.select("doc_id", F.inline_outer(pieces))
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            release_freed_memory()
+            for span in spans(byte_lengths(batch["text"]), BLOCK_BYTES):
+                yield _cut(batch[span], encoder, capacity, end_id)
 
-def _cut(encoder: TextEncoder, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
-    encoded = encoder.encode(texts)
+    keep_batches_small(docs.sparkSession)
+    texts = docs.select("doc_id", valid_text("text").alias("text"))
+    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE}")
+
+
+def _cut(docs: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int) -> pa.RecordBatch:
+    encoded = encoder.encode(docs["text"])
     ids = np.insert(list_values(encoded), np.cumsum(list_sizes(encoded)), end_id).astype("<u4")
     sizes = list_sizes(encoded) + 1
     counts = -(-sizes // capacity)
@@ -73,9 +83,15 @@ def _cut(encoder: TextEncoder, capacity: int, end_id: int, texts: pa.Array) -> p
     end = np.repeat(sizes - (counts - 1) * capacity, counts) + piece * capacity
     length = np.minimum(end, capacity)
     buffers = [None, pa.py_buffer(offsets_of(length) * ID_BYTES), pa.py_buffer(ids)]
-    payload = pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary())
-    pieces = structs(piece=piece.astype(np.int32), start=end - length, length=length, ids=payload)
-    return lists_of(pieces, counts)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(np.repeat(np.arange(len(docs)), counts)),
+            "piece": piece.astype(np.int32),
+            "start": end - length,
+            "length": length,
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary()),
+        }
+    )
 
 
 def pack_best_fit(
