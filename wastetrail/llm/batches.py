@@ -26,7 +26,7 @@ def keep_batches_small(spark: SparkSession) -> None:
 
 
 def release_freed_memory() -> None:
-    """Hand freed memory back. Arrow and numpy each keep their own, so their peaks would add up."""
+    """Hand back what earlier tasks of this worker have freed, so that their peaks don't add up."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -48,9 +48,13 @@ def map_texts(
     ``compute`` gets whole texts without nulls: at most ``block_bytes`` of them, or a single longer
     one. Every task has its own copy of ``compute``, which may remember things between blocks.
     """
+    is_first = True
 
     def apply(texts: pa.Array) -> pa.Array:
-        release_freed_memory()
+        nonlocal is_first
+        if is_first:
+            release_freed_memory()
+            is_first = False
         return pa.concat_arrays(list(map(compute, text_blocks(texts, block_bytes, block_rows))))
 
     keep_batches_small(SparkSession.active())
