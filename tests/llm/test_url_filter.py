@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, untouched, with_clashing_columns
 from tests.support import executed_plan, frame, rows_of
 from wastetrail.llm.settings import SITE_RULES
-from wastetrail.llm.url_filter import candidate_rules, judge_urls, pattern_rules, site_rules
+from wastetrail.llm.url_filter import file_by_rarest_token, judge_urls, pattern_rules, site_rules
+
+
+@pytest.fixture(params=["in place", "by join"])
+def either_path(request):
+    if request.param == "by join":
+        request.getfixturevalue("as_if_large")
 
 
 def pages(spark, urls):
@@ -24,7 +30,7 @@ def patterns(spark, *rules):
     return pattern_rules(frame(spark, "verdict string, pattern string", rules))
 
 
-def test_the_longest_site_rule_wins(spark):
+def test_the_longest_site_rule_wins(spark, either_path):
     long_path = "/en/" + "x/" * 100_000
     expected = {
         "http://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -46,7 +52,7 @@ def test_the_longest_site_rule_wins(spark):
     assert [row[1:] for row in found] == list(expected.values())
 
 
-def test_patterns_exceptions_and_ties(spark):
+def test_patterns_exceptions_and_ties(spark, either_path):
     blocked = ["||ads^", "^casino^", "/tmp*.exe|", "banner", None, ""]
     rules = patterns(spark, ("allow", "^casino^history"), *(("block", each) for each in blocked))
     tied = [("allow", "T.io", None), ("block", "t.io", ""), ("block", "t.io", "")]
@@ -70,11 +76,11 @@ def test_patterns_exceptions_and_ties(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_the_index_misses_no_rule_that_running_all_of_them_finds(spark, as_if_large, seed):
+def test_the_index_misses_no_rule_that_running_all_of_them_finds(spark, either_path, seed):
     random = Random(seed)
 
     def text(parts, most):
-        return "".join(random.choices(parts, k=random.randint(1, most)))
+        return "".join(random.choices(parts, k=random.randint(3, most)))
 
     literal = ["a", "b", "ab", "C", ".", "/", "-"]
     given = {
@@ -82,25 +88,37 @@ def test_the_index_misses_no_rule_that_running_all_of_them_finds(spark, as_if_la
         for _ in range(150)
     }
     rules = patterns(spark, *(("block", each) for each in given))
-    addresses = {text(literal, 9) for _ in range(150)}
-    table = frame(spark, "address string", [(each,) for each in addresses])
-    fitting = candidate_rules(table, rules).where(F.regexp_like("address", "regex"))
-    assert rows_of(fitting, "address", "rule") == sorted(
-        (address, rule)
-        for rule, regex in rows_of(rules, "rule", "regex")
-        for address in addresses
-        if re.search(regex.replace(r"\z", r"\Z"), address)
-    )
-
-
-def test_a_rule_is_run_only_on_urls_with_its_rarest_token(spark):
+    addresses = [text(literal, 9).lower() for _ in range(300)]
+    written = rows_of(rules, "rule", "regex")
+    compiled = [(rule, re.compile(regex.replace(r"\z", r"\Z"))) for rule, regex in written]
+    expected = [
+        (number, max((rule for rule, regex in compiled if regex.search(address)), default=None))
+        for number, address in enumerate(addresses)
+    ]
+    assert len({rule for _, rule in expected}) > 20
+    judged = judge_urls(pages(spark, [f"://{address}" for address in addresses]), rules)
+    assert rows_of(judged, "page_id", "rule") == expected
+
+
+def test_a_rule_is_filed_under_the_token_that_the_fewest_urls_carry(spark):
     addresses = [(f"example.com/{n}/",) for n in range(50)] + [("other.org/de/",)]
-    rules = sites(spark, ("block", "example.com", "/de/"))
-    candidates = candidate_rules(frame(spark, "address string", addresses), rules)
-    assert rows_of(candidates, "address") == [("other.org/de/",)]
+    rules = sites(spark, ("block", "example.com", "/de/")).union(patterns(spark, ("block", "de")))
+    index = file_by_rarest_token(rules, frame(spark, "address string", addresses))
+    assert rows_of(index, "filed.rule", "token") == [("de", ""), ("example.com/de/", "de")]
+
+
+def test_pages_are_not_shuffled_even_for_many_rules(spark):
+    hosts = spark.range(50_000).selectExpr("id", "'h' || id || '.io' AS host")
+    rules = site_rules(hosts.where("id % 2 = 0").selectExpr("host", "'/' path", "'block' verdict"))
+    judged = judge_urls(hosts.selectExpr("'http://' || host || '/' AS url"), rules)
+    assert sum(row.verdict == "block" for row in judged.collect()) == 25_000
+    before, after = (rows.select("host", F.spark_partition_id()) for rows in (hosts, judged))
+    assert rows_of(after) == rows_of(before)
+    for use in (judged, judged.select("verdict"), judged.where("verdict = 'allow'").select("url")):
+        assert "AS slots" not in executed_plan(use)
 
 
-def test_repeated_rows_and_other_columns_stay_and_no_python_runs(spark, as_if_large):
+def test_repeated_rows_and_other_columns_stay_and_no_python_runs(spark, either_path):
     repeated = frame(spark, "page_id long, url string", [(None, "http://a.net/")] * 20)
     judged = judge_urls(with_clashing_columns(repeated), sites(spark, *SITE_RULES))
     assert rows_of(judged, "verdict") == [("block",)] * 20

@@ -2,7 +2,7 @@
 
 Every rule is a regular expression together with the literal tokens that any URL it fits must hold.
 It is filed under the one of them that is rarest among the URLs. A URL's tokens fetch its candidate
-rules by a join, and only those are run, so the cost hardly grows with the number of rules.
+rules, and only those are run, so the cost hardly grows with the number of rules.
 
 Rules are matched against a URL's address: its host, path and query, end to end. A table of rules
 has the columns rule, kind, verdict, priority, regex and tokens; such tables can be unioned.
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.llm.columns import boxed, unboxed
-from wastetrail.operators.joins import join_lookup
-from wastetrail.operators.ranking import first_per_key, last_per_key
+from wastetrail.operators.joins import is_small, join_lookup
+from wastetrail.operators.ranking import first_per_key
+from wastetrail.storage.scratch import Snapshot, snapshot
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = "[a-z0-9]+"
@@ -27,7 +28,8 @@ _HOST_OR_SUBDOMAIN = r"\A(?:[^/?]*\.)?"
 _END_OF_HOST = r"(?![^/?])"
 # Every URL carries this token, and rules without a literal one are filed under it.
 _ANY_URL = ""
-_RULE_COLUMNS = ["rule", "kind", "verdict", "priority", "regex"]
+# In the order that decides among fitting rules: the greatest wins.
+_RULE_COLUMNS = ["priority", "verdict", "rule", "kind", "regex"]
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
@@ -98,36 +100,80 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     parsed = boxed(pages, host=_ascii_lower(host), path=path, query=query)
     parsed = parsed.withColumn("address", F.concat("host", "path", "query"))
 
-    fitting = candidate_rules(parsed, rules).where(F.regexp_like("address", "regex"))
-    winners = last_per_key(fitting.drop("regex"), ["address"], ["priority", "verdict", "rule"])
-    judged = join_lookup(parsed, winners, ["address"])
-    found = {name: F.col(name) for name in ("host", "path", "rule", "kind")}
-    return unboxed(judged, **found, verdict=F.coalesce("verdict", F.lit(default)))
-
+    index = snapshot(file_by_rarest_token(rules, parsed))
+    judged = _judged_in_place(parsed, index) if is_small(index) else _judged_by_join(parsed, index)
+    return unboxed(
+        judged,
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("winner.rule"),
+        kind=F.col("winner.kind"),
+        verdict=F.coalesce("winner.verdict", F.lit(default)),
+    )
 
-def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``address`` beside the rules that are filed under one of its tokens."""
-    tokens = F.array_append(_tokens(F.col("address"), _TOKEN), _ANY_URL)
-    carried = addresses.select("address", F.explode(tokens).alias("token"))
-    index = _file_by_rarest_token(rules, carried)
-    return join_lookup(carried, index, ["token"], "inner").drop("token")
 
+def file_by_rarest_token(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each rule, as ``filed``, under that ``token`` of its own which the fewest addresses carry.
 
-def _file_by_rarest_token(rules: DataFrame, carried: DataFrame) -> DataFrame:
-    """Each rule with the token that the fewest URLs carry; of equally rare ones, the longest."""
-    options = rules.select(*_RULE_COLUMNS, F.explode_outer("tokens").alias("token"))
-    options = options.fillna(_ANY_URL, "token")
+    Of equally rare tokens the longest is taken.
+    """
+    options = rules.select(F.struct(*_RULE_COLUMNS).alias("filed"), F.explode_outer("tokens"))
+    options = options.toDF("filed", "token").fillna(_ANY_URL, "token")
+    carried = addresses.select(F.explode(_carried_tokens("address")).alias("token"))
     wanted = join_lookup(carried, options.select("token"), ["token"], "left_semi")
     counted = join_lookup(options, wanted.groupBy("token").count(), ["token"])
-    rarest = first_per_key(counted, _RULE_COLUMNS, ["count", -F.length("token"), "token"])
-    return rarest.drop("count")
+    return first_per_key(counted, ["filed"], ["count", -F.length("token"), "token"]).drop("count")
+
+
+def _judged_in_place(addresses: DataFrame, index: Snapshot) -> DataFrame:
+    """Add ``winner`` without a shuffle: the index goes to every task, as an array of hash slots."""
+    size = max(index.row_count, 1)
+
+    def slot_of(token: Column | str) -> Column:
+        return F.pmod(F.hash(token), F.lit(size))
+
+    def filed_under(token: Column) -> Column:
+        return F.filter(F.col("slots")[slot_of(token)], lambda entry: entry.token == token).filed
+
+    def winner(address: Column) -> Column:
+        candidates = F.flatten(F.transform(_carried_tokens(address), filed_under))
+        return F.array_max(F.filter(candidates, lambda rule: F.regexp_like(address, rule.regex)))
+
+    entries = F.collect_list(F.when(F.isnotnull("token"), F.struct("token", "filed")))
+    slots = (
+        addresses.sparkSession.range(size)
+        .join(index.rows, F.col("id") == slot_of("token"), "left")
+        .groupBy("id")
+        .agg(entries.alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "entries"))).entries)
+    )
+    # The address is passed through a list of one. With each column used only once, Spark folds the
+    # index into the expression, rather than copy it into every row.
+    judged = F.transform(F.array("address"), winner)[0]
+    return addresses.withColumn("slots", slots.scalar()).withColumn("winner", judged)
+
+
+def _judged_by_join(addresses: DataFrame, index: Snapshot) -> DataFrame:
+    """Add ``winner`` from an index of any size, by joins with hot tokens and addresses salted."""
+    carried = addresses.select("address", F.explode(_carried_tokens("address")).alias("token"))
+    winners = (
+        join_lookup(carried, index, ["token"], "inner")
+        .where(F.regexp_like("address", "filed.regex"))
+        .groupBy("address")
+        .agg(F.max("filed").alias("winner"))
+    )
+    return join_lookup(addresses, winners, ["address"])
+
+
+def _carried_tokens(address: Column | str) -> Column:
+    return F.array_append(_tokens(address, _TOKEN), _ANY_URL)
 
 
-def _tokens(text: Column, pattern: str) -> Column:
+def _tokens(text: Column | str, pattern: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(_ascii_lower(text), F.lit(pattern), 0))
 
 
-def _ascii_lower(text: Column) -> Column:
+def _ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
