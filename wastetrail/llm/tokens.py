@@ -25,7 +25,7 @@ from wastetrail.llm.words import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_WORDS_PER_CALL = 256
+_BYTES_PER_CALL = 4096
 _SPACE, _LINE_FEED = 0x20, 0x0A
 # The UTF-8 lead bytes of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -66,10 +66,7 @@ class TextEncoder:
             return pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
         data, text_offsets = text_bytes(texts), offsets_of(byte_lengths(texts))
         cuts = _word_boundaries(data, text_offsets)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        ids = self._memo(words)
+        ids = self._memo(_strings(data, cuts))
         id_offsets = offsets_of(list_sizes(ids))[np.searchsorted(cuts, text_offsets)]
         return lists_of(ids.flatten(), np.diff(id_offsets))
 
@@ -112,13 +109,23 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell from the ids' byte lengths where each word ends."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        blocks = text_blocks(words, block_rows=_WORDS_PER_CALL)
+        data, offsets = text_bytes(words), offsets_of(byte_lengths(words))
+        # The tokenizer splits by itself before a blank and a visible character, whatever precedes.
+        inner = offsets[1:-1]
+        opens = (data[inner] == _SPACE) & (np.diff(offsets)[1:] > 1)
+        opens[opens] = _STARTS_VISIBLE[data[inner[opens] + 1]]
+        runs = _strings(data, np.concatenate(([0], inner[~opens], [len(data)])))
+        blocks = text_blocks(runs, _BYTES_PER_CALL)
         encoded = (encode([block.to_pylist()], is_pretokenized=True)[0].ids for block in blocks)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        bounds = np.searchsorted(offsets_of(self._id_bytes[ids]), offsets_of(byte_lengths(words)))
+        bounds = np.searchsorted(offsets_of(self._id_bytes[ids]), offsets)
         return lists_of(ids, np.diff(bounds))
 
 
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def _encodes_words_apart(settings: dict) -> bool:
     """Whether cutting texts at ``_word_boundaries`` leaves this tokenizer's ids as they are."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
