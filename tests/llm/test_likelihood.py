@@ -75,8 +75,8 @@ def test_adapting_keeps_a_distribution_and_favours_the_corpus(spark, model):
     assert adapt_to_corpus(model, count_words(documents(spark, []))) is model
 
 
-@pytest.mark.parametrize("common_words", [0, 30, 10_000])
-def test_word_scores_follow_their_formula_however_many_words_are_common(spark, common_words):
+@pytest.mark.parametrize("limits", [(0,), (30,), (10_000,), (5, 2), (10_000, 0)])
+def test_word_scores_follow_their_formula_however_many_words_are_common_or_hot(spark, limits):
     training = [*map(prose, range(20)), prose(0), None, "É " + "long" * 40]
     counts = Counter(token for text in training for token in [*words_of(text), "end"])
     rows = [(None, prose(50)), (1, None), (2, ""), (3, "é\x0bÉ " + "LONG" * 40)]
@@ -89,7 +89,7 @@ def test_word_scores_follow_their_formula_however_many_words_are_common(spark, c
         expected.append((doc_id, len(own), np.count_nonzero(own), score))
 
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
-    scored = with_word_scores(docs, count_words(documents(spark, training)), common_words)
+    scored = with_word_scores(docs, count_words(documents(spark, training)), *limits)
     assert_same_rows(rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score"), expected)
     assert untouched(scored) == set(CLASHING)
 

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from wastetrail.llm.batches import lists_of, map_texts, structs, text_blocks, valid_text
 from wastetrail.llm.columns import boxed, unboxed
 from wastetrail.llm.words import Words, split_words
-from wastetrail.storage.scratch import materialise
+from wastetrail.operators.joins import join_lookup
+from wastetrail.storage.scratch import materialise, snapshot
 
 SMOOTHING = 0.5
 COMMON_WORDS = 200_000
+HOT_COUNT = 1_000_000
 # No word is empty, so the empty string can stand for the end token.
 END = ""
 
@@ -77,7 +79,10 @@ def _summed(tallies: list[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 
 def with_word_scores(
-    docs: DataFrame, counts: WordCounts, common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    counts: WordCounts,
+    common_words: int = COMMON_WORDS,
+    hot_count: int = HOT_COUNT,
 ) -> DataFrame:
     """Replace ``text`` by n_tokens, n_known (those counted before) and base_score.
 
@@ -86,10 +91,11 @@ def with_word_scores(
     repeated or not, and the new columns replace their namesakes.
 
     The ``common_words`` commonest words of up to 64 bytes are looked up within the tasks. All
-    others are joined with the table of counts, which spares that join its hot keys.
+    others are joined with the table of counts. Those of them counted over ``hot_count`` times, such
+    as a long address in a common footer, are looked up apart, so that none is a hot key there.
     """
-    short = counts.table.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
-    common = _commonest(short, common_words).toArrow()
+    is_common = _is_common(counts.table, common_words)
+    common = counts.table.where(is_common).toArrow()
     logs = np.log10(common["count"].to_numpy() / SMOOTHING + 1)
     split = partial(_split_off_rare, common["word"].combine_chunks(), logs)
     rows = boxed(docs, parts=map_texts(split, _PARTS, "text"))
@@ -99,9 +105,9 @@ def with_word_scores(
         .select("row", "parts.*")
         .withColumn("key", F.monotonically_increasing_id())
     )
+    others = counts.table.where(~is_common & (F.col("word") != END))
     rare = (
-        stored.select("key", F.inline("rare"))
-        .join(counts.table.hint("merge"), "word")
+        _with_counts(stored.select("key", F.inline("rare")), others, hot_count)
         .groupBy("key")
         .agg(
             F.sum("n").alias("n_rare"),
@@ -120,12 +126,22 @@ def with_word_scores(
     ).drop("text")
 
 
-def _commonest(table: DataFrame, limit: int) -> DataFrame:
-    """The words above the least power of two that no more than ``limit`` counts exceed."""
+def _is_common(table: DataFrame, limit: int) -> Column:
+    """Whether a word is short, and above the least power of two that at most ``limit`` such are."""
+    is_short = F.octet_length("word").between(1, _COMMON_WORD_BYTES)
     magnitude = F.ceil(F.log2("count"))
-    sizes = dict(table.groupBy(magnitude).count().collect())
+    sizes = dict(table.where(is_short).groupBy(magnitude).count().collect())
     fitting = (low for low in range(65) if sum(n for m, n in sizes.items() if m >= low) <= limit)
-    return table.where(magnitude >= next(fitting))
+    return is_short & (magnitude >= next(fitting))
+
+
+def _with_counts(uses: DataFrame, table: DataFrame, hot_count: int) -> DataFrame:
+    """The uses of the words in ``table``, each with the word's ``count``."""
+    hot = snapshot(table.where(F.col("count") > hot_count))
+    if hot.row_count == 0:
+        return uses.join(table.hint("merge"), "word")
+    cold = join_lookup(uses, hot, ["word"], "left_anti").join(table.hint("merge"), "word")
+    return cold.unionByName(join_lookup(uses, hot, ["word"], "inner"))
 
 
 def _split_off_rare(common: pa.Array, logs: np.ndarray, texts: pa.Array) -> pa.Array:
