@@ -49,14 +49,17 @@ def test_segments_are_encoded_apart_and_only_the_answer_is_learned(spark, tokeni
 @given(st.lists(st.tuples(CONTENT, CONTENT), min_size=1, max_size=4))
 def test_content_can_never_pose_as_a_control_string(template, conversation):
     listed = pa.array([[{"role": role, "text": text} for role, text in conversation]])
-    example = template.assemble(listed)[0].as_py()
-    ids, mask = np.array(example["input_ids"]), np.array(example["loss_mask"])
+    input_ids, loss_mask = template.assemble(listed).flatten()
+    ids = np.array(input_ids[0].as_py())
     assert ids[ids >= 50256].tolist() == [OPEN, TEXT, CLOSE] * len(conversation)
     rendered = template.render(ids)
     assert [rendered.count(marker) for marker in MARKERS] == [len(conversation)] * 3
     assert template.parse(rendered) == conversation
     answers = (text for role, text in conversation if role == "assistant")
-    assert template.learned_text(ids, mask) == "".join(answers)
+    assert template.learned_texts(input_ids, loss_mask).to_pylist() == ["".join(answers)]
+    (read,) = template.disassemble(input_ids).to_pylist()
+    assert [(turn["role"], turn["text"]) for turn in read] == conversation
+    assert sum(turn["chars"] for turn in read) == len(rendered)
 
 
 @pytest.mark.parametrize("max_turns", [256, 3])

@@ -38,7 +38,7 @@ from wastetrail.storage.scratch import materialise, snapshot
 MAX_TURNS = 256
 MARKERS = ("<turn>", "<text>", "</turn>")
 
-_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
+_ESCAPED = r"(?s)\\(.)"
 _DIGEST = {
     "n_turns": "long",
     "turns_sha256": "string",
@@ -71,7 +71,7 @@ class ChatTemplate:
 
     @staticmethod
     def unescape(text: str) -> str:
-        return _ESCAPED.sub(r"\1", text)
+        return re.sub(_ESCAPED, r"\1", text)
 
     def assemble(self, conversations: pa.Array) -> pa.Array:
         """The input_ids and loss_mask of each list of turns (role, text)."""
@@ -111,16 +111,41 @@ class ChatTemplate:
         turns = re.findall(pattern, rendered, re.DOTALL)
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
-    def learned_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
-        """All text under the loss mask, unescaped."""
-        switches = np.flatnonzero(np.diff(mask, prepend=False))
-        runs = np.split(ids, switches)[1::2]
-        return "".join(self.unescape(self.encoder.decode(run)) for run in runs)
+    def disassemble(self, input_ids: pa.Array) -> pa.ListArray:
+        """The turns of each example: role, text, and ``chars``, the length of the rendered turn."""
+        ids = list_values(input_ids)
+        opening, middle, closing = (np.flatnonzero(ids == marker) for marker in self.marker_ids)
+        roles, texts = self._decode(ids, opening + 1, middle), self._decode(ids, middle + 1, closing)
+        chars = sum(pc.utf8_length(each).to_numpy() for each in (roles, texts))
+        turns = structs(
+            role=_unescaped(roles), text=_unescaped(texts), chars=chars + len("".join(MARKERS))
+        )
+        return _by_example(turns, opening, input_ids)
+
+    def learned_texts(self, input_ids: pa.Array, loss_mask: pa.Array) -> pa.Array:
+        """All text under each example's loss mask, unescaped."""
+        switches = np.flatnonzero(np.diff(list_values(loss_mask), prepend=False, append=False))
+        starts, ends = switches[::2], switches[1::2]
+        runs = _unescaped(self._decode(list_values(input_ids), starts, ends))
+        return pc.binary_join(_by_example(runs, starts, input_ids), "")
+
+    def _decode(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        sizes = ends - starts
+        return self.encoder.decode_texts(lists_of(ids[ragged_ranges(starts, sizes)], sizes))
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays(list(map(self.encoder.encode, text_blocks(self.escape(texts)))))
 
 
+def _unescaped(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _ESCAPED, r"\1")
+
+
+def _by_example(items: pa.Array, positions: np.ndarray, input_ids: pa.Array) -> pa.ListArray:
+    """One list per example, of the items whose ascending positions lie among its ids."""
+    return lists_of(items, np.diff(np.searchsorted(positions, offsets_of(list_sizes(input_ids)))))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, max_turns: int = MAX_TURNS
 ) -> DataFrame:
@@ -168,8 +193,7 @@ def digest_conversations(examples: DataFrame, template: ChatTemplate) -> DataFra
     """
 
     def read_back(input_ids: pa.Array, loss_mask: pa.Array) -> pa.Array:
-        pairs = zip(input_ids, loss_mask)
-        return pa.array([_read_back(template, ids.values, mask.values) for ids, mask in pairs])
+        return _read_back(template, input_ids, loss_mask)
 
     fields = "n_turns long, transcript string, loss_text string, formatted_chars long, "
     read = F.arrow_udf(read_back, fields + "n_tokens long, loss_tokens long")
@@ -183,18 +207,23 @@ def digest_conversations(examples: DataFrame, template: ChatTemplate) -> DataFra
     )
 
 
-def _read_back(template: ChatTemplate, input_ids: pa.Array, loss_mask: pa.Array) -> dict:
-    ids, mask = input_ids.to_numpy(), loss_mask.to_numpy(zero_copy_only=False)
-    rendered = template.render(ids)
-    turns = template.parse(rendered)
-    return {
-        "n_turns": len(turns),
-        "transcript": "".join(f"{role}\n{text}\n" for role, text in turns),
-        "loss_text": template.learned_text(ids, mask),
-        "formatted_chars": len(rendered),
-        "n_tokens": len(ids),
-        "loss_tokens": int(mask.sum()),
-    }
+def _read_back(template: ChatTemplate, input_ids: pa.Array, loss_mask: pa.Array) -> pa.Array:
+    conversations = template.disassemble(input_ids)
+    n_turns, n_tokens = list_sizes(conversations), list_sizes(input_ids)
+    roles, texts, chars = conversations.flatten().flatten()
+    lines = pc.binary_join_element_wise(roles, texts, "", "\n")
+    return structs(
+        n_turns=n_turns,
+        transcript=pc.binary_join(lists_of(lines, n_turns), ""),
+        loss_text=template.learned_texts(input_ids, loss_mask),
+        formatted_chars=_run_totals(chars.to_numpy(), n_turns),
+        n_tokens=n_tokens,
+        loss_tokens=_run_totals(list_values(loss_mask), n_tokens),
+    )
+
+
+def _run_totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(values)[offsets_of(sizes)])
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

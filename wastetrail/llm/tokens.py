@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -76,6 +77,14 @@ class TextEncoder:
             return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
 
+    def decode_texts(self, ids: pa.ListArray) -> pa.Array:
+        """The inverse of ``encode``. Each list must spell whole characters."""
+        if not self._by_word:
+            texts = self._tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
+            return pa.array(texts, pa.string())
+        tokens = pa.array(self._spellings, pa.binary()).take(ids.flatten())
+        return pc.binary_join(lists_of(tokens, list_sizes(ids)), b"").cast(pa.string())
+
     @cached_property
     def _spellings(self) -> np.ndarray:
         """The bytes of each id of a byte-level vocabulary, which has one character per byte."""
