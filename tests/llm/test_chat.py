@@ -42,7 +42,7 @@ def test_segments_are_encoded_apart_and_only_the_answer_is_learned(spark, tokeni
     prompt = [OPEN, *user, TEXT, *hi, CLOSE, OPEN, *assistant, TEXT]
     mask = [False] * len(prompt) + [True] * len(answer) + [False]
     examples = format_conversations(turns(spark, rows), chat_template())
-    assert rows_of(examples) == [(1, 0, [*prompt, *answer, CLOSE], mask)]
+    assert rows_of(examples) == [(1, 0, 1, [*prompt, *answer, CLOSE], mask)]
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -79,6 +79,9 @@ def test_digests_equal_those_of_the_input_in_one_part_or_many(spark, max_turns):
     table, template = with_clashing_columns(turns(spark, rows[::-1])), chat_template()
     examples = format_conversations(table, template, max_turns)
     assert max(ids.count(OPEN) for (ids,) in rows_of(examples, "input_ids")) == min(max_turns, 20)
+    parts = -(-len(long) // max_turns)
+    numbered = rows_of(examples.where("conv_id = 3"), "part", "parts")
+    assert numbered == [(part, parts) for part in range(parts)]
     found = [row[:5] for row in rows_of(digest_conversations(examples, template))]
     assert found == [digest(*entry) for entry in conversations.items()]
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.llm.batches import (
+    keep_batches_small,
     list_sizes,
     list_values,
     lists_of,
@@ -115,7 +116,8 @@ class ChatTemplate:
         """The turns of each example: role, text, and ``chars``, the length of the rendered turn."""
         ids = list_values(input_ids)
         opening, middle, closing = (np.flatnonzero(ids == marker) for marker in self.marker_ids)
-        roles, texts = self._decode(ids, opening + 1, middle), self._decode(ids, middle + 1, closing)
+        roles = self._decode(ids, opening + 1, middle)
+        texts = self._decode(ids, middle + 1, closing)
         chars = sum(pc.utf8_length(each).to_numpy() for each in (roles, texts))
         turns = structs(
             role=_unescaped(roles), text=_unescaped(texts), chars=chars + len("".join(MARKERS))
@@ -149,47 +151,51 @@ def _by_example(items: pa.Array, positions: np.ndarray, input_ids: pa.Array) ->
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, max_turns: int = MAX_TURNS
 ) -> DataFrame:
-    """Training examples (conv_id, part, input_ids, loss_mask) from conv_id, turn, role and text.
+    """Examples (conv_id, part, parts, input_ids, loss_mask) from conv_id, turn, role and text.
 
     The mask covers the texts of the learned roles and nothing else. A conversation is one example,
-    part 0, unless it has over ``max_turns`` turns and goes on in further parts. A null role or text
-    is empty. Rows are ordered by turn, null first, and then by role and text; repeated rows are all
-    kept. Rows without conv_id form one conversation. Other columns are ignored.
+    part 0 of 1, unless it has over ``max_turns`` turns and goes on in further parts. A null role or
+    text is empty. Rows are ordered by turn, null first, and then by role and text; repeated rows
+    are all kept. Rows without conv_id form one conversation. Other columns are ignored, and no rows
+    give no examples. A text is never cut, however long.
     """
 
     def assemble(conversations: pa.Array) -> pa.Array:
         return template.assemble(conversations)
 
+    keep_batches_small(turns.sparkSession)
     content = (valid_text(name).alias(name) for name in ("role", "text"))
     parts = _in_parts(turns.select("conv_id", "turn", *content), max_turns)
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    grouped = parts.groupBy("conv_id", "part").agg(ordered.alias("turns"))
+    keys = ("conv_id", "part", "parts")
+    grouped = parts.groupBy(*keys).agg(ordered.alias("turns"))
     example = F.arrow_udf(assemble, "input_ids array<int>, loss_mask array<boolean>")("turns")
-    return grouped.select("conv_id", "part", example.alias("example")).select(
-        "conv_id", "part", "example.*"
-    )
+    return grouped.select(*keys, example.alias("example")).select(*keys, "example.*")
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only conversations that need several are numbered, by a sort across tasks."""
+    """Add ``part`` and ``parts``. Only long conversations are numbered, by a sort across tasks."""
     long = snapshot(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
     short = join_lookup(turns, long, ["conv_id"], "left_anti", null_safe=True)
-    short = short.withColumn("part", F.lit(0).cast("long"))
+    short = short.selectExpr("*", "0L AS part", "1L AS parts")
     if long.row_count == 0:
         return short
     rest = join_lookup(turns, long, ["conv_id"], "left_semi", null_safe=True)
     rest = materialise(rest.withColumn("copy", F.monotonically_increasing_id()))
     numbered = number_rows(rest, ["conv_id", "turn", "role", "text", "copy"], "place")
-    placed = with_group_totals(numbered, ["conv_id"], F.min("place").alias("first"))
-    return short.union(placed.selectExpr(*turns.columns, f"(place - first) DIV {max_turns}"))
+    ends = F.min("place").alias("first"), F.max("place").alias("last")
+    placed = with_group_totals(numbered, ["conv_id"], *ends)
+    part, parts = f"(place - first) DIV {max_turns}", f"(last - first) DIV {max_turns} + 1"
+    return short.union(placed.selectExpr(*turns.columns, part, parts))
 
 
 def digest_conversations(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     """Decode examples again and fingerprint each conversation, to prove that nothing was lost.
 
     turns_sha256 covers role, line feed, text and line feed of each turn; loss_sha256 and loss_chars
-    the text under the mask; formatted_chars the rendered form. Parts are decoded where they lie. A
-    digest is sequential, so the parts of one conversation then stream through one task in order.
+    the text under the mask; formatted_chars the rendered form. Parts are decoded where they lie,
+    and a conversation of one part is digested there too. A digest is sequential, so the parts of a
+    longer one stream through one task in order.
     """
 
     def read_back(input_ids: pa.Array, loss_mask: pa.Array) -> pa.Array:
@@ -197,12 +203,22 @@ def digest_conversations(examples: DataFrame, template: ChatTemplate) -> DataFra
 
     fields = "n_turns long, transcript string, loss_text string, formatted_chars long, "
     read = F.arrow_udf(read_back, fields + "n_tokens long, loss_tokens long")
-    parts = examples.select("conv_id", "part", read("input_ids", "loss_mask").alias("read"))
+    keys = ("conv_id", "part", "parts")
+    parts = examples.select(*keys, read("input_ids", "loss_mask").alias("read"))
+    is_whole = F.col("parts") == 1
+    digested = parts.select(*keys, "read.*").withColumns(
+        {
+            "loss_chars": F.length("loss_text"),
+            "turns_sha256": F.when(is_whole, F.sha2("transcript", 256)),
+            "loss_sha256": F.when(is_whole, F.sha2("loss_text", 256)),
+            "transcript": F.when(~is_whole, F.col("transcript")),
+            "loss_text": F.when(~is_whole, F.col("loss_text")),
+        }
+    )
     schema = {"conv_id": examples.schema["conv_id"].dataType.simpleString(), **_DIGEST}
     return (
-        parts.repartition("conv_id")
+        digested.repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .select("conv_id", "read.*")
         .mapInArrow(_digests, ", ".join(map(" ".join, schema.items())))
     )
 
@@ -246,8 +262,9 @@ def _digest(parts: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     totals = {name: 0 for name, kind in _DIGEST.items() if kind == "long"}
     for part in parts:
+        if part["parts"] == 1:
+            return {name: part[name] for name in _DIGEST}
         turns.update(part["transcript"].encode())
         loss.update(part["loss_text"].encode())
-        part["loss_chars"] = len(part["loss_text"])
         totals = {name: total + part[name] for name, total in totals.items()}
     return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
