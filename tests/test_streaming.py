@@ -46,7 +46,7 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(
     if stored_as == "one file":
         pq.write_table(records.toArrow(), path)
     else:
-        records.repartition(5).write.parquet(str(path))
+        records.coalesce(1).write.option("maxRecordsPerFile", 2).parquet(str(path))
     copy = Mock(wraps=workspace.table("copy"))
     for _ in range(2):
         stream = replay(str(tmp_path), "staged_records", workspace)
