@@ -14,7 +14,7 @@ from wastetrail.operators.screening import Screening, all_present, not_among
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import NPRI, RECORD_COLUMNS
 from wastetrail.standardise.vintages import sector_successors, with_current_sector
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import measure, snapshot
 from wastetrail.storage.workspace import StageOutput
 
 TABLE = "npri_records"
@@ -39,11 +39,9 @@ def harmonise_npri(
         lambda: snapshot(backfill_sectors(kept)),
         lambda: sector_successors(concordance, NPRI.classification),
     )
-    sectors = backfill.where("filled_code <> 0")
     factor = unit_factor("units", settings.kg_per_unit)
-    records = join_lookup(kept, sectors, FACILITY_YEAR, "inner").withColumns(
+    records = _in_each_sector(kept, backfill.rows).withColumns(
         {
-            "national_sector_code": F.col("filled_code"),
             "transfer_amount_kg": rounded_product("quantity", factor),
             "reliability_score": _score(settings),
             "cas_number": _cas_number(),
@@ -114,6 +112,20 @@ def repaired_cas_numbers(reports: DataFrame) -> DataFrame:
     return ids.agg(_cas_number().alias("cas_number"), F.count("*").alias("report_rows"))
 
 
+def _in_each_sector(reports: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Each report once for every known sector of its facility and year.
+
+    Where all of these reports name the same known sector, they need no entry in the lookup.
+    """
+    others = backfill.where("filled_code <> 0 AND (reported_code = 0 OR fan_out > 1)")
+    lookup = measure(others.select(*FACILITY_YEAR, "filled_code"))
+    return (
+        join_lookup(reports, lookup, FACILITY_YEAR)
+        .withColumn("national_sector_code", F.coalesce("filled_code", "national_sector_code"))
+        .where("national_sector_code <> 0")
+    )
+
+
 def _cas_number() -> Column:
     """An id is a dirty CAS number, unless 'NA' marks it as a group without one."""
     substance_id = F.col("national_substance_id")

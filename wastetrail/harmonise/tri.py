@@ -62,5 +62,6 @@ def harmonise_tri(
         records,
         stack([summed.quarantine, retired.quarantined("impute").withColumn("copies", F.lit(1))]),
         partition_by=["reporting_year"],
+        rebalance=summed.rebalance,
         side_tables={"tri_cas_lookup": cas_lookup.rows},
     )

@@ -14,6 +14,7 @@ from wastetrail.functions.text import strip_leading_zeros
 from wastetrail.harmonise.tri_cells import unpivot_transfers
 from wastetrail.operators.exact_sums import add_up_parts, in_parts
 from wastetrail.operators.screening import Screening, all_present
+from wastetrail.operators.spreading import yearly_slices
 from wastetrail.storage.workspace import StageOutput
 
 UNKNOWN_SCORE = 5
@@ -37,7 +38,8 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
 
     The score is the mean weighted by mass, or the plain mean where the masses sum to zero. Both
     results are rounded half-even from exact decimals. Zero padding is taken off the substance id
-    only afterwards, so ids that differ in padding stay separate rows.
+    only afterwards, so ids that differ in padding stay separate rows. The totals are stored year
+    by year, unless a facility is hot; ``rebalance`` then says so.
     """
     kg, score = kilograms(settings), translate("basis", settings.basis_scores, UNKNOWN_SCORE)
     is_first = (F.col("part_no") == 0).cast("int")
@@ -51,10 +53,12 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
         rounded_kg = float(kg.quantize(Decimal("0.01"), ROUND_HALF_EVEN))
         return rounded_kg, mean if abs(mean) < 2**31 else None, cells
 
+    # Few cells share a total, so summing before the shuffle would only widen the rows.
+    slices = yearly_slices(reports, "reporting_year", "national_facility_id")
     # Bad transfers ride along as groups of their own, which saves a scan of the wide reports.
     totals = add_up_parts(
-        in_parts(screen_transfers(reports, settings).flagged(), "amount_text"),
-        [*REPORT_KEY, "national_transfer_class_name", "reason", "record"],
+        slices.gather(in_parts(screen_transfers(reports, settings).flagged(), "amount_text")),
+        ["slice", *REPORT_KEY, "national_transfer_class_name", "reason", "record"],
         amounts={"kg": kg, "scored_kg": kg * score.cast("decimal(2,0)")},
         counts={"cells": is_first, "scores": is_first * score, "squares": is_first * score * score},
         results={
@@ -77,7 +81,7 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
     )
     bad = totals.where("reason IS NOT NULL")
     quarantine = bad.selectExpr("'harmonise' AS stage", "reason", "record", "copies")
-    return StageOutput("tri_totals", sound, quarantine)
+    return StageOutput("tri_totals", sound, quarantine, rebalance=not slices.are_even)
 
 
 def screen_transfers(

@@ -147,5 +147,10 @@ def is_small(lookup: Snapshot) -> bool:
     return lookup.size_bytes <= _setting(lookup.rows, BROADCAST_LIMIT_SETTING)
 
 
+def is_hot(rows: DataFrame, row_count: int) -> bool:
+    """Whether that many rows of one key are too many to leave to a single task."""
+    return row_count > _setting(rows, HOT_KEY_SETTING)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

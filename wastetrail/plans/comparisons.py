@@ -13,14 +13,24 @@ from pyspark.sql import functions as F
 from wastetrail.configuration import Configuration
 from wastetrail.functions.numbers import exact_kg, kg_or_zero
 from wastetrail.operators.joins import join_lookup
-from wastetrail.operators.reshape import stack_tagged
+from wastetrail.operators.reshape import stack, stack_tagged
+from wastetrail.operators.spreading import yearly_slices
 from wastetrail.parallel import in_parallel
 from wastetrail.plans.extract import extract_tables, extracted_reports
 from wastetrail.plans.transform import harmonise_registers, harmonised_records
 from wastetrail.registers import NPI, NPRI, RECORD_COLUMNS, TRI
 from wastetrail.sources.inputs import RegisterReports
+from wastetrail.storage.scratch import snapshot
 from wastetrail.storage.workspace import Run
 
+_WORDING = (
+    "country",
+    "national_substance_id",
+    "national_substance_name",
+    "cas_number",
+    "national_transfer_class_name",
+)
+
 
 def compare_configurations(
     landed: DataFrame,
@@ -81,12 +91,7 @@ def compare_releases(
         return harmonised_records(run.workspace.child(name))
 
     results = in_parallel(registry.sparkSession, *(partial(records_of, name) for name in releases))
-    changes = (
-        stack_tagged(dict(zip(releases, results)), "release")
-        .groupBy(*RECORD_COLUMNS)
-        .agg(*(F.count_if(F.col("release") == name).alias(f"copies_{name}") for name in releases))
-        .where("copies_before <> copies_after")
-    )
+    changes = _changed_records(*results)
     reporter = ["country", "national_facility_id", "reporting_year"]
     raw = {TRI.country: reports.tri_reports, NPRI.country: reports.npri_reports}
     reporters = stack_tagged(raw, "country").where(is_delivered).select(*reporter).distinct()
@@ -94,3 +99,24 @@ def compare_releases(
     is_reported = F.col("delivered") | (F.col("country") == NPI.country)
     cause = F.when(is_reported, "reported").otherwise("restated")
     return marked.select(*changes.columns, cause.alias("cause"))
+
+
+def _changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct records whose copies_before and copies_after differ.
+
+    All of both releases is shuffled, so it is made narrow first: a number stands for the texts that
+    come from code lists, and a facility's records travel together, which compresses well.
+    """
+    records = stack([before.selectExpr("*", "false AS new"), after.selectExpr("*", "true AS new")])
+    wordings = snapshot(
+        records.select(*_WORDING).distinct().withColumn("wording", F.monotonically_increasing_id())
+    )
+    slices = yearly_slices(records, "reporting_year", "national_facility_id")
+    changes = (
+        slices.gather(join_lookup(records, wordings, _WORDING, "inner", null_safe=True))
+        .groupBy("slice", "wording", *(name for name in RECORD_COLUMNS if name not in _WORDING))
+        .agg(F.expr("count_if(NOT new) AS copies_before"), F.expr("count_if(new) AS copies_after"))
+        .where("copies_before <> copies_after")
+    )
+    worded = join_lookup(changes, wordings, ["wording"], "inner")
+    return worded.select(*RECORD_COLUMNS, "copies_before", "copies_after")
