@@ -223,6 +223,24 @@ def test_mass_is_traced_through_relays(spark, either_path):
     )
 
 
+def test_only_nodes_that_ship_and_receive_are_balanced(spark, either_path, monkeypatch):
+    balanced, add_up_parts = set(), graphs.add_up_parts
+
+    def watched(parts, *arguments, **options):
+        balanced.update(node for (node,) in rows_of(parts, "node"))
+        return add_up_parts(parts, *arguments, **options)
+
+    monkeypatch.setattr(graphs, "add_up_parts", watched)
+    direct = [(10 + n, 100 + n, 1) for n in range(20)]
+    traced = trace(spark, [(1, 2, 4), (2, 3, 1), (1, 3, 5), *direct], max_hops=10)
+    assert_same_rows(traced, [(1, 2, 3.0), (1, 3, 6.0), *direct])
+    assert balanced == {2}
+
+
+def test_mass_stays_at_its_first_receiver_where_nobody_relays(spark):
+    assert trace(spark, [(1, 2, 4), (1, 2, 1), (3, 2, 2)], max_hops=10) == [(1, 2, 5), (3, 2, 2)]
+
+
 def test_mass_in_a_cycle_stays_after_the_last_hop(spark):
     traced = trace(spark, [(1, 2, 8), (2, 3, 8), (3, 2, 8)], max_hops=4)
     assert_same_rows(traced, [(1, 2, 6.0), (1, 3, 2.0)])

@@ -7,16 +7,18 @@ from decimal import Decimal
 from itertools import count, pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastetrail.operators.exact_sums import add_up_parts
 from wastetrail.operators.joins import is_small, join_lookup
 from wastetrail.operators.reshape import stack
-from wastetrail.storage.scratch import Snapshot, materialise, snapshot
+from wastetrail.storage.scratch import Snapshot, materialise, measure, snapshot
 
 _WALK_STEPS = 4
 _TRACED_ROWS_PER_TASK = 2_000_000
+# The bitmap of relays measures 32 MiB at most, however large the networks are.
+_RELAY_BITMAP_WORDS = 2**20
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -69,9 +71,9 @@ def _relabel(rows: DataFrame, column: str, merges: Snapshot) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
-def _chain(rows: DataFrame, lookup: Snapshot, on: str) -> DataFrame:
+def _chain(rows: DataFrame, lookup: Snapshot, *on: str) -> DataFrame:
     """One join of a chain. A shuffled one is stored, as the next reads its rows twice."""
-    joined = join_lookup(rows, lookup, [on])
+    joined = join_lookup(rows, lookup, on)
     return joined if is_small(lookup) else materialise(joined)
 
 
@@ -95,6 +97,7 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
         return _by_destination(first_hop, network)
 
     onward = snapshot(links.where("relays").drop("relays", "originated"))
+    between_relays = measure(onward.rows.where("moves > 0"))
     arrived, departures = first_hop, []
     for hop in range(2, max_hops + 1):
         leaving = snapshot(
@@ -106,7 +109,7 @@ def trace_flows(shipments: DataFrame, network: Sequence[str], max_hops: int) ->
         if leaving.row_count == 0 or hop == max_hops:
             break
         arrived = join_lookup(
-            leaving.rows.drop("fan_out"), onward.where("moves > 0"), [*network, "sender"], "inner"
+            leaving.rows.drop("fan_out"), between_relays, [*network, "sender"], "inner"
         ).withColumn("mass", F.expr("mass * split"))
 
     sent = stack(departures)
@@ -141,9 +144,12 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
 
     Only relays, which both receive and ship, need a balance. Any other sender originates all that
     it ships, and any other receiver keeps all that it gets. ``fan_out`` is the receiver's.
+
+    Only links that may touch a relay are summed and joined to the balances, once, and then stored.
     """
     link = [*network, "sender", "receiver", "power"]
     links = materialise(shipments.groupBy(*link).agg(F.sum("mass").alias("mass")))
+    links = _with_possible_relays(links, network)
     relays = snapshot(_balances(links, network).where("shipped > 0 AND received > 0"))
     senders = relays.select(*network, "node AS sender", "shipped", "surplus")
     receivers = relays.select(
@@ -154,8 +160,18 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
         "fan_out",
     )
     weighed = links.withColumn("mass", F.expr("double(mass) * pow(10, power)"))
-    with_senders = join_lookup(weighed, senders, [*network, "sender"])
-    return join_lookup(with_senders, receivers, [*network, "receiver"]).selectExpr(
+    is_direct = F.expr("NOT (sender_may_relay OR receiver_may_relay)")
+    direct = weighed.where(is_direct).selectExpr(
+        *network,
+        "sender",
+        "receiver",
+        "false AS relays",
+        "mass AS originated",
+        "1D AS stays",
+        "0D AS moves",
+    )
+    with_senders = _chain(weighed.where(~is_direct), senders, *network, "sender")
+    relayed = join_lookup(with_senders, receivers, [*network, "receiver"]).selectExpr(
         *network,
         "sender",
         "receiver",
@@ -166,17 +182,45 @@ def _weighted_links(shipments: DataFrame, network: Sequence[str]) -> DataFrame:
         "coalesce(moves, 0) AS moves",
         "fan_out",
     )
+    return stack([materialise(relayed), direct])
+
+
+def _with_possible_relays(links: DataFrame, network: Sequence[str]) -> DataFrame:
+    """Add sender_may_relay and receiver_may_relay, which hold for every relay and few other nodes.
+
+    Only a hash of each node is shuffled. Those that both ship and receive set a bit in a bitmap.
+    A node that shares its bit with a relay merely gets a balance that it doesn't need.
+    """
+    keys = {end: F.xxhash64(*network, end) for end in ("sender", "receiver")}
+
+    def word(key: Column) -> Column:
+        return F.pmod(F.shiftright(key, 6), F.lit(_RELAY_BITMAP_WORDS)).alias("word")
+
+    two_way = (
+        links.select(F.posexplode(F.array(*keys.values())).alias("side", "key"))
+        .groupBy("key")
+        .agg(F.expr("bit_or(side + 1) AS sides"))
+        .where("sides = 3")
+    )
+    bits = F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
+    bitmap = snapshot(two_way.groupBy(word(F.col("key"))).agg(bits))
+    for end, key in keys.items():
+        is_set = F.getbit("bits", key.bitwiseAND(63).cast("int")).eqNullSafe(1)
+        looked_up = _chain(links.select("*", word(key)), bitmap, "word")
+        links = looked_up.select(*links.columns, is_set.alias(f"{end}_may_relay"))
+    return links
 
 
 def _balances(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """What each node ships and receives, their exact difference, and its number of links out."""
+    """What each possible relay ships and receives, their exact difference, and its links out."""
 
     def in_python(out: Decimal, into: Decimal, net: Decimal, exits: int) -> tuple:
         return float(out), float(into), float(net), exits
 
-    ends = "stack(2, sender, mass, receiver, -mass) AS (node, signed)"
+    sides = "sender, mass, sender_may_relay, receiver, -mass, receiver_may_relay"
+    ends = f"stack(2, {sides}) AS (node, signed, may_relay)"
     return add_up_parts(
-        links.selectExpr(*network, "power", ends),
+        links.selectExpr(*network, "power", ends).where("may_relay"),
         [*network, "node"],
         amounts={
             "out": F.expr("greatest(signed, 0)"),
