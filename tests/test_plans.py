@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from wastetrail import cli
 from wastetrail.configuration import DEFAULTS, read_configuration
 from wastetrail.figures.jobs import figure_datasets
 from wastetrail.harmonise import npi, npri, tri
+from wastetrail.operators import numbering
 from wastetrail.plans import transform
 from wastetrail.plans.jobs import (
     PROPOSED_CONFIGURATION,
@@ -140,6 +142,21 @@ def test_equal_records_are_numbered_by_several_tasks(spark, workspace, as_if_lar
     assert max(values_of(combined.groupBy(F.input_file_name()).count(), "count")) < 6000
 
 
+def test_records_are_numbered_without_a_sorted_copy(spark, workspace, monkeypatch):
+    facilities = ["", "A", "a", "abc", "abcd", "abce", "abd", "é", "\uffff", "\U0001f600", None]
+    keys = ["country", "reporting_year", "national_facility_id", "transfer_amount_kg"]
+    in_order = list(product(["AUS", "USA"], [1999, 2000, None], facilities, [-1.0, 2.0, None]))
+    records = table(spark, "staged_records", [dict(zip(keys, row)) for row in reversed(in_order)])
+    stages = dict.fromkeys([npi.TABLE, npri.TABLE, tri.TABLE], records.select(*RECORD_COLUMNS))
+    workspace.publish_all(stages)
+    monkeypatch.setattr(numbering, "materialise", lambda rows: pytest.fail("wrote a sorted copy"))
+    transform.combine_records(workspace)
+    thrice = (row for row in in_order for _ in stages)
+    assert rows_of(workspace.read(transform.COMMON_RECORDS), "line_id", *keys) == [
+        (number, *row) for number, row in enumerate(thrice, start=1)
+    ]
+
+
 def test_the_command_line_runs_a_job(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     data_dir, result_dir = str(data_root / "sf0.001"), str(tmp_path / "result")

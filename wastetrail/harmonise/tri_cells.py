@@ -93,8 +93,8 @@ def active_columns(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) ->
     Columns that are null throughout may stay, as they yield nothing anyway.
     """
     idle = ", ".join(
-        f"""CASE WHEN bool_and(NOT included OR {_is_zero(name)} IS TRUE)
-            THEN '{name}' END"""
+        f"""CASE WHEN count(1) FILTER (WHERE {name} IS NOT NULL AND included AND {_is_zero(name)})
+            = count(1) FILTER (WHERE included) THEN '{name}' END"""
         for name in layouts.AMOUNT_COLUMNS
     )
     files = (

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastetrail.operators.joins import join_lookup
-from wastetrail.storage.scratch import materialise
+from wastetrail.operators.joins import is_hot, is_small, join_lookup
+from wastetrail.operators.spreading import tasks_for
+from wastetrail.storage.scratch import materialise, snapshot
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -27,14 +28,31 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, **subsets: Column
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    sections: Sequence[Column] = (),
+    **subsets: Column,
 ) -> DataFrame:
     """Number rows from 1 by ``order``, in a first column ``name``.
 
     Each of ``subsets`` is a further column, from the same sort, that numbers only the rows that
     meet its condition and is null for the others. Rows that tie in ``order`` are sorted by one task
     and numbered in any order, so end the order with a column that tells them apart.
+
+    For stored rows, ``sections`` may give a coarser form of the order, ascending with nulls last,
+    such as its first columns. If they prove few and none is hot, and no subset is asked for, their
+    sizes place every row, and the sorted rows needn't be written to be counted.
     """
+    if sections and not subsets:
+        labels = {f"_section_{number}": section for number, section in enumerate(sections)}
+        labelled = rows.withColumns(labels)
+        sizes = snapshot(labelled.groupBy(*labels).count())
+        largest, total = sizes.rows.agg(F.max("count"), F.sum("count")).first()
+        if total and is_small(sizes) and not is_hot(rows, largest):
+            placed = _with_position(labelled, order, sizes.rows, total)
+            return placed.select(F.col("_position").alias(name), *rows.columns)
+
     so_far = Window.partitionBy("_slice").orderBy("_place")
     places = {name: F.col("_place")}
     places |= {own: F.when(met, F.count_if(met).over(so_far)) for own, met in subsets.items()}
@@ -54,6 +72,23 @@ def number_rows(
     return sliced.select(*map(numbered, places), *rows.columns)
 
 
+def _with_position(
+    rows: DataFrame, order: Sequence[Column | str], sizes: DataFrame, total: int
+) -> DataFrame:
+    """Add ``_position``: the rows of all earlier sections, plus the row's place in its own."""
+    labels = sizes.drop("count").columns
+    so_far = Window.orderBy(*map(F.asc_nulls_last, labels))
+    starts = sizes.select(*labels, (F.sum("count").over(so_far) - F.col("count")).alias("_start"))
+    slices = tasks_for(rows.sparkSession, total)
+    section = Window.partitionBy("_start", "_slice").orderBy(*order)
+    return (
+        join_lookup(rows, starts, labels, "inner", null_safe=True)
+        .withColumn("_slice", F.expr(f"int(_start * {slices} DIV {total})"))
+        .repartitionById(slices, "_slice")
+        .withColumn("_position", F.col("_start") + F.row_number().over(section))
+    )
+
+
 def surrogate_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The distinct combinations of ``keys`` without a null, numbered from 1 in their order."""
     return number_rows(rows.select(*keys).dropna().distinct(), keys, name)

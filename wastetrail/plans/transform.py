@@ -22,6 +22,9 @@ from wastetrail.warehouse.normalise import normalise
 
 COMMON_RECORDS = "common_records"
 
+# So many leading characters of the facility id cut a country's year into sections for sorting.
+_FACILITY_INITIALS = 3
+
 
 def run_transform(
     reports: RegisterReports, lists: CodeLists, run: Run, configuration: Configuration = DEFAULTS
@@ -72,7 +75,9 @@ def combine_records(workspace: Workspace) -> None:
     by_value = [F.asc_nulls_last(name) for name in dict.fromkeys(["country", *RECORD_COLUMNS])]
     # Lets any number of equal rows spread over tasks. Read from files, a retry gives the same ids.
     spread = records.withColumn("copy", F.monotonically_increasing_id())
-    numbered = number_rows(spread, [*by_value, "copy"], "line_id").drop("copy")
+    initials = F.substring("national_facility_id", 1, _FACILITY_INITIALS)
+    sections = [F.col("country"), F.col("reporting_year"), initials]
+    numbered = number_rows(spread, [*by_value, "copy"], "line_id", sections).drop("copy")
     workspace.publish(COMMON_RECORDS, numbered)
 
 
