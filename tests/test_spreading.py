@@ -25,6 +25,12 @@ def test_slices_are_even_and_follow_the_years(spark, configure):
     assert in_turn == sorted(in_turn)
 
 
+def test_heavier_rows_are_cut_into_more_slices(spark, configure):
+    configure(TASK_ROWS_SETTING, "1")
+    rows = spark.range(1000).selectExpr("id", "2000 AS year")
+    assert yearly_slices(rows, "year", "id", weight=2).count == 2000
+
+
 def test_a_hot_key_is_shrunk_before_it_is_shuffled(spark, as_if_large):
     rows = spark.range(0, 300, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS key", "2000 AS year")
     slices = yearly_slices(rows, "year", "key")

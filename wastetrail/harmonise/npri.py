delivery_restatements: do the work that both releases share once

Symptom: The releases differ only by the delivery, yet each scanned, unpivoted and shuffled the wide US reports, mapped the sector editions and was counted for the comparison by itself.
Evidence: the profiler on the large input (2.9 million input rows) read 55,063,670 rows in 102 scans and 157 stages and shuffled 523 MB. tri_reports was read in full six times, and its two unpivots were the costliest stages.
Fix: One pass marks the cells that the earlier release has too and sums both releases side by side, in twice as many slices so that tasks don't grow. The sector mappings are shared, and the later release alone sizes the comparison. Both releases are still published whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4989 -> 3466 s, shuffle 4.93 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.79 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 23701 -> 18763 s, shuffle 39.55 -> 31.76 GB, spill 9.05 -> 0.36 GB, read 32.99 -> 26.80 GB, longest task 97 -> 101 s, peak JVM execution memory of a task 944 -> 910 MB; with hot keys, at 1 GB of input CPU 4394 -> 4309 s, shuffle 4.95 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.78 GB, longest task 51 -> 63 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,7 +14,7 @@ from wastetrail.operators.screening import Screening, all_present, not_among
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import NPRI, RECORD_COLUMNS
 from wastetrail.standardise.vintages import sector_successors, with_current_sector
-from wastetrail.storage.scratch import measure, snapshot
+from wastetrail.storage.scratch import Snapshot, measure, snapshot
 from wastetrail.storage.workspace import StageOutput
 
 TABLE = "npri_records"
@@ -25,19 +25,23 @@ EXCLUDED_SUBSTANCES = ("NA - 22", "NA - M14")
 
 
 def harmonise_npri(
-    reports: DataFrame, concordance: DataFrame, settings: NpriSettings = DEFAULTS.npri
+    reports: DataFrame,
+    concordance: DataFrame,
+    settings: NpriSettings = DEFAULTS.npri,
+    known_successors: Snapshot | None = None,
 ) -> StageOutput:
     """The off-site reports as common records.
 
     A report yields one record for each sector that its facility has in that year, so rows can
-    multiply; the side table npri_fan_out says by how much.
+    multiply; the side table npri_fan_out says by how much. A caller that already has the
+    ``sector_successors`` may pass them in.
     """
     screening = screen_npri(reports, settings)
     kept = screening.kept()
     backfill, successors = in_parallel(
         reports.sparkSession,
         lambda: snapshot(backfill_sectors(kept)),
-        lambda: sector_successors(concordance, NPRI.classification),
+        lambda: known_successors or sector_successors(concordance, NPRI.classification),
     )
     factor = unit_factor("units", settings.kg_per_unit)
     records = _in_each_sector(kept, backfill.rows).withColumns(

@@ -15,7 +15,7 @@ from wastetrail.operators.screening import Screening, all_present
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import RECORD_COLUMNS, TRI
 from wastetrail.standardise.vintages import sector_successors, with_current_sector
-from wastetrail.storage.scratch import snapshot
+from wastetrail.storage.scratch import Snapshot, snapshot
 from wastetrail.storage.workspace import StageOutput
 
 TABLE = "tri_records"
@@ -31,16 +31,19 @@ def harmonise_tri(
     registry: DataFrame,
     concordance: DataFrame,
     settings: TriSettings = DEFAULTS.tri,
+    known_totals: StageOutput | None = None,
+    known_successors: Snapshot | None = None,
 ) -> StageOutput:
     """Yearly totals as common records, with CAS numbers, current sectors and no retired class.
 
     Rows that come to coincide are not merged, so no amount or score changes after the summing.
+    A caller that already has the ``yearly_totals`` or the ``sector_successors`` may pass them in.
     """
     spark = reports.sparkSession
     summed, successors = in_parallel(
         spark,
-        lambda: yearly_totals(reports, settings),
-        lambda: sector_successors(concordance, TRI.classification),
+        lambda: known_totals or yearly_totals(reports, settings),
+        lambda: known_successors or sector_successors(concordance, TRI.classification),
     )
     totals = summed.rows.withColumns(
         {"country": F.lit(TRI.country), "reported_sector_code": F.col("national_sector_code")}

@@ -87,42 +87,56 @@ def column_activity(reports: DataFrame) -> DataFrame:
     )
 
 
-def active_columns(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> DataFrame:
+def active_columns(
+    reports: DataFrame, settings: TriSettings = DEFAULTS.tri, earlier: Column | None = None
+) -> DataFrame:
     """Per used file, in ``active``, the columns read from it that aren't zero throughout.
 
-    Columns that are null throughout may stay, as they yield nothing anyway.
+    Columns that are null throughout may stay, as they yield nothing anyway. Given the condition
+    that an ``earlier`` release's reports meet, ``active_earlier`` is the same list for those alone,
+    and null where they leave the file unused.
     """
-    idle = ", ".join(
-        f"""CASE WHEN count(1) FILTER (WHERE {name} IS NOT NULL AND included AND {_is_zero(name)})
-            = count(1) FILTER (WHERE included) THEN '{name}' END"""
-        for name in layouts.AMOUNT_COLUMNS
-    )
-    files = (
-        reports.withColumn("included", names_a_chemical())
-        .groupBy("source_file")
-        .agg(F.expr(f"array({idle})").alias("idle"))
-    )
-    active = F.array_except(_read(text_array), "idle").alias("active")
+    read = _read(text_array)
+    lists = [F.array_except(read, "idle").alias("active")]
+    if earlier is None:
+        files = _idle_columns(reports)
+    else:
+        # A file has two parts at most, and a column is idle in the whole if it is so in both.
+        parts = _idle_columns(reports, earlier.eqNullSafe(True).alias("is_earlier"))
+        files = parts.groupBy("source_file").agg(
+            F.array_intersect(F.min("idle"), F.max("idle")).alias("idle"),
+            F.max(F.when(F.col("is_earlier"), F.col("idle"))).alias("idle_earlier"),
+        )
+        had_main = F.expr("max(is_main AND idle_earlier IS NOT NULL) OVER (PARTITION BY file_year)")
+        lists.append(F.when(had_main, F.array_except(read, "idle_earlier")).alias("active_earlier"))
     used = with_usage(files, settings).where("used")
-    return used.select("source_file", "is_main", "file_year", active)
+    return used.select("source_file", "is_main", "file_year", *lists)
 
 
 def unpivot_transfers(
-    reports: DataFrame, carry: Sequence[str], settings: TriSettings = DEFAULTS.tri
+    reports: DataFrame,
+    carry: Sequence[str],
+    settings: TriSettings = DEFAULTS.tri,
+    earlier: Column | None = None,
 ) -> DataFrame:
     """One row per reported cell: the columns ``carry``, its class, amount and basis.
 
     The amount is in the reported units, as the double ``amount`` and as written, ``amount_text``.
-    The sewage details all take the class of their total, so that they are summed later.
+    The sewage details all take the class of their total, so that they are summed later. Given a
+    condition ``earlier``, ``is_earlier`` marks the cells that its reports alone would yield.
     """
     text, basis, column = F.col("text"), F.col("basis"), F.col("column_name")
     is_detail = column.isin(*layouts.SEWAGE_DETAILS)
     transfer_class = F.when(is_detail, layouts.SEWAGE_TOTAL).otherwise(column)
     wanted = dict.fromkeys(["source_file", *carry, *layouts.CELL_COLUMNS])
-    chemicals = reports.where(names_a_chemical()).selectExpr(*wanted)
+    report_marks, cell_marks = [], []
+    if earlier is not None:
+        was_reported = F.col("is_earlier") & F.array_contains("active_earlier", column)
+        report_marks, cell_marks = [earlier.alias("is_earlier")], [was_reported.alias("is_earlier")]
+    chemicals = reports.where(names_a_chemical()).select(*wanted, *report_marks)
     return (
-        join_lookup(chemicals, active_columns(reports, settings), ["source_file"], "inner")
-        .select(*carry, "active", F.inline_outer(_read(_cells)))
+        join_lookup(chemicals, active_columns(reports, settings, earlier), ["source_file"], "inner")
+        .select("*", F.inline_outer(_read(_cells)))
         .where(_is_reported(text, basis) & F.array_contains("active", column))
         .select(
             *carry,
@@ -130,6 +144,7 @@ def unpivot_transfers(
             text.try_cast("double").alias("amount"),
             strip_space(basis).alias("basis"),
             text.alias("amount_text"),
+            *cell_marks,
         )
     )
 
@@ -139,6 +154,20 @@ def names_a_chemical() -> Column:
     return not_among("national_substance_id", EXCLUDED_SUBSTANCES)
 
 
+def _idle_columns(reports: DataFrame, *within: Column) -> DataFrame:
+    """Per file, or per part ``within`` it, the amount columns that are zero throughout."""
+    idle = ", ".join(
+        f"""CASE WHEN count(1) FILTER (WHERE {name} IS NOT NULL AND included AND {_is_zero(name)})
+            = count(1) FILTER (WHERE included) THEN '{name}' END"""
+        for name in layouts.AMOUNT_COLUMNS
+    )
+    return (
+        reports.withColumn("included", names_a_chemical())
+        .groupBy("source_file", *within)
+        .agg(F.expr(f"array({idle})").alias("idle"))
+    )
+
+
 def _cells(amounts: Sequence[str]) -> Column:
     pairs = {amount: layouts.BASIS_COLUMNS[amount] for amount in amounts}
     return column_pairs(pairs, ("column_name", "text", "basis"))

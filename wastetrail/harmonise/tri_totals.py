@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -27,47 +28,63 @@ REPORT_KEY = (
     "national_substance_name",
 )
 
+_SUMS = ("kg", "scored_kg", "cells", "scores", "squares")
+_RESULTS = ("transfer_amount_kg", "reliability_score", "copies")
+# The prefix of an earlier release's sums and results.
+_EARLIER = "earlier_"
+
 
 def kilograms(settings: TriSettings = DEFAULTS.tri) -> Column:
     """The exact mass of the ``digits`` of a transfer's part, null for unknown units."""
     return F.col("digits") * unit_factor(F.lower("units"), settings.kg_per_unit)
 
 
-def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> StageOutput:
+def yearly_totals(
+    reports: DataFrame, settings: TriSettings = DEFAULTS.tri, earlier: Column | None = None
+) -> StageOutput:
     """Sum the transfers per year, facility, sector, substance and class.
 
     The score is the mean weighted by mass, or the plain mean where the masses sum to zero. Both
     results are rounded half-even from exact decimals. Zero padding is taken off the substance id
     only afterwards, so ids that differ in padding stay separate rows. The totals are stored year
     by year, unless a facility is hot; ``rebalance`` then says so.
+
+    Given a condition ``earlier``, each row also has the results of the reports that meet it.
     """
     kg, score = kilograms(settings), translate("basis", settings.basis_scores, UNKNOWN_SCORE)
     is_first = (F.col("part_no") == 0).cast("int")
-    # Most totals have one score throughout, and so need no costly exact division.
-    is_mixed = F.expr("squares > scores * (scores DIV greatest(cells, 1))")
-    weighted_score = F.when(is_mixed, rounded_ratio("scored_kg", "kg"))
-    mean_score = F.coalesce(weighted_score, F.rint(F.try_divide("scores", "cells")))
+    amounts = {"kg": kg, "scored_kg": kg * score.cast("decimal(2,0)")}
+    counts = {"cells": is_first, "scores": is_first * score, "squares": is_first * score * score}
+    results, prefixes = _results(), [""]
+    if earlier is not None:
+        amounts, counts = amounts | _if_earlier(amounts), counts | _if_earlier(counts)
+        results, prefixes = results | _results(_EARLIER), ["", _EARLIER]
 
-    def in_python(kg: Decimal, scored_kg: Decimal, cells: int, scores: int, squares: int) -> tuple:
+    def finish(kg: Decimal, scored_kg: Decimal, cells: int, scores: int, squares: int) -> tuple:
+        if not cells:
+            return None, None, None
         mean = round(min(max(scored_kg / kg, -(2**31)), 2**31) if kg else Decimal(scores) / cells)
         rounded_kg = float(kg.quantize(Decimal("0.01"), ROUND_HALF_EVEN))
         return rounded_kg, mean if abs(mean) < 2**31 else None, cells
 
+    def in_python(**sums: Decimal | int) -> tuple:
+        finished = (finish(*(sums[prefix + name] for name in _SUMS)) for prefix in prefixes)
+        return sum(finished, ())
+
     # Few cells share a total, so summing before the shuffle would only widen the rows.
-    slices = yearly_slices(reports, "reporting_year", "national_facility_id")
+    slices = yearly_slices(reports, "reporting_year", "national_facility_id", weight=len(prefixes))
     # Bad transfers ride along as groups of their own, which saves a scan of the wide reports.
+    transfers = screen_transfers(reports, settings, earlier=earlier)
+    flagged = transfers.flagged(*(name for name in transfers.rows.columns if name != "is_earlier"))
     totals = add_up_parts(
-        slices.gather(in_parts(screen_transfers(reports, settings).flagged(), "amount_text")),
+        slices.gather(in_parts(flagged, "amount_text")),
         ["slice", *REPORT_KEY, "national_transfer_class_name", "reason", "record"],
-        amounts={"kg": kg, "scored_kg": kg * score.cast("decimal(2,0)")},
-        counts={"cells": is_first, "scores": is_first * score, "squares": is_first * score * score},
-        results={
-            "transfer_amount_kg": F.bround("kg", 2).cast("double"),
-            "reliability_score": mean_score.try_cast("int"),
-            "copies": F.col("cells"),
-        },
+        amounts,
+        counts,
+        results,
         results_in_python=in_python,
     )
+    earlier_results = [name for name in results if name not in _RESULTS]
     sound = totals.where("reason IS NULL").select(
         "reporting_year",
         "national_facility_id",
@@ -78,18 +95,60 @@ def yearly_totals(reports: DataFrame, settings: TriSettings = DEFAULTS.tri) -> S
         strip_leading_zeros("national_substance_id").alias("national_substance_id"),
         "transfer_amount_kg",
         "reliability_score",
+        *earlier_results,
     )
     bad = totals.where("reason IS NOT NULL")
-    quarantine = bad.selectExpr("'harmonise' AS stage", "reason", "record", "copies")
+    quarantine = bad.selectExpr(
+        "'harmonise' AS stage", "reason", "record", "copies", *earlier_results
+    )
     return StageOutput("tri_totals", sound, quarantine, rebalance=not slices.are_even)
 
 
+def totals_of_releases(reports: DataFrame, earlier: Column) -> list[StageOutput]:
+    """The ``yearly_totals`` of the reports that meet ``earlier`` and of all, summed in one pass."""
+    both = yearly_totals(reports, earlier=earlier)
+
+    def after(totals: DataFrame) -> DataFrame:
+        return totals.drop(*(_EARLIER + name for name in _RESULTS))
+
+    def before(totals: DataFrame) -> DataFrame:
+        own = {name: F.col(_EARLIER + name) for name in _RESULTS if name in totals.columns}
+        return after(totals.where(all_present(_EARLIER + "copies")).withColumns(own))
+
+    return [
+        replace(both, rows=release(both.rows), quarantine=release(both.quarantine))
+        for release in (before, after)
+    ]
+
+
 def screen_transfers(
-    reports: DataFrame, settings: TriSettings = DEFAULTS.tri, carry: tuple[str, ...] = ()
+    reports: DataFrame,
+    settings: TriSettings = DEFAULTS.tri,
+    carry: tuple[str, ...] = (),
+    earlier: Column | None = None,
 ) -> Screening:
     """Keep the unpivoted transfers with a full key and known units, in any case but unpadded."""
+    carried = [*carry, "source_file", *REPORT_KEY, "units"]
     return Screening(
-        unpivot_transfers(reports, [*carry, "source_file", *REPORT_KEY, "units"], settings),
+        unpivot_transfers(reports, carried, settings, earlier),
         drop_unless={"null_key": all_present(*REPORT_KEY)},
         quarantine_unless={"unknown_units": F.lower("units").isin(*settings.kg_per_unit)},
     )
+
+
+def _if_earlier(terms: dict[str, Column]) -> dict[str, Column]:
+    return {_EARLIER + name: F.when(F.col("is_earlier"), term) for name, term in terms.items()}
+
+
+def _results(prefix: str = "") -> dict[str, Column]:
+    """A total's results, from the sums whose names have the same prefix."""
+    kg, scored_kg, cells, scores, squares = (prefix + name for name in _SUMS)
+    # Most totals have one score throughout, and so need no costly exact division.
+    is_mixed = F.expr(f"{squares} > {scores} * ({scores} DIV greatest({cells}, 1))")
+    weighted_score = F.when(is_mixed, rounded_ratio(scored_kg, kg))
+    mean_score = F.coalesce(weighted_score, F.rint(F.try_divide(scores, cells)))
+    return {
+        f"{prefix}transfer_amount_kg": F.bround(kg, 2).cast("double"),
+        f"{prefix}reliability_score": mean_score.try_cast("int"),
+        f"{prefix}copies": F.col(cells),
+    }

@@ -41,11 +41,11 @@ class Slices:
         return sliced.repartitionById(self.count, "slice") if self.are_even else sliced
 
 
-def yearly_slices(rows: DataFrame, year: str, *within: str) -> Slices:
+def yearly_slices(rows: DataFrame, year: str, *within: str, weight: int = 1) -> Slices:
     """Cut rows into slices that run through the years in turn, and are even unless a key is hot.
 
     Rows that are equal in the year and the columns ``within`` share a slice. A large year fills
-    several, and small ones share one.
+    several, and small ones share one. Each row counts as ``weight`` rows towards a task's share.
     """
     # Values that are no calendar year count as one, which bounds the sizes to collect.
     period = F.when(F.col(year).between(1900, 2200), F.col(year)).otherwise(0)
@@ -57,6 +57,7 @@ def yearly_slices(rows: DataFrame, year: str, *within: str) -> Slices:
         starts[value], sizes[value] = total, size
         total += size
         excess = max(excess, fullest - size // _BUCKETS_PER_YEAR)
-    count = tasks_for(rows.sparkSession, total)
+    count = tasks_for(rows.sparkSession, total * weight)
+    are_even = not is_hot(rows, excess * weight)
     place = translate(period, starts, 0) + F.pmod(key, translate(period, sizes, 1))
-    return Slices(count, F.floor(place * count / total).cast("int"), not is_hot(rows, excess))
+    return Slices(count, F.floor(place * count / total).cast("int"), are_even)

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from wastetrail.configuration import Configuration
 from wastetrail.functions.numbers import exact_kg, kg_or_zero
+from wastetrail.harmonise.tri_totals import totals_of_releases
 from wastetrail.operators.joins import join_lookup
 from wastetrail.operators.reshape import stack, stack_tagged
 from wastetrail.operators.spreading import yearly_slices
 from wastetrail.parallel import in_parallel
 from wastetrail.plans.extract import extract_tables, extracted_reports
-from wastetrail.plans.transform import harmonise_registers, harmonised_records
+from wastetrail.plans.transform import Prepared, harmonise_registers, harmonised_records
 from wastetrail.registers import NPI, NPRI, RECORD_COLUMNS, TRI
 from wastetrail.sources.inputs import RegisterReports
+from wastetrail.standardise.vintages import sector_successors
 from wastetrail.storage.scratch import snapshot
-from wastetrail.storage.workspace import Run
+from wastetrail.storage.workspace import Run, StageOutput
 
 _WORDING = (
     "country",
@@ -86,11 +88,24 @@ def compare_releases(
     )
     releases = {"before": earlier, "after": reports}
 
-    def records_of(name: str) -> DataFrame:
-        harmonise_registers(releases[name], registry, concordance, run.child(name))
-        return harmonised_records(run.workspace.child(name))
+    def harmonise_releases() -> None:
+        spark = registry.sparkSession
+        totals, *successors = in_parallel(
+            spark,
+            lambda: totals_of_releases(reports.tri_reports, earlier=~is_delivered),
+            lambda: sector_successors(concordance, TRI.classification),
+            lambda: sector_successors(concordance, NPRI.classification),
+        )
 
-    results = in_parallel(registry.sparkSession, *(partial(records_of, name) for name in releases))
+        def harmonise(name: str, summed: StageOutput) -> None:
+            own, prepared = run.child(name), Prepared(summed, *successors)
+            harmonise_registers(releases[name], registry, concordance, own, prepared=prepared)
+
+        in_parallel(spark, *(partial(harmonise, *release) for release in zip(releases, totals)))
+
+    # A step around the releases' own, so that the totals last until both are published.
+    run.step("harmonise_releases", harmonise_releases)
+    results = [harmonised_records(run.workspace.child(name)) for name in releases]
     changes = _changed_records(*results)
     reporter = ["country", "national_facility_id", "reporting_year"]
     raw = {TRI.country: reports.tri_reports, NPRI.country: reports.npri_reports}
@@ -111,7 +126,8 @@ def _changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
     wordings = snapshot(
         records.select(*_WORDING).distinct().withColumn("wording", F.monotonically_increasing_id())
     )
-    slices = yearly_slices(records, "reporting_year", "national_facility_id")
+    # No facility's year has fewer records after a delivery, so twice the later release bounds both.
+    slices = yearly_slices(after, "reporting_year", "national_facility_id", weight=2)
     changes = (
         slices.gather(join_lookup(records, wordings, _WORDING, "inner", null_safe=True))
         .groupBy("slice", "wording", *(name for name in RECORD_COLUMNS if name not in _WORDING))

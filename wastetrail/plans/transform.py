@@ -6,6 +6,7 @@ Each step reads what the one before it published, so any of them can also be run
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from wastetrail.operators.reshape import stack
 from wastetrail.registers import RECORD_COLUMNS
 from wastetrail.sources.inputs import CodeLists, RegisterReports
 from wastetrail.standardise import sectors, substances
-from wastetrail.storage.workspace import Run, Workspace
+from wastetrail.storage.scratch import Snapshot
+from wastetrail.storage.workspace import Run, StageOutput, Workspace
 from wastetrail.warehouse.normalise import normalise
 
 COMMON_RECORDS = "common_records"
@@ -26,6 +28,14 @@ COMMON_RECORDS = "common_records"
 _FACILITY_INITIALS = 3
 
 
+class Prepared(NamedTuple):
+    """Inner results of the harmonisers that a caller already has; they compute the others."""
+
+    tri_totals: StageOutput | None = None
+    tri_successors: Snapshot | None = None
+    npri_successors: Snapshot | None = None
+
+
 def run_transform(
     reports: RegisterReports, lists: CodeLists, run: Run, configuration: Configuration = DEFAULTS
 ) -> None:
@@ -44,14 +54,16 @@ def harmonise_registers(
     concordance: DataFrame,
     run: Run,
     configuration: Configuration = DEFAULTS,
+    prepared: Prepared | None = None,
 ) -> None:
     """Publish each register's records, as three steps that run side by side."""
+    totals, tri_successors, npri_successors = prepared or Prepared()
     harmonisers = {
         tri.TABLE: lambda: tri.harmonise_tri(
-            reports.tri_reports, registry, concordance, configuration.tri
+            reports.tri_reports, registry, concordance, configuration.tri, totals, tri_successors
         ),
         npri.TABLE: lambda: npri.harmonise_npri(
-            reports.npri_reports, concordance, configuration.npri
+            reports.npri_reports, concordance, configuration.npri, npri_successors
         ),
         npi.TABLE: lambda: npi.harmonise_npi(
             reports.npi_transfers, reports.npi_substances, configuration.npi
