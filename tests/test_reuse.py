@@ -5,13 +5,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.small_world import DELIVERED, PUBLISHED
-from tests.support import data_folder, rows_of, stopped_before_publishing
+from tests.small_world import DELIVERED, PUBLISHED, TABLES
+from tests.support import data_folder, executed_plan, rows_of, stopped_before_publishing, table
 from tests.test_harmonise import AMOUNT, FACILITY, SUBSTANCE, YEAR, tri_reports
 from tests.test_reports_by_hand import US_LINE
-from wastetrail.harmonise import tri_totals
-from wastetrail.plans.jobs import delivery_restatements
-from wastetrail.standardise import vintages
+from wastetrail.harmonise import tri, tri_totals
+from wastetrail.plans import transform
+from wastetrail.plans.jobs import delivery_restatements, transform_all_registers
+from wastetrail.sources.inputs import CodeLists, read_input
+from wastetrail.standardise import codes_in_use, sectors, substances, vintages
+from wastetrail.warehouse import dimensions
+from wastetrail.warehouse.normalise import normalise
 
 
 def spy_on(monkeypatch, module, name):
@@ -68,3 +72,42 @@ def test_releases_share_one_unpivot_even_across_a_restart(spark, workspace, tmp_
     changes = delivery_restatements(spark, folder, workspace.root, "yearly")
     assert rows_of(changes, AMOUNT, "copies_before", "copies_after") == [(1.0, 1, 0), (2.0, 0, 1)]
     assert (unpivots.call_count, mappings.call_count) == (1, 2)
+
+
+def test_mappings_and_dimensions_share_one_pass_over_the_records(spark, tmp_path, monkeypatch):
+    summaries = spy_on(monkeypatch, codes_in_use, "snapshot")
+    readers = [
+        spy_on(monkeypatch, sectors, "standardise_sectors"),
+        spy_on(monkeypatch, substances, "standardise_substances"),
+        spy_on(monkeypatch, dimensions, "facility_dimension"),
+        spy_on(monkeypatch, dimensions, "class_dimension"),
+        spy_on(monkeypatch, dimensions, "register_dimension"),
+    ]
+    assert transform_all_registers(spark, data_folder(tmp_path, tri_reports=[US_LINE])).count() == 1
+    assert [reader.call_args.args[0].inputFiles() for reader in readers] == [[]] * 5
+    assert summaries.call_count == 1
+
+
+@pytest.mark.parametrize("rows", [TABLES["staged_records"] * 2 + [{"country": "CAN"}] * 2, []])
+def test_the_codes_in_use_give_the_same_tables_as_the_records(spark, workspace, tmp_path, rows):
+    folder = data_folder(tmp_path, **TABLES | {"staged_records": rows})
+    records, lists = read_input(spark, folder, "staged_records"), CodeLists.read(spark, folder)
+    workspace.publish(transform.COMMON_RECORDS, records)
+    transform.standardise_records(lists, workspace)
+    transform.normalise_records(lists, workspace)
+
+    mappings = {
+        sectors.TABLE: sectors.read_sector_map(spark, folder),
+        substances.TABLE: substances.read_substance_map(spark, folder),
+    }
+    numbered = records.withColumn("transfer_record_id", F.col("line_id"))
+    for name, expected in (mappings | normalise(numbered, *mappings.values(), lists)).items():
+        assert rows_of(workspace.read(name)) == rows_of(expected), name
+
+
+def test_the_quarantine_does_not_impute_a_second_time(spark):
+    reports = tri_reports(spark, {"landfill_or_impoundment": "1000"})
+    lists = table(spark, "substance_registry", []), table(spark, "sector_concordance", [])
+    quarantine = tri.harmonise_tri(reports, *lists).quarantine
+    assert rows_of(quarantine, "reason") == [("no_evidence",)]
+    assert "Join" not in executed_plan(quarantine)

@@ -15,7 +15,7 @@ from wastetrail.operators.screening import Screening, all_present
 from wastetrail.parallel import in_parallel
 from wastetrail.registers import RECORD_COLUMNS, TRI
 from wastetrail.standardise.vintages import sector_successors, with_current_sector
-from wastetrail.storage.scratch import Snapshot, snapshot
+from wastetrail.storage.scratch import Snapshot, materialise, snapshot
 from wastetrail.storage.workspace import StageOutput
 
 TABLE = "tri_records"
@@ -50,10 +50,14 @@ def harmonise_tri(
     )
     totals = with_current_sector(totals, successors)
     is_retired = F.col(_CLASS) == RETIRED_CLASS
+
+    def impute() -> DataFrame:
+        # Both votes read the targets; the records and the quarantine read the outcome.
+        targets = materialise(totals.where(is_retired))
+        return materialise(with_imputed_class(targets, gather_evidence(totals, _TIE_BREAK)))
+
     cas_lookup, imputed = in_parallel(
-        spark,
-        lambda: snapshot(resolve_cas_numbers(totals, registry)),
-        lambda: with_imputed_class(totals.where(is_retired), gather_evidence(totals, _TIE_BREAK)),
+        spark, lambda: snapshot(resolve_cas_numbers(totals, registry)), impute
     )
 
     retired = Screening(imputed, quarantine_unless={"no_evidence": all_present("imputed_class")})

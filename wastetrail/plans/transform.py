@@ -18,6 +18,7 @@ from wastetrail.operators.reshape import stack
 from wastetrail.registers import RECORD_COLUMNS
 from wastetrail.sources.inputs import CodeLists, RegisterReports
 from wastetrail.standardise import sectors, substances
+from wastetrail.standardise.codes_in_use import CodesInUse
 from wastetrail.storage.scratch import Snapshot
 from wastetrail.storage.workspace import Run, StageOutput, Workspace
 from wastetrail.warehouse.normalise import normalise
@@ -44,8 +45,9 @@ def run_transform(
     registry, concordance = lists.substance_registry, lists.sector_concordance
     harmonise_registers(reports, registry, concordance, run, configuration)
     run.step("combine", lambda: combine_records(workspace))
-    run.step("standardise", lambda: standardise_records(lists, workspace))
-    run.step("normalise", lambda: normalise_records(lists, workspace))
+    codes = CodesInUse(workspace.read(COMMON_RECORDS))
+    run.step("standardise", lambda: standardise_records(lists, workspace, codes))
+    run.step("normalise", lambda: normalise_records(lists, workspace, codes))
 
 
 def harmonise_registers(
@@ -93,21 +95,25 @@ def combine_records(workspace: Workspace) -> None:
     workspace.publish(COMMON_RECORDS, numbered)
 
 
-def standardise_records(lists: CodeLists, workspace: Workspace) -> None:
+def standardise_records(
+    lists: CodeLists, workspace: Workspace, codes: CodesInUse | None = None
+) -> None:
     """Publish the sector and substance mappings of the combined records."""
-    records = workspace.read(COMMON_RECORDS)
+    codes = codes or CodesInUse(workspace.read(COMMON_RECORDS))
     workspace.publish_all(
         {
-            sectors.TABLE: sectors.standardise_sectors(records, lists.sector_concordance),
+            sectors.TABLE: sectors.standardise_sectors(codes.places(), lists.sector_concordance),
             substances.TABLE: substances.standardise_substances(
-                records, lists.substance_crosswalk, lists.substance_registry
+                codes.spellings(), lists.substance_crosswalk, lists.substance_registry
             ),
         }
     )
 
 
-def normalise_records(lists: CodeLists, workspace: Workspace) -> None:
+def normalise_records(
+    lists: CodeLists, workspace: Workspace, codes: CodesInUse | None = None
+) -> None:
     """Publish the 14 tables. The lines already run through the countries in turn, without gaps."""
     records = workspace.read(COMMON_RECORDS).withColumn("transfer_record_id", F.col("line_id"))
     mappings = workspace.read(sectors.TABLE), workspace.read(substances.TABLE)
-    workspace.publish_all(normalise(records, *mappings, lists))
+    workspace.publish_all(normalise(records, *mappings, lists, codes or CodesInUse(records)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from wastetrail.operators.joins import Lookup, join_lookups
 from wastetrail.parallel import in_parallel
 from wastetrail.sources.inputs import CodeLists
+from wastetrail.standardise.codes_in_use import CodesInUse
 from wastetrail.standardise.conform import class_lookup, number_records, with_register
 from wastetrail.standardise.sectors import standardise_sectors
 from wastetrail.standardise.substances import SUBSTANCE, standardise_substances
@@ -42,16 +43,21 @@ def dimension_tables(records: DataFrame, lists: CodeLists) -> dict[str, DataFram
 
 
 def normalise(
-    records: DataFrame, sector_map: DataFrame, substance_map: DataFrame, lists: CodeLists
+    records: DataFrame,
+    sector_map: DataFrame,
+    substance_map: DataFrame,
+    lists: CodeLists,
+    codes: CodesInUse | None = None,
 ) -> dict[str, DataFrame]:
     """The tables by name. A record that maps to nothing stays, with a null in that place.
 
-    Records are numbered here, unless they come with a transfer_record_id.
+    Records are numbered here, unless they come with a transfer_record_id. Given their ``codes``,
+    the dimensions are built without reading the records.
     """
     numbered, built = in_parallel(
         records.sparkSession,
         lambda: records if "transfer_record_id" in records.columns else number_records(records),
-        lambda: _dimensions(records, sector_map, substance_map, lists),
+        lambda: _dimensions(records, sector_map, substance_map, lists, codes),
     )
     substance_keys = built.substances.members.select(*SUBSTANCE, "national_generic_substance_id")
     keyed = join_lookups(
@@ -73,13 +79,18 @@ def _mappings(records: DataFrame, lists: CodeLists) -> tuple[DataFrame, DataFram
 
 
 def _dimensions(
-    records: DataFrame, sector_map: DataFrame, substance_map: DataFrame, lists: CodeLists
+    records: DataFrame,
+    sector_map: DataFrame,
+    substance_map: DataFrame,
+    lists: CodeLists,
+    codes: CodesInUse | None = None,
 ) -> _Dimensions:
     spark = records.sparkSession
+    used_places, used_classes = (codes.places(), codes.classes()) if codes else (records, records)
 
     def sectors_and_facilities() -> tuple[Dimension, Dimension]:
         sectors = dimensions.sector_dimension(sector_map)
-        return sectors, dimensions.facility_dimension(records, sectors)
+        return sectors, dimensions.facility_dimension(used_places, sectors)
 
     def substances_and_categories() -> list[Dimension]:
         spellings = snapshot(substance_map).rows
@@ -93,6 +104,6 @@ def _dimensions(
         spark,
         sectors_and_facilities,
         substances_and_categories,
-        lambda: dimensions.class_dimension(records, lists.class_crosswalk),
+        lambda: dimensions.class_dimension(used_classes, lists.class_crosswalk),
     )
-    return _Dimensions(*places, *chemicals, classes, dimensions.register_dimension(records))
+    return _Dimensions(*places, *chemicals, classes, dimensions.register_dimension(used_classes))
