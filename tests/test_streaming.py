@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import day, rows_of, stopped_before_publishing, table, values_of
+from tests.support import day, executed_plan, rows_of, stopped_before_publishing, table, values_of
+from wastetrail.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from wastetrail.streaming import feed, ingest, monitors, revisions
 from wastetrail.streaming.feed import Consumer, replay, watch_folder
 
@@ -146,6 +147,31 @@ def test_a_version_may_span_batches_and_an_older_one_never_wins(spark, workspace
     assert current() == [other_year, (day(3), 1, None, 3)]
 
 
+@pytest.mark.parametrize(("hot_key_rows", "shuffles"), [("1000", 1), ("5", 2)])
+def test_many_changes_are_shuffled_once_unless_a_transfer_is_hot(
+    spark, workspace, tmp_path, configure, monkeypatch, hot_key_rows, shuffles
+):
+    configure(BROADCAST_LIMIT_SETTING, "-1")
+    configure(HOT_KEY_SETTING, hot_key_rows)
+    fold = Mock(wraps=revisions._latest_versions)
+    monkeypatch.setattr(revisions, "_latest_versions", fold)
+    inbox = Inbox(spark, tmp_path, "staged_records", **RECORD)
+    consumer = revisions.track_revisions(inbox.stream(), workspace)
+    blank, repeated = dict.fromkeys([*revisions.TRANSFER, "landed_at"]), {"line_id": 1, AMOUNT: 0.1}
+    inbox.deliver(blank, repeated, repeated, *({"reporting_year": n} for n in range(2000, 2010)))
+    consumer.catch_up()
+    inbox.deliver(blank, *[repeated] * 4, {"landed_at": None}, {"landed_at": day(-1), AMOUNT: 9.0})
+    fold.reset_mock()
+    current = consumer.catch_up()
+    assert rows_of(current.drop(*revisions.TRANSFER)) == [
+        (None, 2, None, 0),
+        *[(day(0), 1, None, 0)] * 10,
+        (day(0), 6, 0.6, 2),
+    ]
+    plan = executed_plan(current).partition("Initial Plan")[0]
+    assert (fold.call_count, plan.count("Exchange")) == (1, shuffles) and "Join" not in plan
+
+
 def test_a_record_counts_however_late_it_lands(spark, workspace, tmp_path):
     inbox = Inbox(spark, tmp_path, "staged_records", **RECORD)
     crosswalk = table(spark, "class_crosswalk", [])

stream_revision_upsert: shuffle a row once when it is folded

Symptom: A row was shuffled by version and again by transfer, first within its batch and then once more when it met the stored table.
Evidence: the profiler on the large input (24 MB of input) wrote and read 259 MB of shuffle in five folds of two shuffles each, and broadcast up to 50 MB of changed keys.
Fix: Later batches join the change log unfolded, and a fold is one shuffle and a window; a hot transfer is still summed in each task first. A rewrite folds both layers without a join, and so does a read once the changed keys exceed the fixed broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 924 s, shuffle 3.69 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.79 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 4881 -> 3386 s, shuffle 22.02 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.68 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1175 -> 935 s, shuffle 3.71 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.79 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wastetrail.operators.joins import broadcast_if_small
-from wastetrail.storage.scratch import materialise
+from wastetrail.operators.joins import broadcast_if_small, is_small
+from wastetrail.storage.scratch import materialise, measure
 from wastetrail.storage.workspace import Workspace
 
 _LAYER = "layer"
@@ -34,16 +34,22 @@ class ChangeLog:
         self._keys = keys
         self._fold = fold
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Take in a batch that has one row per key, unless it is already in."""
+    def merge(self, changes: DataFrame, batch_id: int, one_per_key: bool = True) -> None:
+        """Take in a batch, unless it is already in.
+
+        Without ``one_per_key`` it may have several rows of a key. Only a first batch is then
+        folded by itself, as the recent layer is folded anyway whenever it is read.
+        """
         layer, write = _FOLDED, self._table.replace
         if self._table.exists():
             changes = materialise(changes)
-            recent = self._layer(_RECENT).unionByName(changes)
-            if recent.count() > self._layer(_FOLDED).count():
-                changes = self._folded_with(recent)
+            recent, folded = self._layer(_RECENT).unionByName(changes), self._layer(_FOLDED)
+            if recent.count() > folded.count():
+                changes = self._fold(recent.unionByName(folded))
             else:
                 layer, write = _RECENT, self._table.append
+        elif not one_per_key:
+            changes = self._fold(changes)
         write(changes.withColumn(_LAYER, F.lit(layer)), batch_id)
 
     def current(self) -> DataFrame:
@@ -54,10 +60,14 @@ class ChangeLog:
         return self._table.read([(name,)]).drop(_LAYER)
 
     def _folded_with(self, changes: DataFrame) -> DataFrame:
-        """Fold the changes into the rows that they concern; the others pass through unshuffled."""
+        """Fold the changes in. While they are few, only the rows they concern are shuffled."""
         # A hash is enough to pick those: folding a key without any change leaves it as it is.
         key, folded = F.xxhash64(*self._keys), self._layer(_FOLDED)
-        changed = broadcast_if_small(changes.select(key.alias("changed_key")).distinct())
+        changed_keys = measure(changes.select(key.alias("changed_key")))
+        if not is_small(changed_keys):
+            # Picking the rows would shuffle them all, which is as much as folding them takes.
+            return self._fold(changes.unionByName(folded))
+        changed = broadcast_if_small(changed_keys)
         concerned = folded.join(changed, key == F.col("changed_key"), "left_semi")
         untouched = folded.join(changed, key == F.col("changed_key"), "left_anti")
         return self._fold(changes.unionByName(concerned)).unionByName(untouched)

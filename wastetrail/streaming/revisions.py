@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastetrail.functions.numbers import exact_kg
+from wastetrail.operators.spreading import yearly_slices
 from wastetrail.storage.workspace import Workspace
 from wastetrail.streaming.change_log import ChangeLog
 from wastetrail.streaming.feed import Consumer
@@ -29,7 +30,7 @@ def track_revisions(records: DataFrame, workspace: Workspace) -> Consumer:
     log = ChangeLog(workspace, name, TRANSFER, _latest_versions)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log.merge(_latest_versions(batch), batch_id)
+        log.merge(batch, batch_id, one_per_key=False)
 
     def current() -> DataFrame:
         return log.current().withColumn("total_kg", F.col("total_kg").cast("double"))
@@ -37,15 +38,39 @@ def track_revisions(records: DataFrame, workspace: Workspace) -> Consumer:
     versions = records.select(
         *TRANSFER,
         "landed_at",
-        F.lit(1).alias("version_rows"),
+        F.lit(1).cast("bigint").alias("version_rows"),
         exact_kg().alias("total_kg"),
-        F.lit(0).alias("superseded_rows"),
+        F.lit(0).cast("bigint").alias("superseded_rows"),
     )
     return Consumer(name, workspace, versions, merge, current)
 
 
 def _latest_versions(parts: DataFrame) -> DataFrame:
-    """Fold parts of versions into one row per transfer, which is again such a part."""
+    """Fold parts of versions into one row per transfer, which is again such a part.
+
+    Unless a transfer is hot, the parts are shuffled once, as they are, and sorted in small slices.
+    """
+    slices = yearly_slices(parts, "reporting_year", *TRANSFER, weight=2)
+    if not slices.are_even:
+        return _summed_in_each_task_first(parts)
+    # The default frame includes ties, so a transfer's first row sums its whole latest version.
+    version = Window.partitionBy(*TRANSFER, "slice").orderBy(F.desc("landed_at"))
+    transfer = version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version_rows = F.sum("version_rows").over(version)
+    all_rows = F.sum(F.col("version_rows") + F.col("superseded_rows")).over(transfer)
+    ranked = slices.gather(parts).select(
+        *TRANSFER,
+        "landed_at",
+        version_rows.alias("version_rows"),
+        F.sum("total_kg").over(version).alias("total_kg"),
+        (all_rows - version_rows).alias("superseded_rows"),
+        F.row_number().over(version).alias("place"),
+    )
+    return ranked.where("place = 1").drop("place")
+
+
+def _summed_in_each_task_first(parts: DataFrame) -> DataFrame:
+    """The same fold in two shuffles, neither of which gathers a hot transfer in one task."""
     versions = parts.groupBy(*TRANSFER, "landed_at").agg(
         F.sum("version_rows").alias("version_rows"),
         F.sum("total_kg").alias("total_kg"),
